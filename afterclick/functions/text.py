@@ -10,10 +10,8 @@ URL_ID_PARAMETER = "msclkid"
 URL_ID_PATTERN = r"msclkid=(\w+)"
 
 # An outbound file's name holds its target API, its profile, its batch limit in MB and its day.
-_OUTBOUND_NAME = (
-    r"\Aoutbound/API\[([A-Za-z]+)\]_config\[([A-Za-z]+)\]_size\[([0-9]+(?:\.[0-9]+)?)\]_([0-9]{8})\.ndjson\z"
-)
-_OUTBOUND_TAGS = ("api", "env", "size_tag", "partition_day")
+_OUTBOUND_NAME = r"\Aoutbound/API\[([A-Za-z]+)\]_config\[([A-Za-z]+)\]_size\[\d+(?:\.\d+)?\]_(\d{8})\.ndjson\z"
+_OUTBOUND_TAGS = ("api", "env", "partition_day")
 _SIZE_TAG = r"size\[([0-9]+)(?:\.([0-9]+))?\]"
 DEFAULT_BATCH_MB = 4
 
@@ -37,7 +35,7 @@ def url_id_parameter(request: str = "request") -> Column:
 
 
 def outbound_tags(file_name: str = "file_name") -> dict[str, Column]:
-    """``api``, ``env``, ``size_tag`` and ``partition_day`` of a well-formed outbound name; all null for other names."""
+    """``api``, ``env`` and ``partition_day`` of a well-formed outbound name; all null for other names."""
     return {tag: captured(file_name, _OUTBOUND_NAME, group) for group, tag in enumerate(_OUTBOUND_TAGS, start=1)}
 
 
@@ -49,8 +47,14 @@ def batch_limit_bytes(file_name: str = "file_name") -> Column:
     return F.when(whole == "", DEFAULT_BATCH_MB * 1_000_000).otherwise(tagged)
 
 
-def json_object(line: str, fields: str) -> Column:
-    """The line parsed as ``struct<fields>``; null unless the whole line is exactly one strict JSON object.
+def row_digest(*columns: str) -> Column:
+    """A SHA-256 digest that stands for the columns' values. Their lengths keep neighbours, and nulls, apart."""
+    parts = ", ".join(f"coalesce(octet_length(string({name})), -1), {name}" for name in columns)
+    return F.expr(f"unhex(sha2(concat_ws(':', {parts}), 256))")
+
+
+def with_json_object(rows: DataFrame, line: str, fields: str, name: str) -> DataFrame:
+    """Add ``name``: the line parsed as ``struct<fields>``, null unless the whole line is exactly one strict JSON object.
 
     ``from_json`` stops after the first value and ignores what follows. So the line is parsed as the first element of an
     array whose second element must turn out to be the line's own checksum, which no trailing text can supply.
@@ -58,8 +62,6 @@ def json_object(line: str, fields: str) -> Column:
     seal = F.xxhash64(line).cast("string")
     sealed = F.concat(F.lit("["), F.col(line), F.lit(',{"_seal":"'), seal, F.lit('"}]'))
     parsed = F.from_json(sealed, f"array<struct<{fields}, _seal string>>", _STRICT_JSON)
-
-    def first_if_sealed(values: Column) -> Column:
-        return F.when(F.get(values, 1)["_seal"] == seal, F.get(values, 0).dropFields("_seal"))
-
-    return F.transform(F.array(parsed), first_if_sealed)[0]
+    # A generator is evaluated once per row, whereas the optimizer would copy a plain column into every later filter.
+    once = rows.withColumn(name, F.explode(F.array(parsed)))
+    return once.withColumn(name, F.when(F.get(name, 1)["_seal"] == seal, F.get(name, 0)))

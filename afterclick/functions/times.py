@@ -38,6 +38,11 @@ def day_at_or_after(micros: str) -> Column:
     return day_of(f"{micros} + {DAY_US - 1}")
 
 
+def monday_of(micros: str) -> Column:
+    """The number of the Monday on or before the instant's UTC date. Day 0 was a Thursday."""
+    return day_of(micros) - F.pmod(day_of(micros) + 3, F.lit(7))
+
+
 def day_text(number: Column | str) -> Column:
     """A day number as ``yyyyMMdd``."""
     return F.translate(F.date_from_unix_date(number).cast("string"), "-", "")

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from afterclick.days import DAY_US, DEFAULT_DAY, DayRange, add_days, day_number, midnight_us
 from afterclick.functions.times import day_at_or_after, day_of, day_text
 from afterclick.models.fitting import fit_regression
-from afterclick.operators.activation import activations, first_signups
-from afterclick.operators.skew import join_skewed
+from afterclick.operators.activation import activations, first_signups, first_window_progress
 from afterclick.operators.windows import Windows, usable
 from afterclick.rule import DEFAULT_RULE
 from afterclick.sources.inputs import Inputs, stack
@@ -18,13 +17,14 @@ from afterclick.sources.workspace import Workspace
 
 _SCORED_SIGNUPS = DayRange("20240401", "20240414")
 
-# What is known a day after the sign-up. ``early`` rows lie between the sign-up and then.
+# What is known a day after the sign-up.
+_EARLY = f"ts_us BETWEEN signup_us AND signup_us + {DAY_US}"
 _FIRST_DAY = {
-    "n_rows": "count_if(early)",
+    "n_rows": f"count_if({_EARLY})",
     "n_rows_before": "count_if(ts_us < signup_us)",
-    "n_publishes": "count_if(early AND qualifies)",
-    "active_days": f"max(if(early, ts_us - signup_us, 0)) / {DAY_US}",
-    "desktop_share": "count_if(early AND on_desktop) / count_if(early)",
+    "n_publishes": f"count_if({_EARLY} AND qualifies)",
+    "active_days": f"max(if({_EARLY}, ts_us - signup_us, 0)) / {DAY_US}",
+    "desktop_share": f"count_if({_EARLY} AND on_desktop) / count_if({_EARLY})",
 }
 _PROPENSITY_FEATURES = (
     "log1p(n_rows)",
@@ -66,22 +66,11 @@ def activation_propensity(
         rule.is_publish().alias("is_publish"),
         F.expr("deviceSegment = 'Desktop' AS on_desktop"),
     )
-    outcome = {
-        "first_us": "min(ts_us) FILTER (WHERE qualifies)",
-        "last_us": "max(ts_us) FILTER (WHERE qualifies)",
-        "n_dated": "count(event_date) FILTER (WHERE qualifies)",
-    }
     is_training = F.col("signup_us") < midnight_us(learn_before)
     is_scored = day_of("signup_us").between(signups.numbers[0], signups.numbers[-1])
-    users = Workspace(spark).store(
-        join_skewed(narrow, first_signups(rows).where(is_training | is_scored), ["user_id"])
-        .where(f"ts_us <= signup_us + {rule.lookback_us}")
-        .withColumn("early", F.expr(f"ts_us BETWEEN signup_us AND signup_us + {DAY_US}"))
-        .withColumn("qualifies", F.expr("is_publish AND ts_us > signup_us"))
-        .groupBy("user_id", "signup_us")
-        .agg(*(F.expr(measure).alias(name) for name, measure in (_FIRST_DAY | outcome).items()))
-        .select("user_id", "signup_us", *_FIRST_DAY, rule.is_met().alias("label"))
-    )
+    known = (F.expr(measure).alias(name) for name, measure in _FIRST_DAY.items())
+    weeks = first_window_progress(narrow, first_signups(rows).where(is_training | is_scored), rule, *known)
+    users = Workspace(spark).store(weeks.select("user_id", "signup_us", *_FIRST_DAY, rule.is_met().alias("label")))
     score = fit_regression(users.where(is_training), _PROPENSITY_FEATURES, "label", logistic=True)
     return users.where(is_scored).select("user_id", "label", score.alias("score"))
 

@@ -1,10 +1,11 @@
 """Applying the activation rule to events.
 
-*Progress* is one row per user (and day) with a qualifying publish: ``signup_us``, the first and last such publish as
-``first_us`` and ``last_us``, and the number of dated ones as ``n_dated``. The rule is a filter on progress.
+*Progress* is one row per signed-up user (and day): the earliest sign-up as ``signup_us``, the first and last publish
+after it as ``first_us`` and ``last_us`` (null if there is none), and the number of dated ones as ``n_dated``. The rule
+is a filter on progress.
 
-Sign-ups are aggregated first and joined to the publishes, so only those two activities are shuffled and no step needs
-all of a user's events in one task.
+Progress needs a window over each user, and an automation account can hold a large share of all events. So events are
+first compressed, without loss to the rule, into *runs*, of which a user has only a few per slice of time.
 """
 
 from __future__ import annotations
@@ -15,67 +16,63 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterclick.functions.times import bucket
-from afterclick.operators.skew import join_skewed
+from afterclick.operators.skew import join_salted
+from afterclick.operators.timeline import SLICE_US
 from afterclick.operators.windows import EVERY_DAY, Windows, each_day
 from afterclick.rule import DEFAULT_RULE, ActivationRule
 
-_DATED = "event_date IS NOT NULL AS dated"
 
-
-def first_signups(rows: DataFrame, rule: ActivationRule = DEFAULT_RULE, by: Sequence[str] = ()) -> DataFrame:
-    """Each user's earliest sign-up among usable ``rows``, as ``signup_us``."""
-    return rows.where(rule.is_signup()).groupBy("user_id", *by).agg(F.expr("min(ts_us) AS signup_us"))
-
-
-def qualifying_publishes(rows: DataFrame, rule: ActivationRule = DEFAULT_RULE, by: Sequence[str] = ()) -> DataFrame:
-    """The publishes strictly after their user's earliest sign-up: ``user_id``, ``ts_us``, ``dated``, ``signup_us``."""
-    publishes = rows.where(rule.is_publish()).selectExpr("user_id", *by, "ts_us", _DATED)
-    return join_skewed(publishes, first_signups(rows, rule, by), ["user_id", *by]).where("ts_us > signup_us")
-
-
-def summarize(qualifying: DataFrame, *keys: str) -> DataFrame:
-    """Qualifying publishes reduced to progress, per ``keys``."""
-    measures = ("min(ts_us) AS first_us", "max(ts_us) AS last_us", "count_if(dated) AS n_dated")
-    return qualifying.groupBy(*keys, "signup_us").agg(*map(F.expr, measures))
-
-
-def progress(rows: DataFrame, rule: ActivationRule = DEFAULT_RULE, by: Sequence[str] = ()) -> DataFrame:
-    """Progress with all the usable ``rows`` taken as one window. Each value of ``by`` is judged on its own."""
-    return summarize(qualifying_publishes(rows, rule, by), "user_id", *by)
-
-
-def after_daily_signup(
-    rows: DataFrame, counted: Column, rule: ActivationRule = DEFAULT_RULE, by: Sequence[str] = ()
+def compress(
+    rows: DataFrame, rule: ActivationRule = DEFAULT_RULE, by: Sequence[str] = (), goal: Column | None = None
 ) -> DataFrame:
-    """Each ``counted`` row, once for every ``day`` on which it lies strictly after the window's earliest sign-up.
+    """The runs of ``Windows.rows``, partitioned by user. Each value of ``by`` is treated as a user of its own.
 
-    ``rows`` come from ``Windows.rows``. A sign-up lists the days on which it is the earliest, at most one more than the
-    lookback. Time is cut into periods one window long, and a sign-up meets the rows of its own period and the next.
+    A run is a slice's sign-ups, or its publishes, that lie in the same windows and on the same side of each window's
+    earliest sign-up. So it qualifies whole or not at all, and ``first_us``, ``last_us`` and ``n_dated`` can stand for it.
+    ``goal`` says what a row counts towards, null for nothing; by default, publishes count.
     """
-    keys = ["user_id", *by]
-    candidates = first_signups(rows, rule, [*by, "first_day", "last_day"]).repartition(*keys)
-    earliest = each_day(candidates).groupBy(*keys, "day").agg(F.expr("min(signup_us) AS signup_us"))
-    signups = earliest.groupBy(*keys, "signup_us").agg(F.expr("collect_list(day) AS days"))
-    period = bucket("signup_us", rule.lookback_us)
-    later = rows.where(counted).selectExpr(*keys, "activity", "ts_us", _DATED, "first_day", "last_day")
-    return (
-        join_skewed(
-            later.withColumn("period", bucket("ts_us", rule.lookback_us)),
-            signups.withColumn("period", F.explode(F.array(period, period + 1))),
-            [*keys, "period"],
-        )
-        .where("ts_us > signup_us")
-        .selectExpr("*", "explode(days) AS day")
-        .where("day BETWEEN first_day AND last_day")
+    goal = F.when(rule.is_publish(), True) if goal is None else goal
+    kind = ["user_id", *by, "is_signup", "goal", "first_day", "last_day"]
+    # Copies of one row would all fall in one slice, so they are merged first. Like a window, a slice includes its end.
+    instants = (
+        rows.withColumns({"is_signup": rule.is_signup(), "goal": goal})
+        .where("is_signup OR goal IS NOT NULL")
+        .groupBy(*kind, "ts_us")
+        .agg(F.expr("count(event_date) AS n_dated"))
+        .withColumn("slice", bucket("ts_us - 1", SLICE_US))
+    )
+    earlier = Window.partitionBy("user_id", *by, "slice").orderBy("ts_us").rangeBetween(Window.unboundedPreceding, -1)
+    signed_up_from = F.expr("min(if(is_signup, first_day, NULL))").over(earlier)
+    measures = ("min(ts_us) AS first_us", "max(ts_us) AS last_us", "sum(n_dated) AS n_dated")
+    runs = instants.withColumn("signed_up_from", signed_up_from).groupBy(*kind, "slice", "signed_up_from")
+    return runs.agg(*map(F.expr, measures)).drop("slice", "signed_up_from").repartition("user_id")
+
+
+def mark_qualifying(runs: DataFrame, *by: str) -> DataFrame:
+    """The runs of signed-up users, with the ``signup_us`` of their user and ``by``, and whether each ``qualifies``."""
+    signup = F.expr("min(if(is_signup, first_us, NULL))").over(Window.partitionBy("user_id", *by))
+    signed_up = runs.withColumn("signup_us", signup).where("first_us >= signup_us")
+    return signed_up.selectExpr("*", "goal IS NOT NULL AND first_us > signup_us AS qualifies")
+
+
+def summarize(marked: DataFrame, *by: str) -> DataFrame:
+    """Runs from ``mark_qualifying`` reduced to progress, per ``by`` and user."""
+    measures = (
+        "min(if(qualifies, first_us, NULL)) AS first_us",
+        "max(if(qualifies, last_us, NULL)) AS last_us",
+        "sum(if(qualifies, n_dated, 0)) AS n_dated",
     )
+    return marked.groupBy(*by, "user_id", "signup_us").agg(*map(F.expr, measures))
+
+
+def progress(runs: DataFrame, *by: str) -> DataFrame:
+    """Progress with all the runs of a user and ``by`` taken as one window."""
+    return summarize(mark_qualifying(runs, *by), *by)
 
 
 def daily_progress(events: DataFrame, windows: Windows = EVERY_DAY, by: Sequence[str] = ()) -> DataFrame:
     """Progress in each of the windows, with its ``day``."""
-    rows, rule = windows.rows(events), windows.rule
-    if windows.only_day is not None:
-        return progress(rows, rule, by).selectExpr(f"{windows.only_day} AS day", "*")
-    return summarize(after_daily_signup(rows, rule.is_publish(), rule, by), "day", "user_id", *by)
+    return progress(each_day(compress(windows.rows(events), windows.rule, by)), "day", *by)
 
 
 def activations(events: DataFrame, windows: Windows = EVERY_DAY, by: Sequence[str] = ()) -> DataFrame:
@@ -89,31 +86,56 @@ def first_activations(events: DataFrame, windows: Windows = EVERY_DAY) -> DataFr
     return activations(events, windows).groupBy("user_id").agg(*map(F.expr, earliest))
 
 
-def flag_activated(users: DataFrame, events: DataFrame, windows: Windows = EVERY_DAY) -> DataFrame:
-    """Add ``activated`` to one row per user: whether they are activated on any day."""
-    ever = first_activations(events, windows).selectExpr("user_id", "true AS activated")
-    return users.join(ever, "user_id", "left").fillna({"activated": False})
+def first_signups(rows: DataFrame, rule: ActivationRule = DEFAULT_RULE) -> DataFrame:
+    """Each user's earliest sign-up among usable ``rows``, as ``signup_us``."""
+    return rows.where(rule.is_signup()).groupBy("user_id").agg(F.expr("min(ts_us) AS signup_us"))
+
+
+def first_window_progress(
+    rows: DataFrame, signups: DataFrame, rule: ActivationRule = DEFAULT_RULE, *more: Column
+) -> DataFrame:
+    """Progress in the one window that starts at each of ``signups``, with ``more`` aggregates of the rows to its end.
+
+    ``rows`` must hold those sign-ups, and say whether each row ``is_publish``.
+    """
+    measures = (
+        "min(if(qualifies, ts_us, NULL)) AS first_us",
+        "max(if(qualifies, ts_us, NULL)) AS last_us",
+        "count(if(qualifies, event_date, NULL)) AS n_dated",
+    )
+    return (
+        join_salted(rows, signups, ["user_id"])
+        .where(f"ts_us <= signup_us + {rule.lookback_us}")
+        .selectExpr("*", "is_publish AND ts_us > signup_us AS qualifies")
+        .groupBy("user_id", "signup_us")
+        .agg(*map(F.expr, measures), *more)
+    )
 
 
 def goal_times(rows: DataFrame, rule: ActivationRule = DEFAULT_RULE) -> DataFrame:
-    """``reached_us``: the first instant at which a user's usable ``rows`` so far meet the rule, without any window.
+    """Each user's ``signup_us``, and as ``reached_us`` the first instant, if any, at which their usable ``rows`` so far
+    meet the rule without any window.
 
-    It is the first publish that is far enough from the first one and not before the last dated one needed. Spark keeps
-    only the lowest ranks of each user before the shuffle, so the ranking does not gather a hot user's publishes.
+    That is the first publish that is far enough from the first one and not before the last dated one needed. Spark keeps
+    only each user's lowest ranks before the shuffle, so the ranking does not gather a hot user's publishes.
     """
-    in_order = Window.partitionBy("user_id", "dated").orderBy("ts_us")
-    earliest = qualifying_publishes(rows, rule).withColumn("rank", F.row_number().over(in_order))
+    signups = first_signups(rows, rule)
+    publishes = rows.where(rule.is_publish()).selectExpr("user_id", "ts_us", "event_date IS NOT NULL AS dated")
     marks = (
-        earliest.where(f"rank <= {rule.min_repeats}")
+        join_salted(publishes, signups, ["user_id"])
+        .where("ts_us > signup_us")
+        .withColumn("rank", F.row_number().over(Window.partitionBy("user_id", "dated").orderBy("ts_us")))
+        .where(f"rank <= {rule.min_repeats}")
         .groupBy("user_id")
         .agg(
             F.expr(f"min(ts_us) + {rule.min_gap_us} AS gap_end_us"),
             F.expr(f"min(ts_us) FILTER (WHERE dated AND rank = {rule.min_repeats}) AS enough_us"),
         )
     )
-    return (
-        join_skewed(rows.where(rule.is_publish()).select("user_id", "ts_us"), marks, ["user_id"])
+    reached = (
+        join_salted(publishes.drop("dated"), marks, ["user_id"])
         .where("ts_us > gap_end_us AND ts_us >= enough_us")
         .groupBy("user_id")
         .agg(F.expr("min(ts_us) AS reached_us"))
     )
+    return signups.join(reached, "user_id", "left")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from afterclick.functions.text import DEFAULT_BATCH_MB, batch_limit_bytes, json_object, outbound_tags
-from afterclick.operators.skew import join_skewed
+from afterclick.functions.text import DEFAULT_BATCH_MB, batch_limit_bytes, outbound_tags, with_json_object
+from afterclick.operators.skew import join_salted, join_skewed
 from afterclick.sources.exports import DEFAULT_API, DEFAULT_ENV
 
 # The fields that a profile adds to every uploaded conversion.
@@ -19,7 +19,7 @@ _BATCHES_PER_LANE = 16
 
 
 def _flat_profiles(profiles: DataFrame) -> DataFrame:
-    return profiles.select("api", "env", "cmAccountId", "cmConfig.idType", "cmConfig.conversion.*")
+    return profiles.select("api", "env", "cmAccountId", "cmConfig.idType", "cmConfig.conversion.*").distinct()
 
 
 def payloads(feed: DataFrame, profiles: DataFrame, api: str = DEFAULT_API, env: str = DEFAULT_ENV) -> DataFrame:
@@ -45,7 +45,7 @@ def payloads(feed: DataFrame, profiles: DataFrame, api: str = DEFAULT_API, env:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``is_object``, ``gclid`` and ``timestampMicros``. The time must be 1 to 18 digits, quoted or not."""
     record, time = F.col("record"), F.col("record.timestampMicros")
-    parsed = lines.withColumn("record", json_object("line", "gclid string, timestampMicros string"))
+    parsed = with_json_object(lines, "line", "gclid string, timestampMicros string", "record")
     fields = {
         "is_object": record.isNotNull(),
         "gclid": record["gclid"],
@@ -100,7 +100,7 @@ def assign_batches(lines: DataFrame, lane_bytes: int = _LANE_BYTES) -> DataFrame
         F.expr(f"ceil(sum(line_bytes) / {lane_bytes}) AS n_spare_lanes"),
     )
     # Oversized lines go to lanes of their own, so that a file full of them is spread out too.
-    dealt = join_skewed(sized, files, ["file_name"]).selectExpr(
+    dealt = join_salted(sized, files, ["file_name"]).selectExpr(
         "*",
         "line_bytes <= limit_bytes AS fits",
         "2 * line_bytes > limit_bytes AS alone",

@@ -2,19 +2,56 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key is salted so that each of its tasks gets about this many rows.
+_ROWS_PER_SALT = 200_000
+_SAMPLE_SHARE = 0.001
+# Keys below the hundred hottest hold less than 1% of the rows each, and are left to adaptive execution.
+_MAX_SALTED_KEYS = 100
+_MAX_SALTS = 10_000
+# An input smaller than this cannot overload a task, so it is not sampled.
+_MIN_SAMPLED_BYTES = 8 * 1024 * 1024
+
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join ``rows``, where a key may be hot, with ``lookup``, which has few rows per key.
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a shuffle. A lookup that
     was just aggregated by the join key does not, as the join reuses its partitioning. Joining on a hash of the key as
-    well gives the lookup a shuffle of its own.
+    well gives the lookup a shuffle of its own. ``how`` is ``inner`` or one of the left joins.
     """
     key_hash = F.hash(*keys)
     left, right = rows.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """As ``join_skewed``, for ``rows`` that come straight from a scan and have not been aggregated.
+
+    Adaptive execution judges by bytes, and a hot key's raw rows compress so well that it would split them late. So a
+    sample finds the hot keys, their rows are dealt over salts, and their lookup rows are copied to each salt. The salt
+    depends on a row's values and input split only, so a task that is run again deals the same way.
+    """
+    hot_keys = _salts_by_key_hash(rows, keys)
+    if not hot_keys:
+        return join_skewed(rows, lookup, keys, how)
+    cases = " ".join(f"WHEN {key_hash} THEN {n_salts}" for key_hash, n_salts in hot_keys.items())
+    n_salts = F.expr(f"CASE hash({', '.join(keys)}) {cases} ELSE 1 END")
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def _salts_by_key_hash(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The number of salts that each hot key needs. The sample steers the plan only, never the result."""
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < _MIN_SAMPLED_BYTES:
+        return {}
+    per_salt = _ROWS_PER_SALT * _SAMPLE_SHARE
+    counts = rows.select(F.hash(*keys).alias("key_hash")).sample(_SAMPLE_SHARE, seed=0).groupBy("key_hash").count()
+    hottest = counts.where(F.col("count") > per_salt).orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)
+    return {key_hash: min(math.ceil(count / per_salt), _MAX_SALTS) for key_hash, count in hottest}

@@ -1,8 +1,8 @@
 """Lookback windows: which events each day's run looks at.
 
 Day D's window is ``[D - lookback, D]``, closed at both ends, so an event at exactly midnight lies in one window more
-than any other. An event is not copied into its windows. It carries their range as ``first_day`` and ``last_day``, and
-is spread over them only after the shuffle.
+than any other. An event carries the range of its windows as ``first_day`` and ``last_day``, and is copied into them
+only after the shuffles.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from afterclick.days import DayRange, Schedule, midnight_us
 from afterclick.functions.times import bucket, day_at_or_after, day_of, day_text, first_run_seeing, instant
-from afterclick.operators.skew import join_skewed
+from afterclick.operators.skew import join_salted
 from afterclick.rule import DEFAULT_RULE, ActivationRule
 
 
@@ -49,11 +49,6 @@ class Windows:
         """One day's window. Raises ``ValueError`` for a malformed day."""
         return cls(DayRange(day, day), rule)
 
-    @property
-    def only_day(self) -> int | None:
-        """The day's number if there is exactly one window, which allows simpler plans."""
-        return self.days.numbers[0] if self.days and len(self.days) == 1 else None
-
     def rows(self, events: DataFrame) -> DataFrame:
         """The usable events that lie in some window, with the ``first_day`` and ``last_day`` that see them."""
         rows = usable(events, self.rule)
@@ -73,10 +68,10 @@ class Windows:
         Days are grouped into periods one window long. A row's windows end in its own period or the next, so it is
         compared with two periods' worth of days however long the user's history is.
         """
-        if self.only_day is not None:
-            return join_skewed(rows, user_days, ["user_id"])
+        if self.days and len(self.days) == 1:
+            return join_salted(rows, user_days, ["user_id"])
         period = bucket("day", self.rule.lookback_days)
-        return join_skewed(
+        return join_salted(
             rows.withColumn("period", bucket("first_day", self.rule.lookback_days)),
             user_days.withColumn("period", F.explode(F.array(period - 1, period))),
             ["user_id", "period"],

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from afterclick.operators.activation import first_activations, flag_activated
+from afterclick.operators.activation import first_activations
 from afterclick.operators.markov import removal_effects
-from afterclick.operators.skew import join_skewed
+from afterclick.operators.skew import join_salted, join_skewed
 from afterclick.operators.timeline import steps
 from afterclick.operators.windows import EVERY_DAY, usable
 from afterclick.rule import DEFAULT_RULE
@@ -24,8 +24,9 @@ def campaign_activation_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     earliest = "min((ts_us, region, campaignId IS NULL, campaignId, deviceSegment IS NULL, deviceSegment)) AS signup"
     signups = usable(events).where(DEFAULT_RULE.is_signup()).groupBy("user_id").agg(F.expr(earliest))
     levels = ("region", "campaignId", "deviceSegment")
-    measures = ("3 - bit_count(grouping_id()) AS level", "count(*) AS n_users", "count_if(activated) AS n_activated")
-    groups = flag_activated(signups.select("user_id", "signup.*"), events).rollup(*levels).agg(*map(F.expr, measures))
+    measures = ("3 - bit_count(grouping_id()) AS level", "count(*) AS n_users", "count(day) AS n_activated")
+    users = signups.select("user_id", "signup.*").join(first_activations(events), "user_id", "left")
+    groups = users.rollup(*levels).agg(*map(F.expr, measures))
     return groups.selectExpr("level", *levels, "n_users", "n_activated", "n_activated / n_users AS activation_rate")
 
 
@@ -36,7 +37,7 @@ def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     events = Inputs(spark, data_dir).events()
     rows = EVERY_DAY.rows(events).select("user_id", "ts_us", "campaignId", "last_day")
-    leading_up = join_skewed(rows, first_activations(events), ["user_id"]).where("day <= last_day AND ts_us <= last_us")
+    leading_up = join_salted(rows, first_activations(events), ["user_id"]).where("day <= last_day AND ts_us <= last_us")
     per_campaign = (
         leading_up.select("user_id", "campaignId", "ts_us")
         .distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from afterclick.days import DEFAULT_DAY, DayRange, add_days
 from afterclick.functions.times import day_text
-from afterclick.operators.activation import activations, first_activations, progress
+from afterclick.operators.activation import activations, daily_progress, first_activations
 from afterclick.operators.feeds import conversion_time, offered_ids
 from afterclick.operators.ledger import carrying, exported_clicks, flag_reported
 from afterclick.operators.timeline import as_of
@@ -19,21 +19,21 @@ from afterclick.sources.shards import before
 def export_decisions(spark: SparkSession, data_dir: str, *, day: str = DEFAULT_DAY) -> DataFrame:
     """For every user in the day's window, the first reason that keeps them out of the primary feed, if there is one."""
     inputs, window = Inputs(spark, data_dir), Windows.of_day(day)
-    rows, rule = window.rows(inputs.events()), window.rule
-    users = rows.groupBy("user_id").agg((F.count_if(rule.is_signup()) > 0).alias("signed_up"))
+    events, rule = inputs.events(), window.rule
+    rows = window.rows(events)
     clicked = rows.where("click_id IS NOT NULL").selectExpr("user_id", "ts_us AS last_us", "true AS clicked").distinct()
-    published = progress(rows, rule).join(clicked, ["user_id", "last_us"], "left")
+    signed_up = daily_progress(events, window).join(clicked, ["user_id", "last_us"], "left")
+    users = rows.select("user_id").distinct().join(signed_up, "user_id", "left")
     decision = (
         F.when(F.col("reported"), "already_reported")
-        .when(~F.col("signed_up"), "no_signup")
+        .when(F.isnull("signup_us"), "no_signup")
         .when(F.isnull("last_us"), "no_publish")
         .when(~rule.is_repeated(), "too_few")
         .when(~rule.is_spread(), "too_close")
         .when(F.isnull("clicked"), "exported_without_click")
         .otherwise("exported")
     )
-    judged = flag_reported(users.join(published, "user_id", "left"), before(inputs.stored_ledger(), day))
-    return judged.select("user_id", decision.alias("decision"))
+    return flag_reported(users, before(inputs.stored_ledger(), day)).select("user_id", decision.alias("decision"))
 
 
 def secondary_feed_changes(spark: SparkSession, data_dir: str, *, day: str = DEFAULT_DAY) -> DataFrame:

@@ -6,14 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from afterclick.days import DAY_US, MINUTE_US, WEEK_US
-from afterclick.functions.times import day_of, day_text
-from afterclick.operators.activation import (
-    daily_progress,
-    first_signups,
-    flag_activated,
-    goal_times,
-    qualifying_publishes,
-)
+from afterclick.functions.times import day_of, day_text, monday_of
+from afterclick.operators.activation import compress, daily_progress, goal_times, mark_qualifying, progress
 from afterclick.operators.quantiles import exact_percentiles
 from afterclick.operators.windows import EVERY_DAY, each_day, name_days, usable
 from afterclick.rule import DEFAULT_RULE
@@ -25,61 +19,43 @@ def activation_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day's window, the number of users at each stage from ``seen`` to ``newly_activated``."""
     events, rule = Inputs(spark, data_dir).events(), DEFAULT_RULE
     # A user has at most two of these rows per day of history, so they can share a partition.
-    visits = EVERY_DAY.rows(events).groupBy("user_id", "first_day", "last_day")
-    present = each_day(visits.agg(F.bool_or(rule.is_signup()).alias("signed_up")).repartition("user_id"))
-    early_stages = (
-        present.groupBy("user_id", "day")
-        .agg(F.expr("bool_or(signed_up) AS signed_up"))
-        .groupBy("day")
-        .agg(F.expr("count(*) AS seen"), F.expr("count_if(signed_up) AS signed_up"))
-    )
+    visits = EVERY_DAY.rows(events).select("user_id", "first_day", "last_day").distinct().repartition("user_id")
+    seen = each_day(visits).select("user_id", "day").distinct().groupBy("day").agg(F.expr("count(*) AS seen"))
     first_activation = F.min(F.when(rule.is_met(), F.col("day"))).over(Window.partitionBy("user_id"))
-    late_stages = (
+    later_stages = (
         daily_progress(events)
         .withColumn("first_activation", first_activation)
         .groupBy("day")
         .agg(
-            F.expr("count(*) AS published"),
+            F.expr("count(*) AS signed_up"),
+            F.expr("count(first_us) AS published"),
             F.count_if(rule.is_repeated()).alias("repeated"),
             F.count_if(rule.is_met()).alias("activated"),
             F.expr("count_if(day = first_activation) AS newly_activated"),
         )
     )
-    return name_days(early_stages.join(late_stages, "day", "left").fillna(0))
+    return name_days(seen.join(later_stages, "day", "left").fillna(0))
 
 
 def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sign-up week, the share of activated and of other users who publish in each week after their sign-up."""
-    events = Inputs(spark, data_dir).events()
-    rows = usable(events)
-    signup_day = day_of("signup_us")
-    # Day 0 was a Thursday.
-    monday = signup_day - F.pmod(signup_day + 3, F.lit(7))
-    weeks = qualifying_publishes(rows).selectExpr("user_id", f"(ts_us - signup_us) div {WEEK_US} AS week").distinct()
-    users = flag_activated(first_signups(rows), events).join(
-        weeks.groupBy("user_id").agg(F.collect_list("week").alias("weeks")), "user_id", "left"
-    )
-    # Every user also has the null week, whose count is the size of the cohort.
-    user_weeks = users.select(
-        day_text(monday).alias("cohort_week"),
-        "activated",
-        F.expr("explode_outer(array_append(weeks, bigint(NULL))) AS week_number"),
-    )
-    counts = user_weeks.groupBy(*user_weeks.columns).agg(F.expr("count(*) AS publishing_users"))
+    runs = compress(EVERY_DAY.rows(Inputs(spark, data_dir).events()))
+    flags = progress(each_day(runs), "day").groupBy("user_id").agg(F.bool_or(DEFAULT_RULE.is_met()).alias("activated"))
+    # A run is far shorter than a week, so its two ends name all of its weeks. The sign-up itself gives the null week,
+    # whose count is the size of the cohort.
+    ends = mark_qualifying(runs).selectExpr("*", "explode(array(first_us, last_us)) AS ts_us")
+    week = f"if(qualifies, (ts_us - signup_us) div {WEEK_US}, NULL) AS week_number"
+    user_weeks = ends.selectExpr("user_id", "signup_us", week).distinct().join(flags, "user_id")
+    cohorts = user_weeks.groupBy(day_text(monday_of("signup_us")).alias("cohort_week"), "activated", "week_number")
+    counts = cohorts.agg(F.expr("count(*) AS publishing_users"))
     cohort_users = F.max("publishing_users").over(Window.partitionBy("cohort_week", "activated"))
     sized = counts.withColumn("cohort_users", cohort_users).where("week_number IS NOT NULL")
     return sized.selectExpr("*", "publishing_users / cohort_users AS retention")
 
 
-def _signups_with_goal(events: DataFrame) -> DataFrame:
-    """Each user's ``signup_us``, and ``reached_us`` if they ever meet the rule."""
-    rows = usable(events)
-    return first_signups(rows).join(goal_times(rows), "user_id", "left")
-
-
 def time_to_activation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sign-up day, how many users go on to meet the rule, and the exact median and 90th percentile of their delay."""
-    users = _signups_with_goal(Inputs(spark, data_dir).events())
+    users = goal_times(usable(Inputs(spark, data_dir).events()))
     signup_day = day_text(day_of("signup_us")).alias("signup_day")
     delays = Workspace(spark).store(users.select(signup_day, F.expr("reached_us - signup_us AS delay_us")))
     counts = delays.groupBy("signup_day").agg(F.expr("count(*) AS n_users"), F.expr("count(delay_us) AS n_reached"))
@@ -93,7 +69,7 @@ def activation_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     A user who has not met it yet counts as at risk until the last recorded event, and is censored there.
     """
     events = Inputs(spark, data_dir).events()
-    users = _signups_with_goal(events).withColumn("horizon_us", events.select(F.max("ts_us")).scalar())
+    users = goal_times(usable(events)).withColumn("horizon_us", events.select(F.max("ts_us")).scalar())
     ages = users.groupBy(F.expr(f"(coalesce(reached_us, horizon_us) - signup_us) div {DAY_US}").alias("age_days")).agg(
         F.expr("count(reached_us) AS reached"), F.expr("count_if(reached_us IS NULL) AS censored")
     )

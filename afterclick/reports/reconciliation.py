@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from afterclick.operators.compare import count_sides
 from afterclick.operators.ledger import exported_clicks
 from afterclick.operators.outbound import parse_lines, regular_lines
-from afterclick.operators.skew import join_skewed
+from afterclick.operators.skew import join_salted
 from afterclick.operators.timeline import as_of
 from afterclick.sources.inputs import Inputs
 
@@ -61,7 +61,7 @@ def feed_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = inputs.stored_feed()
     conversions = feed.selectExpr("partition_day", "gclid AS click_id", "timestampMicros AS ts_us")
     timed = inputs.events().where("ts IS NOT NULL").select("click_id", "ts_us")
-    candidates = join_skewed(timed, exported_clicks(feed), ["click_id"], "left_semi")
+    candidates = join_salted(timed, exported_clicks(feed), ["click_id"], "left_semi")
     traced = as_of(conversions, candidates, "click_id").selectExpr(
         "partition_day",
         "click_id AS gclid",

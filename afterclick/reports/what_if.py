@@ -3,24 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from afterclick.days import DAY_US, DEFAULT_DAY, DEFAULT_SCHEDULE, HOUR_US, midnight_us
-from afterclick.operators.activation import activations, after_daily_signup, progress, summarize
-from afterclick.operators.windows import EVERY_DAY, Windows, name_days, usable
+from afterclick.functions.times import day_at_or_after, first_run_seeing, instant
+from afterclick.operators.activation import activations, compress, mark_qualifying, progress, summarize
+from afterclick.operators.windows import EVERY_DAY, each_day, name_days
 from afterclick.rule import DEFAULT_RULE
 from afterclick.sources.inputs import Inputs
 
 
 def activations_by_goal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users would activate on each day with each activity, in turn, as the one to repeat."""
-    rows = EVERY_DAY.rows(Inputs(spark, data_dir).events())
-    per_goal = summarize(after_daily_signup(rows, F.col("activity").isNotNull()), "day", "user_id", "activity")
-    met = per_goal.where(DEFAULT_RULE.is_met()).withColumnRenamed("activity", "goal")
+    runs = compress(EVERY_DAY.rows(Inputs(spark, data_dir).events()), goal=F.col("activity"))
+    met = summarize(mark_qualifying(each_day(runs), "day"), "day", "goal").where(DEFAULT_RULE.is_met())
     return name_days(met.groupBy("day", "goal").agg(F.expr("count(*) AS n_users")))
 
 
@@ -37,11 +36,12 @@ def rule_sensitivity_grid(
 
     Progress depends on the window length only, so the counts and gaps are all tested in one pass over it.
     """
-    longest = Windows.of_day(day, replace(DEFAULT_RULE, lookback_days=max(lookback_days)))
-    rows = (
-        longest.rows(Inputs(spark, data_dir).events())
+    end_us = midnight_us(day)
+    in_longest = F.col("ts").between(instant(end_us - max(lookback_days) * DAY_US), instant(end_us))
+    runs = (
+        compress(EVERY_DAY.rows(Inputs(spark, data_dir).events().where(in_longest)))
         .withColumn("length", F.explode(F.lit(sorted(set(lookback_days)))))
-        .where(f"ts_us >= {midnight_us(day)} - length * {DAY_US}")
+        .where(f"first_us >= {end_us} - length * {DAY_US}")
     )
     cells = [
         f"{length}, {repeats}, {gap}, "
@@ -49,21 +49,33 @@ def rule_sensitivity_grid(
         for length, repeats, gap in product(lookback_days, min_repeats, min_gap_hours)
     ]
     grid = f"stack({len(cells)}, {', '.join(cells)}) AS (lookback_days, min_repeats, min_gap_hours, n_users)"
-    return progress(rows, by=["length"]).selectExpr(grid)
+    return progress(runs, "length").selectExpr(grid)
 
 
 def missed_activations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who meet the rule over their whole history, but too slowly for any day's window to catch them."""
-    events = Inputs(spark, data_dir).events()
-    return progress(usable(events)).where(DEFAULT_RULE.is_met()).join(activations(events), "user_id", "left_anti")
+    runs = compress(EVERY_DAY.rows(Inputs(spark, data_dir).events()))
+    # The null day is a window that holds the whole history.
+    windowed = runs.selectExpr("*", "explode(array_append(sequence(first_day, last_day), int(NULL))) AS day")
+    met = progress(windowed, "day").where(DEFAULT_RULE.is_met())
+    counted = met.withColumn("n_days", F.count("day").over(Window.partitionBy("user_id")))
+    return counted.where("n_days = 0").drop("day", "n_days")
 
 
 def late_row_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activations that a day's scheduled run ``missed`` or ``mistimed`` because rows were loaded after its start."""
-    events = Inputs(spark, data_dir).events()
-    true = activations(events).selectExpr("day", "user_id", "last_us AS true_us")
-    seen = activations(events, Windows(schedule=DEFAULT_SCHEDULE)).selectExpr("day", "user_id", "last_us AS seen_us")
-    differing = true.join(seen, ["day", "user_id"], "left").where("true_us IS DISTINCT FROM seen_us")
+    rows = EVERY_DAY.rows(Inputs(spark, data_dir).events())
+    seen_from = F.greatest("first_day", first_run_seeing("loaded_at", DEFAULT_SCHEDULE))
+    runs = compress(rows.withColumn("first_day", seen_from))
+    # The same runs are judged twice: from the day that first sees them, and from the day that they belong to.
+    views = (
+        runs.selectExpr("*", "explode(array(true, false)) AS as_loaded")
+        .withColumn("first_day", F.when(F.col("as_loaded"), F.col("first_day")).otherwise(day_at_or_after("first_us")))
+        .where("first_day <= last_day")
+    )
+    ends = ("max(if(as_loaded, NULL, last_us)) AS true_us", "max(if(as_loaded, last_us, NULL)) AS seen_us")
+    met = progress(each_day(views), "day", "as_loaded").where(DEFAULT_RULE.is_met())
+    differing = met.groupBy("day", "user_id").agg(*map(F.expr, ends)).where("true_us IS DISTINCT FROM seen_us")
     impact = "if(seen_us IS NULL, 'missed', 'mistimed') AS impact"
     return name_days(differing.selectExpr("day", "user_id", impact, "true_us", "seen_us"))
 

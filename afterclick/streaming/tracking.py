@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from afterclick.functions.text import row_digest
 from afterclick.functions.times import day_of, day_text
-from afterclick.operators.activation import first_signups, qualifying_publishes, summarize
+from afterclick.operators.activation import first_signups, first_window_progress
 from afterclick.operators.skew import join_skewed
 from afterclick.operators.windows import EVERY_DAY, each_day, name_days, usable
 from afterclick.rule import DEFAULT_RULE, ActivationRule
@@ -36,8 +37,7 @@ class DedupIngestStream(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         stored_days = set(self.events.days())
         touched = stored_days and stored_days.intersection(shard_days(batch))
-        digest = F.unhex(F.sha2(F.to_json(F.struct(*EVENT_IDENTITY)), 256))
-        arrived = batch.withColumn("digest", digest).dropDuplicates(["digest"])
+        arrived = batch.distinct().withColumn("digest", row_digest(*EVENT_IDENTITY))
         self.events.append(arrived.join(self.events.read_shards(*touched), "digest", "left_anti"))
 
     def read(self) -> DataFrame:
@@ -98,19 +98,18 @@ class UserProgressStream(StreamJob):
         return usable(stream, self.rule).where(self.rule.is_signup() | self.rule.is_publish()).select(*self.columns)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        in_reach, stamp = f"ts_us <= signup_us + {self.rule.lookback_us}", f"{batch_id}L AS batch_id"
+        stamp = f"{batch_id}L AS batch_id"
         if is_new_to(self.history, batch_id):
             known = join_skewed(batch, self.users.read().select("user_id", "signup_us"), ["user_id"], "left")
-            relevant = known.where(f"signup_us IS NULL OR {in_reach}")
+            relevant = known.where(f"signup_us IS NULL OR ts_us <= signup_us + {self.rule.lookback_us}")
             self.history.append(relevant.selectExpr(*self.columns, stamp), batch_id=batch_id)
         if is_new_to(self.users, batch_id):
             rows = self.history.read()
-            if batch_id > 0:
-                touched = rows.where(f"batch_id = {batch_id}").select("user_id").distinct()
-                rows = join_skewed(rows, touched, ["user_id"], "left_semi")
-            published = summarize(qualifying_publishes(rows, self.rule).where(in_reach), "user_id").drop("signup_us")
-            changed = first_signups(rows, self.rule).join(published, "user_id", "left")
-            self.users.upsert(changed.fillna({"n_dated": 0}).selectExpr("*", stamp), batch_id=batch_id)
+            touched = rows.where(f"batch_id = {batch_id}").select("user_id").distinct()
+            signups = first_signups(rows, self.rule).join(touched, "user_id", "left_semi")
+            narrow = rows.select("user_id", "ts_us", "event_date", self.rule.is_publish().alias("is_publish"))
+            changed = first_window_progress(narrow, signups, self.rule)
+            self.users.upsert(changed.selectExpr("*", stamp), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         stage = F.when(self.rule.is_met(), "activated").when(F.isnull("first_us"), "signed_up").otherwise("publishing")
