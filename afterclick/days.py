@@ -86,6 +86,9 @@ class DayRange:
     def __len__(self) -> int:
         return len(self.numbers)
 
+    def __str__(self) -> str:
+        return f"{self.first}-{self.last}"
+
 
 @dataclass(frozen=True)
 class Schedule:

@@ -66,8 +66,9 @@ def fit_clusters(rows: DataFrame, features: Sequence[str], n_clusters: int) -> C
         if n_points == 0:
             return F.lit(0)
         dealt = points.repartition(n_points // _POINTS_PER_TASK + 1, *rows.columns).sortWithinPartitions(*rows.columns)
-        starts = (KMeans(k=n_clusters, weightCol="count", initMode="random", seed=seed) for seed in _KMEANS_SEEDS)
-        models = side_by_side(rows.sparkSession, *(partial(start.fit, dealt) for start in starts))
+        # The default solver fails when there are fewer points than clusters.
+        k_means = partial(KMeans, k=n_clusters, weightCol="count", initMode="random", solver="row")
+        models = side_by_side(rows.sparkSession, *(partial(k_means(seed=seed).fit, dealt) for seed in _KMEANS_SEEDS))
     best = min(models, key=lambda model: model.summary.trainingCost)
     distances = ", ".join(
         " + ".join(f"pow({feature} - {_number(value)}, 2)" for feature, value in zip(features, centre))

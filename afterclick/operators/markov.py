@@ -20,7 +20,7 @@ from afterclick.sources.workspace import Workspace
 _BLOCK_SIZE = 1000
 
 
-def removal_effects(moves: DataFrame, block_size: int = _BLOCK_SIZE) -> DataFrame:
+def removal_effects(moves: DataFrame) -> DataFrame:
     """Each ``state`` with the chain's ``base_probability`` of success and the ``probability_without`` that state.
 
     ``moves`` counts the steps of whole paths: ``state``, ``next_state`` (null at the end), ``is_first``, ``succeeds``
@@ -34,7 +34,7 @@ def removal_effects(moves: DataFrame, block_size: int = _BLOCK_SIZE) -> DataFram
 
     visits = states.selectExpr("state AS row", "state AS col", "double(n) AS value")
     outflow = edges.where("next_state IS NOT NULL").selectExpr("state", "next_state", "-double(n)")
-    inverse = _invert(visits.union(outflow), math.ceil(n_states / block_size), work)
+    inverse = _invert(visits.union(outflow), math.ceil(n_states / _BLOCK_SIZE), work)
 
     lost = F.expr("sum(value * successes) / sum(if(row = col, value, 0))")
     return (

@@ -11,9 +11,13 @@ from collections.abc import Callable
 from importlib.resources import files
 
 
-def plain_sql(query: Callable) -> str:
-    """The statement for a query function called with its default arguments."""
-    package = query.__module__.rpartition(".")[0]
-    shared = (files("afterclick") / "shared_relations.sql").read_text(encoding="utf-8")
-    statement = (files(package) / "sql" / f"{query.__name__}.sql").read_text(encoding="utf-8")
-    return f"{shared}\nSELECT * FROM (\n{statement})"
+def with_relations(statement: str) -> str:
+    """A statement that uses the shared relations, made to stand alone."""
+    relations = (files("afterclick") / "shared_relations.sql").read_text("utf-8")
+    return f"{relations}SELECT * FROM (\n{statement})"
+
+
+def plain_sql(query: Callable) -> str | None:
+    """The statement for a query function called with its default arguments, or None if SQL cannot state its result."""
+    statement = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    return with_relations(statement.read_text("utf-8")) if statement.is_file() else None

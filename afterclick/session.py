@@ -25,7 +25,10 @@ RUNTIME_SETTINGS = {
 STARTUP_SETTINGS = {
     # Beyond 2,000 shuffle partitions Spark reports average block sizes, which would hide a hot key from the skew split.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Jobs repeat the same small plans for every day or micro-batch. These let them be built fast and compiled once.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from afterclick.days import day_number
 from afterclick.sources import schemas
-from afterclick.sources.shards import partition_writer
+from afterclick.sources.files import Folder
+from afterclick.sources.shards import no_rows, partition_writer
 
 # The upload API and the profile that exports are labelled with unless the caller names others.
 DEFAULT_API = "CM"
@@ -58,7 +59,9 @@ class NdjsonExport:
 
     def read(self) -> DataFrame:
         """Every exported line of every API and profile, with its location's labels and its parsed values."""
-        lines = self.spark.read.schema("line string, api string, env string, partition_day string").text(self.path)
+        schema = "line string, api string, env string, partition_day string"
+        exported = Folder(self.spark, self.path).holds("api=*/env=*/partition_day=*")
+        lines = self.spark.read.schema(schema).text(self.path) if exported else no_rows(self.spark, schema)
         parsed = lines.withColumn("record", F.from_json("line", schemas.PRIMARY_FEED))
         return parsed.select("api", "env", "partition_day", "record.*", "line")
 

@@ -22,6 +22,10 @@ class Folder:
         """Whether the named entry, or the folder itself, is there."""
         return self._fs.exists(self._child(name))
 
+    def holds(self, pattern: str) -> bool:
+        """Whether any name matches a glob."""
+        return bool(self._fs.globStatus(self._child(pattern)))
+
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob."""
         depth = pattern.count("/") + 1

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from afterclick.functions.times import day_of
 from afterclick.session import side_by_side, tuned
 from afterclick.sources import schemas
+from afterclick.sources.files import Folder
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -59,8 +60,17 @@ class Inputs:
         return self._read(f"conversions_{region}", schemas.REGIONAL)
 
     def regional_rows(self) -> DataFrame:
-        """The four regional tables stacked, repeats kept, with the tracker's column names and ``region``."""
-        return _stack_regions({region: self.region(region) for region in schemas.REGIONS})
+        """The four regional tables stacked, repeats kept, with the tracker's column names and ``region``.
+
+        One scan of all their files plans and compiles faster than four. Spark cannot read several partitioned tables
+        that way, so those are stacked.
+        """
+        tables = {region: f"conversions_{region}.parquet" for region in schemas.REGIONS}
+        if Folder(self.spark, self.folder).holds(f"{{{','.join(tables.values())}}}/*=*"):
+            return _stack_regions({region: self.region(region) for region in tables})
+        rows = self.spark.read.schema(schemas.REGIONAL).parquet(*(f"{self.folder}/{name}" for name in tables.values()))
+        cases = " ".join(f"WHEN contains(_metadata.file_path, '{name}') THEN '{region}'" for region, name in tables.items())
+        return rows.selectExpr(f"CASE {cases} END AS region", "*")
 
     def events(self) -> DataFrame:
         """The four regional tables as events."""
@@ -122,4 +132,4 @@ class Inputs:
 
 
 def _stack_regions(tables: dict[str, DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, (rows.selectExpr(f"'{region}' AS region", "*") for region, rows in tables.items()))
+    return stack(rows.selectExpr(f"'{region}' AS region", "*") for region, rows in tables.items())
