@@ -9,16 +9,18 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
+from afterclick.plain_sql import with_relations
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process connection that has each table of the folder as a view."""
+def duck(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
+    """Run a statement in-process, over the folder's tables and the shared relations."""
     connection = duckdb.connect()
     for table in Path(data_dir).glob("*.parquet"):
         files = table / "*.parquet" if table.is_dir() else table
         connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
-    return connection
+    return connection.sql(with_relations(statement))
 
 
 def ordered(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
@@ -29,10 +31,20 @@ def ordered(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """The result has the statement's columns, types and rows. Only doubles may differ, in their last digits."""
-    expected = duck(data_dir).sql(statement)
+    expected = duck(data_dir, statement)
     kinds = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, kinds))
     got, wanted = ordered(result), ordered(expected.fetchall())
     assert len(got) == len(wanted), f"only in one: {list(set(got) ^ set(wanted))[:5]}"
     for row, wanted_row in zip(got, wanted):
         assert row == tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted_row)
+
+
+def files_in(folder: Path | str) -> dict[str, bytes]:
+    """The data files below a folder with their content, to show that a job left them alone."""
+    return {str(file): file.read_bytes() for file in Path(folder).rglob("part-*") if file.is_file()}
+
+
+def text_in(folder: Path | str) -> str:
+    """All text that was exported below a folder."""
+    return b"".join(files_in(folder).values()).decode()
