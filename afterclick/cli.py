@@ -36,7 +36,7 @@ def _add_command(commands: Any, name: str, job: Callable) -> None:
     about = inspect.getdoc(job).replace("``", "")
     command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
     command.add_argument("data_dir", help="the folder of the input tables")
-    command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder instead of showing it")
+    command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder, not to the screen")
     for parameter, default in (job.__kwdefaults__ or {}).items():
         flag = f"--{parameter.replace('_', '-')}"
         command.add_argument(flag, default=default, help="default: %(default)s", **_option(default))

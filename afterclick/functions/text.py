@@ -54,7 +54,7 @@ def row_digest(*columns: str) -> Column:
 
 
 def with_json_object(rows: DataFrame, line: str, fields: str, name: str) -> DataFrame:
-    """Add ``name``: the line parsed as ``struct<fields>``, null unless the whole line is exactly one strict JSON object.
+    """Add ``name``: the line parsed as ``struct<fields>``, null unless all of it is exactly one strict JSON object.
 
     ``from_json`` stops after the first value and ignores what follows. So the line is parsed as the first element of an
     array whose second element must turn out to be the line's own checksum, which no trailing text can supply.

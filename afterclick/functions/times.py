@@ -73,16 +73,16 @@ def _zone_names() -> str:
 
 
 def yesterday_in(timestamp: str, zone: str) -> Column:
-    """The day before the timestamp's date in the row's own zone, as ``yyyyMMdd``; null unless that is an IANA name."""
+    """The number of the day before the timestamp's date in the row's own zone; null unless that is an IANA name."""
     name = F.col(zone)
     for old, modern in _JAVA_ZONE_NAMES.items():
         name = F.when(F.col(zone) == old, modern).otherwise(name)
     local = F.unix_micros(F.from_utc_timestamp(timestamp, name))
     today = ((local - F.pmod(local, F.lit(DAY_US))) / DAY_US).cast("int")
-    return F.when(F.array_contains(F.split(F.lit(_zone_names()), ","), F.col(zone)), day_text(today - 1))
+    return F.when(F.array_contains(F.split(F.lit(_zone_names()), ","), F.col(zone)), today - 1)
 
 
-def real_day(text: str) -> Column:
-    """The text if it is eight ASCII digits forming a calendar day, else null."""
-    as_date = F.regexp_replace(text, r"(....)(..)(..)", "$1-$2-$3").try_cast("date")
-    return F.when(F.col(text).rlike(r"\A(?!0000)[0-9]{8}\z") & as_date.isNotNull(), F.col(text))
+def day_from_text(text: str) -> Column:
+    """The number of a ``yyyyMMdd`` day; null unless the text is eight ASCII digits forming a calendar day."""
+    as_date = F.regexp_replace(F.expr(text), r"(....)(..)(..)", "$1-$2-$3").try_cast("date")
+    return F.when(F.expr(text).rlike(r"\A(?!0000)[0-9]{8}\z"), F.unix_date(as_date))

@@ -39,6 +39,15 @@ def _number(value: float) -> str:
     return f"({value:.{_DECIMALS}f}D)"
 
 
+def fit_standard_scores(rows: DataFrame, features: Sequence[str], min_deviation: float) -> list[Column]:
+    """For each feature, by how many standard deviations a row lies above the mean of ``rows``."""
+    moments = rows.agg(*(F.expr(f"array(avg({feature}), stddev_pop({feature}))") for feature in features)).first()
+    return [
+        F.expr(f"({feature} - {_number(mean or 0)}) / {_number(max(deviation or 0, min_deviation))}")
+        for feature, (mean, deviation) in zip(features, moments)
+    ]
+
+
 def fit_regression(training: DataFrame, features: Sequence[str], target: str, *, logistic: bool = False) -> Column:
     """A ridge regression's prediction of ``target`` from ``features``, all SQL expressions that are never null.
 

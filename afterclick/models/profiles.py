@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterclick.days import DAY_US, HOUR_US
-from afterclick.functions.times import day_of
-from afterclick.models.fitting import fit_clusters
+from afterclick.days import HOUR_US
+from afterclick.functions.times import bucket
+from afterclick.models.fitting import fit_clusters, fit_standard_scores
 from afterclick.operators.activation import first_activations
 from afterclick.operators.windows import usable
 from afterclick.rule import DEFAULT_RULE
@@ -17,36 +17,45 @@ from afterclick.sources.workspace import Workspace
 
 _ENGAGEMENT = ("n_rows", "n_publishes", "n_days", "n_click_ids")
 
-# Measures on which automation runs higher than people do.
-_AUTOMATION_SIGNALS = ("peak_daily_publishes", "peak_daily_hours", "n_signups", "n_click_ids", "n_regions")
-# The score is one half where the signals' excesses add up to this many standard deviations.
-_HALF_SCORE_DEVIATIONS = 6
+# Counts on which automation runs higher than people do.
+_AUTOMATION_SIGNALS = (
+    "peak_hourly_publishes",
+    "peak_daily_publishes",
+    "peak_daily_hours",
+    "n_signups",
+    "n_click_ids",
+    "n_regions",
+)
+# The score is one half at this many standard deviations from the typical user.
+_HALF_SCORE_DISTANCE = 6
 # The least spread assumed on the log scale, so that a signal on which nearly everyone agrees cannot dominate.
 _MIN_DEVIATION = 0.25
 
 
 def user_profiles(events: DataFrame) -> DataFrame:
-    """One row of counts per valid user, built from one row per user and day."""
+    """One row of counts per valid user, rolled up from one row per user and hour."""
     rows, rule = usable(events), DEFAULT_RULE
-    region_bit = f"shiftleft(1, int(array_position(array{REGIONS}, region)))"
-    days = rows.groupBy("user_id", day_of("ts_us")).agg(
+    hours = rows.groupBy("user_id", bucket("ts_us", HOUR_US).alias("hour")).agg(
         F.expr("count(*) AS n_rows"),
         F.count_if(rule.is_publish()).alias("n_publishes"),
         F.count_if(rule.is_signup()).alias("n_signups"),
-        F.expr(f"bit_or(shiftleft(1, int(pmod(ts_us, {DAY_US}) div {HOUR_US}))) AS hours"),
-        F.expr(f"bit_or({region_bit}) AS regions"),
+        F.expr(f"bit_or(shiftleft(1, find_in_set(region, '{','.join(REGIONS)}'))) AS regions"),
+    )
+    totals = [F.sum(count).alias(count) for count in ("n_rows", "n_publishes", "n_signups")]
+    days = (
+        hours.repartition("user_id")
+        .groupBy("user_id", bucket("hour", 24))
+        .agg(*totals, *map(F.expr, ("max(n_publishes) AS peak", "count(*) AS n_hours", "bit_or(regions) AS regions")))
     )
     measures = (
-        "sum(n_rows) AS n_rows",
-        "sum(n_publishes) AS n_publishes",
-        "sum(n_signups) AS n_signups",
         "count(*) AS n_days",
+        "max(peak) AS peak_hourly_publishes",
         "max(n_publishes) AS peak_daily_publishes",
-        "max(bit_count(hours)) AS peak_daily_hours",
+        "max(n_hours) AS peak_daily_hours",
         "bit_count(bit_or(regions)) AS n_regions",
     )
     clicks = rows.groupBy("user_id").agg(F.expr("count(DISTINCT click_id) AS n_click_ids"))
-    return days.groupBy("user_id").agg(*map(F.expr, measures)).join(clicks, "user_id")
+    return days.groupBy("user_id").agg(*totals, *map(F.expr, measures)).join(clicks, "user_id")
 
 
 def user_segments(spark: SparkSession, data_dir: str, *, n_segments: int = 5) -> DataFrame:
@@ -63,20 +72,15 @@ def automated_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     ``main_signal`` names the largest, and ``hold_back`` is true from a score of one half.
     """
     events = Inputs(spark, data_dir).events()
-    activated = user_profiles(events).join(first_activations(events), "user_id", "left_semi")
+    activated = user_profiles(events).join(first_activations(events), "user_id")
     users = Workspace(spark).store(activated.select("user_id", *_AUTOMATION_SIGNALS))
-    logs = [F.log1p(name) for name in _AUTOMATION_SIGNALS]
-    typical = users.agg(*(F.array(F.round(F.avg(log), 6), F.round(F.stddev_pop(log), 6)) for log in logs)).first()
-    excesses = [
-        F.greatest(F.lit(0.0), (log - (mean or 0.0)) / max(deviation or 0.0, _MIN_DEVIATION))
-        for log, (mean, deviation) in zip(logs, typical)
-    ]
-    distance = F.sqrt(sum(excess * excess for excess in excesses))
-    named = (F.struct(excess.alias("excess"), F.lit(name).alias("name")) for excess, name in zip(excesses, _AUTOMATION_SIGNALS))
-    return users.withColumns(
-        {
-            "main_signal": F.when(distance > 0, F.greatest(*named)["name"]),
-            "score": distance / (distance + _HALF_SCORE_DEVIATIONS),
-            "hold_back": distance >= _HALF_SCORE_DEVIATIONS,
-        }
+    scores = fit_standard_scores(users, [f"log1p({signal})" for signal in _AUTOMATION_SIGNALS], _MIN_DEVIATION)
+    excesses = {signal: F.greatest(score, F.lit(0.0)) for signal, score in zip(_AUTOMATION_SIGNALS, scores)}
+    largest = F.greatest(*(F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in excesses.items()))
+    distance = F.sqrt(sum(size**2 for size in excesses.values()))
+    return users.select(
+        "*",
+        F.when(distance > 0, largest["name"]).alias("main_signal"),
+        (distance / (distance + _HALF_SCORE_DISTANCE)).alias("score"),
+        (distance >= _HALF_SCORE_DISTANCE).alias("hold_back"),
     )

@@ -28,8 +28,8 @@ def compress(
     """The runs of ``Windows.rows``, partitioned by user. Each value of ``by`` is treated as a user of its own.
 
     A run is a slice's sign-ups, or its publishes, that lie in the same windows and on the same side of each window's
-    earliest sign-up. So it qualifies whole or not at all, and ``first_us``, ``last_us`` and ``n_dated`` can stand for it.
-    ``goal`` says what a row counts towards, null for nothing; by default, publishes count.
+    earliest sign-up. So it qualifies whole or not at all, and its ``first_us``, ``last_us`` and ``n_dated`` can stand
+    for it. ``goal`` says what a row counts towards, null for nothing; by default, publishes count.
     """
     goal = F.when(rule.is_publish(), True) if goal is None else goal
     kind = ["user_id", *by, "is_signup", "goal", "first_day", "last_day"]
@@ -113,11 +113,10 @@ def first_window_progress(
 
 
 def goal_times(rows: DataFrame, rule: ActivationRule = DEFAULT_RULE) -> DataFrame:
-    """Each user's ``signup_us``, and as ``reached_us`` the first instant, if any, at which their usable ``rows`` so far
-    meet the rule without any window.
+    """Each user's ``signup_us`` and, if their usable ``rows`` ever meet the rule without a window, ``reached_us``.
 
-    That is the first publish that is far enough from the first one and not before the last dated one needed. Spark keeps
-    only each user's lowest ranks before the shuffle, so the ranking does not gather a hot user's publishes.
+    That is the first publish that is far enough from the first one and not before the last dated one needed. Spark
+    keeps only each user's lowest ranks before the shuffle, so the ranking does not gather a hot user's publishes.
     """
     signups = first_signups(rows, rule)
     publishes = rows.where(rule.is_publish()).selectExpr("user_id", "ts_us", "event_date IS NOT NULL AS dated")

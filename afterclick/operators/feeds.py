@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,20 @@ from afterclick.operators.ledger import unreported
 from afterclick.operators.skew import join_skewed
 from afterclick.operators.windows import Windows
 
-# The secondary network's account: the name of its conversion goal, and its fixed offset from UTC.
-CONVERSION_NAME = "Repeat Activation"
-UTC_OFFSET_HOURS = 11
+
+@dataclass(frozen=True)
+class SecondaryAccount:
+    """The account at the secondary ad network: the name of its conversion goal, and its fixed offset from UTC."""
+
+    conversion_name: str = "Repeat Activation"
+    utc_offset_hours: int = 11
+
+    def time_text(self, micros: str) -> Column:
+        """An instant as the network wants it. The text sorts in time order."""
+        return wall_clock(micros, self.utc_offset_hours)
+
+
+DEFAULT_ACCOUNT = SecondaryAccount()
 
 
 def last_touches(events: DataFrame, windows: Windows) -> DataFrame:
@@ -63,19 +76,14 @@ def primary_rows(touches: DataFrame, ledger: DataFrame) -> DataFrame:
     return unreported(touches, ledger).selectExpr("click_id AS gclid", "ts_us AS timestampMicros")
 
 
-def conversion_time(micros: str) -> Column:
-    """An instant as the secondary network wants it. The text sorts in time order."""
-    return wall_clock(micros, UTC_OFFSET_HOURS)
-
-
-def secondary_rows(offers: DataFrame) -> DataFrame:
+def secondary_rows(offers: DataFrame, account: SecondaryAccount = DEFAULT_ACCOUNT) -> DataFrame:
     """Each ``day``'s secondary feed: every offered id once, with its latest time. No ledger applies."""
     latest = offers.groupBy("day", "id").agg(F.expr("max(ts_us) AS ts_us"))
-    return latest.withColumn("time", conversion_time("ts_us")).selectExpr(
+    return latest.select(
         "day",
-        "id AS Microsoft_Click_ID",
-        f"'{CONVERSION_NAME}' AS Conversion_Name",
-        "time AS Conversion_Time",
-        "double(NULL) AS Conversion_Value",
-        "string(NULL) AS Conversion_Currency",
+        F.expr("id AS Microsoft_Click_ID"),
+        F.lit(account.conversion_name).alias("Conversion_Name"),
+        account.time_text("ts_us").alias("Conversion_Time"),
+        F.expr("double(NULL) AS Conversion_Value"),
+        F.expr("string(NULL) AS Conversion_Currency"),
     )

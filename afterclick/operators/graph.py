@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from afterclick.operators.skew import join_skewed
 from afterclick.sources.workspace import Workspace
 
-# Arrow batches contracted together: a million edges at Spark's default batch size.
+# Arrow batches collapsed together: a million edges at Spark's default batch size.
 _BATCHES_PER_CHUNK = 100
 # Parents followed per pass. The reach of every pointer is multiplied by one more than this.
 _HOPS_PER_PASS = 4
@@ -27,12 +27,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     One row of ``node`` and ``component`` for every node but those smallest ones. Passes alternate the large-star and
     small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Between them each task
-    contracts the edges that it happens to hold, which saves most passes.
+    collapses the edges that it happens to hold, which saves most passes.
     """
     work = Workspace(edges.sparkSession)
     edges = edges.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     while True:
-        edges = work.store(_contract_locally(edges.hint("rebalance", "low")))
+        edges = work.store(_collapse_locally(edges.hint("rebalance", "low")))
         if _is_star_forest(edges):
             return edges.toDF("node", "component")
         edges = _small_star(_large_star(edges))
@@ -61,11 +61,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return relinked.selectExpr("if(low = smallest, high, low) AS high", "smallest AS low")
 
 
-def _contract_locally(edges: DataFrame) -> DataFrame:
+def _collapse_locally(edges: DataFrame) -> DataFrame:
     """Replace each chunk of edges by stars that connect the same nodes."""
     chunk_batches = _BATCHES_PER_CHUNK
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         while chunk := list(islice(batches, chunk_batches)):
             held = pd.concat(chunk)
             codes, nodes = pd.factorize(pd.concat([held["high"], held["low"]]), sort=True)
@@ -78,7 +78,7 @@ def _contract_locally(edges: DataFrame) -> DataFrame:
             leaves = root != np.arange(len(nodes))
             yield pd.DataFrame({"high": nodes[leaves], "low": nodes[root[leaves]]})
 
-    return edges.mapInPandas(contract, edges.schema)
+    return edges.mapInPandas(collapse, edges.schema)
 
 
 def forest_roots(links: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def carrying(events: DataFrame) -> DataFrame:
 
 
 def carriers(events: DataFrame) -> DataFrame:
-    """The distinct pairs of ``click_id`` and ``user_id``, with their earliest ``loaded_at``; null is earliest of all."""
+    """The distinct pairs of ``click_id`` and ``user_id``, with their earliest ``loaded_at``; null comes first."""
     earliest = "if(bool_or(loaded_at IS NULL), NULL, min(loaded_at)) AS loaded_at"
     return carrying(events).groupBy("click_id", "user_id").agg(F.expr(earliest))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from afterclick.functions.text import DEFAULT_BATCH_MB, batch_limit_bytes, outbound_tags, with_json_object
+from afterclick.functions.text import DEFAULT_BATCH_MB, outbound_tags, with_json_object
 from afterclick.operators.skew import join_salted, join_skewed
 from afterclick.sources.exports import DEFAULT_API, DEFAULT_ENV
 
@@ -55,7 +55,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Outbound lines with their routing tags, parsed values, profile fields and ``status``: ``ok`` or the first fault."""
+    """Outbound lines with their tags, parsed values, profile fields and ``status``: ``ok`` or the first fault."""
     routed = parse_lines(lines.withColumns(outbound_tags()))
     known = _flat_profiles(profiles).withColumn("has_profile", F.lit(True))
     status = """CASE WHEN api IS NULL THEN 'bad_name'
@@ -86,35 +86,26 @@ def regular_lines(lines: DataFrame, api: str = DEFAULT_API, env: str = DEFAULT_E
     return named.withColumn("partition_day", outbound_tags()["partition_day"]).where("partition_day IS NOT NULL")
 
 
-def assign_batches(lines: DataFrame, lane_bytes: int = _LANE_BYTES) -> DataFrame:
-    """Add ``limit_bytes``, ``line_bytes`` and a ``batch_id`` within the file, null for a line over the limit.
+def assign_batches(lines: DataFrame, file: str, limit_bytes: Column) -> DataFrame:
+    """Pack the lines of each ``file``: add ``limit_bytes``, ``line_bytes`` and ``batch_id``, null if oversized.
 
     A large file is dealt into lanes by a hash of ``line_id``, and each lane is packed by a task of its own. A line of
     more than half the limit is a batch by itself. The others are cut by their starting offset, in strides that leave
     room for the longest of them. So batches are more than half full on average, and nearly full with short lines.
     """
-    sized = lines.withColumns({"limit_bytes": batch_limit_bytes(), "line_bytes": F.expr("octet_length(line) + 1L")})
-    lane_size = f"greatest({lane_bytes}, {_BATCHES_PER_LANE} * double(max(limit_bytes)))"
-    files = sized.groupBy("file_name").agg(
-        F.expr(f"greatest(1, ceil(sum(if(line_bytes <= limit_bytes, line_bytes, 0)) / {lane_size})) AS n_lanes"),
-        F.expr(f"ceil(sum(line_bytes) / {lane_bytes}) AS n_spare_lanes"),
-    )
-    # Oversized lines go to lanes of their own, so that a file full of them is spread out too.
-    dealt = join_salted(sized, files, ["file_name"]).selectExpr(
+    sized = lines.withColumns({"limit_bytes": limit_bytes, "line_bytes": F.expr("octet_length(line) + 1L")})
+    classed = sized.selectExpr("*", "line_bytes <= limit_bytes AS fits", "2 * line_bytes > limit_bytes AS alone")
+    lane_bytes = f"greatest({_LANE_BYTES}, {_BATCHES_PER_LANE} * double(max(limit_bytes)))"
+    lanes = classed.groupBy(file, "fits").agg(F.expr(f"ceil(sum(line_bytes) / {lane_bytes}) AS n_lanes"))
+    dealt = join_salted(classed, lanes, [file, "fits"]).selectExpr("*", "pmod(xxhash64(line_id), n_lanes) AS lane")
+
+    in_order = Window.partitionBy(file, "fits", "lane", "alone").orderBy("line_id")
+    whole_lane = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = dealt.select(
         "*",
-        "line_bytes <= limit_bytes AS fits",
-        "2 * line_bytes > limit_bytes AS alone",
-        "pmod(xxhash64(line_id), if(line_bytes <= limit_bytes, n_lanes, n_spare_lanes)) AS lane",
-    )
-    return dealt.select(*sized.columns, F.when(F.col("fits"), _batch_id()).alias("batch_id"))
-
-
-def _batch_id() -> Column:
-    in_order = Window.partitionBy("file_name", "lane", "fits", "alone").orderBy("line_id")
-    offset = F.sum("line_bytes").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("line_bytes")
-    longest = F.max("line_bytes").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    stride = F.col("limit_bytes") - longest + 1
-    position = F.when(F.col("alone"), 2 * F.row_number().over(in_order).cast("bigint") - 1).otherwise(
-        2 * F.call_function("div", offset, stride)
+        F.row_number().over(in_order).alias("number"),
+        (F.sum("line_bytes").over(in_order) - F.col("line_bytes")).alias("offset"),
+        F.max("line_bytes").over(whole_lane).alias("longest"),
     )
-    return position * F.col("n_lanes") + F.col("lane")
+    in_lane = "if(alone, 2L * number - 1, 2 * (offset div (limit_bytes - longest + 1)))"
+    return placed.selectExpr(*sized.columns, f"if(fits, {in_lane} * n_lanes + lane, NULL) AS batch_id")

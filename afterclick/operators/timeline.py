@@ -19,7 +19,7 @@ SLICE_US = 15 * MINUTE_US
 
 
 def _slice_windows(key: str, order: Sequence[Column | str]) -> tuple[WindowSpec, WindowSpec]:
-    """The window over one slice, and the window over a key's slice ends. The latter leaves other rows in their slice."""
+    """The window over one slice, and the window over a key's slice ends, which leaves other rows in their slice."""
     return Window.partitionBy(key, "slice").orderBy(*order), Window.partitionBy(key, "inner_slice").orderBy(*order)
 
 
@@ -66,7 +66,8 @@ def as_of(probes: DataFrame, marks: DataFrame, key: str) -> DataFrame:
             "after": F.coalesce(after, F.expr(f"lead({after}) IGNORE NULLS").over(window)),
         }
 
-    has_probe = F.expr("bool_or(mark IS NULL)").over(within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    whole_slice = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    has_probe = F.expr("bool_or(mark IS NULL)").over(whole_slice)
     local = _distinct_slices(points).withColumns(
         {**filled(within, "mark", "mark"), "inner_slice": _inner_slice(within), "has_probe": has_probe}
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterclick.functions.times import real_day, yesterday_in
+from afterclick.functions.times import day_from_text, day_text, yesterday_in
 from afterclick.operators.skew import join_skewed
 
 # What the scheduler sends in place of a day.
@@ -18,9 +18,9 @@ def resolve_triggers(messages: DataFrame) -> DataFrame:
     The earliest message for a day is ``first`` and the others are ``rerun``. ``bad_zone`` and ``bad_day`` have no day.
     """
     relative = F.col("partitionDay").eqNullSafe(YESTERDAY)
-    day = F.when(relative, yesterday_in("published_at", "timezone")).otherwise(real_day("partitionDay"))
+    day = F.when(relative, yesterday_in("published_at", "timezone")).otherwise(day_from_text("partitionDay"))
     resolved = messages.distinct().select(
-        "message_id", "published_at", relative.alias("relative"), day.alias("partition_day")
+        "message_id", "published_at", relative.alias("relative"), day_text(day).alias("partition_day")
     )
     firsts = resolved.groupBy("partition_day").agg(F.expr("min_by(message_id, (published_at, message_id)) AS first_id"))
     status = """CASE WHEN partition_day IS NULL THEN if(relative, 'bad_zone', 'bad_day')

@@ -23,8 +23,8 @@ def primary_feed(
     spark: SparkSession, data_dir: str, *, day: str = DEFAULT_DAY, root: str | None = None, env: str = DEFAULT_ENV
 ) -> DataFrame:
     """Store one day's primary feed: the click ids at the last publish of activated users not reported before."""
-    inputs, stored = Inputs(spark, data_dir), Environment(spark, root, env)
-    FeedJob(stored, inputs.events(), inputs.stored_ledger()).write_primary(day)
+    stored = Environment(spark, root, env)
+    FeedJob.over(Inputs(spark, data_dir), stored).write_primary(day)
     return stored.primary.read_shards(day)
 
 
@@ -58,8 +58,8 @@ def daily_run(
 ) -> DataFrame:
     """Run the day before the trigger's date in its zone: both feeds, the ledger shard and both exports."""
     days = DayRange.starting(yesterday(triggered_at, zone))
-    inputs, stored = Inputs(spark, data_dir), Environment(spark, root, env)
-    FeedJob(stored, inputs.events(), inputs.stored_ledger()).run(days)
+    stored = Environment(spark, root, env)
+    FeedJob.over(Inputs(spark, data_dir), stored).run(days)
     return stored.contents(days, secondary=True)
 
 

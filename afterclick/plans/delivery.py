@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterclick.days import DEFAULT_DAY, DayRange
+from afterclick.functions.text import DEFAULT_BATCH_MB, batch_limit_bytes
 from afterclick.operators.outbound import accepted_records, assign_batches, classify_lines, payloads, rejected_lines
 from afterclick.plans.environment import Environment
 from afterclick.plans.feed_job import FeedJob
 from afterclick.session import side_by_side
-from afterclick.sources.exports import DEFAULT_API, DEFAULT_ENV
+from afterclick.sources.exports import DEFAULT_API, DEFAULT_ENV, replace_batch_files
 from afterclick.sources.inputs import Inputs, stack
 from afterclick.sources.shards import replace_table
 from afterclick.sources.workspace import Workspace, output_folder
@@ -54,7 +55,7 @@ def upload_payloads(spark: SparkSession, data_dir: str, *, env: str = DEFAULT_EN
 
 
 def outbound_file_intake(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Turn outbound lines into upload records, stored by API, profile and day, and quarantine the rest with a reason."""
+    """Store good outbound lines as upload records, by API, profile and day, and quarantine the rest with a reason."""
     inputs, root = Inputs(spark, data_dir), output_folder(spark, root, "intake")
     with Workspace(spark) as work:
         classified = work.store(classify_lines(inputs.outbound_lines(), inputs.upload_profiles()))
@@ -78,29 +79,40 @@ def outbound_file_intake(spark: SparkSession, data_dir: str, *, root: str | None
 def upload_batches(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Split each outbound file into batches within the size limit in its name, and set oversized lines aside.
 
-    A batch is the one file in ``root/batches/file=<MD5 of the file name>/batch_id=<n>``. The result, also stored as
-    ``root/batched_lines``, says where each line went.
+    A batch is the one file in ``root/outbound_batches/batches/file=<MD5 of the file name>/batch_id=<n>``.
     """
-    lines, root = Inputs(spark, data_dir).outbound_lines(), output_folder(spark, root, "batches")
-    assigned = replace_table(assign_batches(lines.drop("landed_at")), root, "batched_lines")
+    lines = Inputs(spark, data_dir).outbound_lines().drop("landed_at").withColumn("file", F.md5("file_name"))
+    folder = f"{output_folder(spark, root, 'batches')}/outbound_batches"
+    return _store_batches(lines, "file", batch_limit_bytes(), folder).drop("line", "file")
+
+
+def payload_batches(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    limit_bytes: int = DEFAULT_BATCH_MB * 1_000_000,
+    root: str | None = None,
+    env: str = DEFAULT_ENV,
+    api: str = DEFAULT_API,
+) -> DataFrame:
+    """Pack each stored day's payloads into upload-ready files, without the detour through an outbound file.
+
+    Conversions without a click id cannot be uploaded and are left out. Returns one row per batch.
+    """
+    sendable = upload_payloads(spark, data_dir, env=env, api=api).where("NOT missing_id")
+    lines = sendable.selectExpr("monotonically_increasing_id() AS line_id", "payload AS line", "partition_day")
+    folder = f"{Environment(spark, root, env, api).folder}/payload_batches/api={api}"
+    batched = _store_batches(lines, "partition_day", F.lit(limit_bytes), folder).where("batch_id IS NOT NULL")
+    sizes = ("count(*) AS n_payloads", "sum(line_bytes) AS n_bytes")
+    return batched.groupBy("partition_day", "batch_id").agg(*map(F.expr, sizes))
+
+
+def _store_batches(lines: DataFrame, file: str, limit_bytes: Column, folder: str) -> DataFrame:
+    """Store where each line goes as ``lines``, and from that write ``batches`` and ``oversized_lines``."""
+    assigned = replace_table(assign_batches(lines, file, limit_bytes), folder, "lines")
     side_by_side(
-        spark,
-        partial(_write_batches, assigned.where("batch_id IS NOT NULL"), root),
-        partial(replace_table, assigned.where("batch_id IS NULL").drop("batch_id"), root, "oversized_lines"),
-    )
-    return assigned.drop("line")
-
-
-def _write_batches(batched: DataFrame, root: str) -> None:
-    """One task writes a whole batch, which its limit keeps small. Files cost time however small, so all tasks are used."""
-    n_tasks = int(batched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        batched.withColumn("file", F.md5("file_name"))
-        .repartition(n_tasks, "file", "batch_id")
-        .sortWithinPartitions("file", "batch_id", "line_id")
-        .select("line", "file", "batch_id")
-        .write.partitionBy("file", "batch_id")
-        .options(maxRecordsPerFile=0, partitionOverwriteMode="static")
-        .mode("overwrite")
-        .text(f"{root}/batches")
+        lines.sparkSession,
+        partial(replace_batch_files, assigned.where("batch_id IS NOT NULL"), folder, file),
+        partial(replace_table, assigned.where("batch_id IS NULL").drop("batch_id"), folder, "oversized_lines"),
     )
+    return assigned

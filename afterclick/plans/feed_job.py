@@ -4,19 +4,29 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterclick.days import DayRange, Schedule, day_number
 from afterclick.functions.times import first_run_seeing
-from afterclick.operators.feeds import last_touches, offered_ids, primary_rows, secondary_rows, touches_among
+from afterclick.operators.feeds import (
+    DEFAULT_ACCOUNT,
+    SecondaryAccount,
+    last_touches,
+    offered_ids,
+    primary_rows,
+    secondary_rows,
+    touches_among,
+)
 from afterclick.operators.ledger import carriers, unreported, users_behind
 from afterclick.operators.skew import join_skewed
 from afterclick.operators.windows import Windows
 from afterclick.plans.environment import Environment
 from afterclick.rule import DEFAULT_RULE, ActivationRule
 from afterclick.session import side_by_side
+from afterclick.sources.inputs import Inputs
 from afterclick.sources.shards import before
 from afterclick.sources.workspace import Workspace
 
@@ -36,24 +46,35 @@ class FeedJob:
     events: DataFrame
     inherited_ledger: DataFrame | None = None
     rule: ActivationRule = DEFAULT_RULE
+    account: SecondaryAccount = DEFAULT_ACCOUNT
     schedule: Schedule | None = None
     with_secondary: bool = True
     with_exports: bool = True
 
+    @classmethod
+    def over(cls, inputs: Inputs, env: Environment, **options: Any) -> FeedJob:
+        """The job for a data folder's events. It inherits the folder's ledger, if there is one."""
+        return cls(env, inputs.events(), inputs.stored_ledger() if inputs.has_stored_ledger() else None, **options)
+
     def ledger_before(self, day: str) -> DataFrame:
-        """Everyone whom the day's primary feed must skip."""
+        """Everyone whom the day's primary feed must skip.
+
+        A ledger that is missing, as under a mistyped root, is an error: taken as empty it would report everyone again.
+        """
         ledger = self.env.ledger.read()
         if self.inherited_ledger is not None:
             superseded = F.col("partition_day").isin(self.env.ledger.days())
             ledger = ledger.unionByName(self.inherited_ledger.where(~superseded))
+        elif not self.env.ledger.exists():
+            raise FileNotFoundError(f"there is no ledger in {self.env.folder}; set the environment up first")
         return before(ledger, day)
 
     def write_primary(self, day: str) -> None:
         """Replace the day's primary shard, and nothing else."""
         days = DayRange(day, day)
+        rows = primary_rows(last_touches(self.events, self._windows(days)), self.ledger_before(day))
         self.env.mark_started(days)
-        touches = last_touches(self.events, self._windows(days))
-        self.env.primary.replace_shard(day, primary_rows(touches, self.ledger_before(day)))
+        self.env.primary.replace_shard(day, rows)
 
     def write_secondary(self, day: str) -> None:
         """Replace the day's secondary shard, and nothing else."""
@@ -63,16 +84,17 @@ class FeedJob:
         """Run every day of the range, each suppressed by the ledger that the days before it built.
 
         Only the suppression is sequential. The events are reduced once for all days, and the loop over days works on
-        those small tables.
+        those small tables. The CSV export has room for one day, so it gets the last.
         """
+        windows, ledger = self._windows(days), self.ledger_before(days.first)
+        by_day = ["day"] if len(days) > 1 else []
         self.env.mark_started(days)
         with Workspace(self.env.spark) as work:
-            windows = self._windows(days)
-            offers = work.store(offered_ids(self.events, windows), "day") if self.with_secondary else None
+            offers = work.store(offered_ids(self.events, windows), *by_day) if self.with_secondary else None
             touches = last_touches(self.events, windows) if offers is None else touches_among(offers)
-            candidates, pairs = unreported(touches, self.ledger_before(days.first)), carriers(self.events)
-            if len(days) > 1:
-                candidates = work.store(candidates, "day")
+            candidates, pairs = unreported(touches, ledger), carriers(self.events)
+            if by_day:
+                candidates = work.store(candidates, *by_day)
                 clicks = candidates.select("click_id").distinct()
                 pairs = work.store(join_skewed(pairs, clicks, ["click_id"], "left_semi"))
 
@@ -105,6 +127,7 @@ class FeedJob:
         side_by_side(env.spark, *steps)
 
     def _secondary_steps(self, day: str, offers: DataFrame, export: bool) -> None:
-        self.env.secondary.replace_shard(day, secondary_rows(offers.where(f"day = {day_number(day)}")).drop("day"))
+        rows = secondary_rows(offers.where(f"day = {day_number(day)}"), self.account)
+        self.env.secondary.replace_shard(day, rows.drop("day"))
         if export:
             self.env.csv.replace(self.env.secondary.read_shards(day))

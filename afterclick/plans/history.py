@@ -12,7 +12,7 @@ from afterclick.plans.environment import Environment
 from afterclick.plans.feed_job import FeedJob
 from afterclick.sources.exports import DEFAULT_ENV
 from afterclick.sources.inputs import Inputs
-from afterclick.sources.shards import before, during
+from afterclick.sources.shards import during
 
 _WEEK_AHEAD = DayRange.starting(DEFAULT_DAY, 7)
 _WEEK_BEHIND = DayRange("20240403", "20240409")
@@ -22,8 +22,8 @@ def backfill_days(
     spark: SparkSession, data_dir: str, *, days: DayRange = _WEEK_AHEAD, root: str | None = None, env: str = DEFAULT_ENV
 ) -> DataFrame:
     """Catch up missed runs in order. Called again after a stop, it goes on at the first unfinished day."""
-    inputs, stored = Inputs(spark, data_dir), Environment(spark, root, env)
-    FeedJob(stored, inputs.events(), before(inputs.stored_ledger(), days.first)).resume(days)
+    stored = Environment(spark, root, env)
+    FeedJob.over(Inputs(spark, data_dir), stored).resume(days)
     return stored.contents(days, secondary=True)
 
 
@@ -32,9 +32,7 @@ def replay_as_loaded(
 ) -> DataFrame:
     """Reproduce what live runs would have sent, each seeing only the rows loaded by its start. Nothing is exported."""
     inputs, stored = Inputs(spark, data_dir), Environment(spark, root, env)
-    ledger = before(inputs.stored_ledger(), days.first)
-    job = FeedJob(stored, inputs.events(), ledger, schedule=DEFAULT_SCHEDULE, with_secondary=False, with_exports=False)
-    job.run(days)
+    FeedJob.over(inputs, stored, schedule=DEFAULT_SCHEDULE, with_secondary=False, with_exports=False).run(days)
     return stored.contents(days)
 
 
@@ -46,8 +44,7 @@ def feed_restatement(
     A conversion is listed if its number of ``stored_rows`` differs from its number of ``new_rows``.
     """
     inputs, restated = Inputs(spark, data_dir), Environment(spark, root, env)
-    ledger = before(inputs.stored_ledger(), days.first)
-    FeedJob(restated, inputs.events(), ledger, with_secondary=False, with_exports=False).run(days)
+    FeedJob.over(inputs, restated, with_secondary=False, with_exports=False).run(days)
     return count_sides(
         ["partition_day", "gclid", "timestampMicros"],
         stored_rows=during(inputs.stored_feed(), days),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,7 +58,7 @@ def source_consolidation(spark: SparkSession, data_dir: str, *, root: str | None
 
 
 def latest_versions(events: DataFrame) -> DataFrame:
-    """The current version of each ``conversionId``. As a maximum, it doesn't depend on how loads are split or ordered."""
+    """The current version of each ``conversionId``. As a maximum, it doesn't depend on how loads are cut or ordered."""
     latest = events.groupBy("conversionId").agg(F.max(F.struct(*_VERSION_ORDER)).alias("version"))
     return latest.select("conversionId", "version.*")
 
@@ -73,6 +74,8 @@ class CurrentEvents:
 
     def merge(self, load: DataFrame, name: str) -> None:
         """Insert the load's new events and update known ones. Merging the same named load again changes nothing."""
+        if not re.fullmatch(r"[\w-]+", name):
+            raise ValueError(f"a load's name becomes a folder name, so it cannot be {name!r}")
         rows, has_id = load.select("conversionId", *_VERSION_ORDER), F.col("conversionId").isNotNull()
         side_by_side(
             self._spark,

@@ -17,7 +17,7 @@ from afterclick.sources.workspace import output_folder
 
 
 class CompactLedger:
-    """The ledger in ``root`` as one row per user. It keeps each user's days, so merging a shard twice changes nothing."""
+    """The ledger in ``root`` as one row per user. That lists their days, so merging a shard twice changes nothing."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         schema = "user_id string, days array<string>"

@@ -1,14 +1,6 @@
-WITH resolved AS (
-    SELECT DISTINCT message_id, published_at, coalesce(partitionDay = '${yesterday}', false) AS is_relative,
-           CASE WHEN is_relative
-                THEN strftime(CAST(timezone(zones.name, published_at) AS DATE) - 1, '%Y%m%d')
-                WHEN regexp_full_match(partitionDay, '[0-9]{8}') AND year(try_strptime(partitionDay, '%Y%m%d')) > 0
-                THEN partitionDay END AS partition_day
-    FROM run_triggers LEFT JOIN pg_timezone_names() zones ON zones.name = run_triggers.timezone
-)
 SELECT message_id, partition_day,
        CASE WHEN partition_day IS NULL AND is_relative THEN 'bad_zone'
             WHEN partition_day IS NULL THEN 'bad_day'
             WHEN row_number() OVER (PARTITION BY partition_day ORDER BY published_at, message_id) = 1 THEN 'first'
             ELSE 'rerun' END AS status
-FROM resolved
+FROM resolved_triggers

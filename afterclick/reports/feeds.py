@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from afterclick.days import DEFAULT_DAY, DayRange, add_days
 from afterclick.functions.times import day_text
 from afterclick.operators.activation import activations, daily_progress, first_activations
-from afterclick.operators.feeds import conversion_time, offered_ids
+from afterclick.operators.feeds import DEFAULT_ACCOUNT, offered_ids
 from afterclick.operators.ledger import carrying, exported_clicks, flag_reported
 from afterclick.operators.timeline import as_of
 from afterclick.operators.windows import Windows, usable
@@ -39,13 +39,9 @@ def export_decisions(spark: SparkSession, data_dir: str, *, day: str = DEFAULT_D
 def secondary_feed_changes(spark: SparkSession, data_dir: str, *, day: str = DEFAULT_DAY) -> DataFrame:
     """The ids that are ``added``, ``removed`` or ``retimed`` when the day's secondary feed replaces the one before."""
     days = DayRange(add_days(day, -1), day)
-    old, new = days.numbers
-    latest = (
-        offered_ids(Inputs(spark, data_dir).events(), Windows(days))
-        .groupBy("id")
-        .agg(F.expr(f"max(if(day = {old}, ts_us, NULL)) AS old_us"), F.expr(f"max(if(day = {new}, ts_us, NULL)) AS new_us"))
-    )
-    times = latest.withColumns({"old_time": conversion_time("old_us"), "new_time": conversion_time("new_us")})
+    offers = offered_ids(Inputs(spark, data_dir).events(), Windows(days))
+    latest = offers.groupBy("id").pivot("day", list(days.numbers)).max("ts_us").toDF("id", "old_us", "new_us")
+    times = latest.withColumns({f"{side}_time": DEFAULT_ACCOUNT.time_text(f"{side}_us") for side in ("old", "new")})
     change = "CASE WHEN old_us IS NULL THEN 'added' WHEN new_us IS NULL THEN 'removed' ELSE 'retimed' END AS change"
     changed = times.where("old_time IS DISTINCT FROM new_time")
     return changed.selectExpr("id AS Microsoft_Click_ID", change, "old_time", "new_time")

@@ -54,7 +54,7 @@ def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_to_activation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sign-up day, how many users go on to meet the rule, and the exact median and 90th percentile of their delay."""
+    """Per sign-up day, how many users go on to meet the rule, and their delay's exact median and 90th percentile."""
     users = goal_times(usable(Inputs(spark, data_dir).events()))
     signup_day = day_text(day_of("signup_us")).alias("signup_day")
     delays = Workspace(spark).store(users.select(signup_day, F.expr("reached_us - signup_us AS delay_us")))

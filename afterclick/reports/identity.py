@@ -15,7 +15,7 @@ _HAS_CLICK = "click_id <> ''"
 
 
 def anonymous_row_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The click ids on rows without a usable user. ``user_id`` is filled where exactly one valid user carries the id."""
+    """The click ids on rows without a usable user, with their ``user_id`` if exactly one valid user carries them."""
     user = F.when(DEFAULT_RULE.is_valid_user(), F.col("user_id")).alias("user_id")
     pairs = (
         Inputs(spark, data_dir)
@@ -53,17 +53,13 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_link_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace users who arrived on someone else's ad link back to the first user of the chain.
 
-    A click id belongs to the user on its earliest row. A user's parent is the owner of the id on their own earliest row.
+    A click id belongs to the user on its earliest row. A user's parent owns the id on that user's own earliest row.
     """
     rows = usable(Inputs(spark, data_dir).events()).where(_HAS_CLICK)
     pairs = rows.groupBy("click_id", "user_id").agg(F.expr("min(ts_us) AS ts_us"))
     owners = pairs.groupBy("click_id").agg(F.expr("min((ts_us, user_id)).user_id AS parent"))
     entries = pairs.groupBy("user_id").agg(F.expr("min((ts_us, click_id)).click_id AS click_id"))
-    links = join_skewed(entries, owners, ["click_id"]).where("user_id <> parent").selectExpr("user_id AS node", "parent")
-    chains = forest_roots(links).withColumnRenamed("node", "user_id")
-    return (
-        rows.select("user_id")
-        .distinct()
-        .join(chains, "user_id", "left")
-        .selectExpr("user_id", "parent AS parent_id", "coalesce(root, user_id) AS root_id", "coalesce(depth, 0) AS depth")
-    )
+    links = join_skewed(entries, owners, ["click_id"]).where("user_id <> parent")
+    chains = forest_roots(links.selectExpr("user_id AS node", "parent")).withColumnRenamed("node", "user_id")
+    traced = ("parent AS parent_id", "coalesce(root, user_id) AS root_id", "coalesce(depth, 0) AS depth")
+    return rows.select("user_id").distinct().join(chains, "user_id", "left").selectExpr("user_id", *traced)

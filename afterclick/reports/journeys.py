@@ -32,8 +32,8 @@ def user_sessions(spark: SparkSession, data_dir: str, *, idle_minutes: int = 30)
         )
     )
     in_order = Window.partitionBy("user_id").orderBy("slice")
-    after_pause = F.col("start_us") - F.lag("end_us").over(in_order) > idle_us
-    numbered = slices.withColumn("after_pause", after_pause).withColumn("visit", F.count_if("after_pause").over(in_order))
+    paused = slices.withColumn("after_pause", F.col("start_us") - F.lag("end_us").over(in_order) > idle_us)
+    numbered = paused.withColumn("visit", F.count_if("after_pause").over(in_order))
     measures = (
         "min(start_us) AS start_us",
         "max(end_us) AS end_us",

@@ -69,8 +69,8 @@ def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
                    WHEN 2 * n_rows < baseline THEN 'drop'
                    WHEN n_rows > 2 * baseline THEN 'spike'
                    ELSE 'normal' END AS flag"""
-    judged = series.select("region", "activity", day_text("day").alias("event_day"), "n_rows", baseline.alias("baseline"))
-    return judged.selectExpr("*", flag)
+    judged = series.withColumns({"event_day": day_text("day"), "baseline": baseline})
+    return judged.selectExpr("region", "activity", "event_day", "n_rows", "baseline", flag)
 
 
 def request_parameter_profile(spark: SparkSession, data_dir: str) -> DataFrame:

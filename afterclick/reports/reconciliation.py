@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from afterclick.days import DAY_US
+from afterclick.functions.times import bucket, day_from_text
 from afterclick.operators.compare import count_sides
 from afterclick.operators.ledger import exported_clicks
 from afterclick.operators.outbound import parse_lines, regular_lines
-from afterclick.operators.skew import join_salted
+from afterclick.operators.skew import join_salted, join_skewed
 from afterclick.operators.timeline import as_of
+from afterclick.operators.triggers import resolve_triggers
+from afterclick.operators.windows import each_day, name_days
 from afterclick.sources.inputs import Inputs
 
 
@@ -31,6 +35,24 @@ def run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def missing_feed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days to backfill: those between the first and last stored feed shard that have no feed rows.
+
+    ``n_triggers`` tells a run that failed or found nobody from one that was never started.
+    """
+    inputs = Inputs(spark, data_dir)
+    feed = inputs.stored_feed()
+    ends = feed.agg(day_from_text("min(partition_day)"), day_from_text("max(partition_day)"))
+    counts = count_sides(
+        ["partition_day"],
+        expected=name_days(each_day(ends.toDF("first_day", "last_day"))),
+        feed_rows=feed,
+        n_triggers=resolve_triggers(inputs.run_triggers()),
+        ledger_users=inputs.stored_ledger(),
+    )
+    return counts.where("expected > 0 AND feed_rows = 0").drop("expected", "feed_rows")
+
+
 def repeated_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Click ids that were exported more than once, which the ad network may count twice."""
     measures = (
@@ -45,7 +67,7 @@ def repeated_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outbound_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conversions that a day's outbound file holds more or less often than its feed shard: lost or doubled on export."""
+    """Conversions lost or doubled on export: a day's outbound file holds them less or more often than its shard."""
     inputs = Inputs(spark, data_dir)
     counts = count_sides(
         ["partition_day", "gclid", "timestampMicros"],
@@ -73,3 +95,15 @@ def feed_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
                      WHEN nearest_us = timestampMicros THEN 'matched'
                      ELSE 'time_differs' END AS status"""
     return traced.selectExpr("*", status)
+
+
+def exported_click_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored conversions by the whole days since their click id first appeared; null where it never did.
+
+    Ad networks refuse a conversion that comes before its click or too long after it. This shows what a limit costs.
+    """
+    inputs = Inputs(spark, data_dir)
+    clicks = inputs.events().groupBy(F.col("click_id").alias("gclid")).agg(F.expr("min(ts_us) AS click_us"))
+    conversions = join_skewed(inputs.stored_feed().where("gclid IS NOT NULL"), clicks, ["gclid"], "left")
+    ages = conversions.groupBy(bucket("timestampMicros - click_us", DAY_US).alias("age_days"))
+    return ages.agg(F.expr("count(*) AS n_conversions"), F.expr("count(DISTINCT gclid) AS n_click_ids"))

@@ -26,7 +26,7 @@ def _distinct_sketch(name: str) -> Column:
 def approx_window_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users and click ids in every day's window, per region and for ``all`` regions."""
     rows = EVERY_DAY.rows(Inputs(spark, data_dir).events())
-    daily = rows.groupBy("region", "first_day", "last_day").agg(_distinct_sketch("user_id"), _distinct_sketch("click_id"))
+    daily = rows.groupBy("region", "first_day", "last_day").agg(*map(_distinct_sketch, ("user_id", "click_id")))
     in_windows = each_day(daily).withColumn("region", F.expr("explode(array(region, 'all'))"))
     estimates = (
         "hll_sketch_estimate(hll_union_agg(user_id)) AS approx_users",

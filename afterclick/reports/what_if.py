@@ -62,24 +62,40 @@ def missed_activations(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.where("n_days = 0").drop("day", "n_days")
 
 
-def late_row_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Activations that a day's scheduled run ``missed`` or ``mistimed`` because rows were loaded after its start."""
-    rows = EVERY_DAY.rows(Inputs(spark, data_dir).events())
+def _activations_after_waiting(events: DataFrame, wait_days: Sequence[int]) -> DataFrame:
+    """Each day's activations as seen by a run that starts ``wait_days`` late, and under a null wait by all rows."""
     seen_from = F.greatest("first_day", first_run_seeing("loaded_at", DEFAULT_SCHEDULE))
-    runs = compress(rows.withColumn("first_day", seen_from))
-    # The same runs are judged twice: from the day that first sees them, and from the day that they belong to.
     views = (
-        runs.selectExpr("*", "explode(array(true, false)) AS as_loaded")
-        .withColumn("first_day", F.when(F.col("as_loaded"), F.col("first_day")).otherwise(day_at_or_after("first_us")))
+        compress(EVERY_DAY.rows(events).withColumn("first_day", seen_from))
+        .withColumn("wait_days", F.explode(F.lit([*set(wait_days), None])))
+        .withColumn("first_day", F.greatest(F.expr("first_day - wait_days"), day_at_or_after("first_us")))
         .where("first_day <= last_day")
     )
-    ends = ("max(if(as_loaded, NULL, last_us)) AS true_us", "max(if(as_loaded, last_us, NULL)) AS seen_us")
-    met = progress(each_day(views), "day", "as_loaded").where(DEFAULT_RULE.is_met())
+    return progress(each_day(views), "day", "wait_days").where(DEFAULT_RULE.is_met())
+
+
+def late_row_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activations that a day's scheduled run ``missed`` or ``mistimed`` because rows were loaded after its start."""
+    met = _activations_after_waiting(Inputs(spark, data_dir).events(), [0])
+    ends = ("max(if(wait_days IS NULL, last_us, NULL)) AS true_us", "max(if(wait_days = 0, last_us, NULL)) AS seen_us")
     differing = met.groupBy("day", "user_id").agg(*map(F.expr, ends)).where("true_us IS DISTINCT FROM seen_us")
     impact = "if(seen_us IS NULL, 'missed', 'mistimed') AS impact"
     return name_days(differing.selectExpr("day", "user_id", impact, "true_us", "seen_us"))
 
 
+def run_delay_tradeoff(spark: SparkSession, data_dir: str, *, wait_days: Sequence[int] = (0, 1, 3, 7)) -> DataFrame:
+    """What starting every run some days later would catch, now that the late rows are known.
+
+    Per wait that catches anyone: the activations seen, the users behind them, and their share of all activated users.
+    """
+    met = _activations_after_waiting(Inputs(spark, data_dir).events(), wait_days)
+    counts = ("count(*) AS n_activations", "count(DISTINCT user_id) AS n_users")
+    caught = met.groupBy("wait_days").agg(*map(F.expr, counts))
+    # This window sees one row per wait.
+    share = F.col("n_users") / F.max("n_users").over(Window.partitionBy())
+    return caught.withColumn("share_of_users", share).where("wait_days IS NOT NULL")
+
+
 def cross_region_activations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activations whose window rows lie in several regions. ``needs_merge`` marks those no single region would find."""
     events = Inputs(spark, data_dir).events()

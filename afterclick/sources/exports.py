@@ -80,3 +80,21 @@ class CsvExport:
     def read(self) -> DataFrame:
         """The exported records. CSV cannot tell an empty id from a null one, so both come back as null."""
         return self.spark.read.schema(schemas.SECONDARY_FEED).options(**_CSV_OPTIONS, multiLine="true").csv(self.path)
+
+
+def replace_batch_files(lines: DataFrame, root: str, file: str) -> None:
+    """Write the lines of each ``file`` and ``batch_id`` as exactly one text file in ``root/batches``.
+
+    One task writes a whole batch, which its limit keeps small. A file costs time however small it is, so the number of
+    tasks is fixed rather than left to shrink with the bytes.
+    """
+    n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (
+        lines.repartition(n_tasks, file, "batch_id")
+        .sortWithinPartitions(file, "batch_id", "line_id")
+        .select("line", file, "batch_id")
+        .write.partitionBy(file, "batch_id")
+        .options(maxRecordsPerFile=0, partitionOverwriteMode="static")
+        .mode("overwrite")
+        .text(f"{root}/batches")
+    )

@@ -1,4 +1,4 @@
-"""Small control files, through the same Hadoop file systems that Spark reads and writes (HDFS, object stores, local)."""
+"""Small control files, through the same Hadoop file systems that Spark uses: HDFS, object stores or a local disk."""
 
 from __future__ import annotations
 

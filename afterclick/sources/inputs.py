@@ -69,8 +69,8 @@ class Inputs:
         if Folder(self.spark, self.folder).holds(f"{{{','.join(tables.values())}}}/*=*"):
             return _stack_regions({region: self.region(region) for region in tables})
         rows = self.spark.read.schema(schemas.REGIONAL).parquet(*(f"{self.folder}/{name}" for name in tables.values()))
-        cases = " ".join(f"WHEN contains(_metadata.file_path, '{name}') THEN '{region}'" for region, name in tables.items())
-        return rows.selectExpr(f"CASE {cases} END AS region", "*")
+        cases = (f"WHEN contains(_metadata.file_path, '{name}') THEN '{region}'" for region, name in tables.items())
+        return rows.selectExpr(f"CASE {' '.join(cases)} END AS region", "*")
 
     def events(self) -> DataFrame:
         """The four regional tables as events."""
@@ -110,6 +110,10 @@ class Inputs:
         """Ledger shards kept from earlier runs."""
         return self._read("reported_users", f"{schemas.LEDGER}, partition_day string")
 
+    def has_stored_ledger(self) -> bool:
+        """Whether there were earlier runs to take a ledger over from."""
+        return Folder(self.spark, self.folder).exists("reported_users.parquet")
+
     def outbound_lines(self) -> DataFrame:
         """The lines of the files in the outbound folder."""
         return self._read("outbound_lines", schemas.OUTBOUND_LINES)

@@ -68,9 +68,13 @@ class ShardedTable:
         day_number(day)
         return f"{self.path}/partition_day={day}"
 
+    def exists(self) -> bool:
+        """Whether the table was ever created or written."""
+        return self._folder.exists()
+
     def create(self) -> None:
         """Store the table, empty and typed, if it is missing. An existing table is left as it is."""
-        if not self._folder.exists():
+        if not self.exists():
             no_rows(self.spark, self.schema).write.parquet(self._shard_path(_SCHEMA_SHARD))
 
     def read(self) -> DataFrame:

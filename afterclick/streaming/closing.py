@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from afterclick.days import DAY_US, HOUR_US, RUN_DELAY_HOURS, DayRange, day_name
 from afterclick.functions.text import url_id_parameter
 from afterclick.functions.times import day_at_or_after, day_text
-from afterclick.operators.feeds import conversion_time, last_touches, offered_ids
+from afterclick.operators.feeds import DEFAULT_ACCOUNT, last_touches, offered_ids
 from afterclick.operators.windows import Windows, name_days, usable
 from afterclick.rule import DEFAULT_RULE, ActivationRule
 from afterclick.sources import schemas
@@ -102,7 +102,7 @@ class SecondaryFeedStream(DayClosingJob):
     def read(self) -> DataFrame:
         return self.ids.read().select(
             F.col("id").alias("Microsoft_Click_ID"),
-            conversion_time("ts_us").alias("Conversion_Time"),
+            DEFAULT_ACCOUNT.time_text("ts_us").alias("Conversion_Time"),
             day_text("first_day").alias("first_day"),
             day_text("last_day").alias("last_day"),
         )

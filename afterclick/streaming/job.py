@@ -44,7 +44,7 @@ class StreamJob(ABC):
         """The result so far."""
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Start the query with the arguments of ``DataStreamWriter.trigger``, such as ``processingTime="5 minutes"``."""
+        """Start the query with a Structured Streaming trigger, such as ``processingTime="5 minutes"``."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 

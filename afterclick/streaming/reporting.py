@@ -18,7 +18,7 @@ from afterclick.plans.feed_job import FeedJob
 from afterclick.session import side_by_side
 from afterclick.sources import schemas
 from afterclick.sources.inputs import Inputs, stack
-from afterclick.sources.shards import before, partition_writer, read_table
+from afterclick.sources.shards import partition_writer, read_table
 from afterclick.sources.tables import CommittedTable, KeyedTable
 from afterclick.sources.workspace import Workspace
 from afterclick.streaming.job import StreamJob, is_new_to
@@ -38,7 +38,7 @@ class PrimaryFeedStream(StreamJob):
     def __init__(self, spark: SparkSession, root: str | None, days: DayRange, ledger: DataFrame) -> None:
         super().__init__(spark, root)
         self.days = days
-        self.ledger = before(ledger, days.first)
+        self.ledger = ledger
         self.env = Environment(spark, self.folder)
         self.seen = CommittedTable(spark, self.folder, "seen_rows", schemas.event_schema(self.columns))
 

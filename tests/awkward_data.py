@@ -54,7 +54,7 @@ def _instant(random: Random, around: int, days: int) -> int:
 
 
 def awkward_events(seed: int) -> list[Event]:
-    """Each user is active for some days. Most times are at or next to midnight or noon, and load times at a run's start."""
+    """Each user is active for some days. Times crowd around midnight and noon, and load times around a run's start."""
     random, events = Random(seed), []
     for number, user in enumerate(_USERS):
         first_day, days = _START + random.randrange(18) * DAY_US, random.choice([2, 3, 5, 9, 16])
@@ -100,7 +100,7 @@ def write_awkward_data(folder: Path, seed: int) -> str:
         (number, _instant(random, clock_change, 4), random.choice(_ZONES), random.choice(_TRIGGER_DAYS))
         for number in range(120)
     ]
-    kinds = ["signup", "purchase", "purchase", "Signup", None]
+    buyers, kinds = [None, *range(30)], ["signup", "purchase", "purchase", "Signup", None]
     return write_tables(
         folder,
         events,
@@ -109,5 +109,5 @@ def write_awkward_data(folder: Path, seed: int) -> str:
         outbound_lines=[(3 * number - 50, name, line, _START) for number, (name, line) in enumerate(lines)],
         upload_profiles=_PROFILES,
         run_triggers=triggers + triggers[:10],
-        events=[(random.choice([None, *range(30)]), _instant(random, _START, 20), random.choice(kinds)) for _ in range(500)],
+        events=[(random.choice(buyers), _instant(random, _START, 20), random.choice(kinds)) for _ in range(500)],
     )

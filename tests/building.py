@@ -68,7 +68,8 @@ def write_tables(folder: Path | str, regional: Iterable[Event] = (), **others: I
     """Add one file to every input table in the folder. Calling it again adds a later load."""
     regional = list(regional)
     for region in REGIONS:
-        _add_file(Path(folder) / f"conversions_{region}.parquet", _REGIONAL, (e for e in regional if e.region == region))
+        rows = (event for event in regional if event.region == region)
+        _add_file(Path(folder) / f"conversions_{region}.parquet", _REGIONAL, rows)
     for name, columns in _OTHER_TABLES.items():
         _add_file(Path(folder) / f"{name}.parquet", columns, others.pop(name, ()))
     assert not others

@@ -36,8 +36,8 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert result.dtypes == list(zip(expected.columns, kinds))
     got, wanted = ordered(result), ordered(expected.fetchall())
     assert len(got) == len(wanted), f"only in one: {list(set(got) ^ set(wanted))[:5]}"
-    for row, wanted_row in zip(got, wanted):
-        assert row == tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted_row)
+    for row, values in zip(got, wanted):
+        assert row == tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in values)
 
 
 def files_in(folder: Path | str) -> dict[str, bytes]:

@@ -10,7 +10,9 @@ import pytest
 
 
 @contextmanager
-def stopped_at(owner: type, method: str, when: Callable[..., bool] = lambda *_: True, after: bool = False) -> Iterator[None]:
+def stopped_at(
+    owner: type, method: str, when: Callable[..., bool] = lambda *_: True, after: bool = False
+) -> Iterator[None]:
     """The block must fail just before, or just ``after``, a call of the method whose arguments satisfy ``when``."""
     original = getattr(owner, method)
 

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -53,6 +54,7 @@ def test_a_run_exports_both_feeds(after_one_run):
 
 def test_environments_do_not_suppress_each_other(spark, example_data, after_one_run):
     def next_feed(env):
+        env.set_up()
         longer = ActivationRule(lookback_days=8)
         FeedJob(env, Inputs(spark, example_data).events(), rule=longer).write_primary("20240111")
         return {click for click, _ in env.primary.read_shards("20240111").collect()}
@@ -71,7 +73,9 @@ def test_a_null_user_and_later_shards_in_the_ledger_suppress_nobody(spark, tmp_p
     assert ordered(daily.primary_feed(spark, write_tables(tmp_path, EVENTS, reported_users=ledger), day=DAY)) == PRIMARY
 
 
-@pytest.mark.parametrize("job", [daily.primary_feed, daily.ledger_delta, daily.secondary_feed, daily.first_run_bootstrap])
+@pytest.mark.parametrize(
+    "job", [daily.primary_feed, daily.ledger_delta, daily.secondary_feed, daily.first_run_bootstrap]
+)
 def test_a_malformed_day_is_rejected_before_any_write(spark, example_data, root, job):
     with pytest.raises(ValueError):
         job(spark, example_data, day="../20240110", root=root)
@@ -98,6 +102,15 @@ def test_reruns_and_the_next_day(spark, example_data, empty_data, root):
     assert next_day_files.items() <= files_in(root).items()
 
 
+def test_a_missing_ledger_is_an_error_until_the_environment_is_set_up(spark, example_data, tmp_path, root):
+    new_deployment = str(shutil.copytree(example_data, tmp_path / "data", ignore=shutil.ignore_patterns("reported_*")))
+    with pytest.raises(FileNotFoundError):
+        daily.daily_run(spark, new_deployment, triggered_at=TRIGGER, root=root)
+    assert not Path(root).exists()
+    daily.first_run_bootstrap(spark, new_deployment, day=DAY, root=root)
+    assert ordered(daily.primary_feed(spark, new_deployment, day="20240111", root=root)) == PRIMARY[:1]
+
+
 def test_set_up_stores_empty_typed_tables(spark, root):
     env = Environment(spark, root)
     env.set_up()
@@ -128,6 +141,7 @@ def test_a_stopped_backfill_resumes_and_equals_daily_runs(spark, example_data, r
     assert finished_files and finished_files.items() <= files_in(root).items()
 
     day_by_day = Environment(spark, root, "daily")
+    day_by_day.set_up()
     for day in THREE_DAYS:
         FeedJob(day_by_day, Inputs(spark, example_data).events()).run(DayRange.starting(day))
     assert resumed == ordered(day_by_day.contents(secondary=True))

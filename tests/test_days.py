@@ -13,7 +13,7 @@ from tests.building import us
 def test_malformed_days_are_rejected(spark, day):
     with pytest.raises(ValueError):
         day_number(day)
-    assert spark.createDataFrame([(day,)], "day string").select(times.real_day("day")).first()[0] is None
+    assert spark.createDataFrame([(day,)], "day string").select(times.day_from_text("day")).first()[0] is None
 
 
 def test_a_range_lists_its_days_across_a_leap_day():
@@ -50,7 +50,7 @@ def test_spark_resolves_yesterday_in_every_zone(spark):
     zones = available_timezones() - {"Factory", "localtime"}
     rows = spark.createDataFrame([(instant, zone) for zone in zones], "at timestamp, zone string")
     resolved = dict(rows.select("zone", times.yesterday_in("at", "zone")).collect())
-    assert resolved == {zone: yesterday(instant, zone) for zone in zones}
+    assert resolved == {zone: day_number(yesterday(instant, zone)) for zone in zones}
 
 
 @pytest.mark.parametrize(

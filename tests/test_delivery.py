@@ -12,6 +12,7 @@ from random import Random
 
 import pytest
 
+from afterclick.functions.text import batch_limit_bytes
 from afterclick.operators.outbound import assign_batches, parse_lines
 from afterclick.plans import delivery
 from afterclick.sources import schemas
@@ -103,17 +104,32 @@ def test_each_batch_is_one_file_within_its_limit(spark, request, root, data):
     data_dir = request.getfixturevalue(data)
     assigned = delivery.upload_batches(spark, data_dir, root=root).collect()
     batches = check_batches(Inputs(spark, data_dir).outbound_lines().collect(), assigned)
-    assert len(files_in(f"{root}/batches")) == len(batches)
+    assert len(files_in(f"{root}/outbound_batches/batches")) == len(batches)
     for (name, batch_id), lines in batches.items():
-        folder = f"{root}/batches/file={hashlib.md5(name.encode()).hexdigest()}/batch_id={batch_id}"
+        folder = f"{root}/outbound_batches/batches/file={hashlib.md5(name.encode()).hexdigest()}/batch_id={batch_id}"
         assert text_in(folder) == "".join(lines)
-    assert spark.read.parquet(f"{root}/oversized_lines").count() == sum(row.batch_id is None for row in assigned)
+    set_aside = spark.read.parquet(f"{root}/outbound_batches/oversized_lines")
+    assert set_aside.count() == sum(row.batch_id is None for row in assigned)
 
 
-def test_a_large_file_is_packed_in_lanes_whatever_the_row_order(spark):
+def test_a_large_file_is_packed_in_lanes_whatever_the_row_order(spark, monkeypatch):
+    monkeypatch.setattr("afterclick.operators.outbound._LANE_BYTES", 2000)
     random = Random(3)
     rows = [(7 * n, "size[0.000101]", "é" * random.choice([0, 2, 10, 24, 25, 50, 51])) for n in range(3000)]
     lines = spark.createDataFrame(rows, "line_id bigint, file_name string, line string")
-    assigned = assign_batches(lines, lane_bytes=2000).collect()
+    assigned = assign_batches(lines, "file_name", batch_limit_bytes()).collect()
     check_batches(lines.collect(), assigned)
-    assert ordered(assign_batches(lines.repartition(5), lane_bytes=2000)) == ordered(assigned)
+    assert ordered(assign_batches(lines.repartition(5), "file_name", batch_limit_bytes())) == ordered(assigned)
+
+
+@pytest.mark.parametrize("data", ["awkward_data", "empty_data"])
+def test_payload_batches_hold_every_sendable_payload_once(spark, request, root, data):
+    data_dir = request.getfixturevalue(data)
+    sent = []
+    for batch in delivery.payload_batches(spark, data_dir, limit_bytes=1000, root=root).collect():
+        folder = f"payload_batches/api=CM/batches/partition_day={batch.partition_day}/batch_id={batch.batch_id}"
+        [content] = files_in(f"{root}/prod/{folder}").values()
+        assert len(content) == batch.n_bytes <= 1000 and content.count(b"\n") == batch.n_payloads
+        sent += [(batch.partition_day, line.decode()) for line in content.splitlines()]
+    sendable = delivery.upload_payloads(spark, data_dir).where("NOT missing_id")
+    assert ordered(sent) == ordered(sendable.select("partition_day", "payload"))

@@ -36,7 +36,7 @@ def test_window_reach_is_within_five_percent(spark, data_dir):
 
 
 def test_lag_quantiles_stand_at_nearly_the_right_position(spark, data_dir):
-    statement = "SELECT region, list(loaded_us - ts_us) FROM tracked WHERE loaded_us - ts_us IS NOT NULL GROUP BY region"
+    statement = "SELECT region, list(loaded_us - ts_us) FROM tracked WHERE loaded_us - ts_us IS NOT NULL GROUP BY ALL"
     lags = {region: np.array(values) for region, values in duck(data_dir, statement).fetchall()}
     found = ordered(sketches.approx_arrival_lag_quantiles(spark, data_dir))
     assert [row[:3] for row in found] == [(r, p, len(lags[r])) for r in sorted(lags) for p in (50, 90, 95, 99)]
@@ -63,7 +63,8 @@ def test_propensity_ranks_later_signups_and_is_calibrated(spark, data_dir):
     result = predictions.activation_propensity(spark, data_dir)
     statement = """
         SELECT user_id, coalesce(count(event_date) >= 2 AND max(ts_us) - min(ts_us) > 86400000000, false) AS label
-        FROM signups LEFT JOIN (FROM later_publishes WHERE ts_us - signup_us <= 604800000000) USING (user_id, signup_date)
+        FROM signups
+        LEFT JOIN (FROM later_publishes WHERE ts_us - signup_us <= 604800000000) USING (user_id, signup_date)
         WHERE signup_date BETWEEN '2024-04-01' AND '2024-04-14' GROUP BY user_id"""
     assert_matches_sql(result.drop("score"), statement, data_dir)
     users = result.toPandas()
@@ -94,8 +95,9 @@ def test_forecast_is_close_to_the_next_week(spark, data_dir):
     statement = """
         SELECT region, partition_day, count(*) AS actual_users
         FROM (SELECT region, partition_day
-              FROM (SELECT *, min(ts_us) FILTER (is_signup) OVER (PARTITION BY partition_day, user_id, region) AS signup_us
-                    FROM window_rows WHERE partition_day BETWEEN '20240411' AND '20240417')
+              FROM (SELECT *, min(ts_us) FILTER (is_signup) OVER same AS signup_us
+                    FROM window_rows WHERE partition_day BETWEEN '20240411' AND '20240417'
+                    WINDOW same AS (PARTITION BY partition_day, user_id, region))
               WHERE is_publish AND ts_us > signup_us GROUP BY region, partition_day, user_id
               HAVING count(event_date) >= 2 AND max(ts_us) - min(ts_us) > 86400000000)
         GROUP BY ALL"""
@@ -153,7 +155,8 @@ def test_a_rerun_with_other_partitions_gives_equal_numbers(spark, sample_data, c
 @pytest.mark.parametrize("model", MODELS)
 def test_models_cope_with_a_handful_of_users(spark, tmp_path, model):
     def history(user, signup, publish_days):
-        return [Event(user, SIGN_UP, us(signup)), *(Event(user, PUBLISH, us(signup) + n * DAY_US) for n in publish_days)]
+        start = us(signup)
+        return [Event(user, SIGN_UP, start), *(Event(user, PUBLISH, start + day * DAY_US) for day in publish_days)]
 
     events = history("a", "2024-03-01", [1, 3, 5]) + history("b", "2024-03-02", []) + history("c", "2024-04-01", [1, 3])
     result = model(spark, write_tables(tmp_path, events + history("d", "2024-03-29", [1, 3]))).toPandas()

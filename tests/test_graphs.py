@@ -22,7 +22,7 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark, configure, mon
         joined = members[one] | members[other]
         members.update(dict.fromkeys(joined, joined))
 
-    # Tiny chunks, so that no task can contract much by itself.
+    # Tiny chunks, so that no task can collapse much by itself.
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "8"})
     monkeypatch.setattr(graph, "_BATCHES_PER_CHUNK", 2)
     found = graph.connected_components(spark.createDataFrame(edges, "a string, b string"))

@@ -71,8 +71,8 @@ def test_ranking_publishes_keeps_only_the_first_few_before_the_shuffle(spark, sa
 
 
 def test_a_hot_key_is_split_even_against_a_freshly_aggregated_lookup(hot_rows, configure):
-    small_limits = ("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    configure(NO_BROADCAST | dict.fromkeys(small_limits, "10k"))
+    limits = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    configure(NO_BROADCAST | {f"spark.sql.adaptive.{limit}": "10k" for limit in limits})
     rows = hot_rows.withColumn("value", F.rand(1))
     sizes = task_sizes(skew.join_skewed(rows, hot_rows.groupBy("key").count(), ["key"]).where("value <= count"))
     assert sum(sizes) == N_ROWS and max(sizes) < N_ROWS / 4

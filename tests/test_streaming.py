@@ -95,7 +95,7 @@ def test_the_primary_feed_is_emitted_as_each_day_falls_due(spark, awkward_data,
 
 def test_days_pending_at_the_end_of_the_stream_are_emitted(spark, tmp_path):
     day = us("2024-04-11 00:00")
-    events = [Event("u", SIGN_UP, day - 3 * DAY_US), Event("u", PUBLISH, day - 2 * DAY_US), Event("u", PUBLISH, day, "c")]
+    events = [Event("u", SIGN_UP, day - 3 * DAY_US), *(Event("u", PUBLISH, at, "c") for at in (day - 2 * DAY_US, day))]
     assert ordered(reporting.stream_primary_feed(spark, write_tables(tmp_path, events))) == [("20240411", "c", day)]
 
 

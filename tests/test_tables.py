@@ -20,8 +20,11 @@ from tests.stopping import stopped_at
 
 
 def test_upserts_are_folded_and_their_space_is_reused(spark, root):
+    def totals(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
     def table():
-        return KeyedTable(spark, root, "t", "k bigint, n bigint", lambda r: r.groupBy("k").agg(F.sum("n").alias("n")), 2)
+        return KeyedTable(spark, root, "t", "k bigint, n bigint", totals, max_parts=2)
 
     for step in range(1, 7):
         table().upsert(spark.range(step).selectExpr("id AS k", "1L AS n"), step=step)
