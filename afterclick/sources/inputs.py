@@ -88,6 +88,7 @@ class Inputs:
         """Raise ``ValueError`` unless every regional table has the six feed columns with their types.
 
         Reading by a declared schema would show a missing column as all null, and the feeds would silently shrink.
+        A timestamp stored without a zone passes, and is read as UTC.
         """
 
         def faults(region: str) -> list[str]:
@@ -95,7 +96,7 @@ class Inputs:
             return [
                 f"conversions_{region}.{name} is {stored.get(name, 'missing')}, expected {kind}"
                 for name, (kind, _) in schemas.FEED_COLUMNS.items()
-                if stored.get(name) != kind
+                if stored.get(name, "").removesuffix("_ntz") != kind
             ]
 
         found = sum(side_by_side(self.spark, *(partial(faults, region) for region in schemas.REGIONS)), [])

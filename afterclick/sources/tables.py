@@ -19,46 +19,57 @@ from afterclick.sources.shards import no_rows
 
 
 class CommittedTable:
-    """The table ``name`` in ``root``. ``facts`` are small values committed with the rows, such as a stream position."""
+    """The table ``name`` in ``root``. Once it has ``max_parts`` parts, the next step folds them into one."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str, schema: str) -> None:
-        self.spark = spark
-        self.schema = schema
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: str, max_parts: int = 64) -> None:
+        self._spark = spark
+        self._schema = schema
+        self._max_parts = max_parts
         self._folder = Folder(spark, f"{root}/{name}")
-        commits = self._folder.find("part-*/_commit-*.json")
-        newest = max(commits, key=lambda commit: commit.split("/")[1], default=None)
-        state = json.loads(self._folder.read_text(newest)) if newest else {"version": 0, "parts": [], "facts": {}}
-        self._version: int = state["version"]
-        self.parts: list[str] = state["parts"]
-        self.facts: dict[str, Any] = state["facts"]
+        newest = max(self._folder.find("part-*/_commit-*.json"), key=lambda file: file.split("/")[1], default=None)
+        self._state = json.loads(self._folder.read_text(newest)) if newest else {"version": 0, "parts": [], "facts": {}}
+
+    @property
+    def facts(self) -> dict[str, Any]:
+        """Small values that were committed together with the rows, such as a stream's position."""
+        return self._state["facts"]
 
     def read(self) -> DataFrame:
         """The rows of the last commit. The result stays valid through one more commit, but not through two."""
-        paths = [f"{self._folder.path}/{part}" for part in self.parts]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
+        return self._stored_rows()
 
     def append(self, rows: DataFrame, **facts: Any) -> None:
         """Add rows."""
-        self._commit(self.parts, rows, facts)
+        if len(self._parts) < self._max_parts:
+            self._commit(self._parts, rows, facts)
+        else:
+            self.replace(rows.unionByName(self._stored_rows()), **facts)
 
     def replace(self, rows: DataFrame, **facts: Any) -> None:
         """Make ``rows``, which may be derived from the table, its whole content."""
         self._commit([], rows, facts)
 
+    @property
+    def _parts(self) -> list[str]:
+        return self._state["parts"]
+
+    def _stored_rows(self) -> DataFrame:
+        paths = [f"{self._folder.path}/{part}" for part in self._parts]
+        return self._spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(self._spark, self._schema)
+
     def _commit(self, kept: list[str], rows: DataFrame, facts: dict[str, Any]) -> None:
-        part = next(name for name in (f"part-{number}" for number in count()) if name not in self.parts)
+        part = next(f"part-{number}" for number in count() if f"part-{number}" not in self._parts)
         rows.write.mode("overwrite").parquet(f"{self._folder.path}/{part}")
-        state = {"version": self._version + 1, "parts": [*kept, part], "facts": self.facts | facts}
+        state = {"version": self._state["version"] + 1, "parts": [*kept, part], "facts": self.facts | facts}
         self._folder.publish_text(f"{part}/_commit-{state['version']:012d}.json", json.dumps(state))
-        self._version, self.parts, self.facts = state["version"], state["parts"], state["facts"]
+        self._state = state
 
 
-class KeyedTable:
+class KeyedTable(CommittedTable):
     """A committed table with one row per key, kept current by upserts.
 
     ``merge`` is the aggregation that reduces any rows of the table's schema to one per key. An upsert stores only the
-    changed keys, so it costs what the change costs, and reading merges the parts. When there are ``max_parts`` of
-    them, the next upsert folds all into one.
+    changed keys, so it costs what the change costs. Reading merges the parts that have not been folded yet.
     """
 
     def __init__(
@@ -70,23 +81,16 @@ class KeyedTable:
         merge: Callable[[DataFrame], DataFrame],
         max_parts: int = 8,
     ) -> None:
-        self._table = CommittedTable(spark, root, name, schema)
+        super().__init__(spark, root, name, schema, max_parts)
         self._merge = merge
-        self._max_parts = max_parts
-
-    @property
-    def facts(self) -> dict[str, Any]:
-        """The values committed with the upserts so far."""
-        return self._table.facts
 
     def upsert(self, changes: DataFrame, **facts: Any) -> None:
         """Insert new keys and update known ones."""
-        if len(self._table.parts) < self._max_parts:
-            self._table.append(self._merge(changes), **facts)
-        else:
-            self._table.replace(self._merge(changes.unionByName(self._table.read())), **facts)
+        self.append(changes, **facts)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        rows = self._table.read()
-        return self._merge(rows) if len(self._table.parts) > 1 else rows
+        return self._merge(self._stored_rows()) if len(self._parts) > 1 else self._stored_rows()
+
+    def _commit(self, kept: list[str], rows: DataFrame, facts: dict[str, Any]) -> None:
+        super()._commit(kept, self._merge(rows), facts)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from afterclick.functions.text import row_digest
 from afterclick.functions.times import day_of, day_text
@@ -11,6 +14,7 @@ from afterclick.operators.activation import first_signups, first_window_progress
 from afterclick.operators.skew import join_skewed
 from afterclick.operators.windows import EVERY_DAY, each_day, name_days, usable
 from afterclick.rule import DEFAULT_RULE, ActivationRule
+from afterclick.session import temporary_settings
 from afterclick.sources.inputs import Inputs
 from afterclick.sources.schemas import EVENT_IDENTITY, event_schema
 from afterclick.sources.shards import ShardedTable, shard_days
@@ -61,6 +65,11 @@ class WindowCountStream(StreamJob):
         counts = (F.count_if(condition).alias(name) for name, condition in zip(self.measures, counted, strict=True))
         return EVERY_DAY.rows(stream).groupBy("region", "first_day", "last_day").agg(*counts)
 
+    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
+        # A query gets one state store per shuffle partition, and each writes a file per batch however little it holds.
+        with temporary_settings(stream.sparkSession, {"spark.sql.shuffle.partitions": "4"}):
+            return super().start(stream, **trigger)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         totals = each_day(batch).groupBy("day", "region").agg(*(F.sum(name).alias(name) for name in self.measures))
         self.counts.replace(name_days(totals))
