@@ -121,8 +121,9 @@ def conversion_value_model(
 def activation_forecast(spark: SparkSession, data_dir: str, *, day: str = DEFAULT_DAY) -> DataFrame:
     """Forecast each region's activated users on the seven days after ``day``, next to the ``actual_users``.
 
-    The forecast is the last week's median plus a damped trend, the median change from one week to the next. Medians
-    keep a promotion or an outage from being carried forward. It uses no row timed after the start of ``day``.
+    A single region is noisy, so the total is forecast and split by each region's share of the last five weeks. The
+    total is last week's median plus a damped trend, the median change from one week to the next. Medians keep a
+    promotion or an outage from being carried forward. No row timed after the start of ``day`` is used.
     """
     today, days = day_number(day), DayRange(add_days(day, 1 - 7 * (_TREND_WEEKS + 1)), add_days(day, 7))
     activated = activations(Inputs(spark, data_dir).events(), Windows(days), by=["region"])
@@ -132,11 +133,20 @@ def activation_forecast(spark: SparkSession, data_dir: str, *, day: str = DEFAUL
         .groupBy("region", "day")
         .agg(F.expr("count(user_id) AS actual_users"))
     )
-    region = Window.partitionBy("region")
-    changes = series.withColumn("change", F.col("actual_users") - F.lag("actual_users", 7).over(region.orderBy("day")))
-    level = F.median(F.when(F.col("day").between(today - 6, today), F.col("actual_users"))).over(region)
-    weekly_trend = F.median(F.when(F.col("day") <= today, F.col("change"))).over(region)
-    weeks_from_level = (F.col("day") - (today - 3)) / 7
-    forecast = F.greatest(level + _TREND_DAMPING * weekly_trend * weeks_from_level, F.lit(0.0))
-    ahead = changes.withColumn("forecast_users", forecast).where(F.col("day") > today)
-    return ahead.select("region", day_text("day").alias("partition_day"), "actual_users", "forecast_users")
+    region, is_known = Window.partitionBy("region"), f"day <= {today}"
+    learned = {
+        "level": f"median(if(day BETWEEN {today - 6} AND {today}, total, NULL))",
+        "weekly_trend": f"median(if({is_known}, change, NULL))",
+        "own_past": f"sum(if({is_known}, actual_users, 0))",
+        "total_past": f"sum(if({is_known}, total, 0))",
+    }
+    # The level stands for the middle of last week.
+    total = f"greatest(0, level + {_TREND_DAMPING} * weekly_trend * (day - {today - 3}) / 7)"
+    return (
+        series.withColumn("total", F.sum("actual_users").over(Window.partitionBy("day")))
+        .withColumn("change", F.col("total") - F.lag("total", 7).over(region.orderBy("day")))
+        .withColumns({name: F.expr(measure).over(region) for name, measure in learned.items()})
+        .where(f"NOT {is_known}")
+        .withColumn("forecast_users", F.expr(f"{total} * own_past / greatest(total_past, 1)"))
+        .select("region", day_text("day").alias("partition_day"), "actual_users", "forecast_users")
+    )

@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     work = Workspace(edges.sparkSession)
     edges = edges.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     while True:
-        edges = work.store(_collapse_locally(edges.hint("rebalance", "low")))
+        edges = work.store_instead(_collapse_locally(edges.hint("rebalance", "low")))
         if _is_star_forest(edges):
             return edges.toDF("node", "component")
         edges = _small_star(_large_star(edges))
@@ -100,7 +100,7 @@ def forest_roots(links: DataFrame) -> DataFrame:
                 "depth + coalesce(its_depth, 0) AS depth",
                 "coalesce(its_done, true) AS done",
             )
-        pointers = work.store(moving.unionByName(pointers.where("done")))
+        pointers = work.store_instead(moving.unionByName(pointers.where("done")))
         unfinished_before, unfinished = unfinished, pointers.where("NOT done").count()
         if unfinished == unfinished_before:
             raise ValueError("the links contain a cycle")

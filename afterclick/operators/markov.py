@@ -26,15 +26,14 @@ def removal_effects(moves: DataFrame) -> DataFrame:
     ``moves`` counts the steps of whole paths: ``state``, ``next_state`` (null at the end), ``is_first``, ``succeeds``
     (true only at the end of a successful path) and ``count``.
     """
-    work = Workspace(moves.sparkSession)
-    starts, successes = "sum(if(is_first, count, 0)) AS starts", "sum(if(succeeds, count, 0)) AS successes"
-    edges = work.store(moves.groupBy("state", "next_state").agg(*map(F.expr, ("sum(count) AS n", starts, successes))))
+    totals = ("sum(count) AS n", "sum(if(is_first, count, 0)) AS starts", "sum(if(succeeds, count, 0)) AS successes")
+    edges = Workspace(moves.sparkSession).store(moves.groupBy("state", "next_state").agg(*map(F.expr, totals)))
     states = edges.groupBy("state").agg(*(F.sum(name).alias(name) for name in ("n", "starts", "successes")))
     n_states, n_paths, n_successes = states.agg(F.count("*"), F.sum("starts"), F.sum("successes")).first()
 
     visits = states.selectExpr("state AS row", "state AS col", "double(n) AS value")
     outflow = edges.where("next_state IS NOT NULL").selectExpr("state", "next_state", "-double(n)")
-    inverse = _invert(visits.union(outflow), math.ceil(n_states / _BLOCK_SIZE), work)
+    inverse = _invert(visits.union(outflow), math.ceil(n_states / _BLOCK_SIZE))
 
     lost = F.expr("sum(value * successes) / sum(if(row = col, value, 0))")
     return (
@@ -49,22 +48,25 @@ def removal_effects(moves: DataFrame) -> DataFrame:
     )
 
 
-def _invert(entries: DataFrame, n_blocks: int, work: Workspace) -> DataFrame:
+def _invert(entries: DataFrame, n_blocks: int) -> DataFrame:
     """Invert a diagonally dominant matrix, given as ``row``, ``col`` and ``value``, by block Gauss-Jordan elimination.
 
     Each pass sends the pivot block's row and column to the cells that they update.
     """
+    work = Workspace(entries.sparkSession)
     for pivot in range(n_blocks):
         sent = entries
         for axis in ("row", "col"):
             block = f"int(pmod(xxhash64({axis}), {n_blocks}))"
             cells = f"explode(if({block} = {pivot}, sequence(0, {n_blocks - 1}), array({block}))) AS {axis}_cell"
             sent = sent.selectExpr("*", f"{block} = {pivot} AS pivot_{axis}", cells)
-        entries = work.store(_eliminate(sent, pivot))
+        entries = work.store_instead(_eliminate(sent, pivot))
     return entries
 
 
 def _eliminate(sent: DataFrame, pivot: int) -> DataFrame:
+    """One pass. With P the inverse of the pivot block A, ``[[A, B], [C, D]]`` becomes ``[[P, PB], [-CP, D - CPB]]``."""
+
     def update(cell: tuple[int, int], held: pd.DataFrame) -> pd.DataFrame:
         def block(pivot_row: bool, pivot_col: bool) -> pd.DataFrame:
             part = held[(held["pivot_row"] == pivot_row) & (held["pivot_col"] == pivot_col)]

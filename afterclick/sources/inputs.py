@@ -48,7 +48,7 @@ class Inputs:
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 
-    def _stream(self, name: str, schema: str, files_per_batch: int | None) -> DataFrame:
+    def _stream(self, name: str, schema: str, files_per_batch: int) -> DataFrame:
         reader = self.spark.readStream.schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -76,8 +76,11 @@ class Inputs:
         """The four regional tables as events."""
         return as_events(self.regional_rows())
 
-    def event_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The four regional tables as one stream of events, which picks up files as they are added."""
+    def event_stream(self, files_per_batch: int = 0) -> DataFrame:
+        """The four regional tables as one stream of events, which picks up files as they are added.
+
+        A micro-batch takes at most ``files_per_batch`` files of each table; with 0 it takes all that are waiting.
+        """
         streams = {
             region: self._stream(f"conversions_{region}", schemas.REGIONAL, files_per_batch)
             for region in schemas.REGIONS
@@ -119,7 +122,7 @@ class Inputs:
         """The lines of the files in the outbound folder."""
         return self._read("outbound_lines", schemas.OUTBOUND_LINES)
 
-    def outbound_line_stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def outbound_line_stream(self, files_per_batch: int = 0) -> DataFrame:
         """The outbound lines as a stream."""
         return self._stream("outbound_lines", schemas.OUTBOUND_LINES, files_per_batch)
 

@@ -42,14 +42,26 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession) -> None:
-        self._folder = OwnFolder(spark, shared_folder(spark), "work")
+        self._parent = shared_folder(spark)
+        self._folders: list[OwnFolder] = []
 
     def __enter__(self) -> Workspace:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self._folder.remove()
+        self._keep_newest(0)
 
     def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute ``rows`` once. The result has no lineage, and a known size for Spark to choose joins by."""
-        return replace_table(rows, self._folder.path, uuid4().hex, *partition_by)
+        self._folders.append(OwnFolder(rows.sparkSession, self._parent, "work"))
+        return replace_table(rows, self._folders[-1].path, "rows", *partition_by)
+
+    def store_instead(self, rows: DataFrame) -> DataFrame:
+        """Store the next pass of an iteration, and remove the tables stored before it."""
+        stored = self.store(rows)
+        self._keep_newest(1)
+        return stored
+
+    def _keep_newest(self, count: int) -> None:
+        while len(self._folders) > count:
+            self._folders.pop(0).remove()

@@ -132,23 +132,34 @@ class OutboundPayloadStream(StreamJob):
 
 
 def stream_primary_feed(
-    spark: SparkSession, data_dir: str, *, days: DayRange = _NEXT_THREE_DAYS, root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: DayRange = _NEXT_THREE_DAYS,
+    root: str | None = None,
+    files_per_batch: int = 0,
 ) -> DataFrame:
     """Run the primary feed from the event stream, carrying the ledger forward; days pending at its end are run too."""
     inputs = Inputs(spark, data_dir)
     job = PrimaryFeedStream(spark, root, days, inputs.stored_ledger())
-    job.catch_up(inputs.event_stream())
+    job.catch_up(inputs.event_stream(files_per_batch))
     job.finish()
     return job.read()
 
 
-def stream_ledger_updates(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+def stream_ledger_updates(
+    spark: SparkSession, data_dir: str, *, root: str | None = None, files_per_batch: int = 0
+) -> DataFrame:
     """Catch, as rows arrive, users who carry an already exported click id but are not yet in the ledger."""
     inputs = Inputs(spark, data_dir)
-    return LedgerUpdateStream(spark, root, inputs.stored_feed(), inputs.stored_ledger()).catch_up(inputs.event_stream())
+    job = LedgerUpdateStream(spark, root, inputs.stored_feed(), inputs.stored_ledger())
+    return job.catch_up(inputs.event_stream(files_per_batch))
 
 
-def stream_outbound_payloads(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+def stream_outbound_payloads(
+    spark: SparkSession, data_dir: str, *, root: str | None = None, files_per_batch: int = 0
+) -> DataFrame:
     """Pick up outbound lines as they land, and hand each good one to the uploader exactly once."""
     inputs = Inputs(spark, data_dir)
-    return OutboundPayloadStream(spark, root, inputs.upload_profiles()).catch_up(inputs.outbound_line_stream())
+    job = OutboundPayloadStream(spark, root, inputs.upload_profiles())
+    return job.catch_up(inputs.outbound_line_stream(files_per_batch))

@@ -125,16 +125,22 @@ class UserProgressStream(StreamJob):
         return self.users.read().select("user_id", *_PROGRESS, stage.alias("stage"))
 
 
-def stream_dedup_ingest(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+def stream_dedup_ingest(
+    spark: SparkSession, data_dir: str, *, root: str | None = None, files_per_batch: int = 0
+) -> DataFrame:
     """Ingest the regional streams into one table that holds each usable event exactly once."""
-    return DedupIngestStream(spark, root).catch_up(Inputs(spark, data_dir).event_stream())
+    return DedupIngestStream(spark, root).catch_up(Inputs(spark, data_dir).event_stream(files_per_batch))
 
 
-def stream_window_counts(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+def stream_window_counts(
+    spark: SparkSession, data_dir: str, *, root: str | None = None, files_per_batch: int = 0
+) -> DataFrame:
     """Watch how full each day's window is, per region, before the feeds run. Late rows still count."""
-    return WindowCountStream(spark, root).catch_up(Inputs(spark, data_dir).event_stream())
+    return WindowCountStream(spark, root).catch_up(Inputs(spark, data_dir).event_stream(files_per_batch))
 
 
-def stream_user_progress(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+def stream_user_progress(
+    spark: SparkSession, data_dir: str, *, root: str | None = None, files_per_batch: int = 0
+) -> DataFrame:
     """Keep each signed-up user's ``stage`` current: ``signed_up``, ``publishing`` or ``activated``."""
-    return UserProgressStream(spark, root).catch_up(Inputs(spark, data_dir).event_stream())
+    return UserProgressStream(spark, root).catch_up(Inputs(spark, data_dir).event_stream(files_per_batch))
