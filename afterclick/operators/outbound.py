@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from afterclick.functions.text import DEFAULT_BATCH_MB, outbound_tags, with_json_object
-from afterclick.operators.skew import join_salted, join_skewed
+from afterclick.operators.skew import join_salted
 from afterclick.sources.exports import DEFAULT_API, DEFAULT_ENV
 
 # The fields that a profile adds to every uploaded conversion.
@@ -56,15 +56,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def classify_lines(lines: DataFrame, profiles: DataFrame) -> DataFrame:
     """Outbound lines with their tags, parsed values, profile fields and ``status``: ``ok`` or the first fault."""
-    routed = parse_lines(lines.withColumns(outbound_tags()))
     known = _flat_profiles(profiles).withColumn("has_profile", F.lit(True))
+    routed = join_salted(lines.withColumns(outbound_tags()), known, ["api", "env"], "left")
     status = """CASE WHEN api IS NULL THEN 'bad_name'
                      WHEN has_profile IS NULL THEN 'unknown_profile'
                      WHEN NOT is_object THEN 'bad_json'
                      WHEN timestampMicros IS NULL THEN 'bad_time'
                      WHEN coalesce(gclid, '') = '' THEN 'missing_id'
                      ELSE 'ok' END"""
-    return join_skewed(routed, known, ["api", "env"], "left").withColumn("status", F.expr(status))
+    return parse_lines(routed).withColumn("status", F.expr(status))
 
 
 def accepted_records(classified: DataFrame) -> DataFrame:

@@ -8,14 +8,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is salted so that each of its tasks gets about this many rows.
-_ROWS_PER_SALT = 200_000
-_SAMPLE_SHARE = 0.001
+from afterclick.session import shuffle_partitions
+
+# The sample is about this many bytes of a small input, and this share of a large one.
+_SAMPLE_BYTES = 1024 * 1024
+_MIN_SAMPLE_SHARE = 0.001
+# A salt gets about a quarter of a shuffle partition's rows, but at least what this many sampled rows stand for.
+_SALTS_PER_PARTITION = 4
+_MIN_SAMPLED_PER_SALT = 50
 # Keys below the hundred hottest hold less than 1% of the rows each, and are left to adaptive execution.
 _MAX_SALTED_KEYS = 100
-_MAX_SALTS = 10_000
-# An input smaller than this cannot overload a task, so it is not sampled.
-_MIN_SAMPLED_BYTES = 8 * 1024 * 1024
 
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -37,7 +39,7 @@ def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     sample finds the hot keys, their rows are dealt over salts, and their lookup rows are copied to each salt. The salt
     depends on a row's values and input split only, so a task that is run again deals the same way.
     """
-    hot_keys = _salts_by_key_hash(rows, keys)
+    hot_keys = {} if _fits_a_broadcast(rows) or _fits_a_broadcast(lookup) else _salts_by_key_hash(rows, keys)
     if not hot_keys:
         return join_skewed(rows, lookup, keys, how)
     cases = " ".join(f"WHEN {key_hash} THEN {n_salts}" for key_hash, n_salts in hot_keys.items())
@@ -47,11 +49,20 @@ def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return max(1, rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _fits_a_broadcast(rows: DataFrame) -> bool:
+    """Whether this side is so small that the join needs no shuffle, or could not overload a task with one."""
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _salts_by_key_hash(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The number of salts that each hot key needs. The sample steers the plan only, never the result."""
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < _MIN_SAMPLED_BYTES:
-        return {}
-    per_salt = _ROWS_PER_SALT * _SAMPLE_SHARE
-    counts = rows.select(F.hash(*keys).alias("key_hash")).sample(_SAMPLE_SHARE, seed=0).groupBy("key_hash").count()
-    hottest = counts.where(F.col("count") > per_salt).orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)
-    return {key_hash: min(math.ceil(count / per_salt), _MAX_SALTS) for key_hash, count in hottest}
+    share = min(1.0, max(_MIN_SAMPLE_SHARE, _SAMPLE_BYTES / _estimated_bytes(rows)))
+    sample = rows.select(F.hash(*keys).alias("key_hash")).sample(share, seed=0)
+    counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(_MAX_SALTED_KEYS + 1))
+    total = counts.pop(None, 0)
+    per_salt = max(_MIN_SAMPLED_PER_SALT, total / (shuffle_partitions(rows.sparkSession) * _SALTS_PER_PARTITION))
+    return {key_hash: math.ceil(count / per_salt) for key_hash, count in counts.items() if count > per_salt}

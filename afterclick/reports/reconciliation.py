@@ -10,7 +10,7 @@ from afterclick.functions.times import bucket, day_from_text
 from afterclick.operators.compare import count_sides
 from afterclick.operators.ledger import exported_clicks
 from afterclick.operators.outbound import parse_lines, regular_lines
-from afterclick.operators.skew import join_salted, join_skewed
+from afterclick.operators.skew import join_salted
 from afterclick.operators.timeline import as_of
 from afterclick.operators.triggers import resolve_triggers
 from afterclick.operators.windows import each_day, name_days
@@ -104,6 +104,6 @@ def exported_click_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     clicks = inputs.events().groupBy(F.col("click_id").alias("gclid")).agg(F.expr("min(ts_us) AS click_us"))
-    conversions = join_skewed(inputs.stored_feed().where("gclid IS NOT NULL"), clicks, ["gclid"], "left")
+    conversions = join_salted(inputs.stored_feed().where("gclid IS NOT NULL"), clicks, ["gclid"], "left")
     ages = conversions.groupBy(bucket("timestampMicros - click_us", DAY_US).alias("age_days"))
     return ages.agg(F.expr("count(*) AS n_conversions"), F.expr("count(DISTINCT gclid) AS n_click_ids"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterclick.days import day_number
+from afterclick.session import shuffle_partitions
 from afterclick.sources import schemas
 from afterclick.sources.files import Folder
 from afterclick.sources.shards import no_rows, partition_writer
@@ -88,9 +89,8 @@ def replace_batch_files(lines: DataFrame, root: str, file: str) -> None:
     One task writes a whole batch, which its limit keeps small. A file costs time however small it is, so the number of
     tasks is fixed rather than left to shrink with the bytes.
     """
-    n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        lines.repartition(n_tasks, file, "batch_id")
+        lines.repartition(shuffle_partitions(lines.sparkSession), file, "batch_id")
         .sortWithinPartitions(file, "batch_id", "line_id")
         .select("line", file, "batch_id")
         .write.partitionBy(file, "batch_id")

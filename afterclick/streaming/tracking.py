@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from afterclick.functions.text import row_digest
 from afterclick.functions.times import day_of, day_text
 from afterclick.operators.activation import first_signups, first_window_progress
-from afterclick.operators.skew import join_skewed
+from afterclick.operators.skew import join_salted
 from afterclick.operators.windows import EVERY_DAY, each_day, name_days, usable
 from afterclick.rule import DEFAULT_RULE, ActivationRule
 from afterclick.session import temporary_settings
@@ -109,7 +109,7 @@ class UserProgressStream(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         stamp = f"{batch_id}L AS batch_id"
         if is_new_to(self.history, batch_id):
-            known = join_skewed(batch, self.users.read().select("user_id", "signup_us"), ["user_id"], "left")
+            known = join_salted(batch, self.users.read().select("user_id", "signup_us"), ["user_id"], "left")
             relevant = known.where(f"signup_us IS NULL OR ts_us <= signup_us + {self.rule.lookback_us}")
             self.history.append(relevant.selectExpr(*self.columns, stamp), batch_id=batch_id)
         if is_new_to(self.users, batch_id):

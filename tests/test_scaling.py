@@ -78,10 +78,8 @@ def test_a_hot_key_is_split_even_against_a_freshly_aggregated_lookup(hot_rows, c
     assert sum(sizes) == N_ROWS and max(sizes) < N_ROWS / 4
 
 
-def test_salting_splits_even_a_group_of_copies(hot_rows, configure, monkeypatch):
+def test_salting_splits_even_a_group_of_copies(hot_rows, configure):
     configure(NO_BROADCAST | {"spark.sql.adaptive.skewJoin.enabled": "false"})
-    monkeypatch.setattr(skew, "_MIN_SAMPLED_BYTES", 0)
-    monkeypatch.setattr(skew, "_ROWS_PER_SALT", 5000)
     sizes = task_sizes(skew.join_salted(hot_rows, hot_rows.distinct(), ["key"]))
     assert sum(sizes) == N_ROWS and max(sizes) < N_ROWS / 4
 
@@ -91,7 +89,7 @@ def test_salting_splits_even_a_group_of_copies(hot_rows, configure, monkeypatch)
 )
 def test_salted_shuffle_joins_change_no_result(spark, awkward_data, configure, monkeypatch, name):
     configure(NO_BROADCAST)
-    for setting, value in {"_MIN_SAMPLED_BYTES": 0, "_SAMPLE_SHARE": 0.5, "_ROWS_PER_SALT": 2}.items():
-        monkeypatch.setattr(skew, setting, value)
+    monkeypatch.setattr(skew, "_SALTS_PER_PARTITION", 1000)
+    monkeypatch.setattr(skew, "_MIN_SAMPLED_PER_SALT", 1)
     query = entry_points()[name]
     assert_matches_sql(query(spark, awkward_data), plain_sql(query), awkward_data)
