@@ -45,7 +45,7 @@ def monday_of(micros: str) -> Column:
 
 def day_text(number: Column | str) -> Column:
     """A day number as ``yyyyMMdd``."""
-    return F.translate(F.date_from_unix_date(number).cast("string"), "-", "")
+    return F.replace(F.date_from_unix_date(number).cast("string"), F.lit("-"))
 
 
 def instant(micros: int) -> Column:

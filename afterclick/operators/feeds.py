@@ -11,7 +11,7 @@ from afterclick.functions.text import url_click_id
 from afterclick.functions.times import wall_clock
 from afterclick.operators.activation import activations
 from afterclick.operators.ledger import unreported
-from afterclick.operators.skew import join_skewed
+from afterclick.operators.skew import join_salted
 from afterclick.operators.windows import Windows
 
 
@@ -38,16 +38,22 @@ def last_touches(events: DataFrame, windows: Windows) -> DataFrame:
     """
     ends = activations(events, windows).selectExpr("day", "user_id", "last_us AS ts_us")
     rows = windows.rows(events).select("user_id", "ts_us", "click_id", "first_day")
-    touches = join_skewed(rows, ends, ["user_id", "ts_us"])
+    touches = join_salted(rows, ends, ["user_id", "ts_us"])
     seen = touches.where("first_day <= day") if windows.schedule else touches
     return seen.groupBy("day", "user_id", "click_id", "ts_us").agg(F.expr("count(*) AS n_rows"))
 
 
-def activated_rows(events: DataFrame, windows: Windows) -> DataFrame:
-    """The window events of each ``day``'s activated users, with ``last_us`` and the request reduced to ``url_id``."""
-    rows = windows.rows(events).withColumn("url_id", url_click_id())
-    narrow = rows.select("user_id", "ts_us", "click_id", "url_id", "first_day", "last_day")
-    return windows.join(narrow, activations(events, windows).select("day", "user_id", "last_us"))
+def _with_url_ids(events: DataFrame, windows: Windows) -> DataFrame:
+    """The window events with the request, which may be many kilobytes, reduced to ``url_id`` before any shuffle."""
+    columns = ("user_id", "ts_us", "click_id", url_click_id().alias("url_id"), "first_day", "last_day")
+    return windows.rows(events).select(*columns)
+
+
+def url_clicks(events: DataFrame, windows: Windows) -> DataFrame:
+    """Each window event of an activated user that has a URL id: ``day``, ``user_id``, ``url_id`` and ``ts_us``."""
+    rows = _with_url_ids(events, windows).where("url_id IS NOT NULL").drop("click_id")
+    activated = activations(events, windows).select("day", "user_id")
+    return windows.join(rows, activated).select("day", "user_id", "url_id", "ts_us")
 
 
 def offered_ids(events: DataFrame, windows: Windows) -> DataFrame:
@@ -56,8 +62,9 @@ def offered_ids(events: DataFrame, windows: Windows) -> DataFrame:
     One row per ``day``, ``user_id``, ``id`` and ``from_url``, with its latest time as ``ts_us``. URL ids come from any
     window event, even one before the sign-up. The other rows are the user's last touches.
     """
+    activated = activations(events, windows).select("day", "user_id", "last_us")
     return (
-        activated_rows(events, windows)
+        windows.join(_with_url_ids(events, windows), activated)
         .where("url_id IS NOT NULL OR ts_us = last_us")
         .selectExpr("*", "stack(2, url_id, true, click_id, false) AS (id, from_url)")
         .where("if(from_url, id IS NOT NULL, ts_us = last_us)")

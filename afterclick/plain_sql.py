@@ -17,7 +17,10 @@ def with_relations(statement: str) -> str:
     return f"{relations}SELECT * FROM (\n{statement})"
 
 
-def plain_sql(query: Callable) -> str | None:
-    """The statement for a query function called with its default arguments, or None if SQL cannot state its result."""
-    statement = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+def plain_sql(query: Callable, name: str | None = None) -> str | None:
+    """The statement for a query function called with its default arguments, or None if SQL cannot state its result.
+
+    Estimates and models have none. Their exact counterparts lie in the same folder, and ``name`` picks one.
+    """
+    statement = files(query.__module__.rpartition(".")[0]) / "sql" / f"{name or query.__name__}.sql"
     return with_relations(statement.read_text("utf-8")) if statement.is_file() else None

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from afterclick.days import DEFAULT_DAY
 from afterclick.operators.activation import activations, daily_progress
-from afterclick.operators.feeds import activated_rows, last_touches
+from afterclick.operators.feeds import last_touches, url_clicks
 from afterclick.operators.windows import EVERY_DAY, Windows, name_days
 from afterclick.rule import ActivationRule
 from afterclick.sources.inputs import Inputs, adapt_events
@@ -38,8 +38,7 @@ def last_touch_clicks(spark: SparkSession, data_dir: str, *, day: str = DEFAULT_
 
 def activated_url_clicks(spark: SparkSession, data_dir: str, *, day: str = DEFAULT_DAY) -> DataFrame:
     """The secondary network's click ids in activated users' requests, one row per window row that has one."""
-    rows = activated_rows(Inputs(spark, data_dir).events(), Windows.of_day(day))
-    return rows.where("url_id IS NOT NULL").select("user_id", "url_id", "ts_us")
+    return url_clicks(Inputs(spark, data_dir).events(), Windows.of_day(day)).drop("day")
 
 
 def rolling_activations(spark: SparkSession, data_dir: str) -> DataFrame:

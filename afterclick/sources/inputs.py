@@ -8,7 +8,7 @@ The regional tables are stacked into *events*, the frame that most operators tak
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +25,18 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def stack_regions(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Regional tables from any source, by region name, as one table with the column ``region``. Repeats are kept."""
+    return stack(rows.select(F.lit(region).alias("region"), "*") for region, rows in tables.items())
+
+
 def as_events(rows: DataFrame) -> DataFrame:
-    """Regional rows, which have the tracker's columns and ``region``, under the library's column names."""
-    renamed = (f"{source} AS {name}" for source, (_, name) in schemas.SOURCE_COLUMNS.items())
+    """Stacked regional rows under the library's column names. Only the six feed columns must be there."""
+    present = {*schemas.FEED_COLUMNS, *rows.columns}
+    renamed = (
+        f"CAST({source if source in present else 'NULL'} AS {kind}) AS {name}"
+        for source, (kind, name) in schemas.SOURCE_COLUMNS.items()
+    )
     return rows.selectExpr("region", *renamed, "unix_micros(conversionTimestamp) AS ts_us")
 
 
@@ -67,7 +76,7 @@ class Inputs:
         """
         tables = {region: f"conversions_{region}.parquet" for region in schemas.REGIONS}
         if Folder(self.spark, self.folder).holds(f"{{{','.join(tables.values())}}}/*=*"):
-            return _stack_regions({region: self.region(region) for region in tables})
+            return stack_regions({region: self.region(region) for region in tables})
         rows = self.spark.read.schema(schemas.REGIONAL).parquet(*(f"{self.folder}/{name}" for name in tables.values()))
         cases = (f"WHEN contains(_metadata.file_path, '{name}') THEN '{region}'" for region, name in tables.items())
         return rows.selectExpr(f"CASE {' '.join(cases)} END AS region", "*")
@@ -85,7 +94,7 @@ class Inputs:
             region: self._stream(f"conversions_{region}", schemas.REGIONAL, files_per_batch)
             for region in schemas.REGIONS
         }
-        return as_events(_stack_regions(streams))
+        return as_events(stack_regions(streams))
 
     def check_regional_schemas(self) -> None:
         """Raise ``ValueError`` unless every regional table has the six feed columns with their types.
@@ -137,7 +146,3 @@ class Inputs:
     def product_events(self) -> DataFrame:
         """The product's own event log, which is shaped differently from the tracker's tables."""
         return self._read("events", schemas.PRODUCT_EVENTS)
-
-
-def _stack_regions(tables: dict[str, DataFrame]) -> DataFrame:
-    return stack(rows.selectExpr(f"'{region}' AS region", "*") for region, rows in tables.items())

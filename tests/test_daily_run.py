@@ -10,11 +10,13 @@ from pathlib import Path
 import pytest
 
 from afterclick.days import DayRange
+from afterclick.operators.feeds import SecondaryAccount
 from afterclick.plans import daily, history
 from afterclick.plans.environment import Environment
 from afterclick.plans.feed_job import FeedJob
 from afterclick.rule import PUBLISH, ActivationRule
-from afterclick.sources.inputs import Inputs
+from afterclick.sources.inputs import Inputs, as_events, stack_regions
+from afterclick.sources.schemas import FEED_COLUMNS
 from afterclick.sources.shards import ShardedTable
 from tests.building import Event, us, write_tables
 from tests.comparing import files_in, ordered, text_in
@@ -63,6 +65,16 @@ def test_environments_do_not_suppress_each_other(spark, example_data, after_one_
     assert next_feed(after_one_run) == {None, "g09"}
 
 
+def test_feeds_from_other_tables_that_have_only_the_feed_columns(spark, example_data, root):
+    rows = Inputs(spark, example_data).regional_rows().select(*FEED_COLUMNS)
+    events = as_events(stack_regions(dict(zip(["north", "south"], rows.randomSplit([1.0, 1.0], seed=1)))))
+    env = Environment(spark, root)
+    job = FeedJob(env, events, Inputs(spark, example_data).stored_ledger(), account=SecondaryAccount("Shop's goal", -1))
+    job.run(DayRange.starting(DAY))
+    assert ordered(env.primary.read_shards(DAY)) == PRIMARY
+    assert ("g04", "Shop's goal", "2024-01-09 23:00:00", None, None) in ordered(env.csv.read())
+
+
 def test_repeated_rows_count_towards_activation(spark, tmp_path):
     data = write_tables(tmp_path, [*EVENTS, Event("u10", PUBLISH, us("2024-01-06 10:00"), "g10")])
     assert ("g10", us("2024-01-06 10:00")) in ordered(daily.primary_feed(spark, data, day=DAY))

@@ -5,6 +5,7 @@ import pytest
 
 from afterclick.days import DAY_US
 from afterclick.models import predictions, profiles
+from afterclick.plain_sql import plain_sql
 from afterclick.reports import sketches
 from afterclick.rule import PUBLISH, SIGN_UP
 from tests.awkward_data import awkward_events
@@ -26,9 +27,7 @@ def data_dir(request):
 
 
 def test_window_reach_is_within_five_percent(spark, data_dir):
-    statement = """
-        SELECT partition_day, coalesce(region, 'all'), count(DISTINCT user_id), count(DISTINCT click_id)
-        FROM window_rows GROUP BY partition_day, ROLLUP (region)"""
+    statement = plain_sql(sketches.approx_window_reach, "exact_window_reach")
     assert ordered(sketches.approx_window_reach(spark, data_dir)) == [
         (day, region, pytest.approx(users, rel=0.05), pytest.approx(clicks, rel=0.05))
         for day, region, users, clicks in ordered(duck(data_dir, statement).fetchall())
@@ -36,7 +35,7 @@ def test_window_reach_is_within_five_percent(spark, data_dir):
 
 
 def test_lag_quantiles_stand_at_nearly_the_right_position(spark, data_dir):
-    statement = "SELECT region, list(loaded_us - ts_us) FROM tracked WHERE loaded_us - ts_us IS NOT NULL GROUP BY ALL"
+    statement = plain_sql(sketches.approx_arrival_lag_quantiles, "arrival_lags")
     lags = {region: np.array(values) for region, values in duck(data_dir, statement).fetchall()}
     found = ordered(sketches.approx_arrival_lag_quantiles(spark, data_dir))
     assert [row[:3] for row in found] == [(r, p, len(lags[r])) for r in sorted(lags) for p in (50, 90, 95, 99)]
@@ -46,11 +45,7 @@ def test_lag_quantiles_stand_at_nearly_the_right_position(spark, data_dir):
 
 
 def test_heavy_keys_include_all_above_one_percent_and_none_below_a_half(spark, data_dir):
-    statement = """
-        SELECT region, key_kind, key_value, count(*), any_value(total)
-        FROM (SELECT region, unnest(['user', 'click']) AS key_kind, unnest([user_id, click_id]) AS key_value, total
-              FROM (SELECT *, count(*) OVER (PARTITION BY region) AS total FROM tracked))
-        WHERE key_value IS NOT NULL GROUP BY ALL"""
+    statement = plain_sql(sketches.approx_heavy_keys, "exact_key_counts")
     exact = {row[:3]: row[3:] for row in duck(data_dir, statement).fetchall()}
     found = {row[:3]: row[3:] for row in sketches.approx_heavy_keys(spark, data_dir).collect()}
     assert {key for key, (count, total) in exact.items() if count >= 0.01 * total} <= found.keys()
@@ -61,11 +56,7 @@ def test_heavy_keys_include_all_above_one_percent_and_none_below_a_half(spark, d
 
 def test_propensity_ranks_later_signups_and_is_calibrated(spark, data_dir):
     result = predictions.activation_propensity(spark, data_dir)
-    statement = """
-        SELECT user_id, coalesce(count(event_date) >= 2 AND max(ts_us) - min(ts_us) > 86400000000, false) AS label
-        FROM signups
-        LEFT JOIN (FROM later_publishes WHERE ts_us - signup_us <= 604800000000) USING (user_id, signup_date)
-        WHERE signup_date BETWEEN '2024-04-01' AND '2024-04-14' GROUP BY user_id"""
+    statement = plain_sql(predictions.activation_propensity, "first_week_labels")
     assert_matches_sql(result.drop("score"), statement, data_dir)
     users = result.toPandas()
     assert users.score.between(0, 1).all()
@@ -78,10 +69,7 @@ def test_propensity_ranks_later_signups_and_is_calibrated(spark, data_dir):
 
 def test_value_model_beats_the_mean_on_a_later_day(spark, data_dir):
     result = predictions.conversion_value_model(spark, data_dir)
-    statement = """
-        SELECT user_id, count(*) FILTER (is_publish AND ts_us > epoch_us(DATE '2024-04-03')
-                                         AND ts_us <= epoch_us(DATE '2024-04-17')) AS future_publishes
-        FROM activations JOIN usable USING (user_id) WHERE partition_day = '20240403' GROUP BY user_id"""
+    statement = plain_sql(predictions.conversion_value_model, "future_publishes")
     assert_matches_sql(result.drop("predicted_publishes"), statement, data_dir)
     users = result.toPandas()
     assert users.predicted_publishes.between(0, np.inf, inclusive="left").all()
@@ -92,15 +80,7 @@ def test_value_model_beats_the_mean_on_a_later_day(spark, data_dir):
 
 def test_forecast_is_close_to_the_next_week(spark, data_dir):
     result = predictions.activation_forecast(spark, data_dir)
-    statement = """
-        SELECT region, partition_day, count(*) AS actual_users
-        FROM (SELECT region, partition_day
-              FROM (SELECT *, min(ts_us) FILTER (is_signup) OVER same AS signup_us
-                    FROM window_rows WHERE partition_day BETWEEN '20240411' AND '20240417'
-                    WINDOW same AS (PARTITION BY partition_day, user_id, region))
-              WHERE is_publish AND ts_us > signup_us GROUP BY region, partition_day, user_id
-              HAVING count(event_date) >= 2 AND max(ts_us) - min(ts_us) > 86400000000)
-        GROUP BY ALL"""
+    statement = plain_sql(predictions.activation_forecast, "regional_activation_counts")
     days = result.toPandas()
     assert len(days) == 28 and (days.forecast_users >= 0).all()
     counted = days[days.actual_users > 0].drop(columns="forecast_users")
@@ -120,10 +100,7 @@ def test_the_forecast_ignores_rows_from_the_future(spark, tmp_path, awkward_data
 
 def test_segments_are_tight(spark, data_dir):
     result = profiles.user_segments(spark, data_dir)
-    statement = """
-        SELECT user_id, count(*) AS n_rows, count(*) FILTER (is_publish) AS n_publishes,
-               count(DISTINCT utc_date) AS n_days, count(DISTINCT click_id) AS n_click_ids
-        FROM usable GROUP BY user_id"""
+    statement = plain_sql(profiles.user_segments, "engagement_counts")
     assert_matches_sql(result.drop("segment"), statement, data_dir)
     users = result.toPandas()
     assert users.segment.between(0, 4).all()

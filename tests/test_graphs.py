@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from afterclick.operators import graph, markov
+from afterclick.plain_sql import plain_sql
 from afterclick.reports.campaigns import campaign_removal_effects
 from tests.comparing import duck, ordered
 
@@ -62,9 +63,7 @@ def success_chance(paths, removed=None):
 @pytest.mark.parametrize(("data", "block_size"), [("awkward_data", 1000), ("awkward_data", 2), ("empty_data", 1000)])
 def test_removal_effects_equal_solving_each_chain(spark, request, monkeypatch, data, block_size):
     data_dir = request.getfixturevalue(data)
-    statement = """
-        SELECT DISTINCT user_id, user_id IN (SELECT user_id FROM activations), ts_us, campaignId
-        FROM usable WHERE campaignId IS NOT NULL ORDER BY ALL"""
+    statement = plain_sql(campaign_removal_effects, "campaign_paths")
     journeys = defaultdict(list)
     for user, activated, _, campaign in duck(data_dir, statement).fetchall():
         journeys[user, activated].append(campaign)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from afterclick.plain_sql import plain_sql
 from afterclick.plans import ingest, ledger_upkeep
 from afterclick.sources.files import Folder
 from afterclick.sources.inputs import Inputs
@@ -105,9 +106,7 @@ def test_a_stopped_or_repeated_ledger_merge_changes_nothing(spark, root):
 @pytest.mark.parametrize("data", ["large_data", "awkward_data", "empty_data"])
 def test_the_ledger_filter_misses_nobody_and_stores_no_ids(spark, request, root, data):
     data_dir = request.getfixturevalue(data)
-    statement = """
-        SELECT DISTINCT user_id, user_id IN (SELECT user_id FROM reported_users WHERE partition_day < '20240410')
-        FROM tracked WHERE is_valid AND ts_us BETWEEN epoch_us(DATE '2024-04-03') AND epoch_us(DATE '2024-04-10')"""
+    statement = plain_sql(ledger_upkeep.approx_ledger_filter, "exact_ledger_membership")
     reported = dict(duck(data_dir, statement).fetchall())
     answers = dict(ledger_upkeep.approx_ledger_filter(spark, data_dir, root=root).collect())
     assert answers.keys() == reported.keys()
