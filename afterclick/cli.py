@@ -1,4 +1,4 @@
-"""The command line: ``python -m afterclick <job> <data folder> [options]``.
+"""The command line: ``python -m afterclick <job> <data folders> [options]``.
 
 Every entry point is a command, and its keyword parameters are that command's options.
 """
@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import datetime
 from typing import Any
 
@@ -35,7 +36,7 @@ def _option(default: Any) -> dict[str, Any]:
 def _add_command(commands: Any, name: str, job: Callable) -> None:
     about = inspect.getdoc(job).replace("``", "")
     command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
-    command.add_argument("data_dir", help="the folder of the input tables")
+    command.add_argument("data_dir", nargs="+", help="folders of input tables; each is read from the first that has it")
     command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder, not to the screen")
     for parameter, default in (job.__kwdefaults__ or {}).items():
         flag = f"--{parameter.replace('_', '-')}"
@@ -51,8 +52,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _add_command(commands, name, job)
     options = vars(parser.parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
-    result = job(SparkSession.getActiveSession() or build_session(), **options)
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(truncate=60)
+    with ExitStack() as cleanup:
+        result = job(SparkSession.getActiveSession() or cleanup.enter_context(build_session()), **options)
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(truncate=60)

@@ -39,6 +39,11 @@ def outbound_tags(file_name: str = "file_name") -> dict[str, Column]:
     return {tag: captured(file_name, _OUTBOUND_NAME, group) for group, tag in enumerate(_OUTBOUND_TAGS, start=1)}
 
 
+def regular_file_name(api: Column | str, env: Column | str, day: Column | str) -> Column:
+    """The name under which the daily run's export of a day reaches the uploader."""
+    return F.format_string(f"outbound/API[%s]_config[%s]_size[{DEFAULT_BATCH_MB}]_%s.ndjson", api, env, day)
+
+
 def batch_limit_bytes(file_name: str = "file_name") -> Column:
     """The name's first size tag in whole bytes. Moving the decimal point in the text keeps it exact at any length."""
     whole = F.regexp_extract(file_name, _SIZE_TAG, 1)

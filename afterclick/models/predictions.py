@@ -11,7 +11,7 @@ from afterclick.models.fitting import fit_regression
 from afterclick.operators.activation import activations, first_signups, first_window_progress
 from afterclick.operators.windows import Windows, usable
 from afterclick.rule import DEFAULT_RULE
-from afterclick.sources.inputs import Inputs, stack
+from afterclick.sources.inputs import DataDir, Inputs, stack
 from afterclick.sources.schemas import REGIONS
 from afterclick.sources.workspace import Workspace
 
@@ -52,7 +52,7 @@ _TREND_DAMPING = 0.5
 
 
 def activation_propensity(
-    spark: SparkSession, data_dir: str, *, learn_before: str = "20240325", signups: DayRange = _SCORED_SIGNUPS
+    spark: SparkSession, data_dir: DataDir, *, learn_before: str = "20240325", signups: DayRange = _SCORED_SIGNUPS
 ) -> DataFrame:
     """For users who signed up on the ``signups`` days: the chance, judged after one day, of activating within a week.
 
@@ -104,7 +104,7 @@ def _activations_with_history(events: DataFrame) -> DataFrame:
 
 
 def conversion_value_model(
-    spark: SparkSession, data_dir: str, *, day: str = "20240403", learn_until: str = "20240320"
+    spark: SparkSession, data_dir: DataDir, *, day: str = "20240403", learn_until: str = "20240320"
 ) -> DataFrame:
     """For each user activated on ``day``, their expected publishes in the next two weeks: a value for the conversion.
 
@@ -118,7 +118,7 @@ def conversion_value_model(
     return cases.where(is_scored).select("user_id", "future_publishes", publishes.alias("predicted_publishes"))
 
 
-def activation_forecast(spark: SparkSession, data_dir: str, *, day: str = DEFAULT_DAY) -> DataFrame:
+def activation_forecast(spark: SparkSession, data_dir: DataDir, *, day: str = DEFAULT_DAY) -> DataFrame:
     """Forecast each region's activated users on the seven days after ``day``, next to the ``actual_users``.
 
     A single region is noisy, so the total is forecast and split by each region's share of the last five weeks. The

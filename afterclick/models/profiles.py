@@ -11,7 +11,7 @@ from afterclick.models.fitting import fit_clusters, fit_standard_scores
 from afterclick.operators.activation import first_activations
 from afterclick.operators.windows import usable
 from afterclick.rule import DEFAULT_RULE
-from afterclick.sources.inputs import Inputs
+from afterclick.sources.inputs import DataDir, Inputs
 from afterclick.sources.schemas import REGIONS
 from afterclick.sources.workspace import Workspace
 
@@ -58,14 +58,14 @@ def user_profiles(events: DataFrame) -> DataFrame:
     return days.groupBy("user_id").agg(*totals, *map(F.expr, measures)).join(clicks, "user_id")
 
 
-def user_segments(spark: SparkSession, data_dir: str, *, n_segments: int = 5) -> DataFrame:
+def user_segments(spark: SparkSession, data_dir: DataDir, *, n_segments: int = 5) -> DataFrame:
     """Group users by k-means on the logarithms of four engagement counts. Segment 0 is the least active."""
     users = Workspace(spark).store(user_profiles(Inputs(spark, data_dir).events()).select("user_id", *_ENGAGEMENT))
     segment = fit_clusters(users.drop("user_id"), [f"log1p({count})" for count in _ENGAGEMENT], n_segments)
     return users.withColumn("segment", segment)
 
 
-def automated_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def automated_account_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Score activated users from 0 to 1 by how unlike a person they look, so that fake conversions can be held back.
 
     Each signal counts by how many standard deviations its logarithm lies above that of the typical activated user.

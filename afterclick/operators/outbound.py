@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from afterclick.functions.text import DEFAULT_BATCH_MB, outbound_tags, with_json_object
+from afterclick.functions.text import outbound_tags, regular_file_name, with_json_object
 from afterclick.operators.skew import join_salted
 from afterclick.sources.exports import DEFAULT_API, DEFAULT_ENV
 
@@ -81,9 +81,8 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
 
 def regular_lines(lines: DataFrame, api: str = DEFAULT_API, env: str = DEFAULT_ENV) -> DataFrame:
     """The lines of the files that the daily run itself exports, with their ``partition_day``."""
-    prefix = f"outbound/API[{api}]_config[{env}]_size[{DEFAULT_BATCH_MB}]_"
-    named = lines.where(F.col("file_name").startswith(prefix))
-    return named.withColumn("partition_day", outbound_tags()["partition_day"]).where("partition_day IS NOT NULL")
+    dated = lines.withColumn("partition_day", outbound_tags()["partition_day"]).where("partition_day IS NOT NULL")
+    return dated.where(F.col("file_name") == regular_file_name(F.lit(api), F.lit(env), "partition_day"))
 
 
 def assign_batches(lines: DataFrame, file: str, limit_bytes: Column) -> DataFrame:

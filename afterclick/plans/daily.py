@@ -13,14 +13,14 @@ from afterclick.operators.triggers import resolve_triggers
 from afterclick.plans.environment import Environment
 from afterclick.plans.feed_job import FeedJob
 from afterclick.sources.exports import DEFAULT_ENV
-from afterclick.sources.inputs import Inputs
+from afterclick.sources.inputs import DataDir, Inputs
 
 # The scheduled start of the default day's run.
 DEFAULT_TRIGGER = datetime(2024, 4, 10, 20, tzinfo=timezone.utc)
 
 
 def primary_feed(
-    spark: SparkSession, data_dir: str, *, day: str = DEFAULT_DAY, root: str | None = None, env: str = DEFAULT_ENV
+    spark: SparkSession, data_dir: DataDir, *, day: str = DEFAULT_DAY, root: str | None = None, env: str = DEFAULT_ENV
 ) -> DataFrame:
     """Store one day's primary feed: the click ids at the last publish of activated users not reported before."""
     stored = Environment(spark, root, env)
@@ -29,7 +29,7 @@ def primary_feed(
 
 
 def ledger_delta(
-    spark: SparkSession, data_dir: str, *, day: str = "20240409", root: str | None = None, env: str = DEFAULT_ENV
+    spark: SparkSession, data_dir: DataDir, *, day: str = "20240409", root: str | None = None, env: str = DEFAULT_ENV
 ) -> DataFrame:
     """Store who stands behind the clicks of one stored feed shard, so that later runs skip those users."""
     inputs, stored = Inputs(spark, data_dir), Environment(spark, root, env)
@@ -39,7 +39,7 @@ def ledger_delta(
 
 
 def secondary_feed(
-    spark: SparkSession, data_dir: str, *, day: str = DEFAULT_DAY, root: str | None = None, env: str = DEFAULT_ENV
+    spark: SparkSession, data_dir: DataDir, *, day: str = DEFAULT_DAY, root: str | None = None, env: str = DEFAULT_ENV
 ) -> DataFrame:
     """Store one day's secondary feed: activated users' URL ids and click ids, each with its latest time."""
     stored = Environment(spark, root, env)
@@ -49,7 +49,7 @@ def secondary_feed(
 
 def daily_run(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     triggered_at: datetime = DEFAULT_TRIGGER,
     zone: str = DEFAULT_SCHEDULE.zone,
@@ -64,7 +64,7 @@ def daily_run(
 
 
 def first_run_bootstrap(
-    spark: SparkSession, data_dir: str, *, day: str = DEFAULT_DAY, root: str | None = None, env: str = DEFAULT_ENV
+    spark: SparkSession, data_dir: DataDir, *, day: str = DEFAULT_DAY, root: str | None = None, env: str = DEFAULT_ENV
 ) -> DataFrame:
     """Set up a new environment and make its first run, in which nobody is suppressed.
 
@@ -72,13 +72,13 @@ def first_run_bootstrap(
     """
     days, stored = DayRange.starting(day), Environment(spark, root, env)
     stored.set_up()
-    FeedJob(stored, Inputs(spark, data_dir).events(), with_secondary=False).run(days)
+    FeedJob(stored, Inputs(spark, data_dir).events()).run(days)
     stored.set_up()
     return stored.contents()
 
 
 def daily_run_restart(
-    spark: SparkSession, data_dir: str, *, day: str = DEFAULT_DAY, root: str | None = None, env: str = "drill"
+    spark: SparkSession, data_dir: DataDir, *, day: str = DEFAULT_DAY, root: str | None = None, env: str = "drill"
 ) -> DataFrame:
     """Rehearse recovery on a copy of the stored feed and ledger, and return both tables afterwards.
 
@@ -95,6 +95,6 @@ def daily_run_restart(
     return restarted.contents()
 
 
-def trigger_logical_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def trigger_logical_days(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Resolve each start message to the day that it must run, and spot reruns and malformed messages."""
     return resolve_triggers(Inputs(spark, data_dir).run_triggers())

@@ -14,7 +14,7 @@ from afterclick.plans.environment import Environment
 from afterclick.plans.feed_job import FeedJob
 from afterclick.session import side_by_side
 from afterclick.sources.exports import DEFAULT_API, DEFAULT_ENV, replace_batch_files
-from afterclick.sources.inputs import Inputs, stack
+from afterclick.sources.inputs import DataDir, Inputs, stack
 from afterclick.sources.shards import replace_table
 from afterclick.sources.workspace import Workspace, output_folder
 
@@ -22,7 +22,7 @@ _LAST_TWO_DAYS = DayRange("20240409", DEFAULT_DAY)
 
 
 def primary_feed_ndjson_export(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, env: str = DEFAULT_ENV, api: str = DEFAULT_API
+    spark: SparkSession, data_dir: DataDir, *, root: str | None = None, env: str = DEFAULT_ENV, api: str = DEFAULT_API
 ) -> DataFrame:
     """Export every stored primary shard as newline-delimited JSON, routed by API, profile and day."""
     export = Environment(spark, root, env, api).ndjson
@@ -32,7 +32,7 @@ def primary_feed_ndjson_export(
 
 def secondary_feed_csv_export(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     days: DayRange = _LAST_TWO_DAYS,
     root: str | None = None,
@@ -47,14 +47,16 @@ def secondary_feed_csv_export(
     return stored.csv.read()
 
 
-def upload_payloads(spark: SparkSession, data_dir: str, *, env: str = DEFAULT_ENV, api: str = DEFAULT_API) -> DataFrame:
+def upload_payloads(
+    spark: SparkSession, data_dir: DataDir, *, env: str = DEFAULT_ENV, api: str = DEFAULT_API
+) -> DataFrame:
     """Add the profile's constant upload fields to every stored conversion, and flag those without a click id."""
     inputs = Inputs(spark, data_dir)
     feed = inputs.stored_feed().select("partition_day", "gclid", "timestampMicros")
     return payloads(feed, inputs.upload_profiles(), api, env)
 
 
-def outbound_file_intake(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+def outbound_file_intake(spark: SparkSession, data_dir: DataDir, *, root: str | None = None) -> DataFrame:
     """Store good outbound lines as upload records, by API, profile and day, and quarantine the rest with a reason."""
     inputs, root = Inputs(spark, data_dir), output_folder(spark, root, "intake")
     with Workspace(spark) as work:
@@ -76,7 +78,7 @@ def outbound_file_intake(spark: SparkSession, data_dir: str, *, root: str | None
     )
 
 
-def upload_batches(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+def upload_batches(spark: SparkSession, data_dir: DataDir, *, root: str | None = None) -> DataFrame:
     """Split each outbound file into batches within the size limit in its name, and set oversized lines aside.
 
     A batch is the one file in ``root/outbound_batches/batches/file=<MD5 of the file name>/batch_id=<n>``.
@@ -88,7 +90,7 @@ def upload_batches(spark: SparkSession, data_dir: str, *, root: str | None = Non
 
 def payload_batches(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     limit_bytes: int = DEFAULT_BATCH_MB * 1_000_000,
     root: str | None = None,

@@ -25,9 +25,9 @@ class Environment:
         self.spark = spark
         self.root = output_folder(spark, root, "feeds")
         self.folder = f"{self.root}/{check_label(name)}"
-        self.primary = ShardedTable(spark, self.folder, "primary_feed", schemas.PRIMARY_FEED)
-        self.ledger = ShardedTable(spark, self.folder, "ledger", schemas.LEDGER)
-        self.secondary = ShardedTable(spark, self.folder, "secondary_feed", schemas.SECONDARY_FEED)
+        self.primary = ShardedTable(spark, self.folder, schemas.PRIMARY_FEED_TABLE, schemas.PRIMARY_FEED)
+        self.ledger = ShardedTable(spark, self.folder, schemas.LEDGER_TABLE, schemas.LEDGER)
+        self.secondary = ShardedTable(spark, self.folder, schemas.SECONDARY_FEED_TABLE, schemas.SECONDARY_FEED)
         self.ndjson = NdjsonExport(spark, self.folder, api, name)
         self.csv = CsvExport(spark, self.folder)
         self._marks = Folder(spark, f"{self.folder}/runs")

@@ -11,7 +11,7 @@ from afterclick.operators.windows import EVERY_DAY, name_days
 from afterclick.plans.environment import Environment
 from afterclick.plans.feed_job import FeedJob
 from afterclick.sources.exports import DEFAULT_ENV
-from afterclick.sources.inputs import Inputs
+from afterclick.sources.inputs import DataDir, Inputs
 from afterclick.sources.shards import during
 
 _WEEK_AHEAD = DayRange.starting(DEFAULT_DAY, 7)
@@ -19,7 +19,12 @@ _WEEK_BEHIND = DayRange("20240403", "20240409")
 
 
 def backfill_days(
-    spark: SparkSession, data_dir: str, *, days: DayRange = _WEEK_AHEAD, root: str | None = None, env: str = DEFAULT_ENV
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    days: DayRange = _WEEK_AHEAD,
+    root: str | None = None,
+    env: str = DEFAULT_ENV,
 ) -> DataFrame:
     """Catch up missed runs in order. Called again after a stop, it goes on at the first unfinished day."""
     stored = Environment(spark, root, env)
@@ -28,7 +33,12 @@ def backfill_days(
 
 
 def replay_as_loaded(
-    spark: SparkSession, data_dir: str, *, days: DayRange = _WEEK_AHEAD, root: str | None = None, env: str = "replay"
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    days: DayRange = _WEEK_AHEAD,
+    root: str | None = None,
+    env: str = "replay",
 ) -> DataFrame:
     """Reproduce what live runs would have sent, each seeing only the rows loaded by its start. Nothing is exported."""
     inputs, stored = Inputs(spark, data_dir), Environment(spark, root, env)
@@ -37,7 +47,12 @@ def replay_as_loaded(
 
 
 def feed_restatement(
-    spark: SparkSession, data_dir: str, *, days: DayRange = _WEEK_BEHIND, root: str | None = None, env: str = "restated"
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    days: DayRange = _WEEK_BEHIND,
+    root: str | None = None,
+    env: str = "restated",
 ) -> DataFrame:
     """Run past days again on today's source rows, and list the conversions to add or retract.
 
@@ -53,7 +68,7 @@ def feed_restatement(
 
 
 def rolling_secondary_feed(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, env: str = DEFAULT_ENV
+    spark: SparkSession, data_dir: DataDir, *, root: str | None = None, env: str = DEFAULT_ENV
 ) -> DataFrame:
     """Rebuild the secondary shards of every day in one job. No ledger applies, so days don't depend on each other."""
     table = Environment(spark, root, env).secondary

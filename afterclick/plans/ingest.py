@@ -12,8 +12,8 @@ from afterclick.days import DEFAULT_DAY, midnight_us
 from afterclick.functions.times import day_of, day_text, instant
 from afterclick.rule import DEFAULT_RULE
 from afterclick.session import side_by_side
-from afterclick.sources.inputs import Inputs, stack
-from afterclick.sources.schemas import REGIONS, event_schema
+from afterclick.sources.inputs import DataDir, Inputs, stack
+from afterclick.sources.schemas import REGIONAL_TABLES, event_schema
 from afterclick.sources.shards import replace_table
 from afterclick.sources.tables import KeyedTable
 from afterclick.sources.workspace import output_folder
@@ -33,7 +33,7 @@ _VERSION_ORDER = (
 )
 
 
-def source_consolidation(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+def source_consolidation(spark: SparkSession, data_dir: DataDir, *, root: str | None = None) -> DataFrame:
     """Validate the regional tables and store them as one table by day, with unusable rows in a quarantine.
 
     Returns the rows and distinct click ids of each region, day and status, counted from what was stored.
@@ -85,7 +85,7 @@ class CurrentEvents:
 
 
 def conversions_upsert(
-    spark: SparkSession, data_dir: str, *, day: str = DEFAULT_DAY, root: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, day: str = DEFAULT_DAY, root: str | None = None
 ) -> DataFrame:
     """Store the current version of each event loaded before ``day``, then merge in the later loads."""
     events = Inputs(spark, data_dir).events()
@@ -103,14 +103,14 @@ def is_sampled(share: float) -> Column:
 
 
 def staging_user_sample(
-    spark: SparkSession, data_dir: str, *, share: float = 0.1, root: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, share: float = 0.1, root: str | None = None
 ) -> DataFrame:
     """Copy a stable share of the users, with their whole histories, to ``root/sample``: a data folder for testing."""
     inputs, folder = Inputs(spark, data_dir), f"{output_folder(spark, root, 'staging')}/sample"
     chosen = is_sampled(share)
     copies = (
-        partial(replace_table, inputs.region(region).where(chosen), folder, f"conversions_{region}.parquet")
-        for region in REGIONS
+        partial(replace_table, inputs.region(region).where(chosen), folder, table)
+        for region, table in REGIONAL_TABLES.items()
     )
     side_by_side(spark, *copies)
     sample = Inputs(spark, folder).events()

@@ -10,7 +10,7 @@ from afterclick.operators.bloom import build_filter, probe_filter
 from afterclick.operators.compare import count_sides
 from afterclick.operators.ledger import carriers, listed_days, users_behind_each_day
 from afterclick.operators.windows import Windows
-from afterclick.sources.inputs import Inputs
+from afterclick.sources.inputs import DataDir, Inputs
 from afterclick.sources.shards import before, replace_table, shard_days
 from afterclick.sources.tables import KeyedTable
 from afterclick.sources.workspace import output_folder
@@ -33,7 +33,9 @@ class CompactLedger:
         return self._table.read().selectExpr("user_id", *summary)
 
 
-def ledger_merge(spark: SparkSession, data_dir: str, *, day: str = "20240409", root: str | None = None) -> DataFrame:
+def ledger_merge(
+    spark: SparkSession, data_dir: DataDir, *, day: str = "20240409", root: str | None = None
+) -> DataFrame:
     """Compact the ledger shards before ``day`` into one row per user, then merge in each later shard in order."""
     shards = Inputs(spark, data_dir).stored_ledger()
     compact = CompactLedger(spark, output_folder(spark, root, "ledger"))
@@ -43,7 +45,7 @@ def ledger_merge(spark: SparkSession, data_dir: str, *, day: str = "20240409", r
     return compact.read()
 
 
-def ledger_rebuild(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+def ledger_rebuild(spark: SparkSession, data_dir: DataDir, *, root: str | None = None) -> DataFrame:
     """Rebuild every ledger shard from the stored feeds, and show which stored entries are ``missing`` or ``extra``."""
     inputs = Inputs(spark, data_dir)
     expected = users_behind_each_day(inputs.stored_feed(), carriers(inputs.events()))
@@ -54,7 +56,7 @@ def ledger_rebuild(spark: SparkSession, data_dir: str, *, root: str | None = Non
 
 
 def approx_ledger_filter(
-    spark: SparkSession, data_dir: str, *, day: str = DEFAULT_DAY, root: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, day: str = DEFAULT_DAY, root: str | None = None
 ) -> DataFrame:
     """Store the ledger as a Bloom filter, which holds no user ids, and screen the day's users against it alone."""
     inputs, window = Inputs(spark, data_dir), Windows.of_day(day)

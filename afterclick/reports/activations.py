@@ -9,44 +9,44 @@ from afterclick.operators.activation import activations, daily_progress
 from afterclick.operators.feeds import last_touches, url_clicks
 from afterclick.operators.windows import EVERY_DAY, Windows, name_days
 from afterclick.rule import ActivationRule
-from afterclick.sources.inputs import Inputs, adapt_events
+from afterclick.sources.inputs import DataDir, Inputs, adapt_events
 
 REPEAT_PURCHASE = ActivationRule(signup="signup", publish="purchase", placeholder_users=())
 
 
-def window_events(spark: SparkSession, data_dir: str, *, day: str = DEFAULT_DAY) -> DataFrame:
+def window_events(spark: SparkSession, data_dir: DataDir, *, day: str = DEFAULT_DAY) -> DataFrame:
     """The input of every feed: all regions' rows of valid users in one day's window, repeats kept."""
     rows = Windows.of_day(day).rows(Inputs(spark, data_dir).events())
     return rows.select("region", "user_id", "ts_us", "activity", "click_id", "event_date", "request")
 
 
-def publishes_after_signup(spark: SparkSession, data_dir: str, *, day: str = DEFAULT_DAY) -> DataFrame:
+def publishes_after_signup(spark: SparkSession, data_dir: DataDir, *, day: str = DEFAULT_DAY) -> DataFrame:
     """The users with enough dated publishes after their sign-up in one day's window, however close together."""
     window = Windows.of_day(day)
     return daily_progress(Inputs(spark, data_dir).events(), window).where(window.rule.is_repeated()).drop("day")
 
 
-def activated_users(spark: SparkSession, data_dir: str, *, day: str = DEFAULT_DAY) -> DataFrame:
+def activated_users(spark: SparkSession, data_dir: DataDir, *, day: str = DEFAULT_DAY) -> DataFrame:
     """The users activated on one day, with their sign-up and their first and last qualifying publish."""
     return activations(Inputs(spark, data_dir).events(), Windows.of_day(day)).drop("day")
 
 
-def last_touch_clicks(spark: SparkSession, data_dir: str, *, day: str = DEFAULT_DAY) -> DataFrame:
+def last_touch_clicks(spark: SparkSession, data_dir: DataDir, *, day: str = DEFAULT_DAY) -> DataFrame:
     """The click ids seen at each activated user's last publish, ties kept."""
     return last_touches(Inputs(spark, data_dir).events(), Windows.of_day(day)).drop("day")
 
 
-def activated_url_clicks(spark: SparkSession, data_dir: str, *, day: str = DEFAULT_DAY) -> DataFrame:
+def activated_url_clicks(spark: SparkSession, data_dir: DataDir, *, day: str = DEFAULT_DAY) -> DataFrame:
     """The secondary network's click ids in activated users' requests, one row per window row that has one."""
     return url_clicks(Inputs(spark, data_dir).events(), Windows.of_day(day)).drop("day")
 
 
-def rolling_activations(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_activations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The last touches of every day of history, in one job. Users return on each day that they qualify."""
     return name_days(last_touches(Inputs(spark, data_dir).events(), EVERY_DAY)).drop("n_rows")
 
 
-def repeat_purchase_activations(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_purchase_activations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The same rule on the product's own event log: users who signed up and then bought repeatedly, on every day."""
     events = adapt_events(Inputs(spark, data_dir).product_events(), user="user_id", time="ts", activity="event_type")
     return name_days(activations(events, Windows(rule=REPEAT_PURCHASE))).withColumnRenamed("n_dated", "n_repeats")

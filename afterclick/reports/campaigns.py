@@ -11,10 +11,10 @@ from afterclick.operators.skew import join_salted, join_skewed
 from afterclick.operators.timeline import steps
 from afterclick.operators.windows import EVERY_DAY, usable
 from afterclick.rule import DEFAULT_RULE
-from afterclick.sources.inputs import Inputs
+from afterclick.sources.inputs import DataDir, Inputs
 
 
-def campaign_activation_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_activation_rollup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Sign-ups, activations and their rate by the region, campaign and device of the sign-up, with subtotals.
 
     ``level`` is the number of those columns that a row is grouped by.
@@ -30,7 +30,7 @@ def campaign_activation_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.selectExpr("level", *levels, "n_users", "n_activated", "n_activated / n_users AS activation_rate")
 
 
-def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_touch_attribution(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Credit each user's first activation to the campaigns touched in its window: first, last, and in equal shares.
 
     A user who touched no campaign is credited to the null campaign.
@@ -58,7 +58,7 @@ def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return credits.groupBy("campaignId").agg(*map(F.expr, measures))
 
 
-def campaign_removal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_removal_effects(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The chance of activating with and without each campaign, in a Markov chain fitted to users' campaign paths."""
     events = Inputs(spark, data_dir).events()
     walked = steps(usable(events), "user_id", "campaignId")

@@ -12,11 +12,11 @@ from afterclick.operators.feeds import DEFAULT_ACCOUNT, offered_ids
 from afterclick.operators.ledger import carrying, exported_clicks, flag_reported
 from afterclick.operators.timeline import as_of
 from afterclick.operators.windows import Windows, usable
-from afterclick.sources.inputs import Inputs
+from afterclick.sources.inputs import DataDir, Inputs
 from afterclick.sources.shards import before
 
 
-def export_decisions(spark: SparkSession, data_dir: str, *, day: str = DEFAULT_DAY) -> DataFrame:
+def export_decisions(spark: SparkSession, data_dir: DataDir, *, day: str = DEFAULT_DAY) -> DataFrame:
     """For every user in the day's window, the first reason that keeps them out of the primary feed, if there is one."""
     inputs, window = Inputs(spark, data_dir), Windows.of_day(day)
     events, rule = inputs.events(), window.rule
@@ -36,7 +36,7 @@ def export_decisions(spark: SparkSession, data_dir: str, *, day: str = DEFAULT_D
     return flag_reported(users, before(inputs.stored_ledger(), day)).select("user_id", decision.alias("decision"))
 
 
-def secondary_feed_changes(spark: SparkSession, data_dir: str, *, day: str = DEFAULT_DAY) -> DataFrame:
+def secondary_feed_changes(spark: SparkSession, data_dir: DataDir, *, day: str = DEFAULT_DAY) -> DataFrame:
     """The ids that are ``added``, ``removed`` or ``retimed`` when the day's secondary feed replaces the one before."""
     days = DayRange(add_days(day, -1), day)
     offers = offered_ids(Inputs(spark, data_dir).events(), Windows(days))
@@ -47,7 +47,7 @@ def secondary_feed_changes(spark: SparkSession, data_dir: str, *, day: str = DEF
     return changed.selectExpr("id AS Microsoft_Click_ID", change, "old_time", "new_time")
 
 
-def feed_overlap(spark: SparkSession, data_dir: str, *, day: str = DEFAULT_DAY) -> DataFrame:
+def feed_overlap(spark: SparkSession, data_dir: DataDir, *, day: str = DEFAULT_DAY) -> DataFrame:
     """Where each id of the day's secondary feed comes from, and whether the primary feed reports it too."""
     inputs = Inputs(spark, data_dir)
     offers = flag_reported(offered_ids(inputs.events(), Windows.of_day(day)), before(inputs.stored_ledger(), day))
@@ -60,7 +60,7 @@ def feed_overlap(spark: SparkSession, data_dir: str, *, day: str = DEFAULT_DAY)
     return offers.groupBy("id").agg(*map(F.expr, measures))
 
 
-def null_click_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_click_recovery(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """For conversions that would be exported without a click id, the user's most recent earlier click, if any."""
     events = Inputs(spark, data_dir).events()
     conversions = activations(events).selectExpr("user_id", "last_us AS ts_us")
@@ -69,7 +69,7 @@ def null_click_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return clickless.selectExpr("user_id", "ts_us", "before.click_id", "before.ts_us AS click_us")
 
 
-def collateral_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
+def collateral_suppression(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Whether each ledger user ``earned`` the entry, was ``suppressed_early`` or ``never_activated``."""
     inputs = Inputs(spark, data_dir)
     listed = inputs.stored_ledger().groupBy("user_id").agg(F.expr("min(partition_day) AS first_ledger_day"))
@@ -80,7 +80,7 @@ def collateral_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.join(activated, "user_id", "left").selectExpr("*", status)
 
 
-def shared_click_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_click_ids(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Click ids that several users carry, and how many unreported users exporting each one would suppress."""
     inputs = Inputs(spark, data_dir)
     pairs = carrying(inputs.events()).groupBy("click_id", "user_id").count()

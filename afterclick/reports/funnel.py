@@ -11,11 +11,11 @@ from afterclick.operators.activation import compress, daily_progress, goal_times
 from afterclick.operators.quantiles import exact_percentiles
 from afterclick.operators.windows import EVERY_DAY, each_day, name_days, usable
 from afterclick.rule import DEFAULT_RULE
-from afterclick.sources.inputs import Inputs
+from afterclick.sources.inputs import DataDir, Inputs
 from afterclick.sources.workspace import Workspace
 
 
-def activation_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def activation_funnel_daily(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """For every day's window, the number of users at each stage from ``seen`` to ``newly_activated``."""
     events, rule = Inputs(spark, data_dir).events(), DEFAULT_RULE
     # A user has at most two of these rows per day of history, so they can share a partition.
@@ -37,7 +37,7 @@ def activation_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_days(seen.join(later_stages, "day", "left").fillna(0))
 
 
-def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def signup_cohort_retention(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Per sign-up week, the share of activated and of other users who publish in each week after their sign-up."""
     runs = compress(EVERY_DAY.rows(Inputs(spark, data_dir).events()))
     flags = progress(each_day(runs), "day").groupBy("user_id").agg(F.bool_or(DEFAULT_RULE.is_met()).alias("activated"))
@@ -53,7 +53,7 @@ def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return sized.selectExpr("*", "publishing_users / cohort_users AS retention")
 
 
-def time_to_activation(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_to_activation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Per sign-up day, how many users go on to meet the rule, and their delay's exact median and 90th percentile."""
     users = goal_times(usable(Inputs(spark, data_dir).events()))
     signup_day = day_text(day_of("signup_us")).alias("signup_day")
@@ -63,7 +63,7 @@ def time_to_activation(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(percentiles, "signup_day", "left")
 
 
-def activation_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def activation_survival_curve(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The Kaplan-Meier estimate of the share of users who meet the rule by each day after their sign-up.
 
     A user who has not met it yet counts as at risk until the last recorded event, and is censored there.

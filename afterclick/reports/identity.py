@@ -9,12 +9,12 @@ from afterclick.operators.graph import connected_components, forest_roots
 from afterclick.operators.skew import join_skewed
 from afterclick.operators.windows import usable
 from afterclick.rule import DEFAULT_RULE
-from afterclick.sources.inputs import Inputs
+from afterclick.sources.inputs import DataDir, Inputs
 
 _HAS_CLICK = "click_id <> ''"
 
 
-def anonymous_row_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
+def anonymous_row_stitching(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The click ids on rows without a usable user, with their ``user_id`` if exactly one valid user carries them."""
     user = F.when(DEFAULT_RULE.is_valid_user(), F.col("user_id")).alias("user_id")
     pairs = (
@@ -33,7 +33,7 @@ def anonymous_row_stitching(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.groupBy("click_id").agg(*map(F.expr, measures)).where("anonymous_rows > 0")
 
 
-def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def identity_clusters(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Groups of accounts linked by chains of shared click ids, within which one export can suppress another user.
 
     Each carrier of an id is linked to its smallest carrier only, so an id with n users gives n links rather than n².
@@ -50,7 +50,7 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return sized.selectExpr("user_id", "cluster_id", "coalesce(count, 0) + 1 AS cluster_size")
 
 
-def shared_link_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_link_chains(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Trace users who arrived on someone else's ad link back to the first user of the chain.
 
     A click id belongs to the user on its earliest row. A user's parent owns the id on that user's own earliest row.

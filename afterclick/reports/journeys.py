@@ -10,10 +10,10 @@ from afterclick.functions.times import bucket
 from afterclick.operators.timeline import forward_counts, steps
 from afterclick.operators.windows import usable
 from afterclick.rule import DEFAULT_RULE
-from afterclick.sources.inputs import Inputs
+from afterclick.sources.inputs import DataDir, Inputs
 
 
-def user_sessions(spark: SparkSession, data_dir: str, *, idle_minutes: int = 30) -> DataFrame:
+def user_sessions(spark: SparkSession, data_dir: DataDir, *, idle_minutes: int = 30) -> DataFrame:
     """Each user's visits, which end after ``idle_minutes`` without a row, with their publishes and opening click.
 
     No visit can end inside a slice of time that is only one idle period long. So rows are first aggregated by slice,
@@ -44,7 +44,7 @@ def user_sessions(spark: SparkSession, data_dir: str, *, idle_minutes: int = 30)
     return numbered.groupBy("user_id", "visit").agg(*map(F.expr, measures)).drop("visit")
 
 
-def activity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_transitions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """What users do next after each activity. A null ``to_activity`` is the end of a journey."""
     walked = steps(usable(Inputs(spark, data_dir).events()), "user_id", "activity")
     counts = walked.groupBy(F.col("activity").alias("from_activity"), F.col("next_value").alias("to_activity")).agg(
@@ -53,7 +53,7 @@ def activity_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("share", F.col("n_steps") / F.sum("n_steps").over(Window.partitionBy("from_activity")))
 
 
-def publish_bursts(spark: SparkSession, data_dir: str, *, min_publishes: int = 5) -> DataFrame:
+def publish_bursts(spark: SparkSession, data_dir: DataDir, *, min_publishes: int = 5) -> DataFrame:
     """Accounts that publish at least ``min_publishes`` times within an hour: likely automation that passes the rule."""
     publishes = usable(Inputs(spark, data_dir).events()).where(DEFAULT_RULE.is_publish())
     measures = (

@@ -11,7 +11,7 @@ from afterclick.days import HOUR_US, RUN_DELAY_HOURS
 from afterclick.functions.text import URL_ID_PARAMETER, URL_ID_PATTERN, captured, url_click_id
 from afterclick.functions.times import day_of, day_text
 from afterclick.rule import DEFAULT_RULE, PUBLISH, SIGN_UP
-from afterclick.sources.inputs import Inputs
+from afterclick.sources.inputs import DataDir, Inputs
 from afterclick.sources.schemas import EVENT_IDENTITY, REGIONS
 
 _NOT_A_LETTER = "[^A-Za-z]+"
@@ -25,7 +25,7 @@ def _is_near_miss() -> Column:
     return ~F.col("activity").isin(SIGN_UP, PUBLISH) & letters.isin(wanted)
 
 
-def source_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_quality_daily(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Per region and day: rows without a user, click or date, misspelt activities, and rows too late for a run."""
     is_valid = DEFAULT_RULE.is_valid_user()
     rows = Inputs(spark, data_dir).events().withColumn("day", day_of("ts_us"))
@@ -42,14 +42,14 @@ def source_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.withColumn("day", day_text("day")).withColumnRenamed("day", "event_day")
 
 
-def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_events(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Events delivered more than once, within or across regions. The feeds count every copy."""
     n_regions = " + ".join(f"bigint(bool_or(region = '{region}'))" for region in REGIONS)
     copies = Inputs(spark, data_dir).events().groupBy(*EVENT_IDENTITY)
     return copies.agg(F.expr("count(*) AS n_copies"), F.expr(f"{n_regions} AS n_regions")).where("n_copies > 1")
 
 
-def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_anomalies(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Days on which a region's sign-ups or publishes ``drop`` or ``spike`` against the median of the week before."""
     rows = Inputs(spark, data_dir).events().where(F.col("activity").isin(SIGN_UP, PUBLISH) & F.col("ts").isNotNull())
     counts = rows.groupBy(day_of("ts_us").alias("day"), "region", "activity").count()
@@ -73,7 +73,7 @@ def volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.selectExpr("region", "activity", "event_day", "n_rows", "baseline", flag)
 
 
-def request_parameter_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_parameter_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The parameters that request strings carry, and how full and varied each is. Nothing is decoded or trimmed.
 
     Each request gives its ``name=value`` pieces, to count values, and its distinct bare names, to count rows.
@@ -96,7 +96,7 @@ def request_parameter_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.groupBy("name").agg(*map(F.expr, measures))
 
 
-def url_click_extraction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def url_click_extraction_audit(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How often the URL id pattern misses an id, matches inside another name, cuts an id short or finds several."""
     rows = Inputs(spark, data_dir).events().where(F.col("request").rlike(f"(?i){URL_ID_PARAMETER}"))
     in_context = rf"(\w?){URL_ID_PATTERN}([^&;#]?)"

@@ -14,10 +14,10 @@ from afterclick.operators.skew import join_salted
 from afterclick.operators.timeline import as_of
 from afterclick.operators.triggers import resolve_triggers
 from afterclick.operators.windows import each_day, name_days
-from afterclick.sources.inputs import Inputs
+from afterclick.sources.inputs import DataDir, Inputs
 
 
-def run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_completeness(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """For every stored day, whether its feed shard was followed by a ledger shard and an outbound file."""
     inputs = Inputs(spark, data_dir)
     feed = inputs.stored_feed()
@@ -35,7 +35,7 @@ def run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def missing_feed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_feed_days(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The days to backfill: those between the first and last stored feed shard that have no feed rows.
 
     ``n_triggers`` tells a run that failed or found nobody from one that was never started.
@@ -53,7 +53,7 @@ def missing_feed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.where("expected > 0 AND feed_rows = 0").drop("expected", "feed_rows")
 
 
-def repeated_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_exports(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Click ids that were exported more than once, which the ad network may count twice."""
     measures = (
         "count(*) AS n_rows",
@@ -66,7 +66,7 @@ def repeated_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.groupBy("gclid").agg(*map(F.expr, measures)).where("n_rows > 1")
 
 
-def outbound_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def outbound_reconciliation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Conversions lost or doubled on export: a day's outbound file holds them less or more often than its shard."""
     inputs = Inputs(spark, data_dir)
     counts = count_sides(
@@ -77,7 +77,7 @@ def outbound_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.where("stored_rows <> file_rows")
 
 
-def feed_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_source_reconciliation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Trace each stored conversion to the nearest source row with its click id, the earlier one on a tie."""
     inputs = Inputs(spark, data_dir)
     feed = inputs.stored_feed()
@@ -97,7 +97,7 @@ def feed_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return traced.selectExpr("*", status)
 
 
-def exported_click_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+def exported_click_ages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Stored conversions by the whole days since their click id first appeared; null where it never did.
 
     Ad networks refuse a conversion that comes before its click or too long after it. This shows what a limit costs.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterclick.operators.windows import EVERY_DAY, each_day, name_days
-from afterclick.sources.inputs import Inputs
+from afterclick.sources.inputs import DataDir, Inputs
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_BITS = 14
@@ -23,7 +23,7 @@ def _distinct_sketch(name: str) -> Column:
     return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _HLL_BITS).alias(name)
 
 
-def approx_window_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_window_reach(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimated distinct users and click ids in every day's window, per region and for ``all`` regions."""
     rows = EVERY_DAY.rows(Inputs(spark, data_dir).events())
     daily = rows.groupBy("region", "first_day", "last_day").agg(*map(_distinct_sketch, ("user_id", "click_id")))
@@ -36,7 +36,7 @@ def approx_window_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_arrival_lag_quantiles(
-    spark: SparkSession, data_dir: str, *, percentiles: Sequence[int] = (50, 90, 95, 99)
+    spark: SparkSession, data_dir: DataDir, *, percentiles: Sequence[int] = (50, 90, 95, 99)
 ) -> DataFrame:
     """Estimated percentiles of how late each region's rows are loaded, to choose how long the daily run should wait."""
     lags = Inputs(spark, data_dir).events().selectExpr("region", "unix_micros(loaded_at) - ts_us AS lag_us").dropna()
@@ -49,7 +49,7 @@ def approx_arrival_lag_quantiles(
     )
 
 
-def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_keys(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """User and click ids that dominate a region: placeholders, automation accounts and posted links.
 
     An id is listed from an estimated 0.75% of the region's rows, so every id on 1% is there and none on under 0.5%.

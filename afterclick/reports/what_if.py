@@ -13,10 +13,10 @@ from afterclick.functions.times import day_at_or_after, first_run_seeing, instan
 from afterclick.operators.activation import activations, compress, mark_qualifying, progress, summarize
 from afterclick.operators.windows import EVERY_DAY, each_day, name_days
 from afterclick.rule import DEFAULT_RULE
-from afterclick.sources.inputs import Inputs
+from afterclick.sources.inputs import DataDir, Inputs
 
 
-def activations_by_goal(spark: SparkSession, data_dir: str) -> DataFrame:
+def activations_by_goal(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many users would activate on each day with each activity, in turn, as the one to repeat."""
     runs = compress(EVERY_DAY.rows(Inputs(spark, data_dir).events()), goal=F.col("activity"))
     met = summarize(mark_qualifying(each_day(runs), "day"), "day", "goal").where(DEFAULT_RULE.is_met())
@@ -25,7 +25,7 @@ def activations_by_goal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_sensitivity_grid(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     day: str = DEFAULT_DAY,
     lookback_days: Sequence[int] = (3, 7, 14, 28),
@@ -52,7 +52,7 @@ def rule_sensitivity_grid(
     return progress(runs, "length").selectExpr(grid)
 
 
-def missed_activations(spark: SparkSession, data_dir: str) -> DataFrame:
+def missed_activations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Users who meet the rule over their whole history, but too slowly for any day's window to catch them."""
     runs = compress(EVERY_DAY.rows(Inputs(spark, data_dir).events()))
     # The null day is a window that holds the whole history.
@@ -74,7 +74,7 @@ def _activations_after_waiting(events: DataFrame, wait_days: Sequence[int]) -> D
     return progress(each_day(views), "day", "wait_days").where(DEFAULT_RULE.is_met())
 
 
-def late_row_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_row_impact(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Activations that a day's scheduled run ``missed`` or ``mistimed`` because rows were loaded after its start."""
     met = _activations_after_waiting(Inputs(spark, data_dir).events(), [0])
     ends = ("max(if(wait_days IS NULL, last_us, NULL)) AS true_us", "max(if(wait_days = 0, last_us, NULL)) AS seen_us")
@@ -83,7 +83,7 @@ def late_row_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_days(differing.selectExpr("day", "user_id", impact, "true_us", "seen_us"))
 
 
-def run_delay_tradeoff(spark: SparkSession, data_dir: str, *, wait_days: Sequence[int] = (0, 1, 3, 7)) -> DataFrame:
+def run_delay_tradeoff(spark: SparkSession, data_dir: DataDir, *, wait_days: Sequence[int] = (0, 1, 3, 7)) -> DataFrame:
     """What starting every run some days later would catch, now that the late rows are known.
 
     Per wait that catches anyone: the activations seen, the users behind them, and their share of all activated users.
@@ -96,7 +96,7 @@ def run_delay_tradeoff(spark: SparkSession, data_dir: str, *, wait_days: Sequenc
     return caught.withColumn("share_of_users", share).where("wait_days IS NOT NULL")
 
 
-def cross_region_activations(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_region_activations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Activations whose window rows lie in several regions. ``needs_merge`` marks those no single region would find."""
     events = Inputs(spark, data_dir).events()
     # Every row is judged twice: within its region, and together with all other regions.

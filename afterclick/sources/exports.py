@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterclick.days import day_number
+from afterclick.functions.text import regular_file_name
 from afterclick.session import shuffle_partitions
 from afterclick.sources import schemas
 from afterclick.sources.files import Folder
@@ -17,6 +18,8 @@ from afterclick.sources.shards import no_rows, partition_writer
 DEFAULT_API = "CM"
 DEFAULT_ENV = "prod"
 
+OUTBOUND_FOLDER = "outbound"
+
 # RFC 4180 quoting. By default Spark trims fields, escapes with a backslash and writes empty text as "".
 _CSV_OPTIONS = {
     "header": "false",
@@ -41,7 +44,7 @@ class NdjsonExport:
 
     def __init__(self, spark: SparkSession, root: str, api: str = DEFAULT_API, env: str = DEFAULT_ENV) -> None:
         self.spark = spark
-        self.path = f"{root}/outbound"
+        self.path = f"{root}/{OUTBOUND_FOLDER}"
         self._route = f"{self.path}/api={check_label(api)}/env={check_label(env)}"
 
     @staticmethod
@@ -58,14 +61,24 @@ class NdjsonExport:
         """Export every ``partition_day`` in ``shards`` in one job, replacing those days' files only."""
         partition_writer(self._lines(shards, "partition_day"), "partition_day", keep_others=True).text(self._route)
 
+    def _read_lines(self) -> DataFrame:
+        schema = "line string, api string, env string, partition_day string"
+        if not Folder(self.spark, self.path).holds("api=*/env=*/partition_day=*"):
+            return no_rows(self.spark, f"{schema}, landed_at timestamp")
+        lines = self.spark.read.schema(schema).text(self.path)
+        return lines.selectExpr("*", "_metadata.file_modification_time AS landed_at")
+
     def read(self) -> DataFrame:
         """Every exported line of every API and profile, with its location's labels and its parsed values."""
-        schema = "line string, api string, env string, partition_day string"
-        exported = Folder(self.spark, self.path).holds("api=*/env=*/partition_day=*")
-        lines = self.spark.read.schema(schema).text(self.path) if exported else no_rows(self.spark, schema)
-        parsed = lines.withColumn("record", F.from_json("line", schemas.PRIMARY_FEED))
+        parsed = self._read_lines().withColumn("record", F.from_json("line", schemas.PRIMARY_FEED))
         return parsed.select("api", "env", "partition_day", "record.*", "line")
 
+    def as_outbound_lines(self) -> DataFrame:
+        """The export as the uploader lists it, with each day's location as one file."""
+        line_id = F.monotonically_increasing_id().alias("line_id")
+        file_name = regular_file_name("api", "env", "partition_day").alias("file_name")
+        return self._read_lines().select(line_id, file_name, "line", "landed_at")
+
 
 class CsvExport:
     """The secondary feed as headerless CSV in ``root/secondary_feed.csv``, one fixed place that each day replaces."""

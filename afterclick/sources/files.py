@@ -22,6 +22,10 @@ class Folder:
         """Whether the named entry, or the folder itself, is there."""
         return self._fs.exists(self._child(name))
 
+    def is_file(self, name: str) -> bool:
+        """Whether the named entry is there and is not a folder."""
+        return self.exists(name) and self._fs.getFileStatus(self._child(name)).isFile()
+
     def holds(self, pattern: str) -> bool:
         """Whether any name matches a glob."""
         return bool(self._fs.globStatus(self._child(pattern)))

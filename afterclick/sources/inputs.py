@@ -1,4 +1,4 @@
-"""The input tables of one data folder, each stored as ``<name>.parquet`` (a file, or a folder of files).
+"""The input tables, each stored as ``<name>.parquet`` (a file, or a folder of files).
 
 The regional tables are stacked into *events*, the frame that most operators take:
 
@@ -8,8 +8,9 @@ The regional tables are stacked into *events*, the frame that most operators tak
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,13 @@ from pyspark.sql import functions as F
 from afterclick.functions.times import day_of
 from afterclick.session import side_by_side, tuned
 from afterclick.sources import schemas
+from afterclick.sources.exports import OUTBOUND_FOLDER, NdjsonExport
 from afterclick.sources.files import Folder
 
+# A folder of tables, or several: each table is then read from the first that has it. An environment's folder can be
+# one of them, which points the reports at the feed, ledger and exports that the daily run has written.
+DataDir = str | Sequence[str]
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
@@ -48,25 +54,34 @@ def adapt_events(table: DataFrame, *, user: str, time: str, activity: str) -> Da
 
 
 class Inputs:
-    """Readers for the tables in ``folder``. Each reads by a declared schema, so extra columns are ignored."""
+    """Readers for the input tables. Each reads by a declared schema, so extra columns are ignored."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: DataDir) -> None:
         self.spark = tuned(spark)
-        self.folder = folder
+        self._folders = [data_dir] if isinstance(data_dir, (str, PathLike)) else list(data_dir)
+
+    def _folder_with(self, *names: str) -> Folder:
+        """The first folder that has any of the names, or else the last, where reading will say what is missing."""
+        *others, last = (Folder(self.spark, str(path)) for path in self._folders)
+        return next((folder for folder in others if any(map(folder.exists, names))), last)
+
+    def _path(self, table: str) -> str:
+        return f"{self._folder_with(table).path}/{table}"
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+    def _read(self, table: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self._path(table))
 
-    def _stream(self, name: str, schema: str, files_per_batch: int) -> DataFrame:
+    def _stream(self, table: str, schema: str, files_per_batch: int) -> DataFrame:
         reader = self.spark.readStream.schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file stream refuses a plain path to a single file, but takes a glob for a file or a folder alike.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        folder = self._folder_with(table)
+        # A file stream refuses the path of a single file, but takes a glob that matches it.
+        return reader.parquet(f"{folder.path}/{{{table}}}" if folder.is_file(table) else f"{folder.path}/{table}")
 
     def region(self, region: str) -> DataFrame:
         """One regional table, with the tracker's column names."""
-        return self._read(f"conversions_{region}", schemas.REGIONAL)
+        return self._read(schemas.REGIONAL_TABLES[region], schemas.REGIONAL)
 
     def regional_rows(self) -> DataFrame:
         """The four regional tables stacked, repeats kept, with the tracker's column names and ``region``.
@@ -74,11 +89,11 @@ class Inputs:
         One scan of all their files plans and compiles faster than four. Spark cannot read several partitioned tables
         that way, so those are stacked.
         """
-        tables = {region: f"conversions_{region}.parquet" for region in schemas.REGIONS}
-        if Folder(self.spark, self.folder).holds(f"{{{','.join(tables.values())}}}/*=*"):
+        tables = schemas.REGIONAL_TABLES
+        if any(self._folder_with(table).holds(f"{table}/*=*") for table in tables.values()):
             return stack_regions({region: self.region(region) for region in tables})
-        rows = self.spark.read.schema(schemas.REGIONAL).parquet(*(f"{self.folder}/{name}" for name in tables.values()))
-        cases = (f"WHEN contains(_metadata.file_path, '{name}') THEN '{region}'" for region, name in tables.items())
+        rows = self.spark.read.schema(schemas.REGIONAL).parquet(*map(self._path, tables.values()))
+        cases = (f"WHEN contains(_metadata.file_path, '{table}') THEN '{region}'" for region, table in tables.items())
         return rows.selectExpr(f"CASE {' '.join(cases)} END AS region", "*")
 
     def events(self) -> DataFrame:
@@ -91,8 +106,8 @@ class Inputs:
         A micro-batch takes at most ``files_per_batch`` files of each table; with 0 it takes all that are waiting.
         """
         streams = {
-            region: self._stream(f"conversions_{region}", schemas.REGIONAL, files_per_batch)
-            for region in schemas.REGIONS
+            region: self._stream(table, schemas.REGIONAL, files_per_batch)
+            for region, table in schemas.REGIONAL_TABLES.items()
         }
         return as_events(stack_regions(streams))
 
@@ -104,7 +119,7 @@ class Inputs:
         """
 
         def faults(region: str) -> list[str]:
-            stored = dict(self.spark.read.parquet(f"{self.folder}/conversions_{region}.parquet").dtypes)
+            stored = dict(self.spark.read.parquet(self._path(schemas.REGIONAL_TABLES[region])).dtypes)
             return [
                 f"conversions_{region}.{name} is {stored.get(name, 'missing')}, expected {kind}"
                 for name, (kind, _) in schemas.FEED_COLUMNS.items()
@@ -117,32 +132,35 @@ class Inputs:
 
     def stored_feed(self) -> DataFrame:
         """Primary feed shards kept from earlier runs."""
-        return self._read("exported_conversions", f"{schemas.PRIMARY_FEED}, partition_day string")
+        return self._read(schemas.PRIMARY_FEED_TABLE, f"{schemas.PRIMARY_FEED}, partition_day string")
 
     def stored_ledger(self) -> DataFrame:
         """Ledger shards kept from earlier runs."""
-        return self._read("reported_users", f"{schemas.LEDGER}, partition_day string")
+        return self._read(schemas.LEDGER_TABLE, f"{schemas.LEDGER}, partition_day string")
 
     def has_stored_ledger(self) -> bool:
         """Whether there were earlier runs to take a ledger over from."""
-        return Folder(self.spark, self.folder).exists("reported_users.parquet")
+        return self._folder_with(schemas.LEDGER_TABLE).exists(schemas.LEDGER_TABLE)
 
     def outbound_lines(self) -> DataFrame:
-        """The lines of the files in the outbound folder."""
-        return self._read("outbound_lines", schemas.OUTBOUND_LINES)
+        """The lines of the files waiting for upload: a table of them, or an environment's own NDJSON export."""
+        folder = self._folder_with("outbound_lines.parquet", OUTBOUND_FOLDER)
+        if folder.exists(OUTBOUND_FOLDER) and not folder.exists("outbound_lines.parquet"):
+            return NdjsonExport(self.spark, folder.path).as_outbound_lines()
+        return self._read("outbound_lines.parquet", schemas.OUTBOUND_LINES)
 
     def outbound_line_stream(self, files_per_batch: int = 0) -> DataFrame:
         """The outbound lines as a stream."""
-        return self._stream("outbound_lines", schemas.OUTBOUND_LINES, files_per_batch)
+        return self._stream("outbound_lines.parquet", schemas.OUTBOUND_LINES, files_per_batch)
 
     def upload_profiles(self) -> DataFrame:
         """Constant upload fields, one row per API and environment."""
-        return self._read("upload_profiles", schemas.UPLOAD_PROFILES)
+        return self._read("upload_profiles.parquet", schemas.UPLOAD_PROFILES)
 
     def run_triggers(self) -> DataFrame:
         """The messages that start runs."""
-        return self._read("run_triggers", schemas.RUN_TRIGGERS)
+        return self._read("run_triggers.parquet", schemas.RUN_TRIGGERS)
 
     def product_events(self) -> DataFrame:
         """The product's own event log, which is shaped differently from the tracker's tables."""
-        return self._read("events", schemas.PRODUCT_EVENTS)
+        return self._read("events.parquet", schemas.PRODUCT_EVENTS)

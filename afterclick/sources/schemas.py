@@ -1,9 +1,12 @@
-"""Declared schemas of everything that is read or stored. Column names at the edges are those the partners use."""
+"""Names and declared schemas of what is read or stored. Column names at the edges are those the partners use."""
 
 from collections.abc import Iterable
 
-# Suffixes of the regional tables.
 REGIONS = ("apac", "emea", "latam", "na")
+REGIONAL_TABLES = {region: f"conversions_{region}.parquet" for region in REGIONS}
+PRIMARY_FEED_TABLE = "exported_conversions.parquet"
+LEDGER_TABLE = "reported_users.parquet"
+SECONDARY_FEED_TABLE = "secondary_conversions.parquet"
 
 # The tracker's columns: source name -> (type, name inside the library). The feeds need only the first group.
 FEED_COLUMNS = {

@@ -19,7 +19,7 @@ from afterclick.operators.feeds import DEFAULT_ACCOUNT, last_touches, offered_id
 from afterclick.operators.windows import Windows, name_days, usable
 from afterclick.rule import DEFAULT_RULE, ActivationRule
 from afterclick.sources import schemas
-from afterclick.sources.inputs import Inputs
+from afterclick.sources.inputs import DataDir, Inputs
 from afterclick.sources.shards import ShardedTable
 from afterclick.sources.tables import CommittedTable, KeyedTable
 from afterclick.streaming.job import StreamJob, is_new_to
@@ -108,11 +108,11 @@ class SecondaryFeedStream(DayClosingJob):
         )
 
 
-def stream_activations(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+def stream_activations(spark: SparkSession, data_dir: DataDir, *, root: str | None = None) -> DataFrame:
     """Emit each day's last-touch activations from the event stream, once that day has closed."""
     return ActivationStream(spark, root).catch_up(Inputs(spark, data_dir).event_stream())
 
 
-def stream_secondary_feed(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+def stream_secondary_feed(spark: SparkSession, data_dir: DataDir, *, root: str | None = None) -> DataFrame:
     """Keep every id of the closed days' secondary feeds, with its latest time and its first and last day."""
     return SecondaryFeedStream(spark, root).catch_up(Inputs(spark, data_dir).event_stream())

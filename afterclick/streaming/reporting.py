@@ -17,7 +17,7 @@ from afterclick.plans.environment import Environment
 from afterclick.plans.feed_job import FeedJob
 from afterclick.session import side_by_side
 from afterclick.sources import schemas
-from afterclick.sources.inputs import Inputs, stack
+from afterclick.sources.inputs import DataDir, Inputs, stack
 from afterclick.sources.shards import partition_writer, read_table
 from afterclick.sources.tables import CommittedTable, KeyedTable
 from afterclick.sources.workspace import Workspace
@@ -133,7 +133,7 @@ class OutboundPayloadStream(StreamJob):
 
 def stream_primary_feed(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     *,
     days: DayRange = _NEXT_THREE_DAYS,
     root: str | None = None,
@@ -148,7 +148,7 @@ def stream_primary_feed(
 
 
 def stream_ledger_updates(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, files_per_batch: int = 0
+    spark: SparkSession, data_dir: DataDir, *, root: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
     """Catch, as rows arrive, users who carry an already exported click id but are not yet in the ledger."""
     inputs = Inputs(spark, data_dir)
@@ -157,7 +157,7 @@ def stream_ledger_updates(
 
 
 def stream_outbound_payloads(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, files_per_batch: int = 0
+    spark: SparkSession, data_dir: DataDir, *, root: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
     """Pick up outbound lines as they land, and hand each good one to the uploader exactly once."""
     inputs = Inputs(spark, data_dir)

@@ -15,7 +15,7 @@ from afterclick.operators.skew import join_salted
 from afterclick.operators.windows import EVERY_DAY, each_day, name_days, usable
 from afterclick.rule import DEFAULT_RULE, ActivationRule
 from afterclick.session import temporary_settings
-from afterclick.sources.inputs import Inputs
+from afterclick.sources.inputs import DataDir, Inputs
 from afterclick.sources.schemas import EVENT_IDENTITY, event_schema
 from afterclick.sources.shards import ShardedTable, shard_days
 from afterclick.sources.tables import CommittedTable, KeyedTable
@@ -126,21 +126,21 @@ class UserProgressStream(StreamJob):
 
 
 def stream_dedup_ingest(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, files_per_batch: int = 0
+    spark: SparkSession, data_dir: DataDir, *, root: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
     """Ingest the regional streams into one table that holds each usable event exactly once."""
     return DedupIngestStream(spark, root).catch_up(Inputs(spark, data_dir).event_stream(files_per_batch))
 
 
 def stream_window_counts(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, files_per_batch: int = 0
+    spark: SparkSession, data_dir: DataDir, *, root: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
     """Watch how full each day's window is, per region, before the feeds run. Late rows still count."""
     return WindowCountStream(spark, root).catch_up(Inputs(spark, data_dir).event_stream(files_per_batch))
 
 
 def stream_user_progress(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, files_per_batch: int = 0
+    spark: SparkSession, data_dir: DataDir, *, root: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
     """Keep each signed-up user's ``stage`` current: ``signed_up``, ``publishing`` or ``activated``."""
     return UserProgressStream(spark, root).catch_up(Inputs(spark, data_dir).event_stream(files_per_batch))

@@ -9,7 +9,7 @@ from tests.worked_example import DAY, PRIMARY
 def test_a_job_runs_with_its_options_and_saves_its_result(spark, example_data, root, tmp_path):
     main(["primary_feed", example_data, "--day", DAY, "--root", root, "--env", "test", "--save", f"{tmp_path}/result"])
     assert ordered(spark.read.parquet(f"{tmp_path}/result")) == PRIMARY
-    assert ordered(spark.read.parquet(f"{root}/test/primary_feed/partition_day={DAY}")) == PRIMARY
+    assert ordered(spark.read.parquet(f"{root}/test/exported_conversions.parquet/partition_day={DAY}")) == PRIMARY
 
 
 def test_a_report_takes_lists_and_shows_its_result(spark, example_data, capsys):

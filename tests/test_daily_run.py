@@ -11,12 +11,13 @@ import pytest
 
 from afterclick.days import DayRange
 from afterclick.operators.feeds import SecondaryAccount
-from afterclick.plans import daily, history
+from afterclick.plans import daily, delivery, history, ledger_upkeep
 from afterclick.plans.environment import Environment
 from afterclick.plans.feed_job import FeedJob
+from afterclick.reports import reconciliation
 from afterclick.rule import PUBLISH, ActivationRule
+from afterclick.sources import schemas
 from afterclick.sources.inputs import Inputs, as_events, stack_regions
-from afterclick.sources.schemas import FEED_COLUMNS
 from afterclick.sources.shards import ShardedTable
 from tests.building import Event, us, write_tables
 from tests.comparing import files_in, ordered, text_in
@@ -54,19 +55,31 @@ def test_a_run_exports_both_feeds(after_one_run):
     assert ordered(records) == [tuple(field or "" for field in row) for row in SECONDARY]
 
 
-def test_environments_do_not_suppress_each_other(spark, example_data, after_one_run):
+def test_the_audits_find_no_fault_in_what_a_run_has_written(spark, example_data, after_one_run):
+    live = [after_one_run.folder, example_data]
+    assert ordered(reconciliation.run_completeness(spark, live)) == [(DAY, 7, 5, 7, 7, False, False)]
+    assert reconciliation.outbound_reconciliation(spark, live).isEmpty()
+    assert {row.status for row in ledger_upkeep.ledger_rebuild(spark, live).collect()} == {"both"}
+    traced = reconciliation.feed_source_reconciliation(spark, live)
+    assert {row.status for row in traced.collect()} == {"matched", "null_click"}
+    assert delivery.upload_batches(spark, live).where("batch_id = 0").count() == len(PRIMARY)
+
+
+def test_environments_do_not_suppress_each_other(spark, example_data, after_one_run, root):
+    shutil.copytree(after_one_run.root, root)
+
     def next_feed(env):
         env.set_up()
         longer = ActivationRule(lookback_days=8)
         FeedJob(env, Inputs(spark, example_data).events(), rule=longer).write_primary("20240111")
         return {click for click, _ in env.primary.read_shards("20240111").collect()}
 
-    assert "g01" in next_feed(Environment(spark, after_one_run.root, "test"))
-    assert next_feed(after_one_run) == {None, "g09"}
+    assert "g01" in next_feed(Environment(spark, root, "test"))
+    assert next_feed(Environment(spark, root)) == {None, "g09"}
 
 
 def test_feeds_from_other_tables_that_have_only_the_feed_columns(spark, example_data, root):
-    rows = Inputs(spark, example_data).regional_rows().select(*FEED_COLUMNS)
+    rows = Inputs(spark, example_data).regional_rows().select(*schemas.FEED_COLUMNS)
     events = as_events(stack_regions(dict(zip(["north", "south"], rows.randomSplit([1.0, 1.0], seed=1)))))
     env = Environment(spark, root)
     job = FeedJob(env, events, Inputs(spark, example_data).stored_ledger(), account=SecondaryAccount("Shop's goal", -1))
@@ -134,7 +147,7 @@ def test_set_up_stores_empty_typed_tables(spark, root):
 
 def test_a_run_that_stops_before_its_ledger_shard_is_finished_by_the_next(spark, example_data, root):
     inputs, days = Inputs(spark, example_data), DayRange.starting(DAY)
-    with stopped_at(ShardedTable, "replace_shard", lambda table, *_: table.path.endswith("ledger")):
+    with stopped_at(ShardedTable, "replace_shard", lambda table, *_: table.schema == schemas.LEDGER):
         FeedJob(Environment(spark, root), inputs.events(), inputs.stored_ledger()).run(days)
 
     env = Environment(spark, root)
@@ -146,7 +159,10 @@ def test_a_run_that_stops_before_its_ledger_shard_is_finished_by_the_next(spark,
 
 
 def test_a_stopped_backfill_resumes_and_equals_daily_runs(spark, example_data, root):
-    with stopped_at(ShardedTable, "replace_shard", lambda table, day, _: "ledger" in table.path and day == "20240107"):
+    def is_second_ledger_shard(table, day, rows):
+        return table.schema == schemas.LEDGER and day == "20240107"
+
+    with stopped_at(ShardedTable, "replace_shard", is_second_ledger_shard):
         history.backfill_days(spark, example_data, days=THREE_DAYS, root=root)
     finished_files = {name: content for name, content in files_in(root).items() if "20240106" in name}
     resumed = ordered(history.backfill_days(spark, example_data, days=THREE_DAYS, root=root))

@@ -7,6 +7,7 @@ import pytest
 from afterclick.days import DAY_US, HOUR_US, DayRange
 from afterclick.plain_sql import plain_sql
 from afterclick.rule import PUBLISH, SIGN_UP
+from afterclick.sources import schemas
 from afterclick.sources.inputs import Inputs
 from afterclick.sources.shards import ShardedTable
 from afterclick.streaming import closing, reporting, tracking
@@ -85,7 +86,7 @@ def test_the_primary_feed_is_emitted_as_each_day_falls_due(spark, awkward_data,
         return job
 
     assert arrive(0, first_due).env.primary.days() == []
-    with stopped_at(ShardedTable, "replace_shard", lambda table, *_: table.path.endswith("ledger")):
+    with stopped_at(ShardedTable, "replace_shard", lambda table, *_: table.schema == schemas.LEDGER):
         arrive(first_due, second_due)
     assert arrive(second_due, second_due).env.ledger.days() == ["20240410"]
     job = arrive(second_due, us("2025-01-01 00:00"))

@@ -15,6 +15,7 @@ from afterclick.sources.inputs import Inputs
 from afterclick.sources.schemas import REGIONS
 from afterclick.sources.tables import KeyedTable
 from afterclick.sources.workspace import Workspace, shared_folder
+from afterclick.streaming.tracking import stream_dedup_ingest
 from tests.building import write_tables
 from tests.comparing import duck, files_in, ordered
 from tests.stopping import stopped_at
@@ -59,6 +60,7 @@ def test_partitioned_regional_tables_are_read_whole(spark, awkward_data, tmp_pat
         flat.region(region).write.parquet(f"{tmp_path}/conversions_{region}.parquet", partitionBy=by)
     partitioned = Inputs(spark, str(tmp_path))
     assert ordered(partitioned.events()) == ordered(flat.events())
+    assert ordered(stream_dedup_ingest(spark, str(tmp_path))) == ordered(stream_dedup_ingest(spark, awkward_data))
 
 
 def test_consolidation_keeps_every_row_once_however_often_it_runs(spark, awkward_data, root):
