@@ -40,11 +40,15 @@ class FeedJob:
 
     ``inherited_ledger`` holds ledger shards kept outside the environment; a day that the environment has stored takes
     their place. With a ``schedule``, each day sees only the events loaded by the start of its run.
+
+    A ledger shard needs everyone who ever carried a click id, which takes a scan of all history. ``click_carriers``
+    spares that scan: a current table of ``operators.ledger.carriers``, such as ``stream_click_carriers`` keeps.
     """
 
     env: Environment
     events: DataFrame
     inherited_ledger: DataFrame | None = None
+    click_carriers: DataFrame | None = None
     rule: ActivationRule = DEFAULT_RULE
     account: SecondaryAccount = DEFAULT_ACCOUNT
     schedule: Schedule | None = None
@@ -92,7 +96,8 @@ class FeedJob:
         with Workspace(self.env.spark) as work:
             offers = work.store(offered_ids(self.events, windows), *by_day) if self.with_secondary else None
             touches = last_touches(self.events, windows) if offers is None else touches_among(offers)
-            candidates, pairs = unreported(touches, ledger), carriers(self.events)
+            candidates = unreported(touches, ledger)
+            pairs = carriers(self.events) if self.click_carriers is None else self.click_carriers
             if by_day:
                 candidates = work.store(candidates, *by_day)
                 clicks = candidates.select("click_id").distinct()

@@ -7,17 +7,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterclick.days import DEFAULT_DAY, DEFAULT_SCHEDULE, DayRange, day_name
+from afterclick.days import DEFAULT_DAY, DEFAULT_SCHEDULE, DayRange, add_days, day_name, midnight_us
 from afterclick.functions.times import first_run_seeing
 from afterclick.operators.ledger import carriers, carrying, unreported
 from afterclick.operators.outbound import accepted_records, classify_lines, rejected_lines
 from afterclick.operators.skew import join_skewed
-from afterclick.operators.windows import Windows
+from afterclick.operators.windows import usable
 from afterclick.plans.environment import Environment
 from afterclick.plans.feed_job import FeedJob
+from afterclick.rule import DEFAULT_RULE
 from afterclick.session import side_by_side
 from afterclick.sources import schemas
-from afterclick.sources.inputs import DataDir, Inputs, stack
+from afterclick.sources.inputs import DataDir, Inputs
 from afterclick.sources.shards import partition_writer, read_table
 from afterclick.sources.tables import CommittedTable, KeyedTable
 from afterclick.sources.workspace import Workspace
@@ -26,10 +27,31 @@ from afterclick.streaming.job import StreamJob, is_new_to
 _NEXT_THREE_DAYS = DayRange.starting(DEFAULT_DAY, 3)
 
 
+class ClickCarrierStream(StreamJob):
+    """Keeps the distinct pairs of click id and user, which are all that the ledger needs of the events' history."""
+
+    name = "click_carriers"
+    columns = ("click_id", "user_id", "loaded_at")
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        super().__init__(spark, root)
+        self.pairs = KeyedTable(spark, self.folder, "pairs", schemas.event_schema(self.columns), carriers)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*self.columns)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.pairs.upsert(batch.select(*self.columns))
+
+    def read(self) -> DataFrame:
+        return self.pairs.read().selectExpr("click_id", "user_id", "unix_micros(loaded_at) AS loaded_us")
+
+
 class PrimaryFeedStream(StreamJob):
     """Runs each of ``days`` when it falls due, on the rows loaded by then, and never revises it.
 
-    Each region must deliver its rows in load order. The stream's clock is the load time that it has reached.
+    Each region must deliver its rows in load order. The stream's clock is the load time that it has reached. To go
+    on beyond ``days``, start the job again with a later last day.
     """
 
     name = "primary_feed"
@@ -40,36 +62,48 @@ class PrimaryFeedStream(StreamJob):
         self.days = days
         self.ledger = ledger
         self.env = Environment(spark, self.folder)
-        self.seen = CommittedTable(spark, self.folder, "seen_rows", schemas.event_schema(self.columns))
+        self.carriers = ClickCarrierStream(spark, self.folder)
+        self.pending_rows = CommittedTable(spark, self.folder, "pending_rows", schemas.event_schema(self.columns))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("region", *self.columns)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        pending = self.env.unfinished(self.days)
-        if pending is None:
-            return
-        if is_new_to(self.seen, batch_id):
-            # The feeds need the rows in a pending window. Of all history, the ledger needs only who carried which id.
-            needed = stack([Windows(pending).rows(batch), carriers(batch)])
-            self.seen.append(needed.select(*self.columns), batch_id=batch_id)
-
-        # A region that is absent from the batch has nothing waiting. One with only null load times has not begun.
-        next_run = F.coalesce(first_run_seeing("max(loaded_at)", DEFAULT_SCHEDULE), F.lit(pending.numbers[0]))
-        (first_not_due,) = batch.groupBy("region").agg(next_run.alias("day")).agg(F.min("day")).first()
-        if first_not_due is not None and first_not_due > pending.numbers[0]:
-            self._run(DayRange(pending.first, day_name(min(first_not_due - 1, pending.numbers[-1]))))
+        steps = [partial(self._days_due, batch), partial(self.carriers.process, batch, batch_id)]
+        if is_new_to(self.pending_rows, batch_id):
+            steps.append(partial(self.pending_rows.append, self._still_needed(batch), batch_id=batch_id))
+        due, *_ = side_by_side(self.spark, *steps)
+        if due:
+            self._run(due)
 
     def finish(self) -> None:
         """Run the days that are still pending, for a stream that has ended."""
-        self._run(self.days)
-
-    def _run(self, days: DayRange) -> None:
-        FeedJob(self.env, self.seen.read(), self.ledger, schedule=DEFAULT_SCHEDULE, with_secondary=False).resume(days)
+        if pending := self.env.unfinished(self.days):
+            self._run(pending)
 
     def read(self) -> DataFrame:
         return self.env.primary.read().select("partition_day", "gclid", "timestampMicros")
 
+    def _still_needed(self, rows: DataFrame) -> DataFrame:
+        """The rows that lie in the window of the next day to run, or of a later one."""
+        pending = self.env.unfinished(self.days)
+        next_day = pending.first if pending else add_days(self.days.last, 1)
+        return usable(rows).where(f"ts_us >= {midnight_us(next_day) - DEFAULT_RULE.lookback_us}").select(*self.columns)
+
+    def _days_due(self, batch: DataFrame) -> DayRange | None:
+        """The pending days whose start every region of the batch has passed. An absent region has nothing waiting."""
+        pending = self.env.unfinished(self.days)
+        next_run = F.coalesce(first_run_seeing("max(loaded_at)", DEFAULT_SCHEDULE), F.lit(self.days.numbers[0]))
+        (first_not_due,) = batch.groupBy("region").agg(next_run.alias("day")).agg(F.min("day")).first()
+        if pending is None or first_not_due is None or first_not_due <= pending.numbers[0]:
+            return None
+        return DayRange(pending.first, day_name(min(first_not_due - 1, pending.numbers[-1])))
+
+    def _run(self, days: DayRange) -> None:
+        rows, pairs = self.pending_rows.read(), self.carriers.pairs.read()
+        FeedJob(self.env, rows, self.ledger, pairs, schedule=DEFAULT_SCHEDULE, with_secondary=False).run(days)
+        self.pending_rows.replace(self._still_needed(rows))
+
 
 def _merge_hits(rows: DataFrame) -> DataFrame:
     measures = ("sum(n_hits) AS n_hits", "min(first_export_day) AS first_export_day")
@@ -147,6 +181,13 @@ def stream_primary_feed(
     return job.read()
 
 
+def stream_click_carriers(
+    spark: SparkSession, data_dir: DataDir, *, root: str | None = None, files_per_batch: int = 0
+) -> DataFrame:
+    """Keep a table of who carried which click id since when, so that the daily run need not scan all history."""
+    return ClickCarrierStream(spark, root).catch_up(Inputs(spark, data_dir).event_stream(files_per_batch))
+
+
 def stream_ledger_updates(
     spark: SparkSession, data_dir: DataDir, *, root: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:

@@ -44,6 +44,7 @@ def in_time_order():
         (tracking.stream_dedup_ingest, tracking.DedupIngestStream, in_any_order),
         (tracking.stream_window_counts, tracking.WindowCountStream, in_any_order),
         (tracking.stream_user_progress, tracking.UserProgressStream, in_any_order),
+        (reporting.stream_click_carriers, reporting.ClickCarrierStream, in_any_order),
         (reporting.stream_ledger_updates, reporting.LedgerUpdateStream, in_any_order),
     ],
 )
@@ -91,13 +92,27 @@ def test_the_primary_feed_is_emitted_as_each_day_falls_due(spark, awkward_data,
     assert arrive(second_due, second_due).env.ledger.days() == ["20240410"]
     job = arrive(second_due, us("2025-01-01 00:00"))
     assert_matches_sql(job.read(), plain_sql(reporting.stream_primary_feed), awkward_data)
+    assert job.pending_rows.read().where(f"ts_us < {us('2024-04-06 00:00')}").isEmpty()
     assert ordered(job.env.ndjson.read().select(job.read().columns)) == ordered(job.read())
 
 
-def test_days_pending_at_the_end_of_the_stream_are_emitted(spark, tmp_path):
+def test_a_day_waits_for_the_slowest_region(spark, awkward_data, tmp_path):
+    def load_of(event):
+        cut = us("2024-04-08 00:00") if event.region == "na" else us("2024-04-12 00:00")
+        return (event.loaded or 0) > cut
+
+    data = land(tmp_path, awkward_events(seed=1), load_of)
+    job = reporting.PrimaryFeedStream(spark, None, THREE_DAYS, Inputs(spark, awkward_data).stored_ledger())
+    result = job.catch_up(Inputs(spark, data).event_stream(files_per_batch=1))
+    assert_matches_sql(result, plain_sql(reporting.stream_primary_feed), awkward_data)
+
+
+def test_days_pending_at_the_end_of_the_stream_are_emitted_and_the_range_can_grow(spark, tmp_path, root):
     day = us("2024-04-11 00:00")
     events = [Event("u", SIGN_UP, day - 3 * DAY_US), *(Event("u", PUBLISH, at, "c") for at in (day - 2 * DAY_US, day))]
-    assert ordered(reporting.stream_primary_feed(spark, write_tables(tmp_path, events))) == [("20240411", "c", day)]
+    data = write_tables(tmp_path / "data", events)
+    assert reporting.stream_primary_feed(spark, data, days=DayRange.starting("20240410"), root=root).isEmpty()
+    assert ordered(reporting.stream_primary_feed(spark, data, days=THREE_DAYS, root=root)) == [("20240411", "c", day)]
 
 
 def test_a_late_earlier_signup_moves_the_users_window(spark, tmp_path, root):
