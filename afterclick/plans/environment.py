@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from afterclick.days import DayRange
-from afterclick.session import side_by_side
+from afterclick.session import side_by_side, tuned
 from afterclick.sources import schemas
 from afterclick.sources.exports import DEFAULT_API, DEFAULT_ENV, CsvExport, NdjsonExport, check_label
 from afterclick.sources.files import Folder
@@ -22,7 +22,7 @@ class Environment:
     def __init__(
         self, spark: SparkSession, root: str | None = None, name: str = DEFAULT_ENV, api: str = DEFAULT_API
     ) -> None:
-        self.spark = spark
+        self.spark = tuned(spark)
         self.root = output_folder(spark, root, "feeds")
         self.folder = f"{self.root}/{check_label(name)}"
         self.primary = ShardedTable(spark, self.folder, schemas.PRIMARY_FEED_TABLE, schemas.PRIMARY_FEED)
@@ -37,8 +37,8 @@ class Environment:
         side_by_side(self.spark, self.primary.create, self.ledger.create)
 
     def load(self, feed: DataFrame, ledger: DataFrame) -> None:
-        """Take over feed and ledger shards that were stored elsewhere."""
-        side_by_side(self.spark, lambda: self.primary.replace_shards(feed), lambda: self.ledger.replace_shards(ledger))
+        """Take over feed and ledger shards that were stored elsewhere. Shards that are already here are kept."""
+        side_by_side(self.spark, lambda: self.primary.add_shards(feed), lambda: self.ledger.add_shards(ledger))
 
     def mark_started(self, days: DayRange) -> None:
         """Record that these days' shards may disagree with one another until each is marked finished."""
@@ -49,6 +49,10 @@ class Environment:
         """Record that all of the day's shards and exports are written."""
         self._marks.write_text(day, _FINISHED)
 
+    def was_stopped(self, day: str) -> bool:
+        """Whether the day's run was started but not finished."""
+        return self._marks.read_text(day) not in (None, _FINISHED)
+
     def unfinished(self, days: DayRange) -> DayRange | None:
         """The rest of ``days`` from the first unfinished one. Later days depend on it, so they count as unfinished."""
         first = next((day for day in days if self._marks.read_text(day) != _FINISHED), None)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -9,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterclick.days import DayRange, Schedule, day_number
+from afterclick.days import DayRange, Schedule, add_days, day_number
 from afterclick.functions.times import first_run_seeing
 from afterclick.operators.feeds import (
     DEFAULT_ACCOUNT,
@@ -30,6 +31,8 @@ from afterclick.sources.inputs import Inputs
 from afterclick.sources.shards import before
 from afterclick.sources.workspace import Workspace
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FeedJob:
@@ -67,10 +70,11 @@ class FeedJob:
         """
         ledger = self.env.ledger.read()
         if self.inherited_ledger is not None:
-            superseded = F.col("partition_day").isin(self.env.ledger.days())
-            ledger = ledger.unionByName(self.inherited_ledger.where(~superseded))
+            ledger = ledger.unionByName(self.env.ledger.lacking(self.inherited_ledger))
         elif not self.env.ledger.exists():
             raise FileNotFoundError(f"there is no ledger in {self.env.folder}; set the environment up first")
+        if self.env.was_stopped(add_days(day, -1)):
+            _log.warning("the run before %s did not finish, so its users may be reported again", day)
         return before(ledger, day)
 
     def write_primary(self, day: str) -> None:
@@ -111,6 +115,7 @@ class FeedJob:
                 side_by_side(self.env.spark, *steps)
                 self.env.mark_finished(day)
                 done.append(day)
+                _log.info("finished %s in %s", day, self.env.folder)
 
     def resume(self, days: DayRange) -> None:
         """Run the range from its first unfinished day on, if it has one."""

@@ -1,4 +1,4 @@
-"""Jobs over many days: catching up, replaying, restating and rebuilding."""
+"""Jobs over many days: importing, catching up, replaying, restating and rebuilding."""
 
 from __future__ import annotations
 
@@ -18,6 +18,15 @@ _WEEK_AHEAD = DayRange.starting(DEFAULT_DAY, 7)
 _WEEK_BEHIND = DayRange("20240403", "20240409")
 
 
+def history_import(
+    spark: SparkSession, data_dir: DataDir, *, root: str | None = None, env: str = DEFAULT_ENV
+) -> DataFrame:
+    """Copy the feed and ledger of earlier runs into an environment, and count the rows that each day then has."""
+    inputs, stored = Inputs(spark, data_dir), Environment(spark, root, env)
+    stored.load(inputs.stored_feed(), inputs.stored_ledger())
+    return count_sides(["partition_day"], feed_rows=stored.primary.read(), ledger_users=stored.ledger.read())
+
+
 def backfill_days(
     spark: SparkSession,
     data_dir: DataDir,

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from afterclick.days import DAY_US, MINUTE_US, WEEK_US
 from afterclick.functions.times import day_of, day_text, monday_of
-from afterclick.operators.activation import compress, daily_progress, goal_times, mark_qualifying, progress
+from afterclick.operators.activation import compress, daily_progress, goal_times, mark_qualifying, summarize
 from afterclick.operators.quantiles import exact_percentiles
-from afterclick.operators.windows import EVERY_DAY, each_day, name_days, usable
+from afterclick.operators.windows import EVERY_DAY, each_day, each_day_and_ever, name_days, usable
 from afterclick.rule import DEFAULT_RULE
 from afterclick.sources.inputs import DataDir, Inputs
 from afterclick.sources.workspace import Workspace
@@ -40,13 +40,23 @@ def activation_funnel_daily(spark: SparkSession, data_dir: DataDir) -> DataFrame
 def signup_cohort_retention(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Per sign-up week, the share of activated and of other users who publish in each week after their sign-up."""
     runs = compress(EVERY_DAY.rows(Inputs(spark, data_dir).events()))
-    flags = progress(each_day(runs), "day").groupBy("user_id").agg(F.bool_or(DEFAULT_RULE.is_met()).alias("activated"))
-    # A run is far shorter than a week, so its two ends name all of its weeks. The sign-up itself gives the null week,
-    # whose count is the size of the cohort.
-    ends = mark_qualifying(runs).selectExpr("*", "explode(array(first_us, last_us)) AS ts_us")
-    week = f"if(qualifies, (ts_us - signup_us) div {WEEK_US}, NULL) AS week_number"
-    user_weeks = ends.selectExpr("user_id", "signup_us", week).distinct().join(flags, "user_id")
-    cohorts = user_weeks.groupBy(day_text(monday_of("signup_us")).alias("cohort_week"), "activated", "week_number")
+    # A run is far shorter than a week, so its two ends name all of its weeks.
+    ends = ", ".join(f"({end} - signup_us) div {WEEK_US}" for end in ("first_us", "last_us"))
+    marked = mark_qualifying(each_day_and_ever(runs), "day").selectExpr(
+        "*", f"if(day IS NULL AND qualifies, array({ends}), NULL) AS weeks"
+    )
+    users = (
+        summarize(marked, "day", "weeks")
+        .groupBy("user_id")
+        .agg(
+            day_text(monday_of("min(signup_us)")).alias("cohort_week"),
+            F.bool_or(F.isnotnull("day") & DEFAULT_RULE.is_met()).alias("activated"),
+            F.expr("array_distinct(flatten(collect_list(weeks))) AS weeks"),
+        )
+    )
+    # Every user also gets the null week, whose count is the size of the cohort.
+    user_weeks = users.selectExpr("*", "explode(array_append(weeks, bigint(NULL))) AS week_number")
+    cohorts = user_weeks.groupBy("cohort_week", "activated", "week_number")
     counts = cohorts.agg(F.expr("count(*) AS publishing_users"))
     cohort_users = F.max("publishing_users").over(Window.partitionBy("cohort_week", "activated"))
     sized = counts.withColumn("cohort_users", cohort_users).where("week_number IS NOT NULL")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from afterclick.days import DAY_US, DEFAULT_DAY, DEFAULT_SCHEDULE, HOUR_US, midnight_us
 from afterclick.functions.times import day_at_or_after, first_run_seeing, instant
 from afterclick.operators.activation import activations, compress, mark_qualifying, progress, summarize
-from afterclick.operators.windows import EVERY_DAY, each_day, name_days
+from afterclick.operators.windows import EVERY_DAY, each_day, each_day_and_ever, name_days
 from afterclick.rule import DEFAULT_RULE
 from afterclick.sources.inputs import DataDir, Inputs
 
@@ -55,9 +55,7 @@ def rule_sensitivity_grid(
 def missed_activations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Users who meet the rule over their whole history, but too slowly for any day's window to catch them."""
     runs = compress(EVERY_DAY.rows(Inputs(spark, data_dir).events()))
-    # The null day is a window that holds the whole history.
-    windowed = runs.selectExpr("*", "explode(array_append(sequence(first_day, last_day), int(NULL))) AS day")
-    met = progress(windowed, "day").where(DEFAULT_RULE.is_met())
+    met = progress(each_day_and_ever(runs), "day").where(DEFAULT_RULE.is_met())
     counted = met.withColumn("n_days", F.count("day").over(Window.partitionBy("user_id")))
     return counted.where("n_days = 0").drop("day", "n_days")
 

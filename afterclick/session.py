@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +11,8 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Settings that a running session accepts. They are applied only where the user has set nothing.
 RUNTIME_SETTINGS = {
     # Split a hot join key early, even where that costs another shuffle.
@@ -54,23 +55,17 @@ def tuned(spark: SparkSession) -> SparkSession:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
-@contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change runtime settings for the length of a ``with`` block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def with_shuffle_partitions(spark: SparkSession, count: int) -> SparkSession:
+    """A session like this one, on the same cluster, with another number of shuffle partitions."""
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key) or not key.startswith("spark."):
+            sibling.conf.set(key, value)
+    sibling.conf.set(_SHUFFLE_PARTITIONS, count)
+    return sibling
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

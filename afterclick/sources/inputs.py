@@ -47,7 +47,7 @@ def as_events(rows: DataFrame) -> DataFrame:
 
 
 def adapt_events(table: DataFrame, *, user: str, time: str, activity: str) -> DataFrame:
-    """Any table of timed user actions, with the columns that the activation operators read. Every row is dated."""
+    """Any table of user actions with a timestamp, in the columns that the activation operators read. All are dated."""
     named = table.select(F.col(user).alias("user_id"), F.col(time).alias("ts"), F.col(activity).alias("activity"))
     timed = named.withColumn("ts_us", F.unix_micros("ts"))
     return timed.withColumn("event_date", F.date_from_unix_date(day_of("ts_us")))

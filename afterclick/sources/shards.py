@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,17 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
 
 
-def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A Parquet table by its declared schema, partition columns included. One that was never written is empty."""
+def read_table(spark: SparkSession, path: str, schema: str, partitions: Iterable[str] | None = None) -> DataFrame:
+    """A Parquet table by its declared schema, partition columns included. One that was never written is empty.
+
+    With ``partitions``, only those folders are listed and read, and each must exist.
+    """
     empty = no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(*empty.columns) if Folder(spark, path).exists() else empty
+    if partitions is None:
+        paths = [path] if Folder(spark, path).exists() else []
+    else:
+        paths = [f"{path}/{partition}" for partition in partitions]
+    return spark.read.schema(schema).option("basePath", path).parquet(*paths).select(empty.columns) if paths else empty
 
 
 def partition_writer(rows: DataFrame, *columns: str, keep_others: bool = False) -> DataFrameWriter:
@@ -99,6 +108,10 @@ class ShardedTable:
         """Replace, in one job, the shard of every ``partition_day`` in ``rows``. Other days are not touched."""
         partition_writer(rows, "partition_day", keep_others=True).parquet(self.path)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add each row to the shard of its ``partition_day``."""
-        partition_writer(rows, "partition_day").mode("append").parquet(self.path)
+    def lacking(self, shards: DataFrame) -> DataFrame:
+        """The rows of those ``shards`` whose day this table does not have."""
+        return shards.where(~F.col("partition_day").isin(self.days()))
+
+    def add_shards(self, shards: DataFrame) -> None:
+        """Store those ``shards`` whose day this table does not have."""
+        self.replace_shards(self.lacking(shards))

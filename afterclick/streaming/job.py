@@ -6,17 +6,27 @@ from abc import ABC, abstractmethod
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from afterclick.sources.tables import CommittedTable, KeyedTable
+from afterclick.sources.shards import partition_writer
+from afterclick.sources.tables import CommittedTable
 from afterclick.sources.workspace import output_folder
 
 
-def is_new_to(table: CommittedTable | KeyedTable, batch_id: int) -> bool:
+def is_new_to(table: CommittedTable, batch_id: int) -> bool:
     """Whether the table has not yet committed this micro-batch under the fact ``batch_id``."""
     return batch_id > table.facts.get("batch_id", -1)
 
 
+def append_once(rows: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
+    """Append a micro-batch's rows in folders ``batch=<id>``, which handing it over again replaces.
+
+    A plain append would not do: it also commits whatever files a job that crashed had left half committed.
+    """
+    partition_writer(rows.withColumn("batch", F.lit(batch_id)), *partition_by, "batch", keep_others=True).parquet(path)
+
+
 class StreamJob(ABC):
     """A streaming query with its checkpoint and its tables in ``root/name``.
 

@@ -19,10 +19,10 @@ from afterclick.rule import DEFAULT_RULE
 from afterclick.session import side_by_side
 from afterclick.sources import schemas
 from afterclick.sources.inputs import DataDir, Inputs
-from afterclick.sources.shards import partition_writer, read_table
+from afterclick.sources.shards import read_table
 from afterclick.sources.tables import CommittedTable, KeyedTable
 from afterclick.sources.workspace import Workspace
-from afterclick.streaming.job import StreamJob, is_new_to
+from afterclick.streaming.job import StreamJob, append_once, is_new_to
 
 _NEXT_THREE_DAYS = DayRange.starting(DEFAULT_DAY, 3)
 
@@ -137,10 +137,7 @@ class LedgerUpdateStream(StreamJob):
 
 
 class OutboundPayloadStream(StreamJob):
-    """Appends good outbound lines as payloads, by API and profile, and quarantines the others with their reason.
-
-    Each micro-batch has folders of its own, so one that is handed over again replaces its files instead of adding any.
-    """
+    """Appends good outbound lines as payloads, by API and profile, and quarantines the others with their reason."""
 
     name = "outbound_payloads"
 
@@ -149,16 +146,12 @@ class OutboundPayloadStream(StreamJob):
         self.profiles = profiles
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def append(rows: DataFrame, table: str, *labels: str) -> None:
-            writer = partition_writer(rows.withColumn("batch", F.lit(batch_id)), *labels, "batch", keep_others=True)
-            writer.parquet(f"{self.folder}/{table}")
-
         with Workspace(self.spark) as work:
             classified = work.store(classify_lines(batch, self.profiles))
             side_by_side(
                 self.spark,
-                partial(append, accepted_records(classified), "payloads", "api", "env"),
-                partial(append, rejected_lines(classified), "quarantined_lines"),
+                partial(append_once, accepted_records(classified), f"{self.folder}/payloads", batch_id, "api", "env"),
+                partial(append_once, rejected_lines(classified), f"{self.folder}/quarantined_lines", batch_id),
             )
 
     def read(self) -> DataFrame:

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from afterclick.functions.text import row_digest
 from afterclick.functions.times import day_of, day_text
@@ -14,38 +11,38 @@ from afterclick.operators.activation import first_signups, first_window_progress
 from afterclick.operators.skew import join_salted
 from afterclick.operators.windows import EVERY_DAY, each_day, name_days, usable
 from afterclick.rule import DEFAULT_RULE, ActivationRule
-from afterclick.session import temporary_settings
+from afterclick.session import with_shuffle_partitions
+from afterclick.sources.files import Folder
 from afterclick.sources.inputs import DataDir, Inputs
 from afterclick.sources.schemas import EVENT_IDENTITY, event_schema
-from afterclick.sources.shards import ShardedTable, shard_days
+from afterclick.sources.shards import read_table, shard_days
 from afterclick.sources.tables import CommittedTable, KeyedTable
-from afterclick.streaming.job import StreamJob, is_new_to
+from afterclick.streaming.job import StreamJob, append_once, is_new_to
 
 
 class DedupIngestStream(StreamJob):
     """Appends each usable event once to a table stored by day, however late its copies come.
 
     No watermark could bound the state for that, so the table is its own state. Copies share a day, so a batch reads
-    only the digests of the days that it touches. A batch that is handed over again finds its events already there.
+    only the digests of the days that it touches.
     """
 
     name = "dedup_ingest"
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
-        super().__init__(spark, root)
-        self.events = ShardedTable(spark, self.folder, "events", f"{event_schema(EVENT_IDENTITY)}, digest binary")
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable(stream).select(*EVENT_IDENTITY, day_text(day_of("ts_us")).alias("partition_day"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        stored_days = set(self.events.days())
-        touched = stored_days and stored_days.intersection(shard_days(batch))
+        table = f"{self.folder}/events"
         arrived = batch.distinct().withColumn("digest", row_digest(*EVENT_IDENTITY))
-        self.events.append(arrived.join(self.events.read_shards(*touched), "digest", "left_anti"))
+        if stored := set(Folder(self.spark, table).find("partition_day=*")):
+            touched = stored & {f"partition_day={day}" for day in shard_days(batch)}
+            known = read_table(self.spark, table, "digest binary, batch bigint", touched).where(f"batch < {batch_id}")
+            arrived = arrived.join(known, "digest", "left_anti")
+        append_once(arrived, table, batch_id, "partition_day")
 
     def read(self) -> DataFrame:
-        return self.events.read().select(*EVENT_IDENTITY)
+        return read_table(self.spark, f"{self.folder}/events", event_schema(EVENT_IDENTITY))
 
 
 class WindowCountStream(StreamJob):
@@ -65,11 +62,6 @@ class WindowCountStream(StreamJob):
         counts = (F.count_if(condition).alias(name) for name, condition in zip(self.measures, counted, strict=True))
         return EVERY_DAY.rows(stream).groupBy("region", "first_day", "last_day").agg(*counts)
 
-    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
-        # A query gets one state store per shuffle partition, and each writes a file per batch however little it holds.
-        with temporary_settings(stream.sparkSession, {"spark.sql.shuffle.partitions": "4"}):
-            return super().start(stream, **trigger)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         totals = each_day(batch).groupBy("day", "region").agg(*(F.sum(name).alias(name) for name in self.measures))
         self.counts.replace(name_days(totals))
@@ -136,7 +128,9 @@ def stream_window_counts(
     spark: SparkSession, data_dir: DataDir, *, root: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
     """Watch how full each day's window is, per region, before the feeds run. Late rows still count."""
-    return WindowCountStream(spark, root).catch_up(Inputs(spark, data_dir).event_stream(files_per_batch))
+    # A query gets one state store per shuffle partition, and each writes a file per batch however little it holds.
+    inputs = Inputs(with_shuffle_partitions(spark, 4), data_dir)
+    return WindowCountStream(spark, root).catch_up(inputs.event_stream(files_per_batch))
 
 
 def stream_user_progress(

@@ -2,13 +2,12 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from afterclick.session import build_session, temporary_settings
+from afterclick.session import build_session
 from tests.awkward_data import write_awkward_data
 from tests.building import write_tables
 from tests.worked_example import EVENTS, LEDGER
@@ -33,8 +32,19 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for one test."""
-    with ExitStack() as changes:
-        yield lambda settings: changes.enter_context(temporary_settings(spark, settings))
+    before: dict[str, str | None] = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

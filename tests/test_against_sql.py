@@ -10,6 +10,8 @@ from tests.comparing import assert_matches_sql
 
 QUERIES = entry_points()
 STATED = [name for name, query in QUERIES.items() if plain_sql(query)]
+# Plan nodes that pair all rows or call Python for each.
+UNSCALABLE = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +19,10 @@ def comparisons(request, spark):
     """The selected comparisons, started several at a time: on small data a query mostly waits for its planning."""
 
     def compare(name, data_dir):
-        assert_matches_sql(QUERIES[name](spark, data_dir), plain_sql(QUERIES[name]), data_dir)
+        result = QUERIES[name](spark, data_dir)
+        assert_matches_sql(result, plain_sql(QUERIES[name]), data_dir)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [node for node in UNSCALABLE if node in plan]
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=5)

@@ -136,6 +136,13 @@ def test_a_missing_ledger_is_an_error_until_the_environment_is_set_up(spark, exa
     assert ordered(daily.primary_feed(spark, new_deployment, day="20240111", root=root)) == PRIMARY[:1]
 
 
+def test_importing_history_keeps_the_shards_that_are_already_there(spark, tmp_path, root):
+    first = write_tables(tmp_path / "first", reported_users=[("a", DAY)])
+    second = write_tables(tmp_path / "second", reported_users=[("b", DAY), ("c", DAY), ("d", "20240111")])
+    history.history_import(spark, first, root=root)
+    assert ordered(history.history_import(spark, second, root=root)) == [(DAY, 0, 1), ("20240111", 0, 1)]
+
+
 def test_set_up_stores_empty_typed_tables(spark, root):
     env = Environment(spark, root)
     env.set_up()
@@ -158,6 +165,15 @@ def test_a_run_that_stops_before_its_ledger_shard_is_finished_by_the_next(spark,
     assert env.unfinished(days) is None
 
 
+def test_running_on_after_an_unfinished_day_gives_a_warning(spark, example_data, root, caplog):
+    job = FeedJob.over(Inputs(spark, example_data), Environment(spark, root))
+    job.env.mark_started(DayRange.starting(DAY))
+    job.ledger_before(DAY)
+    assert "did not finish" not in caplog.text
+    job.ledger_before("20240111")
+    assert "did not finish" in caplog.text
+
+
 def test_a_stopped_backfill_resumes_and_equals_daily_runs(spark, example_data, root):
     def is_second_ledger_shard(table, day, rows):
         return table.schema == schemas.LEDGER and day == "20240107"

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from afterclick.days import DAY_US
+from afterclick.days import DAY_US, DayRange
 from afterclick.models import predictions, profiles
 from afterclick.plain_sql import plain_sql
 from afterclick.reports import sketches
@@ -67,6 +67,29 @@ def test_propensity_ranks_later_signups_and_is_calibrated(spark, data_dir):
         assert abs(users.score.mean() - users.label.mean()) <= 0.04
 
 
+def test_propensity_ignores_what_a_scored_user_does_after_their_first_day(spark, tmp_path, awkward_data):
+    events = [event for event in awkward_events(seed=1) if event.at is not None]
+    signups = {event.user: event.at for event in sorted(events, key=lambda e: -e.at) if event.activity == SIGN_UP}
+    cut = {user: at + DAY_US for user, at in signups.items() if at >= us("2024-04-08 00:00")}
+    known = [event for event in events if event.at <= cut.get(event.user, event.at)]
+    periods = {"learn_before": "20240408", "signups": DayRange("20240408", "20240430")}
+    with_future, without = (
+        ordered(predictions.activation_propensity(spark, data, **periods).drop("label"))
+        for data in (awkward_data, write_tables(tmp_path, known))
+    )
+    assert with_future == without and len({score for _, score in without}) > 1
+
+
+def test_value_model_ignores_rows_after_the_scored_day(spark, tmp_path, awkward_data):
+    known = [event for event in awkward_events(seed=1) if (event.at or 0) <= us("2024-04-17 00:00")]
+    periods = {"day": "20240417", "learn_until": "20240403"}
+    with_future, without = (
+        ordered(predictions.conversion_value_model(spark, data, **periods).drop("future_publishes"))
+        for data in (awkward_data, write_tables(tmp_path, known))
+    )
+    assert with_future == without and len({value for _, value in without}) > 1
+
+
 def test_value_model_beats_the_mean_on_a_later_day(spark, data_dir):
     result = predictions.conversion_value_model(spark, data_dir)
     statement = plain_sql(predictions.conversion_value_model, "future_publishes")
