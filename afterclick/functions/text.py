@@ -41,7 +41,8 @@ def outbound_tags(file_name: str = "file_name") -> dict[str, Column]:
 
 def regular_file_name(api: Column | str, env: Column | str, day: Column | str) -> Column:
     """The name under which the daily run's export of a day reaches the uploader."""
-    return F.format_string(f"outbound/API[%s]_config[%s]_size[{DEFAULT_BATCH_MB}]_%s.ndjson", api, env, day)
+    size = F.lit(f"]_size[{DEFAULT_BATCH_MB}]_")
+    return F.concat(F.lit("outbound/API["), api, F.lit("]_config["), env, size, day, F.lit(".ndjson"))
 
 
 def batch_limit_bytes(file_name: str = "file_name") -> Column:

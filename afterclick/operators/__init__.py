@@ -1,6 +1,6 @@
-"""DataFrame-to-DataFrame building blocks. They know nothing of where tables are stored.
+"""DataFrame-to-DataFrame building blocks. They know nothing of where inputs and results are stored.
 
 Any user, click id or repeated row may make up a large share of the input. So operators aggregate before they shuffle,
-join through ``skew.join_skewed``, and put a whole user in one window partition only after reducing them to a bounded
-number of rows.
+join through ``skew`` wherever a key can repeat without bound, and put a whole user in one window partition only after
+reducing them to a bounded number of rows.
 """

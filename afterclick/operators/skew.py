@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from afterclick.session import shuffle_partitions
 
+# An input this small is not worth sampling.
+_SMALL_INPUT_BYTES = 10 * 1024 * 1024
 # The sample is about this many bytes of a small input, and this share of a large one.
 _SAMPLE_BYTES = 1024 * 1024
 _MIN_SAMPLE_SHARE = 0.001
@@ -39,7 +41,7 @@ def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     sample finds the hot keys, their rows are dealt over salts, and their lookup rows are copied to each salt. The salt
     depends on a row's values and input split only, so a task that is run again deals the same way.
     """
-    hot_keys = {} if _fits_a_broadcast(rows) or _fits_a_broadcast(lookup) else _salts_by_key_hash(rows, keys)
+    hot_keys = {} if _will_broadcast(rows, lookup) else _salts_by_key_hash(rows, keys)
     if not hot_keys:
         return join_skewed(rows, lookup, keys, how)
     cases = " ".join(f"WHEN {key_hash} THEN {n_salts}" for key_hash, n_salts in hot_keys.items())
@@ -53,9 +55,10 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return max(1, rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _fits_a_broadcast(rows: DataFrame) -> bool:
-    """Whether this side is so small that the join needs no shuffle, or could not overload a task with one."""
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _will_broadcast(rows: DataFrame, lookup: DataFrame) -> bool:
+    """Whether a side is so small that Spark will broadcast it, or that no task could be overloaded if it did not."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return limit > 0 and (_estimated_bytes(rows) <= _SMALL_INPUT_BYTES or _estimated_bytes(lookup) <= limit)
 
 
 def _salts_by_key_hash(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:

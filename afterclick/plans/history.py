@@ -79,7 +79,10 @@ def feed_restatement(
 def rolling_secondary_feed(
     spark: SparkSession, data_dir: DataDir, *, root: str | None = None, env: str = DEFAULT_ENV
 ) -> DataFrame:
-    """Rebuild the secondary shards of every day in one job. No ledger applies, so days don't depend on each other."""
+    """Rebuild the secondary shards of every day in one job. No ledger applies, so days don't depend on each other.
+
+    A day without an activation keeps any shard that it has, since its events may merely have expired.
+    """
     table = Environment(spark, root, env).secondary
     table.replace_shards(name_days(secondary_rows(offered_ids(Inputs(spark, data_dir).events(), EVERY_DAY))))
     return table.read().select("partition_day", "Microsoft_Click_ID", "Conversion_Time")

@@ -45,6 +45,7 @@ def signup_cohort_retention(spark: SparkSession, data_dir: DataDir) -> DataFrame
     marked = mark_qualifying(each_day_and_ever(runs), "day").selectExpr(
         "*", f"if(day IS NULL AND qualifies, array({ends}), NULL) AS weeks"
     )
+    # The summary leaves a user at most two lists for each week of history.
     users = (
         summarize(marked, "day", "weeks")
         .groupBy("user_id")

@@ -13,17 +13,21 @@ T = TypeVar("T")
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# Settings that a running session accepts. They are applied only where the user has set nothing.
-RUNTIME_SETTINGS = {
+# Settings that a running session accepts. A group is applied only if the user has set nothing in it.
+RUNTIME_SETTINGS = (
     # Split a hot join key early, even where that costs another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    },
+    # Estimates come from compressed file sizes and can be far too low, so beyond 1 MB broadcast by measured size only.
+    {"spark.sql.autoBroadcastJoinThreshold": "1MB", "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB"},
     # Hash a lookup instead of sorting both sides, once every one of its partitions has been measured this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB"},
     # The default, INT96, has no Parquet statistics, so time filters on written tables could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
+    {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"},
+)
 
 # Settings that only take effect when the session starts.
 STARTUP_SETTINGS = {
@@ -47,9 +51,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def tuned(spark: SparkSession) -> SparkSession:
     """Fill in the runtime settings that the session leaves unset."""
-    for key, value in RUNTIME_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for group in RUNTIME_SETTINGS:
+        if all(spark.conf.get(key, None) is None for key in group):
+            for key, value in group.items():
+                spark.conf.set(key, value)
     return spark
 
 

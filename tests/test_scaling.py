@@ -21,7 +21,11 @@ from afterclick.sources.schemas import SOURCE_COLUMNS
 from tests.comparing import assert_matches_sql
 
 N_ROWS = 300_000
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+NO_BROADCAST = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def plan_of(rows):
