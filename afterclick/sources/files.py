@@ -66,7 +66,8 @@ class OwnFolder(Folder):
     """A folder that this run makes under a new random name, and therefore the only kind that it may remove."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
+        self.name = f"{label}-{uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
 
     def remove(self) -> None:
         """Remove the folder and what this run put in it."""

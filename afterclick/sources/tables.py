@@ -1,20 +1,19 @@
 """Parquet tables that change in all-or-nothing steps, for jobs that merge into what they stored before.
 
 A table is a few *parts* (ordinary Parquet folders) and a commit file that lists the live ones. A step writes one new
-part and then the commit file, so a step that stops midway leaves the table as it was. A part that is no longer listed
-is written over by a later step, which bounds the space used. One job writes to a table at a time.
+part and then the commit file, so a step that stops midway leaves the table as it was. One job writes to a table at a
+time. It removes the parts that it wrote itself once they are superseded, and leaves those of earlier runs alone.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from itertools import count
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from afterclick.sources.files import Folder
+from afterclick.sources.files import Folder, OwnFolder
 from afterclick.sources.shards import no_rows
 
 
@@ -26,6 +25,7 @@ class CommittedTable:
         self._schema = schema
         self._max_parts = max_parts
         self._folder = Folder(spark, f"{root}/{name}")
+        self._own_parts: list[OwnFolder] = []
         newest = max(self._folder.find("part-*/_commit-*.json"), key=lambda file: file.split("/")[1], default=None)
         self._state = json.loads(self._folder.read_text(newest)) if newest else {"version": 0, "parts": [], "facts": {}}
 
@@ -34,8 +34,12 @@ class CommittedTable:
         """Small values that were committed together with the rows, such as a stream's position."""
         return self._state["facts"]
 
+    def unused_parts(self) -> list[str]:
+        """The paths of the parts that earlier runs left behind. They can be deleted while no job is writing."""
+        return [f"{self._folder.path}/{part}" for part in self._folder.find("part-*") if part not in self._parts]
+
     def read(self) -> DataFrame:
-        """The rows of the last commit. The result stays valid through one more commit, but not through two."""
+        """The rows of the last commit. Read again after the next one, which may remove their files."""
         return self._stored_rows()
 
     def append(self, rows: DataFrame, **facts: Any) -> None:
@@ -58,11 +62,15 @@ class CommittedTable:
         return self._spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(self._spark, self._schema)
 
     def _commit(self, kept: list[str], rows: DataFrame, facts: dict[str, Any]) -> None:
-        part = next(f"part-{number}" for number in count() if f"part-{number}" not in self._parts)
-        rows.write.mode("overwrite").parquet(f"{self._folder.path}/{part}")
-        state = {"version": self._state["version"] + 1, "parts": [*kept, part], "facts": self.facts | facts}
-        self._folder.publish_text(f"{part}/_commit-{state['version']:012d}.json", json.dumps(state))
+        part = OwnFolder(self._spark, self._folder.path, "part")
+        self._own_parts.append(part)
+        rows.write.parquet(part.path)
+        state = {"version": self._state["version"] + 1, "parts": [*kept, part.name], "facts": self.facts | facts}
+        part.publish_text(f"_commit-{state['version']:012d}.json", json.dumps(state))
         self._state = state
+        for superseded in [own for own in self._own_parts if own.name not in self._parts]:
+            superseded.remove()
+            self._own_parts.remove(superseded)
 
 
 class KeyedTable(CommittedTable):

@@ -21,18 +21,22 @@ from tests.comparing import duck, files_in, ordered
 from tests.stopping import stopped_at
 
 
-def test_upserts_are_folded_and_their_space_is_reused(spark, root):
+def test_upserts_are_folded_and_only_a_runs_own_superseded_parts_are_removed(spark, root):
     def totals(rows):
         return rows.groupBy("k").agg(F.sum("n").alias("n"))
 
     def table():
         return KeyedTable(spark, root, "t", "k bigint, n bigint", totals, max_parts=2)
 
-    for step in range(1, 7):
-        table().upsert(spark.range(step).selectExpr("id AS k", "1L AS n"), step=step)
+    table().upsert(spark.range(1).selectExpr("id AS k", "1L AS n"))
+    [earlier_part] = Path(root, "t").iterdir()
+    this_run = table()
+    for step in range(2, 7):
+        this_run.upsert(spark.range(step).selectExpr("id AS k", "1L AS n"), step=step)
         assert ordered(table().read()) == [(key, step - key) for key in range(step)]
     assert table().facts == {"step": 6}
     assert len(list(Path(root, "t").iterdir())) == 3
+    assert table().unused_parts() == [str(earlier_part)]
 
 
 def test_a_workspace_lives_in_the_shared_folder_and_removes_only_its_own(spark, tmp_path):
