@@ -25,7 +25,7 @@ from afterclick.rule import DEFAULT_RULE, ActivationRule
 def compress(
     rows: DataFrame, rule: ActivationRule = DEFAULT_RULE, by: Sequence[str] = (), goal: Column | None = None
 ) -> DataFrame:
-    """The runs of ``Windows.rows``, partitioned by user. Each value of ``by`` is treated as a user of its own.
+    """The runs of ``Windows.rows``, partitioned by user. They can be judged per user, or per user and ``by``.
 
     A run is a slice's sign-ups, or its publishes, that lie in the same windows and on the same side of each window's
     earliest sign-up. So it qualifies whole or not at all, and its ``first_us``, ``last_us`` and ``n_dated`` can stand
@@ -41,11 +41,17 @@ def compress(
         .agg(F.expr("count(event_date) AS n_dated"))
         .withColumn("slice", bucket("ts_us - 1", SLICE_US))
     )
-    earlier = Window.partitionBy("user_id", *by, "slice").orderBy("ts_us").rangeBetween(Window.unboundedPreceding, -1)
-    signed_up_from = F.expr("min(if(is_signup, first_day, NULL))").over(earlier)
+    earlier = Window.orderBy("ts_us").rangeBetween(Window.unboundedPreceding, -1)
+    # The first day on which a row follows a sign-up of its own slice.
+    sides = {
+        f"side_{depth}": F.expr("min(if(is_signup, first_day, NULL))").over(
+            earlier.partitionBy("user_id", "slice", *by[:depth])
+        )
+        for depth in range(len(by) + 1)
+    }
     measures = ("min(ts_us) AS first_us", "max(ts_us) AS last_us", "sum(n_dated) AS n_dated")
-    runs = instants.withColumn("signed_up_from", signed_up_from).groupBy(*kind, "slice", "signed_up_from")
-    return runs.agg(*map(F.expr, measures)).drop("slice", "signed_up_from").repartition("user_id")
+    runs = instants.withColumns(sides).groupBy(*kind, "slice", *sides).agg(*map(F.expr, measures))
+    return runs.drop("slice", *sides).repartition("user_id")
 
 
 def mark_qualifying(runs: DataFrame, *by: str) -> DataFrame:

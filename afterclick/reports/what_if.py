@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from afterclick.days import DAY_US, DEFAULT_DAY, DEFAULT_SCHEDULE, HOUR_US, midnight_us
 from afterclick.functions.times import day_at_or_after, first_run_seeing, instant
-from afterclick.operators.activation import activations, compress, mark_qualifying, progress, summarize
+from afterclick.operators.activation import compress, mark_qualifying, progress, summarize
 from afterclick.operators.windows import EVERY_DAY, each_day, each_day_and_ever, name_days
 from afterclick.rule import DEFAULT_RULE
 from afterclick.sources.inputs import DataDir, Inputs
@@ -97,12 +97,17 @@ def run_delay_tradeoff(spark: SparkSession, data_dir: DataDir, *, wait_days: Seq
 def cross_region_activations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Activations whose window rows lie in several regions. ``needs_merge`` marks those no single region would find."""
     events = Inputs(spark, data_dir).events()
-    # Every row is judged twice: within its region, and together with all other regions.
-    scoped = events.selectExpr("*", "explode(array(region, 'all')) AS scope")
+    runs = compress(EVERY_DAY.rows(events), by=["region"])
+    user = Window.partitionBy("user_id")
+    # Everyone is judged on all regions together. Only users whose runs span regions are judged on each one as well.
+    scoped = runs.withColumn("roams", F.min("region").over(user) != F.max("region").over(user)).selectExpr(
+        "*", "explode(if(roams, array('all', region), array('all'))) AS scope"
+    )
     activated = (
-        activations(scoped, by=["scope"])
+        progress(each_day(scoped), "day", "roams", "scope")
+        .where(DEFAULT_RULE.is_met())
         .groupBy("day", "user_id")
-        .agg(F.expr("bool_or(scope = 'all') AS merged"), F.expr("bool_and(scope = 'all') AS needs_merge"))
+        .agg(F.expr("bool_or(scope = 'all') AS merged"), F.expr("bool_and(roams AND scope = 'all') AS needs_merge"))
         .where("merged")
     )
     presence = EVERY_DAY.rows(events).select("user_id", "region", "first_day", "last_day").distinct()

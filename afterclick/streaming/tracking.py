@@ -13,7 +13,7 @@ from afterclick.operators.windows import EVERY_DAY, each_day, name_days, usable
 from afterclick.rule import DEFAULT_RULE, ActivationRule
 from afterclick.session import with_shuffle_partitions
 from afterclick.sources.files import Folder
-from afterclick.sources.inputs import DataDir, Inputs
+from afterclick.sources.inputs import DataDir, Inputs, stack
 from afterclick.sources.schemas import EVENT_IDENTITY, event_schema
 from afterclick.sources.shards import read_table, shard_days
 from afterclick.sources.tables import CommittedTable, KeyedTable
@@ -105,12 +105,19 @@ class UserProgressStream(StreamJob):
             relevant = known.where(f"signup_us IS NULL OR ts_us <= signup_us + {self.rule.lookback_us}")
             self.history.append(relevant.selectExpr(*self.columns, stamp), batch_id=batch_id)
         if is_new_to(self.users, batch_id):
-            rows = self.history.read()
-            touched = rows.where(f"batch_id = {batch_id}").select("user_id").distinct()
-            signups = first_signups(rows, self.rule).join(touched, "user_id", "left_semi")
-            narrow = rows.select("user_id", "ts_us", "event_date", self.rule.is_publish().alias("is_publish"))
-            changed = first_window_progress(narrow, signups, self.rule)
-            self.users.upsert(changed.selectExpr("*", stamp), batch_id=batch_id)
+            self.users.upsert(self._judge_again(batch_id).selectExpr("*", stamp), batch_id=batch_id)
+
+    def _judge_again(self, batch_id: int) -> DataFrame:
+        """The progress of the users who have kept rows in the batch."""
+        rows = self.history.read()
+        arrived = rows.where(f"batch_id = {batch_id}")
+        known = self.users.read().join(arrived.select("user_id").distinct(), "user_id", "left_semi")
+        signups = stack([known, first_signups(arrived, self.rule)]).groupBy("user_id")
+        # Their sign-ups lie at most one window before the batch's earliest row, so the scan skips older history.
+        earliest = arrived.agg(F.min("ts_us")).first()[0] or 0
+        recent = rows.where(F.col("ts_us") >= earliest - self.rule.lookback_us)
+        narrow = recent.select("user_id", "ts_us", "event_date", self.rule.is_publish().alias("is_publish"))
+        return first_window_progress(narrow, signups.agg(F.expr("min(signup_us) AS signup_us")), self.rule)
 
     def read(self) -> DataFrame:
         stage = F.when(self.rule.is_met(), "activated").when(F.isnull("first_us"), "signed_up").otherwise("publishing")
