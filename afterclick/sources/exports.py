@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterclick.days import day_number
-from afterclick.functions.text import regular_file_name
+from afterclick.functions.text import captured, regular_file_name
 from afterclick.session import shuffle_partitions
 from afterclick.sources import schemas
 from afterclick.sources.files import Folder
@@ -61,23 +61,30 @@ class NdjsonExport:
         """Export every ``partition_day`` in ``shards`` in one job, replacing those days' files only."""
         partition_writer(self._lines(shards, "partition_day"), "partition_day", keep_others=True).text(self._route)
 
-    def _read_lines(self) -> DataFrame:
-        schema = "line string, api string, env string, partition_day string"
-        if not Folder(self.spark, self.path).holds("api=*/env=*/partition_day=*"):
-            return no_rows(self.spark, f"{schema}, landed_at timestamp")
-        lines = self.spark.read.schema(schema).text(self.path)
-        return lines.selectExpr("*", "_metadata.file_modification_time AS landed_at")
-
     def read(self) -> DataFrame:
         """Every exported line of every API and profile, with its location's labels and its parsed values."""
-        parsed = self._read_lines().withColumn("record", F.from_json("line", schemas.PRIMARY_FEED))
+        schema = "line string, api string, env string, partition_day string"
+        if Folder(self.spark, self.path).holds("api=*/env=*/partition_day=*"):
+            lines = self.spark.read.schema(schema).text(self.path)
+        else:
+            lines = no_rows(self.spark, schema)
+        parsed = lines.withColumn("record", F.from_json("line", schemas.PRIMARY_FEED))
         return parsed.select("api", "env", "partition_day", "record.*", "line")
 
-    def as_outbound_lines(self) -> DataFrame:
-        """The export as the uploader lists it, with each day's location as one file."""
-        line_id = F.monotonically_increasing_id().alias("line_id")
-        file_name = regular_file_name("api", "env", "partition_day").alias("file_name")
-        return self._read_lines().select(line_id, file_name, "line", "landed_at")
+
+def read_outbound_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The lines in ``root/outbound``. A file put there by hand keeps its name; an exported day is one regular file."""
+    lines = spark.read.text(f"{root}/{OUTBOUND_FOLDER}", recursiveFileLookup=True)
+    route = r"/api=(\w+)/env=(\w+)/partition_day=(\d+)/[^/]+\z"
+    exported_name = regular_file_name(*(captured("_metadata.file_path", route, group) for group in (1, 2, 3)))
+    # Spark gives the name as part of a URI, in which a plus sign stands for itself.
+    own_name = F.expr(f"concat('{OUTBOUND_FOLDER}/', url_decode(replace(_metadata.file_name, '+', '%2B')))")
+    return lines.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.coalesce(exported_name, own_name).alias("file_name"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    )
 
 
 class CsvExport:

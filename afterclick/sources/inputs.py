@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from afterclick.functions.times import day_of
 from afterclick.session import side_by_side, tuned
 from afterclick.sources import schemas
-from afterclick.sources.exports import OUTBOUND_FOLDER, NdjsonExport
+from afterclick.sources.exports import OUTBOUND_FOLDER, read_outbound_folder
 from afterclick.sources.files import Folder
 
 # A folder of tables, or several: each table is then read from the first that has it. An environment's folder can be
@@ -143,10 +143,10 @@ class Inputs:
         return self._folder_with(schemas.LEDGER_TABLE).exists(schemas.LEDGER_TABLE)
 
     def outbound_lines(self) -> DataFrame:
-        """The lines of the files waiting for upload: a table of them, or an environment's own NDJSON export."""
+        """The lines of the files waiting for upload: a table of them, or else the folder ``outbound`` itself."""
         folder = self._folder_with("outbound_lines.parquet", OUTBOUND_FOLDER)
         if folder.exists(OUTBOUND_FOLDER) and not folder.exists("outbound_lines.parquet"):
-            return NdjsonExport(self.spark, folder.path).as_outbound_lines()
+            return read_outbound_folder(self.spark, folder.path)
         return self._read("outbound_lines.parquet", schemas.OUTBOUND_LINES)
 
     def outbound_line_stream(self, files_per_batch: int = 0) -> DataFrame:

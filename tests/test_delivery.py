@@ -8,6 +8,7 @@ import math
 import re
 from collections import defaultdict
 from fractions import Fraction
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -41,6 +42,21 @@ def test_exporting_a_day_again_replaces_that_day_only(spark, root):
     assert ordered(export.read().select("partition_day", "gclid")) == [("20240101", "a"), ("20240102", "c")]
 
 
+def test_the_outbound_folder_is_read_with_its_exports_and_files_put_there_by_hand(spark, root):
+    export = NdjsonExport(spark, root)
+    export.replace_day("20240101", spark.createDataFrame([(None, 1)], schemas.PRIMARY_FEED))
+    by_hand = ["outbound/API[CM]_config[test]_size[0.5]_20240102.ndjson", "outbound/again (1+1, 100%).ndjson"]
+    for name in by_hand:
+        Path(root, name).write_text("first\n\nlast")
+    lines = Inputs(spark, root).outbound_lines()
+    assert lines.dtypes == spark.createDataFrame([], schemas.OUTBOUND_LINES).dtypes
+    assert [row[1:3] for row in lines.orderBy("file_name", "line_id").collect()] == [
+        ("outbound/API[CM]_config[prod]_size[4]_20240101.ndjson", '{"timestampMicros":1}'),
+        *((name, line) for name in by_hand for line in ("first", "", "last")),
+    ]
+    assert export.read().count() == 1
+
+
 def test_csv_is_standard_headerless_and_replaces_the_export_before(spark, root):
     def shard(clicks):
         return spark.createDataFrame([(click, "n", "t", None, None) for click in clicks], schemas.SECONDARY_FEED)
