@@ -33,6 +33,12 @@ def day_number(day: str) -> int:
         raise ValueError(f"{day!r} is not a calendar day") from None
 
 
+def check_day(day: str) -> str:
+    """Return the day, or raise ``ValueError`` if it is malformed."""
+    day_number(day)
+    return day
+
+
 def day_name(number: int) -> str:
     """The ``yyyyMMdd`` text of a day number."""
     return (_EPOCH + timedelta(days=number)).isoformat().replace("-", "")

@@ -5,7 +5,9 @@ after it as ``first_us`` and ``last_us`` (null if there is none), and the number
 is a filter on progress.
 
 Progress needs a window over each user, and an automation account can hold a large share of all events. So events are
-first compressed, without loss to the rule, into *runs*, of which a user has only a few per slice of time.
+first compressed, without loss to the rule, into *runs*, of which a user has only a few per slice of time. With
+S for a sign-up and P for a publish, the slice ``P P S P P S P`` gives four: the publishes before the first sign-up,
+that sign-up, the publishes after it, and the other sign-ups. A million more rows in the slice would add none.
 """
 
 from __future__ import annotations
@@ -31,18 +33,18 @@ def compress(
     earliest sign-up. So it qualifies whole or not at all, and its ``first_us``, ``last_us`` and ``n_dated`` can stand
     for it. ``goal`` says what a row counts towards, null for nothing; by default, publishes count.
     """
-    goal = F.when(rule.is_publish(), True) if goal is None else goal
+    counts, goal = (rule.is_publish(), F.lit(True)) if goal is None else (goal.isNotNull(), goal)
     kind = ["user_id", *by, "is_signup", "goal", "first_day", "last_day"]
     # Copies of one row would all fall in one slice, so they are merged first. Like a window, a slice includes its end.
     instants = (
-        rows.withColumns({"is_signup": rule.is_signup(), "goal": goal})
-        .where("is_signup OR goal IS NOT NULL")
+        rows.where(rule.is_signup() | counts)
+        .withColumns({"is_signup": rule.is_signup(), "goal": F.when(counts, goal)})
         .groupBy(*kind, "ts_us")
         .agg(F.expr("count(event_date) AS n_dated"))
         .withColumn("slice", bucket("ts_us - 1", SLICE_US))
     )
     earlier = Window.orderBy("ts_us").rangeBetween(Window.unboundedPreceding, -1)
-    # The first day on which a row follows a sign-up of its own slice.
+    # A row's side is the first day on which it follows a sign-up of its own slice: of any, and of one with its ``by``.
     sides = {
         f"side_{depth}": F.expr("min(if(is_signup, first_day, NULL))").over(
             earlier.partitionBy("user_id", "slice", *by[:depth])

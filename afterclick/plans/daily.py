@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterclick.days import DEFAULT_DAY, DEFAULT_SCHEDULE, DayRange, yesterday
+from afterclick.days import DEFAULT_DAY, DEFAULT_SCHEDULE, DayRange, check_day, yesterday
 from afterclick.operators.ledger import carriers, users_behind
 from afterclick.operators.triggers import resolve_triggers
 from afterclick.plans.environment import Environment
@@ -33,7 +33,7 @@ def ledger_delta(
 ) -> DataFrame:
     """Store who stands behind the clicks of one stored feed shard, so that later runs skip those users."""
     inputs, stored = Inputs(spark, data_dir), Environment(spark, root, env)
-    shard = inputs.stored_feed().where(F.col("partition_day") == day)
+    shard = inputs.stored_feed().where(F.col("partition_day") == check_day(day))
     stored.ledger.replace_shard(day, users_behind(shard, carriers(inputs.events())))
     return stored.ledger.read_shards(day)
 

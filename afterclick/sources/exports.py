@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterclick.days import day_number
+from afterclick.days import check_day
 from afterclick.functions.text import captured, regular_file_name
 from afterclick.session import shuffle_partitions
 from afterclick.sources import schemas
@@ -54,8 +54,7 @@ class NdjsonExport:
 
     def replace_day(self, day: str, shard: DataFrame) -> None:
         """Export one shard, replacing that day's files only, even if it has no rows."""
-        day_number(day)
-        self._lines(shard).write.mode("overwrite").text(f"{self._route}/partition_day={day}")
+        self._lines(shard).write.mode("overwrite").text(f"{self._route}/partition_day={check_day(day)}")
 
     def replace_days(self, shards: DataFrame) -> None:
         """Export every ``partition_day`` in ``shards`` in one job, replacing those days' files only."""

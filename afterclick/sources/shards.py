@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from afterclick.days import DayRange, day_number
+from afterclick.days import DayRange, check_day
 from afterclick.sources.files import Folder
 
 # The empty shard that gives a new table its stored schema.
@@ -50,8 +50,7 @@ def replace_table(rows: DataFrame, root: str, name: str, *partition_by: str) ->
 
 def before(shards: DataFrame, day: str) -> DataFrame:
     """The rows of the shards earlier than ``day``."""
-    day_number(day)
-    return shards.where(F.col("partition_day") < day)
+    return shards.where(F.col("partition_day") < check_day(day))
 
 
 def during(shards: DataFrame, days: DayRange) -> DataFrame:
@@ -74,8 +73,7 @@ class ShardedTable:
         self._folder = Folder(spark, self.path)
 
     def _shard_path(self, day: str) -> str:
-        day_number(day)
-        return f"{self.path}/partition_day={day}"
+        return f"{self.path}/partition_day={check_day(day)}"
 
     def exists(self) -> bool:
         """Whether the table was ever created or written."""

@@ -50,6 +50,7 @@ def test_a_days_scans_skip_other_days_and_unused_columns(spark, sample_data):
     assert len(pushed) == 2
     assert all("GreaterThanOrEqual(conversionTimestamp" in line for line in pushed)
     assert all("LessThanOrEqual(conversionTimestamp" in line for line in pushed)
+    assert any("EqualTo(floodlightActivity" in line for line in pushed)
     assert not any("floodlightEventRequestString" in line for line in read)
 
 
