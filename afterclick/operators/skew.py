@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterclick.session import shuffle_partitions
@@ -38,19 +39,30 @@ def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """As ``join_skewed``, for ``rows`` that come straight from a scan and have not been aggregated.
 
     Adaptive execution judges by bytes, and a hot key's raw rows compress so well that it would split them late. So a
-    sample finds the hot keys, their rows are dealt over salts, and their lookup rows are copied to each salt. The salt
-    depends on a row's values and input split only, so a task that is run again deals the same way.
+    sample finds the hot keys, their rows are dealt over salts, and their lookup rows are copied to each salt.
     """
     hot_keys = {} if _will_broadcast(rows, lookup) else _salts_by_key_hash(rows, keys)
     if not hot_keys:
         return join_skewed(rows, lookup, keys, how)
     cases = " ".join(f"WHEN {key_hash} THEN {n_salts}" for key_hash, n_salts in hot_keys.items())
     n_salts = F.expr(f"CASE hash({', '.join(keys)}) {cases} ELSE 1 END")
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_salts))
+    dealt = rows.withColumn("_salt", F.pmod(_stable_row_hash(rows), n_salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _stable_row_hash(rows: DataFrame) -> Column:
+    """A hash that spreads rows out, and that a task which is run again computes the same way.
+
+    A file scan always gives its rows in the same order, so their position serves, and it tells even copies apart. After
+    a shuffle the order may differ, and only a row's values and its partition can be relied on.
+    """
+    steps = set(re.findall(r"(?m)^[ :+-]*(\w+)", rows._jdf.queryExecution().optimizedPlan().treeString()))
+    if steps <= {"Relation", "Filter", "Project", "Union"}:
+        return F.hash(F.monotonically_increasing_id())
+    return F.hash(F.spark_partition_id(), *rows.columns)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return max(1, rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 

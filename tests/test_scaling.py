@@ -89,6 +89,15 @@ def test_salting_splits_even_a_group_of_copies(hot_rows, configure):
     assert sum(sizes) == N_ROWS and max(sizes) < N_ROWS / 4
 
 
+def test_salting_splits_copies_within_one_file_but_trusts_no_order_after_a_shuffle(spark, hot_rows, configure, root):
+    configure(NO_BROADCAST | {"spark.sql.adaptive.skewJoin.enabled": "false"})
+    hot_rows.coalesce(1).write.parquet(root)
+    one_file = spark.read.parquet(root)
+    sizes = task_sizes(skew.join_salted(one_file, hot_rows.distinct(), ["key"]))
+    assert sum(sizes) == N_ROWS and max(sizes) < N_ROWS / 4
+    assert "monotonically" not in plan_of(skew.join_salted(one_file.repartition(4), hot_rows.distinct(), ["key"]))
+
+
 @pytest.mark.parametrize(
     "name", ["secondary_feed", "rolling_activations", "time_to_activation", "feed_source_reconciliation"]
 )
