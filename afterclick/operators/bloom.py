@@ -1,4 +1,4 @@
-"""A Bloom filter that is a table, so that it grows with its keys and never has to fit on one machine.
+"""Bloom filters as tables: one that grows with its keys, and a *screen* of bounded size that is broadcast.
 
 Each key sets a few bits within one 64-bit word (a blocked filter, after Putze, Sanders and Singler, 2007). Building it
 is an aggregation by word, and a lookup is an equi-join on the word. Hashing spreads both evenly.
@@ -6,12 +6,16 @@ is an aggregation by word, and a lookup is an equi-join on the word. Hashing spr
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Sixteen bits per key and six probes give about 0.4% false positives.
 _KEYS_PER_WORD = 4
 _PROBES = 6
+# A screen has at most this many words, 32 MB, whatever its keys. It is full at about eight million of them.
+_SCREEN_WORDS = 1 << 21
 
 
 def _word(key: str, n_words: Column) -> Column:
@@ -34,3 +38,20 @@ def probe_filter(keys: DataFrame, key: str, words: DataFrame, answer: str) -> Da
     n_words = words.select(F.max("n_words")).scalar()
     found = keys.withColumn("word", _word(key, n_words)).join(words, "word", "left")
     return found.select(*keys.columns, F.col("bits").bitwiseAND(_mask(key)).eqNullSafe(_mask(key)).alias(answer))
+
+
+def flag_possible(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], answer: str) -> DataFrame:
+    """Add ``answer`` without shuffling ``rows``: true if their ``keys`` are among the ``wanted``, and for some others.
+
+    The more keys are wanted, the more others pass. So it can only spare an exact join work, never replace it.
+    """
+    hashed = {"_hash": F.xxhash64(*keys), "_word": F.pmod("_hash", F.lit(_SCREEN_WORDS))}
+    words = wanted.select(*keys).withColumns(hashed).groupBy("_word").agg(F.bit_or(_mask("_hash")).alias("_bits"))
+    found = rows.withColumns(hashed).join(F.broadcast(words), "_word", "left")
+    is_possible = F.col("_bits").isNotNull() & (F.bitwise_not("_bits").bitwiseAND(_mask("_hash")) == 0)
+    return found.withColumn(answer, is_possible).drop("_hash", "_word", "_bits")
+
+
+def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` that ``flag_possible`` does not rule out, so that a join with ``wanted`` shuffles only those."""
+    return flag_possible(rows, wanted, keys, "_is_possible").where("_is_possible").drop("_is_possible")
