@@ -6,21 +6,16 @@ import math
 import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterclick.session import shuffle_partitions
 
-# An input this small is not worth sampling.
-_SMALL_INPUT_BYTES = 10 * 1024 * 1024
-# The sample is about this many bytes of a small input, and this share of a large one.
-_SAMPLE_BYTES = 1024 * 1024
-_MIN_SAMPLE_SHARE = 0.001
+_SAMPLE_SHARE = 0.002
 # A salt gets about a quarter of a shuffle partition's rows, but at least what this many sampled rows stand for.
 _SALTS_PER_PARTITION = 4
-_MIN_SAMPLED_PER_SALT = 50
-# Keys below the hundred hottest hold less than 1% of the rows each, and are left to adaptive execution.
-_MAX_SALTED_KEYS = 100
+_MIN_SAMPLED_PER_SALT = 20
 
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -41,13 +36,15 @@ def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     Adaptive execution judges by bytes, and a hot key's raw rows compress so well that it would split them late. So a
     sample finds the hot keys, their rows are dealt over salts, and their lookup rows are copied to each salt.
     """
-    hot_keys = {} if _will_broadcast(rows, lookup) else _salts_by_key_hash(rows, keys)
-    if not hot_keys:
-        return join_skewed(rows, lookup, keys, how)
-    cases = " ".join(f"WHEN {key_hash} THEN {n_salts}" for key_hash, n_salts in hot_keys.items())
-    n_salts = F.expr(f"CASE hash({', '.join(keys)}) {cases} ELSE 1 END")
-    dealt = rows.withColumn("_salt", F.pmod(_stable_row_hash(rows), n_salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    hot_keys = F.broadcast(_salts_by_key_hash(rows, keys))
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        return side.withColumn("_key_hash", F.hash(*keys)).join(hot_keys, "_key_hash", "left").drop("_key_hash")
+
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+    positioned = with_salts(rows.withColumn("_salt", _stable_row_hash(rows)))
+    dealt = positioned.withColumn("_salt", F.pmod("_salt", n_salts)).drop("_n_salts")
+    copied = with_salts(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).drop("_n_salts")
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -63,21 +60,15 @@ def _stable_row_hash(rows: DataFrame) -> Column:
     return F.hash(F.spark_partition_id(), *rows.columns)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return max(1, rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
+def _salts_by_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The number of salts of every key that needs several. The sample steers the plan only, never the result.
 
-def _will_broadcast(rows: DataFrame, lookup: DataFrame) -> bool:
-    """Whether a side is so small that Spark will broadcast it, or that no task could be overloaded if it did not."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return limit > 0 and (_estimated_bytes(rows) <= _SMALL_INPUT_BYTES or _estimated_bytes(lookup) <= limit)
-
-
-def _salts_by_key_hash(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The number of salts that each hot key needs. The sample steers the plan only, never the result."""
-    share = min(1.0, max(_MIN_SAMPLE_SHARE, _SAMPLE_BYTES / _estimated_bytes(rows)))
-    sample = rows.select(F.hash(*keys).alias("key_hash")).sample(share, seed=0)
-    counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(_MAX_SALTED_KEYS + 1))
-    total = counts.pop(None, 0)
-    per_salt = max(_MIN_SAMPLED_PER_SALT, total / (shuffle_partitions(rows.sparkSession) * _SALTS_PER_PARTITION))
-    return {key_hash: math.ceil(count / per_salt) for key_hash, count in counts.items() if count > per_salt}
+    Fewer keys than there are salts in all can exceed one salt's share, so taking that many leaves none out.
+    """
+    n_salts = shuffle_partitions(rows.sparkSession) * _SALTS_PER_PARTITION
+    sample = rows.select(F.hash(*keys).alias("key_hash")).sample(_SAMPLE_SHARE, seed=0)
+    counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(n_salts + 1))
+    per_salt = max(_MIN_SAMPLED_PER_SALT, counts.pop(None, 0) / n_salts)
+    hot = {key_hash: math.ceil(count / per_salt) for key_hash, count in counts.items() if count > per_salt}
+    columns = {"_key_hash": pa.array(hot.keys(), pa.int32()), "_n_salts": pa.array(hot.values(), pa.int32())}
+    return rows.sparkSession.createDataFrame(pa.table(columns))
