@@ -18,21 +18,26 @@ from afterclick.sources.workspace import Workspace
 
 # Arrow batches collapsed together: a million edges at Spark's default batch size.
 _BATCHES_PER_CHUNK = 100
+_EDGES_PER_CHUNK = 1_000_000
 # Parents followed per pass. The reach of every pointer is multiplied by one more than this.
 _HOPS_PER_PASS = 4
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, n_edges: int | None = None) -> DataFrame:
     """Label the nodes of undirected ``edges`` (two columns) with the smallest node of their component.
 
     One row of ``node`` and ``component`` for every node but those smallest ones. Passes alternate the large-star and
     small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Between them each task
-    collapses the edges that it happens to hold, which saves most passes.
+    collapses the edges that it happens to hold, which saves most passes. The more it holds the more it saves, so a
+    caller who knows ``n_edges`` gets no more tasks than there are chunks.
     """
     work = Workspace(edges.sparkSession)
     edges = edges.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     while True:
-        edges = work.store_instead(_collapse_locally(edges.hint("rebalance", "low")))
+        edges = edges.hint("rebalance", "low")
+        if n_edges is not None:
+            edges = edges.coalesce(n_edges // _EDGES_PER_CHUNK + 1)
+        edges = work.store_instead(_collapse_locally(edges))
         if _is_star_forest(edges):
             return edges.toDF("node", "component")
         edges = _small_star(_large_star(edges))
