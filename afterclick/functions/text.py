@@ -24,14 +24,14 @@ def captured(text: str, pattern: str, group: int = 1) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
 
 
-def url_click_id(request: str = "request") -> Column:
-    """The secondary network's click id in a request. The substring test spares most rows the regular expression."""
-    return F.when(F.col(request).contains(f"{URL_ID_PARAMETER}="), captured(request, URL_ID_PATTERN))
+def url_click_id(parameter: str = URL_ID_PARAMETER) -> Column:
+    """The secondary network's click id in ``request``. The substring test spares most rows the regular expression."""
+    return F.when(F.col("request").contains(f"{parameter}="), captured("request", rf"{parameter}=(\w+)"))
 
 
-def url_id_parameter(request: str = "request") -> Column:
-    """The request cut down to the one parameter that ``url_click_id`` finds in it."""
-    return F.concat(F.lit(f"{URL_ID_PARAMETER}="), url_click_id(request))
+def url_id_parameter(parameter: str = URL_ID_PARAMETER) -> Column:
+    """``request`` cut down to the one parameter that ``url_click_id`` finds in it."""
+    return F.concat(F.lit(f"{parameter}="), url_click_id(parameter))
 
 
 def outbound_tags(file_name: str = "file_name") -> dict[str, Column]:

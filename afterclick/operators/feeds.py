@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterclick.functions.text import url_click_id
+from afterclick.functions.text import URL_ID_PARAMETER, url_click_id
 from afterclick.functions.times import wall_clock
 from afterclick.operators.activation import activations
+from afterclick.operators.bloom import screen
 from afterclick.operators.ledger import unreported
-from afterclick.operators.skew import join_salted
+from afterclick.operators.skew import join_skewed
 from afterclick.operators.windows import Windows
 
 
 @dataclass(frozen=True)
 class SecondaryAccount:
-    """The account at the secondary ad network: the name of its conversion goal, and its fixed offset from UTC."""
+    """The account at the secondary ad network: its goal's name, fixed offset from UTC, and id parameter in URLs."""
 
     conversion_name: str = "Repeat Activation"
     utc_offset_hours: int = 11
+    url_parameter: str = URL_ID_PARAMETER
+
+    def __post_init__(self) -> None:
+        if not self.conversion_name or self.utc_offset_hours not in range(-12, 15):
+            raise ValueError("an account needs a conversion name, and an offset of -12 to 14 whole hours")
+        if not re.fullmatch(r"[A-Za-z0-9_-]+", self.url_parameter):
+            raise ValueError(f"{self.url_parameter!r} is not the name of a URL parameter")
 
     def time_text(self, micros: str) -> Column:
         """An instant as the network wants it. The text sorts in time order."""
@@ -36,39 +45,42 @@ def last_touches(events: DataFrame, windows: Windows) -> DataFrame:
     One row per ``day``, ``user_id`` and ``click_id`` (null is one value), with ``ts_us`` and the number of events
     behind it as ``n_rows``. Ties are all kept.
     """
-    ends = activations(events, windows).selectExpr("day", "user_id", "last_us AS ts_us")
-    rows = windows.rows(events).select("user_id", "ts_us", "click_id", "first_day")
-    touches = join_salted(rows, ends, ["user_id", "ts_us"])
-    seen = touches.where("first_day <= day") if windows.schedule else touches
-    return seen.groupBy("day", "user_id", "click_id", "ts_us").agg(F.expr("count(*) AS n_rows"))
-
-
-def _with_url_ids(events: DataFrame, windows: Windows) -> DataFrame:
-    """The window events with the request, which may be many kilobytes, reduced to ``url_id`` before any shuffle."""
-    columns = ("user_id", "ts_us", "click_id", url_click_id().alias("url_id"), "first_day", "last_day")
-    return windows.rows(events).select(*columns)
+    ends, instant = activations(events, windows).selectExpr("day", "user_id", "last_us AS ts_us"), ["user_id", "ts_us"]
+    rows = screen(windows.rows(events), ends, instant).groupBy(*instant, "click_id", "first_day").count()
+    seen = join_skewed(rows, ends, instant).where("first_day <= day")
+    return seen.groupBy("day", "user_id", "click_id", "ts_us").agg(F.expr("sum(count) AS n_rows"))
 
 
-def url_clicks(events: DataFrame, windows: Windows) -> DataFrame:
+def url_clicks(events: DataFrame, windows: Windows, account: SecondaryAccount = DEFAULT_ACCOUNT) -> DataFrame:
     """Each window event of an activated user that has a URL id: ``day``, ``user_id``, ``url_id`` and ``ts_us``."""
-    rows = _with_url_ids(events, windows).where("url_id IS NOT NULL").drop("click_id")
+    columns = ("user_id", "ts_us", url_click_id(account.url_parameter).alias("url_id"), "first_day", "last_day")
+    rows = windows.rows(events).select(*columns).where("url_id IS NOT NULL")
     activated = activations(events, windows).select("day", "user_id")
     return windows.join(rows, activated).select("day", "user_id", "url_id", "ts_us")
 
 
-def offered_ids(events: DataFrame, windows: Windows) -> DataFrame:
-    """Every id that an activated user offers to a feed, found in one pass over the window.
+def offered_ids(events: DataFrame, windows: Windows, account: SecondaryAccount = DEFAULT_ACCOUNT) -> DataFrame:
+    """Every id that an activated user offers to a feed, found in one more pass over the window.
 
     One row per ``day``, ``user_id``, ``id`` and ``from_url``, with its latest time as ``ts_us``. URL ids come from any
     window event, even one before the sign-up. The other rows are the user's last touches.
+
+    An id is wanted if its user is activated and, for a click id, only at one ``instant``. Ids are screened by both and
+    merged before they are shuffled, so the join sees neither the bulk of the window nor any copies.
     """
-    activated = activations(events, windows).select("day", "user_id", "last_us")
+    activated = activations(events, windows).selectExpr("day", "user_id", "explode(array(last_us, NULL)) AS instant")
+    ids = (
+        windows.rows(events)
+        .withColumn("url_id", url_click_id(account.url_parameter))
+        .selectExpr("*", "inline(array((url_id AS id, bigint(NULL) AS instant), (click_id AS id, ts_us AS instant)))")
+        .where("id IS NOT NULL OR instant IS NOT NULL")
+    )
+    wanted = screen(ids, activated, ["user_id", "instant"])
+    merged = wanted.groupBy("user_id", "id", "instant", "first_day", "last_day").agg(F.expr("max(ts_us) AS ts_us"))
     return (
-        windows.join(_with_url_ids(events, windows), activated)
-        .where("url_id IS NOT NULL OR ts_us = last_us")
-        .selectExpr("*", "stack(2, url_id, true, click_id, false) AS (id, from_url)")
-        .where("if(from_url, id IS NOT NULL, ts_us = last_us)")
-        .groupBy("day", "user_id", "id", "from_url")
+        windows.join(merged, activated.withColumnRenamed("instant", "wanted_instant"), join_skewed)
+        .where("if(instant IS NULL, wanted_instant IS NULL, instant = wanted_instant)")
+        .groupBy("day", "user_id", "id", F.expr("instant IS NULL AS from_url"))
         .agg(F.expr("max(ts_us) AS ts_us"))
     )
 

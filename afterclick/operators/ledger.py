@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from afterclick.operators.bloom import screen
 from afterclick.operators.skew import join_skewed
 
 
@@ -28,15 +29,22 @@ def exported_clicks(feed: DataFrame, *kept: str) -> DataFrame:
     return feed.where("gclid IS NOT NULL").selectExpr("gclid AS click_id", *kept).distinct()
 
 
-def users_behind(feed: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The ledger shard of one feed shard: the users whom ``pairs`` ties to any of its click ids."""
-    return join_skewed(pairs, exported_clicks(feed), ["click_id"], "left_semi").select("user_id").distinct()
+def carriers_of(clicks: DataFrame, history: DataFrame) -> DataFrame:
+    """The ``carriers`` of the distinct ``clicks``, with their other columns. ``history`` is events, or carriers.
 
+    All history must be read, but it is screened by the clicks as it is scanned. Only what passes is aggregated.
+    """
+    return join_skewed(carriers(screen(history, clicks, ["click_id"])), clicks, ["click_id"])
 
-def users_behind_each_day(feeds: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The ledger shards of many feed shards, in one pass over ``pairs``."""
-    found = join_skewed(pairs, exported_clicks(feeds, "partition_day"), ["click_id"])
-    return found.select("user_id", "partition_day").distinct()
+
+def users_behind(feed: DataFrame, history: DataFrame) -> DataFrame:
+    """The ledger shard of one feed shard: the users whom ``history`` ties to any of its click ids."""
+    return carriers_of(exported_clicks(feed), history).select("user_id").distinct()
+
+
+def users_behind_each_day(feeds: DataFrame, history: DataFrame) -> DataFrame:
+    """The ledger shards of many feed shards, in one pass over ``history``."""
+    return carriers_of(exported_clicks(feeds, "partition_day"), history).select("user_id", "partition_day").distinct()
 
 
 def unreported(rows: DataFrame, ledger: DataFrame) -> DataFrame:

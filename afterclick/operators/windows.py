@@ -7,6 +7,7 @@ only after the shuffles.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -67,16 +68,16 @@ class Windows:
             rows = rows.where(first <= last)
         return rows.withColumns({"first_day": first, "last_day": last})
 
-    def join(self, rows: DataFrame, user_days: DataFrame) -> DataFrame:
+    def join(self, rows: DataFrame, user_days: DataFrame, by: Callable[..., DataFrame] = join_salted) -> DataFrame:
         """Pair each of ``user_days``, one row per ``user_id`` and ``day``, with the user's ``rows`` in that window.
 
         Days are grouped into periods one window long. A row's windows end in its own period or the next, so it is
-        compared with two periods' worth of days however long the user's history is.
+        compared with two periods' worth of days however long the user's history is. ``by`` is a join of ``skew``.
         """
         if self.days and len(self.days) == 1:
-            return join_salted(rows, user_days, ["user_id"])
+            return by(rows, user_days, ["user_id"])
         period = bucket("day", self.rule.lookback_days)
-        return join_salted(
+        return by(
             rows.withColumn("period", bucket("first_day", self.rule.lookback_days)),
             user_days.withColumn("period", F.explode(F.array(period - 1, period))),
             ["user_id", "period"],

@@ -2,6 +2,8 @@
 
 import contextlib
 import io
+import re
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,16 +11,16 @@ from pyspark.sql import functions as F
 from afterclick.catalog import entry_points
 from afterclick.days import DAY_US, WEEK_US
 from afterclick.operators import skew
-from afterclick.operators.activation import compress, goal_times
-from afterclick.operators.feeds import last_touches
-from afterclick.operators.ledger import carriers, users_behind
+from afterclick.operators.activation import activations, compress, goal_times
+from afterclick.operators.feeds import last_touches, offered_ids
+from afterclick.operators.ledger import users_behind
 from afterclick.operators.timeline import SLICE_US
 from afterclick.operators.windows import EVERY_DAY, Windows, usable
 from afterclick.plain_sql import plain_sql
 from afterclick.rule import PUBLISH, SIGN_UP
 from afterclick.sources.inputs import Inputs, adapt_events
 from afterclick.sources.schemas import SOURCE_COLUMNS
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, ordered
 
 N_ROWS = 300_000
 NO_BROADCAST = {
@@ -44,20 +46,71 @@ def hot_rows(spark):
     return spark.range(N_ROWS, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS key")
 
 
-def test_a_days_scans_skip_other_days_and_unused_columns(spark, sample_data):
-    lines = plan_of(last_touches(Inputs(spark, sample_data).events(), Windows.of_day("20240410"))).splitlines()
-    pushed, read = ([line for line in lines if line.startswith(label)] for label in ("PushedFilters", "ReadSchema"))
-    assert len(pushed) == 2
-    assert all("GreaterThanOrEqual(conversionTimestamp" in line for line in pushed)
-    assert all("LessThanOrEqual(conversionTimestamp" in line for line in pushed)
-    assert any("EqualTo(floodlightActivity" in line for line in pushed)
-    assert not any("floodlightEventRequestString" in line for line in read)
+def final_plan(rows):
+    """The lines of the plan that ran, in which a shuffle that was used twice appears once."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().executedPlan().treeString().splitlines()
 
 
-def test_the_ledger_reads_two_columns_of_the_history(spark, sample_data):
+def distinct_scans(rows):
+    return {re.sub(r"#\d+", "", line[line.index("FileScan") :]) for line in final_plan(rows) if "FileScan" in line}
+
+
+def rows_moved(spark, rows):
+    """The rows that computing a result reads from files, and those that it shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    rows.collect()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+    return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def test_a_days_scans_skip_other_days_and_unused_columns(spark, sample_data, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    scans = distinct_scans(last_touches(Inputs(spark, sample_data).events(), Windows.of_day("20240410")))
+    assert len(scans) == 2
+    assert all("GreaterThanOrEqual(conversionTimestamp" in scan for scan in scans)
+    assert all("LessThanOrEqual(conversionTimestamp" in scan for scan in scans)
+    assert any("EqualTo(floodlightActivity" in scan for scan in scans)
+    assert not any("floodlightEventRequestString" in scan for scan in scans)
+
+
+@pytest.mark.parametrize("feed", [last_touches, offered_ids])
+def test_a_feed_scans_twice_and_shuffles_little_beyond_finding_the_activations(spark, sample_data, configure, feed):
+    configure(NO_BROADCAST)
+    events, window = Inputs(spark, sample_data).events(), Windows.of_day("20240410")
+    _, to_activate = rows_moved(spark, activations(events, window))
+    n_read, n_shuffled = rows_moved(spark, feed(events, window))
+    assert n_read <= 2 * events.count() and n_shuffled - to_activate < window.rows(events).count() / 2
+
+
+def test_the_ledger_reads_two_columns_of_the_history_and_aggregates_only_the_days_clicks(spark, sample_data, configure):
+    configure(NO_BROADCAST)
     inputs = Inputs(spark, sample_data)
-    plan = plan_of(users_behind(inputs.stored_feed(), carriers(inputs.events())))
-    assert [name for name in SOURCE_COLUMNS if name in plan] == ["user_id", "conversionVisitExternalClickId"]
+    users = users_behind(inputs.stored_feed().where("partition_day = '20240409'"), inputs.events())
+    assert [name for name in SOURCE_COLUMNS if name in plan_of(users)] == ["user_id", "conversionVisitExternalClickId"]
+    n_read, n_shuffled = rows_moved(spark, users)
+    assert n_read >= inputs.events().count() and 0 < n_shuffled < n_read / 50
+
+
+def test_every_hot_key_is_salted_however_many_there_are(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    monkeypatch.setattr(skew, "_SAMPLE_SHARE", 1.0)
+    assert skew._salts_by_key_hash(spark.range(N_ROWS).selectExpr("id % 250 AS key"), ["key"]).count() == 250
+
+
+def test_a_flood_within_one_slice_is_judged_and_reaches_the_join_as_one_row(spark):
+    flood = f"if(id = 0, 1, if(id = 1, 2, {3 * DAY_US} - id % 50000))"
+    rows = spark.range(N_ROWS).selectExpr(
+        "'robot' AS who", f"timestamp_micros({flood}) AS at", f"if(id = 0, '{SIGN_UP}', '{PUBLISH}') AS what"
+    )
+    events = adapt_events(rows, user="who", time="at", activity="what").withColumn("click_id", F.lit("c"))
+    assert compress(Windows.of_day("19700104").rows(events)).count() == 3
+    assert ordered(last_touches(events, Windows.of_day("19700104"))) == [(3, "robot", "c", 3 * DAY_US, 5)]
 
 
 def test_a_busy_user_compresses_to_a_few_runs_per_slice(spark):
@@ -99,11 +152,13 @@ def test_salting_splits_copies_within_one_file_but_trusts_no_order_after_a_shuff
 
 
 @pytest.mark.parametrize(
-    "name", ["secondary_feed", "rolling_activations", "time_to_activation", "feed_source_reconciliation"]
+    "name",
+    ["secondary_feed", "activated_url_clicks", "rolling_activations", "time_to_activation", "feed_source_reconciliation"],
 )
 def test_salted_shuffle_joins_change_no_result(spark, awkward_data, configure, monkeypatch, name):
     configure(NO_BROADCAST)
     monkeypatch.setattr(skew, "_SALTS_PER_PARTITION", 1000)
+    monkeypatch.setattr(skew, "_SAMPLE_SHARE", 1.0)
     monkeypatch.setattr(skew, "_MIN_SAMPLED_PER_SALT", 1)
     query = entry_points()[name]
     assert_matches_sql(query(spark, awkward_data), plain_sql(query), awkward_data)
