@@ -47,7 +47,6 @@ _VALUE_FEATURES = (
     "days_since_publish",
 )
 
-_TREND_WEEKS = 4
 _TREND_DAMPING = 0.5
 
 
@@ -118,14 +117,14 @@ def conversion_value_model(
     return cases.where(is_scored).select("user_id", "future_publishes", publishes.alias("predicted_publishes"))
 
 
-def activation_forecast(spark: SparkSession, data_dir: DataDir, *, day: str = DEFAULT_DAY) -> DataFrame:
+def activation_forecast(spark: SparkSession, data_dir: DataDir, *, day: str = DEFAULT_DAY, weeks: int = 5) -> DataFrame:
     """Forecast each region's activated users on the seven days after ``day``, next to the ``actual_users``.
 
-    A single region is noisy, so the total is forecast and split by each region's share of the last five weeks. The
+    A single region is noisy, so the total is forecast and split by each region's share of the last ``weeks``. The
     total is last week's median plus a damped trend, the median change from one week to the next. Medians keep a
     promotion or an outage from being carried forward. No row timed after the start of ``day`` is used.
     """
-    today, days = day_number(day), DayRange(add_days(day, 1 - 7 * (_TREND_WEEKS + 1)), add_days(day, 7))
+    today, days = day_number(day), DayRange(add_days(day, 1 - 7 * weeks), add_days(day, 7))
     activated = activations(Inputs(spark, data_dir).events(), Windows(days), by=["region"])
     calendar = spark.range(days.numbers.start, days.numbers.stop, numPartitions=1).selectExpr("int(id) AS day")
     series = (
