@@ -9,14 +9,18 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
+from dataclasses import replace
 from datetime import datetime
-from typing import Any
+from types import UnionType
+from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import SparkSession
 
 from afterclick.catalog import entry_points
 from afterclick.days import DayRange
+from afterclick.plans.config import FeedConfig
 from afterclick.session import build_session
+from afterclick.sources.workspace import releasing_workspaces
 
 
 def day_range(text: str) -> DayRange:
@@ -25,12 +29,15 @@ def day_range(text: str) -> DayRange:
     return DayRange(first, last or first)
 
 
-def _option(default: Any) -> dict[str, Any]:
-    """How to parse an option, judged by its default."""
-    if isinstance(default, tuple):
-        return {"type": type(default[0]), "nargs": "+"}
-    parsers = {type(None): str, DayRange: day_range, datetime: datetime.fromisoformat}
-    return {"type": parsers.get(type(default), type(default))}
+def _option(kind: Any) -> dict[str, Any]:
+    """How to parse an option, judged by its annotation."""
+    if kind is bool:
+        return {"action": "store_true"}
+    if get_origin(kind) is UnionType:
+        return _option(get_args(kind)[0])
+    if get_origin(kind) in (tuple, Sequence):
+        return _option(get_args(kind)[0]) | {"nargs": "+"}
+    return {"type": {DayRange: day_range, datetime: datetime.fromisoformat, FeedConfig: FeedConfig.read}.get(kind, kind)}
 
 
 def _add_command(commands: Any, name: str, job: Callable) -> None:
@@ -38,9 +45,12 @@ def _add_command(commands: Any, name: str, job: Callable) -> None:
     command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
     command.add_argument("data_dir", nargs="+", help="folders of input tables; each is read from the first that has it")
     command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder, not to the screen")
+    kinds = get_type_hints(job)
     for parameter, default in (job.__kwdefaults__ or {}).items():
         flag = f"--{parameter.replace('_', '-')}"
-        command.add_argument(flag, default=default, help="default: %(default)s", **_option(default))
+        command.add_argument(flag, default=default, help="default: %(default)s", **_option(kinds[parameter]))
+    if "config" in kinds:
+        command.add_argument("--env", dest="config_env", help="the environment, in place of the configuration's")
     command.set_defaults(job=job)
 
 
@@ -52,8 +62,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _add_command(commands, name, job)
     options = vars(parser.parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
+    if env := options.pop("config_env", None):
+        options["config"] = replace(options["config"], env=env)
     with ExitStack() as cleanup:
-        result = job(SparkSession.getActiveSession() or cleanup.enter_context(build_session()), **options)
+        spark = SparkSession.getActiveSession() or cleanup.enter_context(build_session())
+        cleanup.enter_context(releasing_workspaces())
+        result = job(spark, **options)
         if save:
             result.write.parquet(save)
         else:

@@ -9,7 +9,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
+from typing import TypeVar
 from zoneinfo import ZoneInfo
 
 MINUTE_US = 60_000_000
@@ -17,11 +18,20 @@ HOUR_US = 60 * MINUTE_US
 DAY_US = 24 * HOUR_US
 WEEK_US = 7 * DAY_US
 
-# The day that jobs and reports work on when the caller names none.
+# The day that reports and trial runs work on when the caller names none.
 DEFAULT_DAY = "20240410"
 
 _EPOCH = date(1970, 1, 1)
 
+T = TypeVar("T")
+
+
+def named_or_trial(named: T | None, root: str | None, trial: T) -> T:
+    """The day or days that the caller named. Only a trial run, which has no ``root`` to harm, may leave them out."""
+    if named is None and root is not None:
+        raise ValueError("a job that writes to a root must be told which days to work on")
+    return trial if named is None else named
+
 
 def day_number(day: str) -> int:
     """Days since 1970-01-01. Raises ``ValueError`` unless ``day`` is eight ASCII digits forming a real date."""
@@ -103,6 +113,11 @@ class Schedule:
     zone: str = "Australia/Sydney"
     hour: int = 6
 
+    def start_us(self, day: str) -> int:
+        """When the day's run starts, in epoch microseconds."""
+        next_day = _EPOCH + timedelta(days=day_number(day) + 1)
+        return int(datetime.combine(next_day, time(self.hour), ZoneInfo(self.zone)).timestamp()) * 1_000_000
+
 
 DEFAULT_SCHEDULE = Schedule()
 

@@ -27,12 +27,16 @@ def payloads(feed: DataFrame, profiles: DataFrame, api: str = DEFAULT_API, env:
 
     ``missing_id`` flags the rows that lack the kind of click id which the profile uploads by.
     """
+    return with_payloads(feed, profiles, api, env).where("has_profile").drop("has_profile")
+
+
+def with_payloads(feed: DataFrame, profiles: DataFrame, api: str, env: str) -> DataFrame:
+    """As ``payloads``, but every row stays, and ``has_profile`` says whether there is such a profile."""
     profile = _flat_profiles(profiles).where((F.col("api") == api) & (F.col("env") == env))
     # A scalar subquery is one value by definition, so the feed is neither joined nor shuffled.
     rows = feed.withColumn("profile", profile.select(F.struct("idType", *PROFILE_FIELDS)).scalar())
     return (
-        rows.where("profile IS NOT NULL")
-        .select(*feed.columns, "profile.*")
+        rows.selectExpr(*feed.columns, "profile.*", "profile IS NOT NULL AS has_profile")
         .withColumn("missing_id", F.expr("gclid IS NULL OR idType IS DISTINCT FROM 'gclid'"))
         .withColumn(
             "payload",
@@ -46,10 +50,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``is_object``, ``gclid`` and ``timestampMicros``. The time must be 1 to 18 digits, quoted or not."""
     record, time = F.col("record"), F.col("record.timestampMicros")
     parsed = with_json_object(lines, "line", "gclid string, timestampMicros string", "record")
+    # The parser gives the number -0 as "0". Such a time changes when every "-0" of the line does.
+    probed = F.from_json(F.replace("line", F.lit("-0"), F.lit("-1")), "timestampMicros string")["timestampMicros"]
+    is_digits = F.when(time == "0", probed).otherwise(time).rlike(r"\A[0-9]{1,18}\z")
     fields = {
         "is_object": record.isNotNull(),
         "gclid": record["gclid"],
-        "timestampMicros": F.when(time.rlike(r"\A[0-9]{1,18}\z"), time.try_cast("bigint")),
+        "timestampMicros": F.when(is_digits, time.try_cast("bigint")),
     }
     return parsed.withColumns(fields).drop("record")
 

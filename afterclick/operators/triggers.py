@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from afterclick.days import check_day, yesterday
 from afterclick.functions.times import day_from_text, day_text, yesterday_in
 from afterclick.operators.skew import join_skewed
 
@@ -12,6 +15,15 @@ from afterclick.operators.skew import join_skewed
 YESTERDAY = "${yesterday}"
 
 
+def day_to_run(named: str | None, published_at: datetime | None, zone: str) -> str:
+    """The day of one start message: the one that it names, or else yesterday in its zone. Raises ``ValueError``."""
+    if named not in (None, YESTERDAY):
+        return check_day(named)
+    if published_at is None:
+        raise ValueError("name the day to run, or the time of its trigger")
+    return yesterday(published_at, zone)
+
+
 def resolve_triggers(messages: DataFrame) -> DataFrame:
     """One row per ``message_id``, with the ``partition_day`` it must run and its ``status``.
 

@@ -2,96 +2,169 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterclick.days import DEFAULT_DAY, DEFAULT_SCHEDULE, DayRange, check_day, yesterday
-from afterclick.operators.ledger import carriers, users_behind
-from afterclick.operators.triggers import resolve_triggers
+from afterclick.days import DEFAULT_DAY, DEFAULT_SCHEDULE, DayRange, add_days, check_day, named_or_trial
+from afterclick.operators.feeds import SecondaryAccount
+from afterclick.operators.ledger import users_behind
+from afterclick.operators.outbound import with_payloads
+from afterclick.operators.triggers import day_to_run, resolve_triggers
+from afterclick.plans.config import DEFAULT_CONFIG, FeedConfig
 from afterclick.plans.environment import Environment
 from afterclick.plans.feed_job import FeedJob
-from afterclick.sources.exports import DEFAULT_ENV
-from afterclick.sources.inputs import DataDir, Inputs
-
-# The scheduled start of the default day's run.
-DEFAULT_TRIGGER = datetime(2024, 4, 10, 20, tzinfo=timezone.utc)
+from afterclick.rule import UNDEFINED_USER, ActivationRule
+from afterclick.sources.inputs import DataDir, Inputs, stack
+
+# What trial runs work on: the scheduled start of the default day's run, and a second advertiser.
+_TRIAL_TRIGGER = datetime(2024, 4, 10, 20, tzinfo=timezone.utc)
+_TRIAL_ADVERTISER = FeedConfig(
+    name="drafts",
+    sources=("conversions_na", "conversions_emea", "conversions_latam"),
+    rule=ActivationRule(
+        signup="Floodlight - Landing Viewed",
+        publish="Floodlight - Draft Saved",
+        lookback_days=14,
+        min_repeats=3,
+        min_gap_hours=48,
+        placeholder_users=("", UNDEFINED_USER, "null"),
+    ),
+    account=SecondaryAccount("Repeat Draft", utc_offset_hours=-3, url_parameter="ord"),
+    env="test",
+)
 
 
 def primary_feed(
-    spark: SparkSession, data_dir: DataDir, *, day: str = DEFAULT_DAY, root: str | None = None, env: str = DEFAULT_ENV
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    day: str | None = None,
+    root: str | None = None,
+    config: FeedConfig = DEFAULT_CONFIG,
+    after_unfinished: bool = False,
 ) -> DataFrame:
     """Store one day's primary feed: the click ids at the last publish of activated users not reported before."""
-    stored = Environment(spark, root, env)
-    FeedJob.over(Inputs(spark, data_dir), stored).write_primary(day)
-    return stored.primary.read_shards(day)
+    day = check_day(named_or_trial(day, root, DEFAULT_DAY))
+    job = config.job(spark, data_dir, root, after_unfinished=after_unfinished)
+    job.write_primary(day)
+    return job.env.primary.read_shards(day)
 
 
 def ledger_delta(
-    spark: SparkSession, data_dir: DataDir, *, day: str = "20240409", root: str | None = None, env: str = DEFAULT_ENV
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    day: str | None = None,
+    root: str | None = None,
+    config: FeedConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Store who stands behind the clicks of one stored feed shard, so that later runs skip those users."""
-    inputs, stored = Inputs(spark, data_dir), Environment(spark, root, env)
-    shard = inputs.stored_feed().where(F.col("partition_day") == check_day(day))
-    stored.ledger.replace_shard(day, users_behind(shard, carriers(inputs.events())))
-    return stored.ledger.read_shards(day)
+    day = check_day(named_or_trial(day, root, add_days(DEFAULT_DAY, -1)))
+    job, shard = config.job(spark, data_dir, root), Inputs(spark, data_dir).stored_feed()
+    job.env.ledger.replace_shard(day, users_behind(shard.where(F.col("partition_day") == day), job.history))
+    job.env.mark_recorded(day)
+    return job.env.ledger.read_shards(day)
 
 
 def secondary_feed(
-    spark: SparkSession, data_dir: DataDir, *, day: str = DEFAULT_DAY, root: str | None = None, env: str = DEFAULT_ENV
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    day: str | None = None,
+    root: str | None = None,
+    config: FeedConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Store one day's secondary feed: activated users' URL ids and click ids, each with its latest time."""
-    stored = Environment(spark, root, env)
-    FeedJob(stored, Inputs(spark, data_dir).events()).write_secondary(day)
-    return stored.secondary.read_shards(day)
+    days = DayRange.starting(named_or_trial(day, root, DEFAULT_DAY))
+    job = config.job(spark, data_dir, root)
+    job.write_secondary(days)
+    return job.env.secondary.read_shards(*days)
 
 
 def daily_run(
     spark: SparkSession,
     data_dir: DataDir,
     *,
-    triggered_at: datetime = DEFAULT_TRIGGER,
+    day: str | None = None,
+    triggered_at: datetime | None = None,
     zone: str = DEFAULT_SCHEDULE.zone,
     root: str | None = None,
-    env: str = DEFAULT_ENV,
+    config: FeedConfig = DEFAULT_CONFIG,
+    after_unfinished: bool = False,
 ) -> DataFrame:
-    """Run the day before the trigger's date in its zone: both feeds, the ledger shard and both exports."""
-    days = DayRange.starting(yesterday(triggered_at, zone))
-    stored = Environment(spark, root, env)
-    FeedJob.over(Inputs(spark, data_dir), stored).run(days)
-    return stored.contents(days, secondary=True)
+    """Run ``day``, or the day before the trigger's date in its zone: both feeds, the ledger shard and both exports."""
+    days = DayRange.starting(day_to_run(day, triggered_at or (None if root else _TRIAL_TRIGGER), zone))
+    job = config.job(spark, data_dir, root, after_unfinished=after_unfinished)
+    job.run(days)
+    return job.env.contents(days, secondary=True)
+
+
+def configured_run(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    day: str | None = None,
+    root: str | None = None,
+    config: FeedConfig = _TRIAL_ADVERTISER,
+) -> DataFrame:
+    """Run a day for another advertiser, setting up its environment first if it is new.
+
+    Returns the three shards with what the configuration adds: the profile's activity id, and the conversion name.
+    """
+    day = check_day(named_or_trial(day, root, DEFAULT_DAY))
+    job, profiles = config.job(spark, data_dir, root), Inputs(spark, data_dir).upload_profiles()
+    job.env.set_up()
+    job.run(DayRange.starting(day))
+    shards = {
+        "primary": with_payloads(job.env.primary.read_shards(day), profiles, config.api, config.env).selectExpr(
+            "gclid AS id", "timestampMicros", "floodlightActivityId"
+        ),
+        "ledger": job.env.ledger.read_shards(day).selectExpr("user_id AS id"),
+        "secondary": job.env.secondary.read_shards(day).selectExpr(
+            "Microsoft_Click_ID AS id", "Conversion_Name", "Conversion_Time"
+        ),
+    }
+    return stack(rows.selectExpr(f"'{name}' output", f"'{day}' partition_day", "*") for name, rows in shards.items())
 
 
 def first_run_bootstrap(
-    spark: SparkSession, data_dir: DataDir, *, day: str = DEFAULT_DAY, root: str | None = None, env: str = DEFAULT_ENV
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    day: str | None = None,
+    root: str | None = None,
+    config: FeedConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Set up a new environment and make its first run, in which nobody is suppressed.
 
     Every deployment repeats the set-up, so it is repeated here before the feed and ledger tables are read back.
     """
-    days, stored = DayRange.starting(day), Environment(spark, root, env)
-    stored.set_up()
-    FeedJob(stored, Inputs(spark, data_dir).events()).run(days)
-    stored.set_up()
-    return stored.contents()
+    days = DayRange.starting(named_or_trial(day, root, DEFAULT_DAY))
+    job = replace(config.job(spark, data_dir, root), inherited_ledger=None)
+    job.env.set_up()
+    job.run(days)
+    job.env.set_up()
+    return job.env.contents()
 
 
 def daily_run_restart(
-    spark: SparkSession, data_dir: DataDir, *, day: str = DEFAULT_DAY, root: str | None = None, env: str = "drill"
+    spark: SparkSession, data_dir: DataDir, *, day: str | None = None, root: str | None = None, env: str = "drill"
 ) -> DataFrame:
     """Rehearse recovery on a copy of the stored feed and ledger, and return both tables afterwards.
 
     The day's run stops at the worst point, with its feed shard written but not its ledger shard. A second run, which
     knows only what is stored, then finishes the day without losing or doubling a conversion.
     """
-    days, inputs = DayRange.starting(day), Inputs(spark, data_dir)
-    stopped = Environment(spark, root, env)
+    days, inputs = DayRange.starting(named_or_trial(day, root, DEFAULT_DAY)), Inputs(spark, data_dir)
+    events, stopped = inputs.checked_events(), Environment(spark, root, env)
     stopped.load(inputs.stored_feed(), inputs.stored_ledger())
-    FeedJob(stopped, inputs.events()).write_primary(day)
+    FeedJob(stopped, events).write_primary(days.first)
 
     restarted = Environment(spark, stopped.root, env)
-    FeedJob(restarted, inputs.events()).resume(days)
+    FeedJob(restarted, events).resume(days)
     return restarted.contents()
 
 

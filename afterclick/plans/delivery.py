@@ -1,72 +1,107 @@
-"""Getting conversions to the ad networks: exporting the feeds, and preparing outbound files for the uploader."""
+"""Getting conversions to the ad networks: exporting the feeds, and preparing outbound files for the uploader.
+
+A job that is given ``days`` works on those alone, and replaces only their output. Without them it takes all that is
+stored.
+"""
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterclick.days import DEFAULT_DAY, DayRange
-from afterclick.functions.text import DEFAULT_BATCH_MB, batch_limit_bytes
-from afterclick.operators.outbound import accepted_records, assign_batches, classify_lines, payloads, rejected_lines
-from afterclick.plans.environment import Environment
-from afterclick.plans.feed_job import FeedJob
+from afterclick.days import DEFAULT_DAY, DEFAULT_SCHEDULE, DayRange, add_days, named_or_trial
+from afterclick.functions.text import DEFAULT_BATCH_MB, batch_limit_bytes, outbound_tags
+from afterclick.operators.outbound import (
+    accepted_records,
+    assign_batches,
+    classify_lines,
+    payloads,
+    rejected_lines,
+    with_payloads,
+)
+from afterclick.operators.triggers import day_to_run
+from afterclick.plans.config import DEFAULT_CONFIG, FeedConfig
 from afterclick.session import side_by_side
-from afterclick.sources.exports import DEFAULT_API, DEFAULT_ENV, replace_batch_files
+from afterclick.sources import schemas
+from afterclick.sources.exports import with_line_ids, write_batch_files
+from afterclick.sources.files import Folder, replacing
 from afterclick.sources.inputs import DataDir, Inputs, stack
-from afterclick.sources.shards import replace_table
+from afterclick.sources.shards import day_folders, during, no_rows, partition_writer, read_table
 from afterclick.sources.workspace import Workspace, output_folder
 
-_LAST_TWO_DAYS = DayRange("20240409", DEFAULT_DAY)
+_TRIAL_DAYS = DayRange(add_days(DEFAULT_DAY, -1), DEFAULT_DAY)
+_BATCH_BYTES = DEFAULT_BATCH_MB * 1_000_000
 
 
 def primary_feed_ndjson_export(
-    spark: SparkSession, data_dir: DataDir, *, root: str | None = None, env: str = DEFAULT_ENV, api: str = DEFAULT_API
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    days: DayRange | None = None,
+    root: str | None = None,
+    config: FeedConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Export every stored primary shard as newline-delimited JSON, routed by API, profile and day."""
-    export = Environment(spark, root, env, api).ndjson
-    export.replace_days(Inputs(spark, data_dir).stored_feed())
-    return export.read()
+    """Export stored primary shards as newline-delimited JSON, routed by API, profile and day."""
+    export = config.environment(spark, root).ndjson
+    export.replace_days(during(Inputs(spark, data_dir).stored_feed(), days))
+    return during(export.read(), days)
 
 
 def secondary_feed_csv_export(
     spark: SparkSession,
     data_dir: DataDir,
     *,
-    days: DayRange = _LAST_TWO_DAYS,
+    days: DayRange | None = None,
     root: str | None = None,
-    env: str = DEFAULT_ENV,
+    config: FeedConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Store each day's secondary shard, and publish them in order at the one CSV location that each day replaces."""
-    stored = Environment(spark, root, env)
-    job = FeedJob(stored, Inputs(spark, data_dir).events())
-    side_by_side(spark, *(partial(job.write_secondary, day) for day in days))
-    for day in days:
-        stored.csv.replace(stored.secondary.read_shards(day))
-    return stored.csv.read()
+    """Store each day's secondary shard, and publish them in order at the one CSV location that each day replaces.
+
+    A day older than the newest one stored before is not published.
+    """
+    days, job = named_or_trial(days, root, _TRIAL_DAYS), config.job(spark, data_dir, root)
+    newest = max(job.env.secondary.days(), default=days.first)
+    job.write_secondary(days)
+    for day in [day for day in days if day >= newest] or [newest]:
+        job.env.csv.replace(job.env.secondary.read_shards(day))
+    return job.env.csv.read()
 
 
 def upload_payloads(
-    spark: SparkSession, data_dir: DataDir, *, env: str = DEFAULT_ENV, api: str = DEFAULT_API
+    spark: SparkSession, data_dir: DataDir, *, days: DayRange | None = None, config: FeedConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Add the profile's constant upload fields to every stored conversion, and flag those without a click id."""
+    """Add the profile's constant upload fields to the stored conversions, and flag those without a click id."""
     inputs = Inputs(spark, data_dir)
-    feed = inputs.stored_feed().select("partition_day", "gclid", "timestampMicros")
-    return payloads(feed, inputs.upload_profiles(), api, env)
+    feed = during(inputs.stored_feed(), days).select("partition_day", "gclid", "timestampMicros")
+    return payloads(feed, inputs.upload_profiles(), config.api, config.env)
+
 
+def outbound_file_intake(
+    spark: SparkSession, data_dir: DataDir, *, days: DayRange | None = None, root: str | None = None
+) -> DataFrame:
+    """Store good outbound lines as upload records, by API, profile and day, and quarantine the rest with a reason.
 
-def outbound_file_intake(spark: SparkSession, data_dir: DataDir, *, root: str | None = None) -> DataFrame:
-    """Store good outbound lines as upload records, by API, profile and day, and quarantine the rest with a reason."""
+    A file whose name has no day is taken only when no ``days`` are given.
+    """
     inputs, root = Inputs(spark, data_dir), output_folder(spark, root, "intake")
-    with Workspace(spark) as work:
-        classified = work.store(classify_lines(inputs.outbound_lines(), inputs.upload_profiles()))
-        tables = side_by_side(
+    folders = day_folders("upload_records", days, depth=2), day_folders("quarantined_lines", days)
+    with Workspace(spark) as work, replacing(spark, root, *folders) as staged:
+        classified = work.store(classify_lines(_outbound_lines(inputs, days), inputs.upload_profiles()))
+        accepted = partition_writer(accepted_records(classified), "api", "env", "partition_day")
+        rejected = partition_writer(rejected_lines(classified), "partition_day")
+        side_by_side(
             spark,
-            partial(replace_table, accepted_records(classified), root, "upload_records", "api", "env", "partition_day"),
-            partial(replace_table, rejected_lines(classified), root, "quarantined_lines"),
+            partial(accepted.parquet, f"{staged}/upload_records"),
+            partial(rejected.parquet, f"{staged}/quarantined_lines"),
         )
-    return stack(tables).selectExpr(
+    stored = (
+        read_table(spark, f"{root}/{name}", f"{schemas.UPLOAD_RECORD}, status string")
+        for name in ("upload_records", "quarantined_lines")
+    )
+    return during(stack(stored), days).selectExpr(
         "line_id",
         "api",
         "env",
@@ -78,43 +113,102 @@ def outbound_file_intake(spark: SparkSession, data_dir: DataDir, *, root: str |
     )
 
 
-def upload_batches(spark: SparkSession, data_dir: DataDir, *, root: str | None = None) -> DataFrame:
+def upload_batches(
+    spark: SparkSession, data_dir: DataDir, *, days: DayRange | None = None, root: str | None = None
+) -> DataFrame:
     """Split each outbound file into batches within the size limit in its name, and set oversized lines aside.
 
-    A batch is the one file in ``root/outbound_batches/batches/file=<MD5 of the file name>/batch_id=<n>``.
+    A batch is the one file in ``root/outbound_batches/batches/partition_day=…/file=<MD5 of its name>/batch_id=…``.
     """
-    lines = Inputs(spark, data_dir).outbound_lines().drop("landed_at").withColumn("file", F.md5("file_name"))
+    lines = _outbound_lines(Inputs(spark, data_dir), days).withColumn("file", F.md5("file_name"))
+    assigned = Workspace(spark).store(assign_batches(lines, "file", batch_limit_bytes()))
     folder = f"{output_folder(spark, root, 'batches')}/outbound_batches"
-    return _store_batches(lines, "file", batch_limit_bytes(), folder).drop("line", "file")
+    _replace_batches(assigned, days, folder, "oversized_lines", "file")
+    return assigned.drop("line", "file", "partition_day")
 
 
 def payload_batches(
     spark: SparkSession,
     data_dir: DataDir,
     *,
-    limit_bytes: int = DEFAULT_BATCH_MB * 1_000_000,
+    days: DayRange | None = None,
+    limit_bytes: int = _BATCH_BYTES,
     root: str | None = None,
-    env: str = DEFAULT_ENV,
-    api: str = DEFAULT_API,
+    config: FeedConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Pack each stored day's payloads into upload-ready files, without the detour through an outbound file.
+    """Pack stored days' payloads into upload-ready files, without the detour through an outbound file.
 
-    Conversions without a click id cannot be uploaded and are left out. Returns one row per batch.
+    Returns a row per batch, and one per day and ``status`` for the conversions that were quarantined instead.
     """
-    sendable = upload_payloads(spark, data_dir, env=env, api=api).where("NOT missing_id")
-    lines = sendable.selectExpr("monotonically_increasing_id() AS line_id", "payload AS line", "partition_day")
-    folder = f"{Environment(spark, root, env, api).folder}/payload_batches/api={api}"
-    batched = _store_batches(lines, "partition_day", F.lit(limit_bytes), folder).where("batch_id IS NOT NULL")
+    inputs = Inputs(spark, data_dir)
+    feed, folder = during(inputs.stored_feed(), days), _payload_folder(config.environment(spark, root).folder, config)
+    packed = Workspace(spark).store(_pack_payloads(feed, inputs.upload_profiles(), config, limit_bytes))
+    _replace_batches(packed, days, folder, "quarantine")
     sizes = ("count(*) AS n_payloads", "sum(line_bytes) AS n_bytes")
-    return batched.groupBy("partition_day", "batch_id").agg(*map(F.expr, sizes))
+    return packed.groupBy("partition_day", "status", "batch_id").agg(*map(F.expr, sizes))
 
 
-def _store_batches(lines: DataFrame, file: str, limit_bytes: Column, folder: str) -> DataFrame:
-    """Store where each line goes as ``lines``, and from that write ``batches`` and ``oversized_lines``."""
-    assigned = replace_table(assign_batches(lines, file, limit_bytes), folder, "lines")
-    side_by_side(
-        lines.sparkSession,
-        partial(replace_batch_files, assigned.where("batch_id IS NOT NULL"), folder, file),
-        partial(replace_table, assigned.where("batch_id IS NULL").drop("batch_id"), folder, "oversized_lines"),
+def daily_delivery(
+    spark: SparkSession,
+    data_dir: DataDir,
+    *,
+    day: str | None = None,
+    triggered_at: datetime | None = None,
+    zone: str = DEFAULT_SCHEDULE.zone,
+    limit_bytes: int = _BATCH_BYTES,
+    root: str | None = None,
+    config: FeedConfig = DEFAULT_CONFIG,
+    after_unfinished: bool = False,
+) -> DataFrame:
+    """Run the day that a start message names, and deliver it alone: feed, ledger, outbound file and upload batches.
+
+    Returns what the day's batch files and quarantine hold, one row per conversion.
+    """
+    day = day_to_run(day or (None if root or triggered_at else _TRIAL_DAYS.first), triggered_at, zone)
+    job = config.job(spark, data_dir, root, with_secondary=False, after_unfinished=after_unfinished)
+    days, profiles = DayRange.starting(day), Inputs(spark, data_dir).upload_profiles()
+    job.run(days)
+    folder = _payload_folder(job.env.folder, config)
+    with Workspace(spark) as work:
+        packed = work.store(_pack_payloads(job.env.ndjson.read_day(day), profiles, config, limit_bytes))
+        _replace_batches(packed, days, folder, "quarantine")
+
+    batches, schema = f"{folder}/batches/partition_day={day}", "payload string, batch_id bigint"
+    lines = spark.read.schema(schema).text(batches) if Folder(spark, batches).exists() else no_rows(spark, schema)
+    sent = lines.withColumn("sent", F.from_json("payload", f"{schemas.PRIMARY_FEED}, floodlightActivityId string"))
+    held = read_table(spark, f"{folder}/quarantine/partition_day={day}", f"{schemas.PRIMARY_FEED}, status string")
+    delivered = stack([held, sent.selectExpr("sent.*", "'batched' AS status", "payload", "batch_id")])
+    return delivered.select(F.lit(day).alias("partition_day"), "*")
+
+
+def _outbound_lines(inputs: Inputs, days: DayRange | None) -> DataFrame:
+    lines = inputs.outbound_lines().drop("landed_at")
+    return during(lines.withColumn("partition_day", outbound_tags()["partition_day"]), days)
+
+
+def _payload_folder(environment_folder: str, config: FeedConfig) -> str:
+    return f"{environment_folder}/payload_batches/api={config.api}"
+
+
+def _pack_payloads(feed: DataFrame, profiles: DataFrame, config: FeedConfig, limit_bytes: int) -> DataFrame:
+    """Each conversion's payload ``line``, with its ``batch_id`` or else the ``status`` that says why it has none."""
+    fault = "CASE WHEN NOT has_profile THEN 'unknown_profile' WHEN coalesce(gclid, '') = '' THEN 'missing_id' END"
+    rows = with_payloads(feed, profiles, config.api, config.env).selectExpr(
+        "partition_day", "gclid", "timestampMicros", "payload AS line", f"{fault} AS status"
     )
-    return assigned
+    lines = with_line_ids(rows.where("status IS NULL"), "partition_day")
+    assigned = assign_batches(lines, "partition_day", F.lit(limit_bytes))
+    outcome = F.expr("if(batch_id IS NULL, 'oversized', 'batched')")
+    return stack([assigned.withColumn("status", outcome), rows.where("status IS NOT NULL")])
+
+
+def _replace_batches(assigned: DataFrame, days: DayRange | None, folder: str, rest: str, *file: str) -> None:
+    """Write the days' lines as ``batches``, and those without a batch as the table ``rest``."""
+    spark = assigned.sparkSession
+    batched, others = assigned.where("batch_id IS NOT NULL"), assigned.where("batch_id IS NULL").drop("batch_id")
+    with replacing(spark, folder, day_folders("batches", days), day_folders(rest, days)) as staged:
+        side_by_side(
+            spark,
+            partial(write_batch_files, batched, f"{staged}/batches", "partition_day", *file),
+            partial(partition_writer(others, "partition_day").parquet, f"{staged}/{rest}"),
+        )

@@ -5,15 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from afterclick.days import DayRange
+from afterclick.operators.ledger import carriers
 from afterclick.session import side_by_side, tuned
 from afterclick.sources import schemas
 from afterclick.sources.exports import DEFAULT_API, DEFAULT_ENV, CsvExport, NdjsonExport, check_label
 from afterclick.sources.files import Folder
 from afterclick.sources.inputs import stack
 from afterclick.sources.shards import ShardedTable, during
+from afterclick.sources.tables import KeyedTable
 from afterclick.sources.workspace import output_folder
 
-_STARTED, _FINISHED = "started", "finished"
+# A day is recorded once its ledger shard agrees with its feed, and finished once everything else is written too.
+_STARTED, _RECORDED, _FINISHED = "started", "recorded", "finished"
+
+
+def click_carriers(spark: SparkSession, folder: str) -> KeyedTable:
+    """The table in ``folder`` of who carried which click id since when."""
+    return KeyedTable(spark, folder, "pairs", schemas.event_schema(("click_id", "user_id", "loaded_at")), carriers)
 
 
 class Environment:
@@ -49,9 +57,20 @@ class Environment:
         """Record that all of the day's shards and exports are written."""
         self._marks.write_text(day, _FINISHED)
 
-    def was_stopped(self, day: str) -> bool:
-        """Whether the day's run was started but not finished."""
-        return self._marks.read_text(day) not in (None, _FINISHED)
+    def mark_recorded(self, day: str) -> None:
+        """Record that the day's ledger shard was written on its own."""
+        if self._marks.read_text(day) != _FINISHED:
+            self._marks.write_text(day, _RECORDED)
+
+    def stopped_before(self, day: str) -> str | None:
+        """The last day that was run before this one, if its users may be missing from the ledger."""
+        last = max((marked for marked in self._marks.find("[0-9]*") if marked < day), default=None)
+        return last if last and self._marks.read_text(last) not in (_RECORDED, _FINISHED) else None
+
+    def publish_secondary(self, day: str) -> None:
+        """Make the day's secondary shard the CSV export, unless a later day is stored: its consumer wants the newest."""
+        if day >= max(self.secondary.days()):
+            self.csv.replace(self.secondary.read_shards(day))
 
     def unfinished(self, days: DayRange) -> DayRange | None:
         """The rest of ``days`` from the first unfinished one. Later days depend on it, so they count as unfinished."""
@@ -67,4 +86,4 @@ class Environment:
         if secondary:
             columns = ("'secondary' AS output", "partition_day", "Microsoft_Click_ID AS id", "Conversion_Time")
             tables.append(self.secondary.read().selectExpr(*columns))
-        return during(stack(tables), days) if days else stack(tables)
+        return during(stack(tables), days)

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterclick.days import DayRange, Schedule, add_days, day_number
+from afterclick.days import DayRange, Schedule, day_number
 from afterclick.functions.times import first_run_seeing
 from afterclick.operators.feeds import (
     DEFAULT_ACCOUNT,
@@ -21,8 +21,7 @@ from afterclick.operators.feeds import (
     secondary_rows,
     touches_among,
 )
-from afterclick.operators.ledger import carriers, unreported, users_behind
-from afterclick.operators.skew import join_skewed
+from afterclick.operators.ledger import carriers_of, unreported, users_behind
 from afterclick.operators.windows import Windows
 from afterclick.plans.environment import Environment
 from afterclick.rule import DEFAULT_RULE, ActivationRule
@@ -46,6 +45,9 @@ class FeedJob:
 
     A ledger shard needs everyone who ever carried a click id, which takes a scan of all history. ``click_carriers``
     spares that scan: a current table of ``operators.ledger.carriers``, such as ``stream_click_carriers`` keeps.
+
+    After a day that stopped before its ledger shard, its users would be reported again. The job refuses to go on from
+    there, unless ``after_unfinished`` allows it.
     """
 
     env: Environment
@@ -57,11 +59,18 @@ class FeedJob:
     schedule: Schedule | None = None
     with_secondary: bool = True
     with_exports: bool = True
+    after_unfinished: bool = False
 
     @classmethod
     def over(cls, inputs: Inputs, env: Environment, **options: Any) -> FeedJob:
         """The job for a data folder's events. It inherits the folder's ledger, if there is one."""
-        return cls(env, inputs.events(), inputs.stored_ledger() if inputs.has_stored_ledger() else None, **options)
+        ledger = inputs.stored_ledger() if inputs.has_stored_ledger() else None
+        return cls(env, inputs.checked_events(), ledger, **options)
+
+    @property
+    def history(self) -> DataFrame:
+        """The rows that tie users to click ids."""
+        return self.events if self.click_carriers is None else self.click_carriers
 
     def ledger_before(self, day: str) -> DataFrame:
         """Everyone whom the day's primary feed must skip.
@@ -73,8 +82,10 @@ class FeedJob:
             ledger = ledger.unionByName(self.env.ledger.lacking(self.inherited_ledger))
         elif not self.env.ledger.exists():
             raise FileNotFoundError(f"there is no ledger in {self.env.folder}; set the environment up first")
-        if self.env.was_stopped(add_days(day, -1)):
-            _log.warning("the run before %s did not finish, so its users may be reported again", day)
+        if stopped := self.env.stopped_before(day):
+            if not self.after_unfinished:
+                raise RuntimeError(f"the run of {stopped} did not finish; run it again before {day}")
+            _log.warning("the run of %s did not finish, so its users may be reported again", stopped)
         return before(ledger, day)
 
     def write_primary(self, day: str) -> None:
@@ -84,28 +95,31 @@ class FeedJob:
         self.env.mark_started(days)
         self.env.primary.replace_shard(day, rows)
 
-    def write_secondary(self, day: str) -> None:
-        """Replace the day's secondary shard, and nothing else."""
-        self._secondary_steps(day, offered_ids(self.events, self._windows(DayRange(day, day))), export=False)
+    def write_secondary(self, days: DayRange) -> None:
+        """Replace the days' secondary shards, from one pass over the events, and nothing else."""
+        offers = offered_ids(self.events, self._windows(days), self.account)
+        with Workspace(self.env.spark) as work:
+            offers = work.store(offers, "day") if len(days) > 1 else offers
+            side_by_side(self.env.spark, *(partial(self._secondary_steps, day, offers, export=False) for day in days))
 
     def run(self, days: DayRange) -> None:
         """Run every day of the range, each suppressed by the ledger that the days before it built.
 
         Only the suppression is sequential. The events are reduced once for all days, and the loop over days works on
-        those small tables. The CSV export has room for one day, so it gets the last.
+        those small tables. The CSV export has room for one day, so it gets the last, if no later one is stored.
         """
         windows, ledger = self._windows(days), self.ledger_before(days.first)
         by_day = ["day"] if len(days) > 1 else []
         self.env.mark_started(days)
         with Workspace(self.env.spark) as work:
-            offers = work.store(offered_ids(self.events, windows), *by_day) if self.with_secondary else None
+            offers = None
+            if self.with_secondary:
+                offers = work.store(offered_ids(self.events, windows, self.account), *by_day)
             touches = last_touches(self.events, windows) if offers is None else touches_among(offers)
-            candidates = unreported(touches, ledger)
-            pairs = carriers(self.events) if self.click_carriers is None else self.click_carriers
+            candidates, pairs = unreported(touches, ledger), self.history
             if by_day:
                 candidates = work.store(candidates, *by_day)
-                clicks = candidates.select("click_id").distinct()
-                pairs = work.store(join_skewed(pairs, clicks, ["click_id"], "left_semi"))
+                pairs = work.store(carriers_of(candidates.select("click_id").distinct(), pairs))
 
             done: list[str] = []
             for day in days:
@@ -140,4 +154,4 @@ class FeedJob:
         rows = secondary_rows(offers.where(f"day = {day_number(day)}"), self.account)
         self.env.secondary.replace_shard(day, rows.drop("day"))
         if export:
-            self.env.csv.replace(self.env.secondary.read_shards(day))
+            self.env.publish_secondary(day)

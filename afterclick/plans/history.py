@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from afterclick.days import DEFAULT_DAY, DEFAULT_SCHEDULE, DayRange
+from afterclick.days import DEFAULT_DAY, DEFAULT_SCHEDULE, DayRange, named_or_trial
+from afterclick.functions.times import day_at_or_after, day_text
 from afterclick.operators.compare import count_sides
 from afterclick.operators.feeds import offered_ids, secondary_rows
-from afterclick.operators.windows import EVERY_DAY, name_days
+from afterclick.operators.windows import Windows, name_days
+from afterclick.plans.config import DEFAULT_CONFIG, FeedConfig
 from afterclick.plans.environment import Environment
-from afterclick.plans.feed_job import FeedJob
 from afterclick.sources.exports import DEFAULT_ENV
 from afterclick.sources.inputs import DataDir, Inputs
 from afterclick.sources.shards import during
 
+# What trial runs work on.
 _WEEK_AHEAD = DayRange.starting(DEFAULT_DAY, 7)
 _WEEK_BEHIND = DayRange("20240403", "20240409")
 
+_SHARDS_ONLY = {"with_secondary": False, "with_exports": False}
+
 
 def history_import(
     spark: SparkSession, data_dir: DataDir, *, root: str | None = None, env: str = DEFAULT_ENV
@@ -31,58 +37,77 @@ def backfill_days(
     spark: SparkSession,
     data_dir: DataDir,
     *,
-    days: DayRange = _WEEK_AHEAD,
+    days: DayRange | None = None,
     root: str | None = None,
-    env: str = DEFAULT_ENV,
+    config: FeedConfig = DEFAULT_CONFIG,
+    force: bool = False,
+    after_unfinished: bool = False,
 ) -> DataFrame:
-    """Catch up missed runs in order. Called again after a stop, it goes on at the first unfinished day."""
-    stored = Environment(spark, root, env)
-    FeedJob.over(Inputs(spark, data_dir), stored).resume(days)
-    return stored.contents(days, secondary=True)
+    """Catch up missed runs in order. Called again after a stop, it goes on at the first unfinished day.
+
+    With ``force``, finished days are run again too, as they must be when their source rows have changed.
+    """
+    days = named_or_trial(days, root, _WEEK_AHEAD)
+    job = config.job(spark, data_dir, root, after_unfinished=after_unfinished)
+    if force:
+        job.run(days)
+    else:
+        job.resume(days)
+    return job.env.contents(days, secondary=True)
 
 
 def replay_as_loaded(
     spark: SparkSession,
     data_dir: DataDir,
     *,
-    days: DayRange = _WEEK_AHEAD,
+    days: DayRange | None = None,
     root: str | None = None,
-    env: str = "replay",
+    config: FeedConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Reproduce what live runs would have sent, each seeing only the rows loaded by its start. Nothing is exported."""
-    inputs, stored = Inputs(spark, data_dir), Environment(spark, root, env)
-    FeedJob.over(inputs, stored, schedule=DEFAULT_SCHEDULE, with_secondary=False, with_exports=False).run(days)
-    return stored.contents(days)
+    """Reproduce what live runs would have sent, each seeing only the rows loaded by its start.
+
+    The shards go to the environment ``replay``, and nothing is exported.
+    """
+    days = named_or_trial(days, root, _WEEK_AHEAD)
+    job = replace(config, env="replay").job(spark, data_dir, root, schedule=DEFAULT_SCHEDULE, **_SHARDS_ONLY)
+    job.run(days)
+    return job.env.contents(days)
 
 
 def feed_restatement(
     spark: SparkSession,
     data_dir: DataDir,
     *,
-    days: DayRange = _WEEK_BEHIND,
+    days: DayRange | None = None,
     root: str | None = None,
-    env: str = "restated",
+    config: FeedConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Run past days again on today's source rows, and list the conversions to add or retract.
 
-    A conversion is listed if its number of ``stored_rows`` differs from its number of ``new_rows``.
+    The shards go to the environment ``restated``. A conversion is listed if its number of ``stored_rows`` differs from
+    its number of ``new_rows``.
     """
-    inputs, restated = Inputs(spark, data_dir), Environment(spark, root, env)
-    FeedJob.over(inputs, restated, with_secondary=False, with_exports=False).run(days)
+    days = named_or_trial(days, root, _WEEK_BEHIND)
+    job = replace(config, env="restated").job(spark, data_dir, root, **_SHARDS_ONLY)
+    job.run(days)
     return count_sides(
         ["partition_day", "gclid", "timestampMicros"],
-        stored_rows=during(inputs.stored_feed(), days),
-        new_rows=during(restated.primary.read(), days),
+        stored_rows=during(Inputs(spark, data_dir).stored_feed(), days),
+        new_rows=during(job.env.primary.read(), days),
     ).where("stored_rows <> new_rows")
 
 
 def rolling_secondary_feed(
-    spark: SparkSession, data_dir: DataDir, *, root: str | None = None, env: str = DEFAULT_ENV
+    spark: SparkSession, data_dir: DataDir, *, root: str | None = None, config: FeedConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Rebuild the secondary shards of every day in one job. No ledger applies, so days don't depend on each other.
 
-    A day without an activation keeps any shard that it has, since its events may merely have expired.
+    A day that no longer has an activation loses its shard. Only the days before the earliest event keep theirs, since
+    their events may merely have expired.
     """
-    table = Environment(spark, root, env).secondary
-    table.replace_shards(name_days(secondary_rows(offered_ids(Inputs(spark, data_dir).events(), EVERY_DAY))))
-    return table.read().select("partition_day", "Microsoft_Click_ID", "Conversion_Time")
+    job = config.job(spark, data_dir, root)
+    (first_day,) = job.events.agg(day_text(day_at_or_after("min(ts_us)"))).first()
+    if first_day:
+        offers = offered_ids(job.events, Windows(rule=config.rule), config.account)
+        job.env.secondary.replace_from(first_day, name_days(secondary_rows(offers, config.account)))
+    return job.env.secondary.read().select("partition_day", "Microsoft_Click_ID", "Conversion_Time")

@@ -12,12 +12,16 @@ from afterclick.days import DEFAULT_DAY, midnight_us
 from afterclick.functions.times import day_of, day_text, instant
 from afterclick.rule import DEFAULT_RULE
 from afterclick.session import side_by_side
+from afterclick.sources.files import Folder, replacing
 from afterclick.sources.inputs import DataDir, Inputs, stack
-from afterclick.sources.schemas import REGIONAL_TABLES, event_schema
-from afterclick.sources.shards import replace_table
+from afterclick.sources.schemas import REGIONAL, REGIONAL_TABLES, event_schema
+from afterclick.sources.shards import partition_writer, read_table, replace_table
 from afterclick.sources.tables import KeyedTable
 from afterclick.sources.workspace import output_folder
 
+_CONSOLIDATED = ("consolidated_events", "quarantined_events")
+_CONSOLIDATED_SCHEMA = f"region string, {REGIONAL}, status string, partition_day string"
+
 # Of an event's versions, the greatest in this order is current. Nulls rank lowest.
 _VERSION_ORDER = (
     "loaded_at",
@@ -48,11 +52,14 @@ def source_consolidation(spark: SparkSession, data_dir: DataDir, *, root: str |
     )
     day = day_text(day_of("unix_micros(conversionTimestamp)"))
     rows = inputs.regional_rows().withColumns({"status": status, "partition_day": day})
-    tables = side_by_side(
-        spark,
-        partial(replace_table, rows.where("status = 'ok'"), root, "consolidated_events", "partition_day"),
-        partial(replace_table, rows.where("status <> 'ok'"), root, "quarantined_events"),
-    )
+    # One write, and so one scan, fills both tables. They are its two top-level folders until they are put in place.
+    table = F.when(F.col("status") == "ok", _CONSOLIDATED[0]).otherwise(_CONSOLIDATED[1])
+    with replacing(spark, root, *_CONSOLIDATED) as staged:
+        partition_writer(rows.withColumn("table", table), "table", "partition_day").parquet(staged)
+        written = Folder(spark, staged)
+        for name in written.find("table=*"):
+            written.move(name, name.removeprefix("table="))
+    tables = (read_table(spark, f"{root}/{name}", _CONSOLIDATED_SCHEMA) for name in _CONSOLIDATED)
     counts = ("count(*) AS n_rows", "count(DISTINCT conversionVisitExternalClickId) AS n_click_ids")
     return stack(tables).groupBy("region", "partition_day", "status").agg(*map(F.expr, counts))
 
@@ -88,7 +95,7 @@ def conversions_upsert(
     spark: SparkSession, data_dir: DataDir, *, day: str = DEFAULT_DAY, root: str | None = None
 ) -> DataFrame:
     """Store the current version of each event loaded before ``day``, then merge in the later loads."""
-    events = Inputs(spark, data_dir).events()
+    events = Inputs(spark, data_dir).checked_events()
     is_later = F.coalesce(F.col("loaded_at") >= instant(midnight_us(day)), F.lit(False))
     current = CurrentEvents(spark, output_folder(spark, root, "upsert"))
     current.merge(events.where(~is_later), f"before-{day}")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from afterclick.days import DEFAULT_DAY
 from afterclick.operators.bloom import build_filter, probe_filter
 from afterclick.operators.compare import count_sides
-from afterclick.operators.ledger import carriers, listed_days, users_behind_each_day
+from afterclick.operators.ledger import listed_days, users_behind_each_day
 from afterclick.operators.windows import Windows
 from afterclick.sources.inputs import DataDir, Inputs
 from afterclick.sources.shards import before, replace_table, shard_days
@@ -21,7 +21,7 @@ class CompactLedger:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         schema = "user_id string, days array<string>"
-        self._table = KeyedTable(spark, root, "compact_ledger", schema, listed_days, max_parts=1)
+        self._table = KeyedTable(spark, root, "compact_ledger", schema, listed_days)
 
     def merge(self, shards: DataFrame) -> None:
         """Insert new users and update known ones. If this stops midway, the previous table stays readable."""
@@ -48,7 +48,7 @@ def ledger_merge(
 def ledger_rebuild(spark: SparkSession, data_dir: DataDir, *, root: str | None = None) -> DataFrame:
     """Rebuild every ledger shard from the stored feeds, and show which stored entries are ``missing`` or ``extra``."""
     inputs = Inputs(spark, data_dir)
-    expected = users_behind_each_day(inputs.stored_feed(), carriers(inputs.events()))
+    expected = users_behind_each_day(inputs.stored_feed(), inputs.checked_events())
     rebuilt = replace_table(expected, output_folder(spark, root, "ledger"), "rebuilt_ledger", "partition_day")
     sides = count_sides(["partition_day", "user_id"], expected=rebuilt, stored=inputs.stored_ledger())
     status = "CASE WHEN stored = 0 THEN 'missing' WHEN expected = 0 THEN 'extra' ELSE 'both' END AS status"

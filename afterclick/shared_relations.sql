@@ -81,6 +81,7 @@ WITH tracked AS (
            tags.api = 'CM' AND tags.env = 'prod' AND tags.size = '4' AS is_regular, record IS NOT NULL AS is_object,
            record ->> 'gclid' AS gclid,
            CASE WHEN regexp_full_match(record ->> 'timestampMicros', '[0-9]{1,18}')
+                     AND NOT regexp_matches(record, '"timestampMicros"\s*:\s*-0\s*[,}]')
                 THEN TRY_CAST(record ->> 'timestampMicros' AS BIGINT) END AS timestampMicros
     FROM (SELECT line_id,
                  regexp_extract(file_name, '^outbound/API\[([A-Za-z]+)\]_config\[([A-Za-z]+)\]'

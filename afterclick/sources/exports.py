@@ -11,7 +11,7 @@ from afterclick.days import check_day
 from afterclick.functions.text import captured, regular_file_name
 from afterclick.session import shuffle_partitions
 from afterclick.sources import schemas
-from afterclick.sources.files import Folder
+from afterclick.sources.files import Folder, replacing
 from afterclick.sources.shards import no_rows, partition_writer
 
 # The upload API and the profile that exports are labelled with unless the caller names others.
@@ -19,6 +19,9 @@ DEFAULT_API = "CM"
 DEFAULT_ENV = "prod"
 
 OUTBOUND_FOLDER = "outbound"
+_CSV_FOLDER = "secondary_feed.csv"
+# The copies of a line are numbered in runs of this many.
+_COPIES_PER_RUN = 100_000
 
 # RFC 4180 quoting. By default Spark trims fields, escapes with a backslash and writes empty text as "".
 _CSV_OPTIONS = {
@@ -45,7 +48,7 @@ class NdjsonExport:
     def __init__(self, spark: SparkSession, root: str, api: str = DEFAULT_API, env: str = DEFAULT_ENV) -> None:
         self.spark = spark
         self.path = f"{root}/{OUTBOUND_FOLDER}"
-        self._route = f"{self.path}/api={check_label(api)}/env={check_label(env)}"
+        self._root, self._route = root, f"{OUTBOUND_FOLDER}/api={check_label(api)}/env={check_label(env)}"
 
     @staticmethod
     def _lines(feed: DataFrame, *kept: str) -> DataFrame:
@@ -53,12 +56,21 @@ class NdjsonExport:
         return feed.select(line.alias("line"), *kept)
 
     def replace_day(self, day: str, shard: DataFrame) -> None:
-        """Export one shard, replacing that day's files only, even if it has no rows."""
-        self._lines(shard).write.mode("overwrite").text(f"{self._route}/partition_day={check_day(day)}")
+        """Export one shard, replacing that day's files only, even if it has no rows. A failure leaves them intact."""
+        folder = f"{self._route}/partition_day={check_day(day)}"
+        with replacing(self.spark, self._root, folder) as staged:
+            self._lines(shard).write.text(f"{staged}/{folder}")
 
     def replace_days(self, shards: DataFrame) -> None:
         """Export every ``partition_day`` in ``shards`` in one job, replacing those days' files only."""
-        partition_writer(self._lines(shards, "partition_day"), "partition_day", keep_others=True).text(self._route)
+        writer = partition_writer(self._lines(shards, "partition_day"), "partition_day", keep_others=True)
+        writer.text(f"{self._root}/{self._route}")
+
+    def read_day(self, day: str) -> DataFrame:
+        """The conversions in one day's export for this API and profile. No other export is listed or read."""
+        lines = self.spark.read.text(f"{self._root}/{self._route}/partition_day={check_day(day)}")
+        record = F.from_json("value", schemas.PRIMARY_FEED).alias("record")
+        return lines.select(record).select(F.lit(day).alias("partition_day"), "record.*")
 
     def read(self) -> DataFrame:
         """Every exported line of every API and profile, with its location's labels and its parsed values."""
@@ -78,12 +90,25 @@ def read_outbound_folder(spark: SparkSession, root: str) -> DataFrame:
     exported_name = regular_file_name(*(captured("_metadata.file_path", route, group) for group in (1, 2, 3)))
     # Spark gives the name as part of a URI, in which a plus sign stands for itself.
     own_name = F.expr(f"concat('{OUTBOUND_FOLDER}/', url_decode(replace(_metadata.file_name, '+', '%2B')))")
-    return lines.select(
-        F.monotonically_increasing_id().alias("line_id"),
+    named = lines.select(
         F.coalesce(exported_name, own_name).alias("file_name"),
         F.col("value").alias("line"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
     )
+    return with_line_ids(named, "file_name")
+
+
+def with_line_ids(lines: DataFrame, file: str) -> DataFrame:
+    """Add ``line_id``, a hash of the ``file``, the ``line`` and which copy it is, so that no split can change it.
+
+    Copies are counted and dealt out again rather than ranked, which would gather them. They share the smallest value of
+    each other column.
+    """
+    others = (F.min(name).alias(name) for name in lines.columns if name not in (file, "line"))
+    counted = lines.groupBy(file, "line").agg(F.count("*").alias("copies"), *others)
+    runs = counted.selectExpr("*", f"explode(sequence(1L, copies, {_COPIES_PER_RUN})) AS first")
+    copies = runs.selectExpr("*", f"explode(sequence(first, least(copies, first + {_COPIES_PER_RUN - 1}))) AS copy")
+    return copies.select(F.xxhash64(file, "line", "copy").alias("line_id"), *lines.columns)
 
 
 class CsvExport:
@@ -91,29 +116,30 @@ class CsvExport:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.path = f"{root}/secondary_feed.csv"
+        self._root = root
+        self.path = f"{root}/{_CSV_FOLDER}"
 
     def replace(self, shard: DataFrame) -> None:
-        """Export one secondary shard, leaving nothing of the export before it."""
-        shard.write.mode("overwrite").options(**_CSV_OPTIONS).csv(self.path)
+        """Export one secondary shard, wholly in place of the export before it. A failure leaves that one intact."""
+        with replacing(self.spark, self._root, _CSV_FOLDER) as staged:
+            shard.write.options(**_CSV_OPTIONS).csv(f"{staged}/{_CSV_FOLDER}")
 
     def read(self) -> DataFrame:
         """The exported records. CSV cannot tell an empty id from a null one, so both come back as null."""
         return self.spark.read.schema(schemas.SECONDARY_FEED).options(**_CSV_OPTIONS, multiLine="true").csv(self.path)
 
 
-def replace_batch_files(lines: DataFrame, root: str, file: str) -> None:
-    """Write the lines of each ``file`` and ``batch_id`` as exactly one text file in ``root/batches``.
+def write_batch_files(lines: DataFrame, path: str, *file: str) -> None:
+    """Write the lines of each ``file`` and ``batch_id`` as exactly one text file below the new folder ``path``.
 
     One task writes a whole batch, which its limit keeps small. A file costs time however small it is, so the number of
     tasks is fixed rather than left to shrink with the bytes.
     """
     (
-        lines.repartition(shuffle_partitions(lines.sparkSession), file, "batch_id")
-        .sortWithinPartitions(file, "batch_id", "line_id")
-        .select("line", file, "batch_id")
-        .write.partitionBy(file, "batch_id")
-        .options(maxRecordsPerFile=0, partitionOverwriteMode="static")
-        .mode("overwrite")
-        .text(f"{root}/batches")
+        lines.repartition(shuffle_partitions(lines.sparkSession), *file, "batch_id")
+        .sortWithinPartitions(*file, "batch_id", "line_id")
+        .select("line", *file, "batch_id")
+        .write.partitionBy(*file, "batch_id")
+        .options(maxRecordsPerFile=0)
+        .text(path)
     )

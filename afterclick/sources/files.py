@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timezone
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Where output that was replaced is kept, below the folder that it was in.
+SUPERSEDED = "_superseded"
+
 
 class Folder:
     """A folder on any file system that the session can reach. Names are relative to it."""
@@ -58,8 +64,17 @@ class Folder:
         """Add a new small file that readers see either whole or not at all."""
         draft = f"{name}.{uuid4().hex}.draft"
         self.write_text(draft, text)
-        if not self._fs.rename(self._child(draft), self._child(name)):
-            raise OSError(f"could not publish {self.path}/{name}")
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or a folder a name that is not taken."""
+        self._fs.mkdirs(self._child(new_name).getParent())
+        if not self._fs.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._fs.getContentSummary(self._child("")).getLength()
 
 
 class OwnFolder(Folder):
@@ -69,6 +84,29 @@ class OwnFolder(Folder):
         self.name = f"{label}-{uuid4().hex}"
         super().__init__(spark, f"{parent}/{self.name}")
 
-    def remove(self) -> None:
-        """Remove the folder and what this run put in it."""
-        self._fs.delete(self._child(""), True)
+    def remove(self, name: str = "") -> None:
+        """Remove an entry that this run put in the folder, or the folder itself with all of them."""
+        self._fs.delete(self._child(name), True)
+
+
+@contextmanager
+def replacing(spark: SparkSession, root: str, *patterns: str, adding: str | None = None) -> Iterator[str]:
+    """Replace the folders below ``root`` that match some globs, without risk to them if the writing fails.
+
+    The block writes below the path that it is given, as it would below ``root``. Only when it has succeeded do the new
+    folders take the place of the old, by a rename each. The old ones are kept in ``root/_superseded`` for a rollback.
+    ``adding`` matches further new folders, which replace nothing.
+    """
+    live, staged = Folder(spark, root), OwnFolder(spark, root, "_staged")
+    try:
+        yield staged.path
+        old, new = ({name for pattern in patterns for name in folder.find(pattern)} for folder in (live, staged))
+        new.update(staged.find(adding) if adding else ())
+        kept = f"{SUPERSEDED}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+        for name in sorted(old | new):
+            if name in old:
+                live.move(name, f"{kept}/{name}")
+            if name in new:
+                live.move(f"{staged.name}/{name}", name)
+    finally:
+        staged.remove()

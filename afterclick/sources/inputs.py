@@ -12,6 +12,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 from os import PathLike
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,10 +55,14 @@ def adapt_events(table: DataFrame, *, user: str, time: str, activity: str) -> Da
 
 
 class Inputs:
-    """Readers for the input tables. Each reads by a declared schema, so extra columns are ignored."""
+    """Readers for the input tables. Each reads by a declared schema, so extra columns are ignored.
 
-    def __init__(self, spark: SparkSession, data_dir: DataDir) -> None:
+    ``sources`` names the tables of tracked events. A table's region is its name without ``conversions_``.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: DataDir, sources: Sequence[str] = schemas.SOURCES) -> None:
         self.spark = tuned(spark)
+        self._tables = {source.removeprefix("conversions_"): f"{source}.parquet" for source in sources}
         self._folders = [data_dir] if isinstance(data_dir, (str, PathLike)) else list(data_dir)
 
     def _folder_with(self, *names: str) -> Folder:
@@ -81,33 +86,39 @@ class Inputs:
 
     def region(self, region: str) -> DataFrame:
         """One regional table, with the tracker's column names."""
-        return self._read(schemas.REGIONAL_TABLES[region], schemas.REGIONAL)
+        return self._read(self._tables[region], schemas.REGIONAL)
 
     def regional_rows(self) -> DataFrame:
-        """The four regional tables stacked, repeats kept, with the tracker's column names and ``region``.
+        """The regional tables stacked, repeats kept, with the tracker's column names and ``region``.
 
         One scan of all their files plans and compiles faster than four. Spark cannot read several partitioned tables
         that way, so those are stacked.
         """
-        tables = schemas.REGIONAL_TABLES
+        tables = self._tables
         if any(self._folder_with(table).holds(f"{table}/*=*") for table in tables.values()):
             return stack_regions({region: self.region(region) for region in tables})
         rows = self.spark.read.schema(schemas.REGIONAL).parquet(*map(self._path, tables.values()))
-        cases = (f"WHEN contains(_metadata.file_path, '{table}') THEN '{region}'" for region, table in tables.items())
+        cases = (f"WHEN contains(_metadata.file_path, '/{table}') THEN '{region}'" for region, table in tables.items())
         return rows.selectExpr(f"CASE {' '.join(cases)} END AS region", "*")
 
     def events(self) -> DataFrame:
-        """The four regional tables as events."""
+        """The regional tables as events."""
         return as_events(self.regional_rows())
 
+    def checked_events(self) -> DataFrame:
+        """As ``events``, for a job that replaces stored output: it fails here if a table lacks a feed column."""
+        self.check_regional_schemas()
+        return self.events()
+
     def event_stream(self, files_per_batch: int = 0) -> DataFrame:
-        """The four regional tables as one stream of events, which picks up files as they are added.
+        """The regional tables as one stream of events, which picks up files as they are added.
 
         A micro-batch takes at most ``files_per_batch`` files of each table; with 0 it takes all that are waiting.
         """
+        self.check_regional_schemas()
         streams = {
             region: self._stream(table, schemas.REGIONAL, files_per_batch)
-            for region, table in schemas.REGIONAL_TABLES.items()
+            for region, table in self._tables.items()
         }
         return as_events(stack_regions(streams))
 
@@ -115,18 +126,23 @@ class Inputs:
         """Raise ``ValueError`` unless every regional table has the six feed columns with their types.
 
         Reading by a declared schema would show a missing column as all null, and the feeds would silently shrink.
-        A timestamp stored without a zone passes, and is read as UTC.
+        A timestamp stored without a zone passes, and is read as UTC. So does a table that has no files yet.
         """
 
         def faults(region: str) -> list[str]:
-            stored = dict(self.spark.read.parquet(self._path(schemas.REGIONAL_TABLES[region])).dtypes)
+            try:
+                stored = dict(self.spark.read.parquet(self._path(self._tables[region])).dtypes)
+            except AnalysisException as failure:
+                if failure.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                    return []
+                raise
             return [
-                f"conversions_{region}.{name} is {stored.get(name, 'missing')}, expected {kind}"
+                f"{region}.{name} is {stored.get(name, 'missing')}, expected {kind}"
                 for name, (kind, _) in schemas.FEED_COLUMNS.items()
                 if stored.get(name, "").removesuffix("_ntz") != kind
             ]
 
-        found = sum(side_by_side(self.spark, *(partial(faults, region) for region in schemas.REGIONS)), [])
+        found = sum(side_by_side(self.spark, *(partial(faults, region) for region in self._tables)), [])
         if found:
             raise ValueError("; ".join(found))
 

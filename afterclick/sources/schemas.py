@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 REGIONS = ("apac", "emea", "latam", "na")
+SOURCES = tuple(f"conversions_{region}" for region in REGIONS)
 REGIONAL_TABLES = {region: f"conversions_{region}.parquet" for region in REGIONS}
 PRIMARY_FEED_TABLE = "exported_conversions.parquet"
 LEDGER_TABLE = "reported_users.parquet"

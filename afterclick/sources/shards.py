@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from afterclick.days import DayRange, check_day
-from afterclick.sources.files import Folder
+from afterclick.sources.files import Folder, replacing
 
 # The empty shard that gives a new table its stored schema.
 _SCHEMA_SHARD = "19700101"
@@ -53,9 +53,14 @@ def before(shards: DataFrame, day: str) -> DataFrame:
     return shards.where(F.col("partition_day") < check_day(day))
 
 
-def during(shards: DataFrame, days: DayRange) -> DataFrame:
-    """The rows of the shards in a range of days."""
-    return shards.where(F.col("partition_day").between(days.first, days.last))
+def during(shards: DataFrame, days: DayRange | None) -> DataFrame:
+    """The rows of the shards in a range of days, or all rows."""
+    return shards.where(F.col("partition_day").isin(*days)) if days else shards
+
+
+def day_folders(table: str, days: DayRange | None, depth: int = 0) -> str:
+    """A glob for some days' folders, which lie ``depth`` other partitions down in a table, or for the whole table."""
+    return f"{table}/{'*/' * depth}partition_day={{{','.join(days)}}}" if days else table
 
 
 def shard_days(shards: DataFrame) -> list[str]:
@@ -68,6 +73,7 @@ class ShardedTable:
 
     def __init__(self, spark: SparkSession, root: str, name: str, schema: str) -> None:
         self.spark = spark
+        self._root, self._name = root, name
         self.path = f"{root}/{name}"
         self.schema = schema
         self._folder = Folder(spark, self.path)
@@ -99,8 +105,16 @@ class ShardedTable:
         return self.spark.read.schema(self.schema).parquet(*map(self._shard_path, days))
 
     def replace_shard(self, day: str, rows: DataFrame) -> None:
-        """Make ``rows`` the day's shard, even if there are none. Other days are not touched."""
-        rows.write.mode("overwrite").parquet(self._shard_path(day))
+        """Make ``rows`` the day's shard, even if there are none. If that fails, the old shard is still there."""
+        shard = f"{self._name}/partition_day={check_day(day)}"
+        with replacing(self.spark, self._root, shard) as staged:
+            rows.write.parquet(f"{staged}/{shard}")
+
+    def replace_from(self, first_day: str, rows: DataFrame) -> None:
+        """Make ``rows``, by their ``partition_day``, all that the table has from a day on. Earlier days are kept."""
+        old = [f"{self._name}/partition_day={day}" for day in self.days() if day >= check_day(first_day)]
+        with replacing(self.spark, self._root, *old, adding=f"{self._name}/partition_day=*") as staged:
+            partition_writer(rows, "partition_day").parquet(f"{staged}/{self._name}")
 
     def replace_shards(self, rows: DataFrame) -> None:
         """Replace, in one job, the shard of every ``partition_day`` in ``rows``. Other days are not touched."""

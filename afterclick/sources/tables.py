@@ -8,64 +8,57 @@ time. It removes the parts that it wrote itself once they are superseded, and le
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterable
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from afterclick.sources.files import Folder, OwnFolder
-from afterclick.sources.shards import no_rows
+from afterclick.sources.shards import no_rows, partition_writer
 
+# A part is folded into the newer ones only once it is at most this many times their size.
+_FOLD_RATIO = 2
 
-class CommittedTable:
-    """The table ``name`` in ``root``. Once it has ``max_parts`` parts, the next step folds them into one."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str, schema: str, max_parts: int = 64) -> None:
+class _Committed:
+    """The parts of the table ``name`` in ``root``, each with a small note, and the facts committed with them."""
+
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: str) -> None:
         self._spark = spark
         self._schema = schema
-        self._max_parts = max_parts
         self._folder = Folder(spark, f"{root}/{name}")
         self._own_parts: list[OwnFolder] = []
         newest = max(self._folder.find("part-*/_commit-*.json"), key=lambda file: file.split("/")[1], default=None)
-        self._state = json.loads(self._folder.read_text(newest)) if newest else {"version": 0, "parts": [], "facts": {}}
+        self._state = json.loads(self._folder.read_text(newest)) if newest else {"version": 0, "parts": {}, "facts": {}}
 
     @property
     def facts(self) -> dict[str, Any]:
         """Small values that were committed together with the rows, such as a stream's position."""
         return self._state["facts"]
 
+    def exists(self) -> bool:
+        """Whether anything was ever committed."""
+        return self._state["version"] > 0
+
     def unused_parts(self) -> list[str]:
         """The paths of the parts that earlier runs left behind. They can be deleted while no job is writing."""
         return [f"{self._folder.path}/{part}" for part in self._folder.find("part-*") if part not in self._parts]
 
-    def read(self) -> DataFrame:
-        """The rows of the last commit. Read again after the next one, which may remove their files."""
-        return self._stored_rows()
-
-    def append(self, rows: DataFrame, **facts: Any) -> None:
-        """Add rows."""
-        if len(self._parts) < self._max_parts:
-            self._commit(self._parts, rows, facts)
-        else:
-            self.replace(rows.unionByName(self._stored_rows()), **facts)
-
-    def replace(self, rows: DataFrame, **facts: Any) -> None:
-        """Make ``rows``, which may be derived from the table, its whole content."""
-        self._commit([], rows, facts)
-
     @property
-    def _parts(self) -> list[str]:
+    def _parts(self) -> dict[str, Any]:
         return self._state["parts"]
 
-    def _stored_rows(self) -> DataFrame:
-        paths = [f"{self._folder.path}/{part}" for part in self._parts]
+    def _rows_in(self, names: Iterable[str]) -> DataFrame:
+        paths = [f"{self._folder.path}/{name}" for name in names]
         return self._spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(self._spark, self._schema)
 
-    def _commit(self, kept: list[str], rows: DataFrame, facts: dict[str, Any]) -> None:
-        part = OwnFolder(self._spark, self._folder.path, "part")
-        self._own_parts.append(part)
-        rows.write.parquet(part.path)
-        state = {"version": self._state["version"] + 1, "parts": [*kept, part.name], "facts": self.facts | facts}
+    def _new_part(self) -> OwnFolder:
+        self._own_parts.append(OwnFolder(self._spark, self._folder.path, "part"))
+        return self._own_parts[-1]
+
+    def _commit(self, kept: dict[str, Any], part: OwnFolder, note: Any, facts: dict[str, Any]) -> None:
+        state = {"version": self._state["version"] + 1, "parts": kept | {part.name: note}, "facts": self.facts | facts}
         part.publish_text(f"_commit-{state['version']:012d}.json", json.dumps(state))
         self._state = state
         for superseded in [own for own in self._own_parts if own.name not in self._parts]:
@@ -73,6 +66,69 @@ class CommittedTable:
             self._own_parts.remove(superseded)
 
 
+class DayLog(_Committed):
+    """Rows that are appended under a day number and released by whole days. No row is ever rewritten."""
+
+    def days(self) -> list[int]:
+        """The days that have rows, in order. No file is read."""
+        return sorted({day for days in self._parts.values() for day in days})
+
+    def read(self) -> DataFrame:
+        """The rows of the days not yet released."""
+        return self._rows_in(f"{part}/day={day}" for part, days in self._parts.items() for day in days)
+
+    def append(self, rows: DataFrame, day: Column, **facts: Any) -> None:
+        """Add rows, each under its ``day``, which must not be null."""
+        part = self._new_part()
+        partition_writer(rows.withColumn("day", day), "day").parquet(part.path)
+        self._commit(self._from(-math.inf), part, [int(name[4:]) for name in part.find("day=*")], facts)
+
+    def release_before(self, first_day: int, **facts: Any) -> None:
+        """Forget the earlier days."""
+        before = self._parts
+        self._commit(self._from(first_day), self._new_part(), [], facts)
+        for own in self._own_parts:
+            for day in set(before.get(own.name, ())) - set(self._parts[own.name]):
+                own.remove(f"day={day}")
+
+    def _from(self, first_day: float) -> dict[str, list[int]]:
+        kept = {part: [day for day in days if day >= first_day] for part, days in self._parts.items()}
+        return {part: days for part, days in kept.items() if days}
+
+
+class CommittedTable(_Committed):
+    """A table that is appended to or replaced.
+
+    From ``max_parts`` parts on, a step folds the newest ones together, going back for as long as they rival the next
+    older part in size. So a row is rewritten a logarithmic number of times, and small steps leave a large base alone.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: str, max_parts: int = 64) -> None:
+        super().__init__(spark, root, name, schema)
+        self._max_parts = max_parts
+
+    def read(self) -> DataFrame:
+        """The rows of the last commit. Read again after the next one, which may remove their files."""
+        return self._rows_in(self._parts)
+
+    def append(self, rows: DataFrame, **facts: Any) -> None:
+        """Add rows."""
+        kept, folded = dict(self._parts), {}
+        if len(kept) >= self._max_parts:
+            while kept and (not folded or next(reversed(kept.values())) <= _FOLD_RATIO * sum(folded.values())):
+                folded.update([kept.popitem()])
+        self._write(kept, rows.unionByName(self._rows_in(folded)) if folded else rows, facts)
+
+    def replace(self, rows: DataFrame, **facts: Any) -> None:
+        """Make ``rows``, which may be derived from the table, its whole content."""
+        self._write({}, rows, facts)
+
+    def _write(self, kept: dict[str, int], rows: DataFrame, facts: dict[str, Any]) -> None:
+        part = self._new_part()
+        rows.write.parquet(part.path)
+        self._commit(kept, part, part.size(), facts)
+
+
 class KeyedTable(CommittedTable):
     """A committed table with one row per key, kept current by upserts.
 
@@ -96,9 +152,13 @@ class KeyedTable(CommittedTable):
         """Insert new keys and update known ones."""
         self.append(changes, **facts)
 
+    def versions(self) -> DataFrame:
+        """The rows as stored, one per key and part. Pick the wanted keys from these first, and merge only those."""
+        return super().read()
+
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._merge(self._stored_rows()) if len(self._parts) > 1 else self._stored_rows()
+        return self._merge(self.versions()) if len(self._parts) > 1 else self.versions()
 
-    def _commit(self, kept: list[str], rows: DataFrame, facts: dict[str, Any]) -> None:
-        super()._commit(kept, self._merge(rows), facts)
+    def _write(self, kept: dict[str, int], rows: DataFrame, facts: dict[str, Any]) -> None:
+        super()._write(kept, self._merge(rows), facts)

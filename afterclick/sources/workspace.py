@@ -6,7 +6,12 @@ recomputing them.
 
 from __future__ import annotations
 
-import tempfile
+import re
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import cache
+from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,19 +20,21 @@ from afterclick.sources.files import OwnFolder
 from afterclick.sources.shards import replace_table
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_release: ContextVar[ExitStack | None] = ContextVar("release", default=None)
+
+
+@cache
+def _local_folder() -> TemporaryDirectory:
+    """A folder that is removed when Python exits."""
+    return TemporaryDirectory(prefix="afterclick-")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The library's corner of the shared folder. Only a local session may fall back on a temporary one."""
-    folder = spark.conf.get(_SHARED_FOLDER_SETTING, None)
-    if not folder:
-        context = spark.sparkContext
-        if context.getCheckpointDir() is None:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="afterclick-"))
-        folder = context.getCheckpointDir()
-    return f"{folder.rstrip('/')}/afterclick"
+    """The library's corner of the shared folder. Only a session in one process may do without that setting."""
+    folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not folder and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+    return f"{(folder or _local_folder().name).rstrip('/')}/afterclick"
 
 
 def output_folder(spark: SparkSession, root: str | None, job: str) -> str:
@@ -35,6 +42,14 @@ def output_folder(spark: SparkSession, root: str | None, job: str) -> str:
     return root or f"{shared_folder(spark)}/{job}-{uuid4().hex}"
 
 
+@contextmanager
+def releasing_workspaces() -> Iterator[None]:
+    """At the end of the block, remove the intermediate tables that results made in it read from. Save those first."""
+    with ExitStack() as workspaces:
+        workspaces.callback(_release.reset, _release.set(workspaces))
+        yield
+
+
 class Workspace:
     """Intermediate tables of one job. Used in a ``with`` block, they are removed at its end.
 
@@ -44,6 +59,8 @@ class Workspace:
     def __init__(self, spark: SparkSession) -> None:
         self._parent = shared_folder(spark)
         self._folders: list[OwnFolder] = []
+        if enclosing := _release.get():
+            enclosing.push(self)
 
     def __enter__(self) -> Workspace:
         return self

@@ -1,6 +1,7 @@
 """Every query against its plain SQL statement, on typical, awkward and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
 import pytest
 
@@ -17,12 +18,20 @@ UNSCALABLE = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
     """The selected comparisons, started several at a time: on small data a query mostly waits for its planning."""
+    executions, lock = spark._jsparkSession.sharedState().statusStore(), Lock()
+    seen = executions.executionsList().last().executionId() if executions.executionsCount() else -1
+
+    def new_plans():
+        """The plans that ran since the last call, those of the tables that jobs wrote on their way included."""
+        nonlocal seen
+        with lock:
+            first, seen = seen + 1, executions.executionsList().last().executionId()
+            found = [executions.execution(number) for number in range(first, seen + 1)]
+        return [each.get().physicalPlanDescription() for each in found if each.isDefined()]
 
     def compare(name, data_dir):
-        result = QUERIES[name](spark, data_dir)
-        assert_matches_sql(result, plain_sql(QUERIES[name]), data_dir)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [node for node in UNSCALABLE if node in plan]
+        assert_matches_sql(QUERIES[name](spark, data_dir), plain_sql(QUERIES[name]), data_dir)
+        assert not [(node, plan) for plan in new_plans() for node in UNSCALABLE if node in plan]
 
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=5)

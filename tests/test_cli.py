@@ -1,8 +1,11 @@
+import json
+
 import pytest
 
 from afterclick.catalog import entry_points
 from afterclick.cli import main
-from tests.comparing import ordered
+from tests.building import Event, us, write_tables
+from tests.comparing import ordered, text_in
 from tests.worked_example import DAY, PRIMARY
 
 
@@ -30,3 +33,34 @@ def test_help_lists_every_entry_point(capsys):
         main(["--help"])
     shown = capsys.readouterr().out
     assert all(name in shown for name in entry_points())
+
+
+def test_a_configuration_file_sets_sources_rule_account_and_profile(spark, tmp_path, root):
+    visit, order = us("2024-01-08 10:00"), us("2024-01-08 11:00")
+    events = [
+        Event(user, activity, at, f"click-{user}", "ref=r1&msclkid=m1", region=region)
+        for user, region in (("a", "emea"), ("b", "na"))
+        for activity, at in (("visit", visit), ("order", order), ("order", order + 1))
+    ]
+    config = {
+        "name": "shop",
+        "sources": ["conversions_emea"],
+        "rule": {"signup": "visit", "publish": "order", "min_gap_hours": 0},
+        "account": {"conversion_name": "Order", "utc_offset_hours": -1, "url_parameter": "ref"},
+        "api": "SA",
+    }
+    (tmp_path / "shop.json").write_text(json.dumps(config))
+    data = write_tables(tmp_path / "data", events, reported_users=[("a", "20240101")])
+    main(["configured_run", data, "--day", DAY, "--root", root, "--config", f"{tmp_path}/shop.json"])
+    assert json.loads(text_in(f"{root}/shop/prod/outbound/api=SA")) == {"gclid": "click-a", "timestampMicros": order + 1}
+    records = sorted(text_in(f"{root}/shop/prod/secondary_feed.csv").splitlines())
+    assert records == [f"{click},Order,2024-01-08 10:00:00,," for click in ("click-a", "r1")]
+
+
+@pytest.mark.parametrize(
+    "config", [{"sources": []}, {"name": "../x"}, {"rule": {"min_repeats": 0}}, {"account": {"url_parameter": "("}}, {"x": 1}]
+)
+def test_a_configuration_that_is_not_valid_is_refused(tmp_path, config):
+    (tmp_path / "config.json").write_text(json.dumps(config))
+    with pytest.raises(SystemExit):
+        main(["daily_run", "anywhere", "--day", DAY, "--config", f"{tmp_path}/config.json"])

@@ -4,14 +4,18 @@ import csv
 import io
 import json
 import shutil
+from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from afterclick.days import DayRange
 from afterclick.operators.feeds import SecondaryAccount
 from afterclick.plans import daily, delivery, history, ledger_upkeep
+from afterclick.plans.config import FeedConfig
 from afterclick.plans.environment import Environment
 from afterclick.plans.feed_job import FeedJob
 from afterclick.reports import reconciliation
@@ -19,6 +23,7 @@ from afterclick.rule import PUBLISH, ActivationRule
 from afterclick.sources import schemas
 from afterclick.sources.inputs import Inputs, as_events, stack_regions
 from afterclick.sources.shards import ShardedTable
+from afterclick.streaming import closing, reporting
 from tests.building import Event, us, write_tables
 from tests.comparing import files_in, ordered, text_in
 from tests.stopping import stopped_at
@@ -165,13 +170,82 @@ def test_a_run_that_stops_before_its_ledger_shard_is_finished_by_the_next(spark,
     assert env.unfinished(days) is None
 
 
-def test_running_on_after_an_unfinished_day_gives_a_warning(spark, example_data, root, caplog):
+def test_running_on_after_an_unfinished_day_is_refused_unless_allowed(spark, example_data, root, caplog):
+    daily.primary_feed(spark, example_data, day=DAY, root=root)
+    with pytest.raises(RuntimeError, match=f"{DAY} did not finish"):
+        daily.daily_run(spark, example_data, day="20240113", root=root)
     job = FeedJob.over(Inputs(spark, example_data), Environment(spark, root))
-    job.env.mark_started(DayRange.starting(DAY))
-    job.ledger_before(DAY)
-    assert "did not finish" not in caplog.text
-    job.ledger_before("20240111")
+    assert job.env.primary.days() == [DAY]
+    replace(job, after_unfinished=True).ledger_before("20240113")
     assert "did not finish" in caplog.text
+    daily.ledger_delta(spark, [job.env.folder, example_data], day=DAY, root=root)
+    assert job.ledger_before("20240113").count() == len(LEDGER) + len(NEWLY_REPORTED)
+
+
+@pytest.mark.parametrize("job", [daily.daily_run, daily.primary_feed, history.backfill_days, delivery.daily_delivery])
+def test_only_a_trial_run_may_leave_out_the_day(spark, example_data, root, job):
+    with pytest.raises(ValueError, match="day"):
+        job(spark, example_data, root=root)
+    assert not Path(root).exists()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        partial(daily.daily_run, day=DAY),
+        partial(daily.configured_run, day=DAY),
+        partial(delivery.daily_delivery, day=DAY),
+        partial(history.backfill_days, days=THREE_DAYS),
+        history.rolling_secondary_feed,
+        closing.stream_activations,
+    ],
+)
+def test_a_missing_source_column_fails_before_any_write(spark, tmp_path, root, job):
+    file = Path(write_tables(tmp_path / "data", EVENTS), "conversions_emea.parquet", "load-000.parquet")
+    pq.write_table(pq.read_table(file).drop_columns("conversionDate"), file)
+    with pytest.raises(ValueError, match="emea.conversionDate is missing"):
+        job(spark, str(tmp_path / "data"), root=root)
+    assert not Path(root).exists()
+
+
+def test_a_task_that_fails_midway_leaves_the_shard_and_both_exports_intact(spark, after_one_run, root):
+    env = Environment(spark, str(shutil.copytree(after_one_run.root, root)))
+    before = files_in(root)
+    failing = spark.range(100, numPartitions=2).selectExpr(
+        "if(id < 99, 'x', raise_error('lost')) AS gclid", "id AS timestampMicros"
+    )
+    for write in (partial(env.primary.replace_shard, DAY), partial(env.ndjson.replace_day, DAY), env.csv.replace):
+        with pytest.raises(Exception, match="lost"):
+            write(failing)
+        assert {name: content for name, content in files_in(root).items() if "_staged" not in name} == before
+
+
+def test_an_old_backfill_leaves_the_live_csv_alone_and_force_runs_it_again(
+    spark, example_data, empty_data, after_one_run, root
+):
+    env, days = Environment(spark, str(shutil.copytree(after_one_run.root, root))), DayRange.starting("20240107")
+    live = files_in(env.csv.path)
+    first = ordered(history.backfill_days(spark, example_data, days=days, root=root))
+    assert first and files_in(env.csv.path) == live
+    assert ordered(history.backfill_days(spark, empty_data, days=days, root=root)) == first
+    assert history.backfill_days(spark, empty_data, days=days, root=root, force=True).isEmpty()
+
+
+def test_rebuilding_drops_stale_secondary_shards_but_keeps_those_of_expired_events(spark, example_data, tmp_path, root):
+    before = ordered(history.rolling_secondary_feed(spark, example_data, root=root))
+    corrected = write_tables(tmp_path / "data", [Event("u01", None, us("2024-01-07 12:00"))])
+    after = ordered(history.rolling_secondary_feed(spark, corrected, root=root))
+    assert after == [row for row in before if row[0] < "20240108"] and 0 < len(after) < len(before)
+
+
+def test_the_ledger_step_can_read_the_stored_carriers_in_place_of_all_history(spark, example_data, tmp_path, root):
+    config = FeedConfig(carriers=f"{root}/click_carriers")
+    with pytest.raises(FileNotFoundError):
+        daily.daily_run(spark, example_data, day=DAY, root=root, config=config)
+    reporting.stream_click_carriers(spark, example_data, root=root)
+    recent = write_tables(tmp_path / "data", [event for event in EVENTS if event.user != "u11"], reported_users=LEDGER)
+    result = daily.daily_run(spark, recent, day=DAY, root=root, config=config)
+    assert ordered(result.where("output = 'ledger'").select("id")) == NEWLY_REPORTED
 
 
 def test_a_stopped_backfill_resumes_and_equals_daily_runs(spark, example_data, root):

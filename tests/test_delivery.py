@@ -13,13 +13,17 @@ from random import Random
 
 import pytest
 
+from afterclick.days import DayRange
 from afterclick.functions.text import batch_limit_bytes
 from afterclick.operators.outbound import assign_batches, parse_lines
 from afterclick.plans import delivery
+from afterclick.plans.config import FeedConfig
 from afterclick.sources import schemas
-from afterclick.sources.exports import CsvExport, NdjsonExport
+from afterclick.sources.exports import CsvExport, NdjsonExport, with_line_ids
 from afterclick.sources.inputs import Inputs
-from tests.comparing import files_in, ordered, text_in
+from tests.building import write_tables
+from tests.comparing import duck, files_in, ordered, text_in
+from tests.worked_example import DAY, EVENTS, LEDGER, PRIMARY, TRIGGER
 
 ODD_IDS = [None, "", " a ", 'q"t', '""', "c,d", "b\\", '\\"', "#x", "l\nf", "c\r\nl", "c\rr", "\ttab", "é\U0001f600"]
 
@@ -50,9 +54,9 @@ def test_the_outbound_folder_is_read_with_its_exports_and_files_put_there_by_han
         Path(root, name).write_text("first\n\nlast")
     lines = Inputs(spark, root).outbound_lines()
     assert lines.dtypes == spark.createDataFrame([], schemas.OUTBOUND_LINES).dtypes
-    assert [row[1:3] for row in lines.orderBy("file_name", "line_id").collect()] == [
+    assert [row[1:3] for row in lines.orderBy("file_name", "line").collect()] == [
         ("outbound/API[CM]_config[prod]_size[4]_20240101.ndjson", '{"timestampMicros":1}'),
-        *((name, line) for name in by_hand for line in ("first", "", "last")),
+        *((name, line) for name in by_hand for line in ("", "first", "last")),
     ]
     assert export.read().count() == 1
 
@@ -71,13 +75,14 @@ def test_csv_is_standard_headerless_and_replaces_the_export_before(spark, root):
 
 
 def test_payloads_follow_the_chosen_profile(spark, sample_data):
-    in_test = delivery.upload_payloads(spark, sample_data, env="test").first()
+    in_test = delivery.upload_payloads(spark, sample_data, config=FeedConfig(env="test")).first()
     assert json.loads(in_test.payload)["floodlightActivityId"] == in_test.floodlightActivityId == "act-test"
-    assert delivery.upload_payloads(spark, sample_data, env="staging").isEmpty()
+    assert delivery.upload_payloads(spark, sample_data, config=FeedConfig(env="staging")).isEmpty()
 
 
 def test_a_profile_without_settings_flags_every_row(spark, awkward_data):
-    flags = [row.missing_id for row in delivery.upload_payloads(spark, awkward_data, env="test").collect()]
+    payloads = delivery.upload_payloads(spark, awkward_data, config=FeedConfig(env="test"))
+    flags = [row.missing_id for row in payloads.collect()]
     assert flags == [True] * Inputs(spark, awkward_data).stored_feed().count()
 
 
@@ -122,9 +127,10 @@ def test_each_batch_is_one_file_within_its_limit(spark, request, root, data):
     batches = check_batches(Inputs(spark, data_dir).outbound_lines().collect(), assigned)
     assert len(files_in(f"{root}/outbound_batches/batches")) == len(batches)
     for (name, batch_id), lines in batches.items():
-        folder = f"{root}/outbound_batches/batches/file={hashlib.md5(name.encode()).hexdigest()}/batch_id={batch_id}"
+        file = hashlib.md5(name.encode()).hexdigest()
+        [folder] = Path(root).glob(f"outbound_batches/batches/partition_day=*/file={file}/batch_id={batch_id}")
         assert text_in(folder) == "".join(lines)
-    set_aside = spark.read.parquet(f"{root}/outbound_batches/oversized_lines")
+    set_aside = spark.read.schema("line string").parquet(f"{root}/outbound_batches/oversized_lines")
     assert set_aside.count() == sum(row.batch_id is None for row in assigned)
 
 
@@ -142,10 +148,70 @@ def test_a_large_file_is_packed_in_lanes_whatever_the_row_order(spark, monkeypat
 def test_payload_batches_hold_every_sendable_payload_once(spark, request, root, data):
     data_dir = request.getfixturevalue(data)
     sent = []
-    for batch in delivery.payload_batches(spark, data_dir, limit_bytes=1000, root=root).collect():
+    report = delivery.payload_batches(spark, data_dir, limit_bytes=1000, root=root)
+    assert sum(row.n_payloads for row in report.collect()) == Inputs(spark, data_dir).stored_feed().count()
+    for batch in report.where("status = 'batched'").collect():
         folder = f"payload_batches/api=CM/batches/partition_day={batch.partition_day}/batch_id={batch.batch_id}"
         [content] = files_in(f"{root}/prod/{folder}").values()
         assert len(content) == batch.n_bytes <= 1000 and content.count(b"\n") == batch.n_payloads
         sent += [(batch.partition_day, line.decode()) for line in content.splitlines()]
-    sendable = delivery.upload_payloads(spark, data_dir).where("NOT missing_id")
+    sendable = delivery.upload_payloads(spark, data_dir).where("gclid <> ''")
     assert ordered(sent) == ordered(sendable.select("partition_day", "payload"))
+
+
+def test_minus_zero_is_no_time(spark):
+    # Made-up lines.
+    times = {"-0": None, " -0 ": None, '"-0"': None, "0": 0, '0,"gclid":"a-0"': 0, '"00"': 0}
+    lines = spark.createDataFrame([(f'{{"timestampMicros":{time}}}',) for time in times], "line string")
+    assert [row.timestampMicros for row in parse_lines(lines).collect()] == list(times.values())
+
+
+def test_line_ids_tell_copies_apart_and_do_not_depend_on_splits(spark, monkeypatch):
+    monkeypatch.setattr("afterclick.sources.exports._COPIES_PER_RUN", 7)
+    lines = spark.range(200).selectExpr("string(id % 2) AS file", "string(id % 5) AS line")
+    numbered = ordered(with_line_ids(lines, "file"))
+    assert numbered == ordered(with_line_ids(lines.repartition(3), "file"))
+    assert len({row[0] for row in numbered}) == 200 and ordered(row[1:] for row in numbered) == ordered(lines)
+
+
+@pytest.mark.parametrize("job", [delivery.outbound_file_intake, delivery.upload_batches, delivery.payload_batches])
+def test_a_range_of_days_replaces_only_those_days(spark, awkward_data, empty_data, root, job):
+    def live_files():
+        return {name: content for name, content in files_in(root).items() if "_superseded" not in name}
+
+    job(spark, awkward_data, root=root)
+    before = live_files()
+    day = min(re.findall(r"partition_day=(202404\d+)", " ".join(before)))
+    assert job(spark, empty_data, days=DayRange.starting(day), root=root).isEmpty()
+    assert live_files() == {name: content for name, content in before.items() if f"={day}" not in name} != {}
+    assert not job(spark, awkward_data, days=DayRange.starting(day), root=root).isEmpty()
+    assert {Path(name).parent for name in live_files()} == {Path(name).parent for name in before}
+
+
+def test_one_day_is_delivered_from_its_start_message_to_its_batches(spark, tmp_path, root):
+    profile = ("CM", "prod", "account", {"idType": "gclid", "conversion": {"floodlightActivityId": "act"}})
+    data = write_tables(tmp_path / "data", EVENTS, reported_users=LEDGER, upload_profiles=[profile])
+    delivery.daily_delivery(spark, data, day="20240111", triggered_at=TRIGGER, root=root)
+    other_day = files_in(root)
+
+    # The limit leaves room for a click id of three characters, but not of four.
+    limit = len('{"gclid":"g01","timestampMicros":1704535200000000,"floodlightActivityId":"act"}\n')
+    rows = ordered(delivery.daily_delivery(spark, data, triggered_at=TRIGGER, limit_bytes=limit, root=root))
+    statuses = {None: "missing_id", "g07b": "oversized"}
+    assert [row[:4] for row in rows] == [(DAY, click, time, statuses.get(click, "batched")) for click, time in PRIMARY]
+    assert all(row[4:] == (None, None, None) for row in rows if row[3] != "batched")
+    for *_, activity, payload, batch_id in (row for row in rows if row[3] == "batched"):
+        batch = f"{root}/prod/payload_batches/api=CM/batches/partition_day={DAY}/batch_id={batch_id}"
+        assert activity == "act" and text_in(batch) == f"{payload}\n"
+    assert ordered(delivery.daily_delivery(spark, data, day=DAY, limit_bytes=limit, root=root)) == rows
+    assert other_day.items() <= files_in(root).items()
+
+
+@pytest.mark.parametrize(("data", "env"), [("sample_data", "prod"), ("awkward_data", "unknown"), ("empty_data", "prod")])
+def test_a_delivery_accounts_for_every_conversion_of_its_day(spark, request, data, env):
+    data_dir = request.getfixturevalue(data)
+    status = "if(click_id <> '', 'batched', 'missing_id')" if env == "prod" else "'unknown_profile'"
+    expected = f"""SELECT click_id, ts_us, {status} FROM touches WHERE partition_day = '20240409'
+                   AND user_id NOT IN (SELECT user_id FROM reported_users WHERE partition_day < '20240409')"""
+    delivered = delivery.daily_delivery(spark, data_dir, config=FeedConfig(env=env))
+    assert ordered(delivered.select("gclid", "timestampMicros", "status")) == ordered(duck(data_dir, expected).fetchall())

@@ -14,7 +14,7 @@ from afterclick.sources.files import Folder
 from afterclick.sources.inputs import Inputs
 from afterclick.sources.schemas import REGIONS
 from afterclick.sources.tables import KeyedTable
-from afterclick.sources.workspace import Workspace, shared_folder
+from afterclick.sources.workspace import Workspace, releasing_workspaces, shared_folder
 from afterclick.streaming.tracking import stream_dedup_ingest
 from tests.building import write_tables
 from tests.comparing import duck, files_in, ordered
@@ -39,6 +39,23 @@ def test_upserts_are_folded_and_only_a_runs_own_superseded_parts_are_removed(spa
     assert table().unused_parts() == [str(earlier_part)]
 
 
+def test_small_upserts_never_rewrite_a_large_base(spark, root):
+    table = KeyedTable(spark, root, "t", "k bigint, n bigint", lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+    table.upsert(spark.range(100_000).selectExpr("id AS k", "1L AS n"))
+    base = files_in(root)
+    for step in range(20):
+        table.upsert(spark.range(step, step + 2, numPartitions=1).selectExpr("id AS k", "1L AS n"))
+    assert base.items() <= files_in(root).items() and table.unused_parts() == []
+    assert len(list(Path(root, "t").iterdir())) <= 8
+    assert ordered(table.read().where("n > 1")) == [(0, 2), *((key, 3) for key in range(1, 20)), (20, 2)]
+
+
+def test_the_tables_behind_a_result_can_be_released(spark, tmp_path):
+    with patch("afterclick.sources.workspace.shared_folder", return_value=str(tmp_path)), releasing_workspaces():
+        assert Workspace(spark).store(spark.range(3)).count() == 3 and files_in(tmp_path)
+    assert not files_in(tmp_path)
+
+
 def test_a_workspace_lives_in_the_shared_folder_and_removes_only_its_own(spark, tmp_path):
     (tmp_path / "part-of-another-job").write_text("kept")
     with patch("afterclick.sources.workspace.shared_folder", return_value=str(tmp_path)), Workspace(spark) as work:
