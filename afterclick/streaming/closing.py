@@ -1,7 +1,7 @@
 """Jobs that act on each day once the stream has closed it.
 
 A late sign-up changes which publishes qualify, so running minima and maxima are not enough: the state is the rows of
-the open days' windows. It is kept as a Parquet table, not in a state store. That holds each row once instead of once
+the open days' windows. It is Parquet, stored by day, not in a state store. That holds each row once instead of once
 per window, spreads a hot user like any other rows, and lets the batch operators do the closing.
 """
 
@@ -12,7 +12,7 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterclick.days import DAY_US, HOUR_US, RUN_DELAY_HOURS, DayRange, day_name
+from afterclick.days import HOUR_US, RUN_DELAY_HOURS, DayRange, day_name
 from afterclick.functions.text import url_id_parameter
 from afterclick.functions.times import day_at_or_after, day_text
 from afterclick.operators.feeds import DEFAULT_ACCOUNT, last_touches, offered_ids
@@ -20,15 +20,15 @@ from afterclick.operators.windows import Windows, name_days, usable
 from afterclick.rule import DEFAULT_RULE, ActivationRule
 from afterclick.sources import schemas
 from afterclick.sources.inputs import DataDir, Inputs
-from afterclick.sources.shards import ShardedTable
-from afterclick.sources.tables import CommittedTable, KeyedTable
-from afterclick.streaming.job import StreamJob, is_new_to
+from afterclick.sources.shards import ShardedTable, read_table
+from afterclick.sources.tables import DayLog, KeyedTable
+from afterclick.streaming.job import ClockedJob, append_once, is_new_to
 
 
-class DayClosingJob(StreamJob):
-    """A day closes once a usable row is timed more than ``RUN_DELAY_HOURS`` after it.
+class DayClosingJob(ClockedJob):
+    """A day closes once the backlog is drained and a usable row is timed more than ``RUN_DELAY_HOURS`` after it.
 
-    No row is dropped for being late. It counts for every day that was still open when its micro-batch began.
+    A row that arrives for the window of a closed day is kept in ``late_rows``, and counts for the days still open.
     """
 
     columns = ("user_id", "ts", "ts_us", "activity", "click_id", "event_date")
@@ -36,7 +36,7 @@ class DayClosingJob(StreamJob):
     def __init__(self, spark: SparkSession, root: str | None = None, rule: ActivationRule = DEFAULT_RULE) -> None:
         super().__init__(spark, root)
         self.rule = rule
-        self.open_rows = CommittedTable(spark, self.folder, "open_rows", schemas.event_schema(self.columns))
+        self.open_rows = DayLog(spark, self.folder, "open_rows", schemas.event_schema(self.columns))
 
     @abstractmethod
     def close(self, events: DataFrame, windows: Windows) -> None:
@@ -45,19 +45,32 @@ class DayClosingJob(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable(stream, self.rule).select(*self.columns)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if is_new_to(self.open_rows, batch_id):
-            self.open_rows.append(batch, batch_id=batch_id)
-        rows = self.open_rows.read()
-        earliest, first_open = rows.agg(
-            day_at_or_after("min(ts_us)"), day_at_or_after(f"max(ts_us) - {RUN_DELAY_HOURS * HOUR_US}")
-        ).first()
-        first_closing = self.open_rows.facts.get("first_open_day", earliest)
-        if first_open is None or first_open <= first_closing:
+    def late_rows(self) -> DataFrame:
+        """The rows that some closed day should have seen, with the ``first_open_day`` when each arrived."""
+        schema = f"{schemas.event_schema(self.columns)}, first_open_day string"
+        return read_table(self.spark, f"{self.folder}/late_rows", schema)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        if not is_new_to(self.open_rows, batch_id):
+            return
+        # A row is stored under the first day that it leaves open, so the last day that has rows is the clock.
+        day = day_at_or_after(f"ts_us - {RUN_DELAY_HOURS * HOUR_US}")
+        if (first_open := self.open_rows.facts.get("first_open_day")) is not None:
+            late = batch.where(day_at_or_after("ts_us") < first_open)
+            stamped = late.withColumn("first_open_day", F.lit(day_name(first_open)))
+            append_once(stamped, f"{self.folder}/late_rows", batch_id)
+            batch = batch.where(day >= first_open - self.rule.lookback_days)
+        self.open_rows.append(batch, day, batch_id=batch_id)
+
+    def act(self) -> None:
+        days = self.open_rows.days()
+        if not days:
             return
-        self.close(rows, Windows(DayRange(day_name(first_closing), day_name(first_open - 1)), self.rule))
-        still_needed = rows.where(f"ts_us >= {first_open * DAY_US - self.rule.lookback_us}")
-        self.open_rows.replace(still_needed, first_open_day=first_open)
+        first_closing, first_open = self.open_rows.facts.get("first_open_day", days[0]), days[-1]
+        if first_closing < first_open:
+            closing = DayRange(day_name(first_closing), day_name(first_open - 1))
+            self.close(self.open_rows.read(), Windows(closing, self.rule))
+            self.open_rows.release_before(first_open - self.rule.lookback_days, first_open_day=first_open)
 
 
 class ActivationStream(DayClosingJob):
@@ -108,11 +121,15 @@ class SecondaryFeedStream(DayClosingJob):
         )
 
 
-def stream_activations(spark: SparkSession, data_dir: DataDir, *, root: str | None = None) -> DataFrame:
+def stream_activations(
+    spark: SparkSession, data_dir: DataDir, *, root: str | None = None, files_per_batch: int = 0
+) -> DataFrame:
     """Emit each day's last-touch activations from the event stream, once that day has closed."""
-    return ActivationStream(spark, root).catch_up(Inputs(spark, data_dir).event_stream())
+    return ActivationStream(spark, root).catch_up(Inputs(spark, data_dir).event_stream(files_per_batch))
 
 
-def stream_secondary_feed(spark: SparkSession, data_dir: DataDir, *, root: str | None = None) -> DataFrame:
+def stream_secondary_feed(
+    spark: SparkSession, data_dir: DataDir, *, root: str | None = None, files_per_batch: int = 0
+) -> DataFrame:
     """Keep every id of the closed days' secondary feeds, with its latest time and its first and last day."""
-    return SecondaryFeedStream(spark, root).catch_up(Inputs(spark, data_dir).event_stream())
+    return SecondaryFeedStream(spark, root).catch_up(Inputs(spark, data_dir).event_stream(files_per_batch))

@@ -62,3 +62,41 @@ class StreamJob(ABC):
         """Process all that has arrived, stop, and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.read()
+
+
+class ClockedJob(StreamJob):
+    """A job that stores what arrives, and acts when the rows show that a moment has passed.
+
+    Part of a backlog would put that clock ahead of rows that are still waiting. So it is first read when the backlog is
+    drained, and where the backlog is cut into micro-batches makes no difference.
+    """
+
+    _is_live = False
+
+    @abstractmethod
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Keep one micro-batch's rows."""
+
+    @abstractmethod
+    def act(self) -> None:
+        """Do what is due by the stored rows' clock. After a stop it is called again."""
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.store(batch, batch_id)
+        if self._is_live:
+            self.act()
+
+    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
+        """Catch up first, then start a query that acts after every micro-batch."""
+        self._drain(stream)
+        self._is_live = True
+        return super().start(stream, **trigger)
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        self._drain(stream)
+        return self.read()
+
+    def _drain(self, stream: DataFrame) -> None:
+        self._is_live = False
+        super().start(stream, availableNow=True).awaitTermination()
+        self.act()

@@ -2,29 +2,32 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterclick.days import DEFAULT_DAY, DEFAULT_SCHEDULE, DayRange, add_days, day_name, midnight_us
-from afterclick.functions.times import first_run_seeing
-from afterclick.operators.ledger import carriers, carrying, unreported
+from afterclick.days import DEFAULT_DAY, DEFAULT_SCHEDULE, HOUR_US, DayRange, named_or_trial
+from afterclick.functions.times import day_of
+from afterclick.operators.bloom import screen
+from afterclick.operators.ledger import carrying, unreported
 from afterclick.operators.outbound import accepted_records, classify_lines, rejected_lines
 from afterclick.operators.skew import join_skewed
 from afterclick.operators.windows import usable
-from afterclick.plans.environment import Environment
+from afterclick.plans.environment import Environment, click_carriers
 from afterclick.plans.feed_job import FeedJob
 from afterclick.rule import DEFAULT_RULE
 from afterclick.session import side_by_side
 from afterclick.sources import schemas
 from afterclick.sources.inputs import DataDir, Inputs
 from afterclick.sources.shards import read_table
-from afterclick.sources.tables import CommittedTable, KeyedTable
+from afterclick.sources.tables import DayLog, KeyedTable
 from afterclick.sources.workspace import Workspace
-from afterclick.streaming.job import StreamJob, append_once, is_new_to
+from afterclick.streaming.job import ClockedJob, StreamJob, append_once, is_new_to
 
 _NEXT_THREE_DAYS = DayRange.starting(DEFAULT_DAY, 3)
+_IDLE_HOURS = 72
 
 
 class ClickCarrierStream(StreamJob):
@@ -35,7 +38,7 @@ class ClickCarrierStream(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         super().__init__(spark, root)
-        self.pairs = KeyedTable(spark, self.folder, "pairs", schemas.event_schema(self.columns), carriers)
+        self.pairs = click_carriers(spark, self.folder)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(*self.columns)
@@ -47,34 +50,42 @@ class ClickCarrierStream(StreamJob):
         return self.pairs.read().selectExpr("click_id", "user_id", "unix_micros(loaded_at) AS loaded_us")
 
 
-class PrimaryFeedStream(StreamJob):
+class PrimaryFeedStream(ClockedJob):
     """Runs each of ``days`` when it falls due, on the rows loaded by then, and never revises it.
 
-    Each region must deliver its rows in load order. The stream's clock is the load time that it has reached. To go
-    on beyond ``days``, start the job again with a later last day.
+    Each region must deliver its rows in load order. A day is due when every region has been loaded past its start. A
+    region that trails the foremost by more than ``idle_hours`` of load time is taken to have nothing to deliver; one
+    that was never heard of trails from the first load time seen. To go on beyond ``days``, start the job again with a
+    later last day.
     """
 
     name = "primary_feed"
     columns = ("user_id", "ts", "ts_us", "activity", "click_id", "event_date", "loaded_at")
 
-    def __init__(self, spark: SparkSession, root: str | None, days: DayRange, ledger: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str | None, days: DayRange, ledger: DataFrame, idle_hours: int = _IDLE_HOURS
+    ) -> None:
         super().__init__(spark, root)
         self.days = days
         self.ledger = ledger
+        self.idle_hours = idle_hours
         self.env = Environment(spark, self.folder)
         self.carriers = ClickCarrierStream(spark, self.folder)
-        self.pending_rows = CommittedTable(spark, self.folder, "pending_rows", schemas.event_schema(self.columns))
+        self.pending_rows = DayLog(spark, self.folder, "pending_rows", schemas.event_schema(self.columns))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("region", *self.columns)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        steps = [partial(self._days_due, batch), partial(self.carriers.process, batch, batch_id)]
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        steps = [partial(self.carriers.process, batch, batch_id)]
         if is_new_to(self.pending_rows, batch_id):
-            steps.append(partial(self.pending_rows.append, self._still_needed(batch), batch_id=batch_id))
-        due, *_ = side_by_side(self.spark, *steps)
-        if due:
-            self._run(due)
+            steps.append(partial(self._keep, batch, batch_id))
+        side_by_side(self.spark, *steps)
+
+    def act(self) -> None:
+        reached = self._load_time_reached()
+        if due := [day for day in self.env.unfinished(self.days) or () if DEFAULT_SCHEDULE.start_us(day) < reached]:
+            self._run(DayRange(due[0], due[-1]))
 
     def finish(self) -> None:
         """Run the days that are still pending, for a stream that has ended."""
@@ -84,25 +95,37 @@ class PrimaryFeedStream(StreamJob):
     def read(self) -> DataFrame:
         return self.env.primary.read().select("partition_day", "gclid", "timestampMicros")
 
-    def _still_needed(self, rows: DataFrame) -> DataFrame:
-        """The rows that lie in the window of the next day to run, or of a later one."""
-        pending = self.env.unfinished(self.days)
-        next_day = pending.first if pending else add_days(self.days.last, 1)
-        return usable(rows).where(f"ts_us >= {midnight_us(next_day) - DEFAULT_RULE.lookback_us}").select(*self.columns)
-
-    def _days_due(self, batch: DataFrame) -> DayRange | None:
-        """The pending days whose start every region of the batch has passed. An absent region has nothing waiting."""
+    def _load_time_reached(self) -> float:
+        """How far all regions that are not idle have been loaded."""
+        spans = self.pending_rows.facts.get("loaded_us", {}).values()
+        if not spans:
+            return -math.inf
+        firsts, lasts = zip(*spans)
+        idle_before = max(lasts) - self.idle_hours * HOUR_US
+        if len(spans) < len(schemas.REGIONS) and min(firsts) >= idle_before:
+            return -math.inf
+        return min(last for last in lasts if last >= idle_before)
+
+    def _first_needed_day(self) -> int:
+        """The day on which the window of the next day to run starts."""
         pending = self.env.unfinished(self.days)
-        next_run = F.coalesce(first_run_seeing("max(loaded_at)", DEFAULT_SCHEDULE), F.lit(self.days.numbers[0]))
-        (first_not_due,) = batch.groupBy("region").agg(next_run.alias("day")).agg(F.min("day")).first()
-        if pending is None or first_not_due is None or first_not_due <= pending.numbers[0]:
-            return None
-        return DayRange(pending.first, day_name(min(first_not_due - 1, pending.numbers[-1])))
+        return (pending.numbers[0] if pending else self.days.numbers.stop) - DEFAULT_RULE.lookback_days
+
+    def _keep(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the rows that a pending day may need, together with the span of load times seen in each region."""
+        loaded = F.unix_micros("loaded_at")
+        by_region = batch.where(loaded.isNotNull()).groupBy("region").agg(F.min(loaded), F.max(loaded))
+        spans = dict(self.pending_rows.facts.get("loaded_us", {}))
+        for region, *times in by_region.collect():
+            times += spans.get(region, [])
+            spans[region] = [min(times), max(times)]
+        needed = usable(batch).where(day_of("ts_us") >= self._first_needed_day()).select(*self.columns)
+        self.pending_rows.append(needed, day_of("ts_us"), batch_id=batch_id, loaded_us=spans)
 
     def _run(self, days: DayRange) -> None:
-        rows, pairs = self.pending_rows.read(), self.carriers.pairs.read()
+        rows, pairs = self.pending_rows.read(), self.carriers.pairs.versions()
         FeedJob(self.env, rows, self.ledger, pairs, schedule=DEFAULT_SCHEDULE, with_secondary=False).run(days)
-        self.pending_rows.replace(self._still_needed(rows))
+        self.pending_rows.release_before(self._first_needed_day())
 
 
 def _merge_hits(rows: DataFrame) -> DataFrame:
@@ -117,8 +140,7 @@ class LedgerUpdateStream(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str | None, feed: DataFrame, ledger: DataFrame) -> None:
         super().__init__(spark, root)
-        first_export = F.min("partition_day").alias("first_export_day")
-        self.exports = feed.groupBy(F.col("gclid").alias("click_id")).agg(first_export)
+        self.exports = feed.selectExpr("gclid AS click_id", "partition_day")
         self.ledger = ledger
         schema = "user_id string, n_hits bigint, first_export_day string"
         self.found = KeyedTable(spark, self.folder, "found_users", schema, _merge_hits)
@@ -129,7 +151,10 @@ class LedgerUpdateStream(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if is_new_to(self.found, batch_id):
             pairs = batch.groupBy("click_id", "user_id").agg(F.expr("count(*) AS n_hits"))
-            hits = unreported(join_skewed(pairs, self.exports, ["click_id"]), self.ledger)
+            # Of the feed and the ledger, only what concerns this batch is aggregated or shuffled.
+            exports = screen(self.exports, batch, ["click_id"]).groupBy("click_id")
+            exported = join_skewed(pairs, exports.agg(F.expr("min(partition_day) AS first_export_day")), ["click_id"])
+            hits = unreported(exported, screen(self.ledger, batch, ["user_id"]))
             self.found.upsert(hits.drop("click_id"), batch_id=batch_id)
 
     def read(self) -> DataFrame:
@@ -162,13 +187,13 @@ def stream_primary_feed(
     spark: SparkSession,
     data_dir: DataDir,
     *,
-    days: DayRange = _NEXT_THREE_DAYS,
+    days: DayRange | None = None,
     root: str | None = None,
     files_per_batch: int = 0,
 ) -> DataFrame:
     """Run the primary feed from the event stream, carrying the ledger forward; days pending at its end are run too."""
     inputs = Inputs(spark, data_dir)
-    job = PrimaryFeedStream(spark, root, days, inputs.stored_ledger())
+    job = PrimaryFeedStream(spark, root, named_or_trial(days, root, _NEXT_THREE_DAYS), inputs.stored_ledger())
     job.catch_up(inputs.event_stream(files_per_batch))
     job.finish()
     return job.read()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from afterclick.functions.text import row_digest
 from afterclick.functions.times import day_of, day_text
 from afterclick.operators.activation import first_signups, first_window_progress
+from afterclick.operators.bloom import screen
 from afterclick.operators.skew import join_salted
 from afterclick.operators.windows import EVERY_DAY, each_day, name_days, usable
 from afterclick.rule import DEFAULT_RULE, ActivationRule
@@ -17,6 +18,7 @@ from afterclick.sources.inputs import DataDir, Inputs, stack
 from afterclick.sources.schemas import EVENT_IDENTITY, event_schema
 from afterclick.sources.shards import read_table, shard_days
 from afterclick.sources.tables import CommittedTable, KeyedTable
+from afterclick.sources.workspace import Workspace
 from afterclick.streaming.job import StreamJob, append_once, is_new_to
 
 
@@ -91,7 +93,7 @@ class UserProgressStream(StreamJob):
     def __init__(self, spark: SparkSession, root: str | None = None, rule: ActivationRule = DEFAULT_RULE) -> None:
         super().__init__(spark, root)
         self.rule = rule
-        self.history = CommittedTable(spark, self.folder, "history", f"{event_schema(self.columns)}, batch_id bigint")
+        self.history = CommittedTable(spark, self.folder, "history", event_schema(self.columns))
         schema = ", ".join(["user_id string", *(f"{name} bigint" for name in (*_PROGRESS, "batch_id"))])
         self.users = KeyedTable(spark, self.folder, "users", schema, _newest_progress)
 
@@ -99,25 +101,27 @@ class UserProgressStream(StreamJob):
         return usable(stream, self.rule).where(self.rule.is_signup() | self.rule.is_publish()).select(*self.columns)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if not is_new_to(self.users, batch_id):
+            return
         stamp = f"{batch_id}L AS batch_id"
-        if is_new_to(self.history, batch_id):
-            known = join_salted(batch, self.users.read().select("user_id", "signup_us"), ["user_id"], "left")
-            relevant = known.where(f"signup_us IS NULL OR ts_us <= signup_us + {self.rule.lookback_us}")
-            self.history.append(relevant.selectExpr(*self.columns, stamp), batch_id=batch_id)
-        if is_new_to(self.users, batch_id):
-            self.users.upsert(self._judge_again(batch_id).selectExpr("*", stamp), batch_id=batch_id)
-
-    def _judge_again(self, batch_id: int) -> DataFrame:
-        """The progress of the users who have kept rows in the batch."""
-        rows = self.history.read()
-        arrived = rows.where(f"batch_id = {batch_id}")
-        known = self.users.read().join(arrived.select("user_id").distinct(), "user_id", "left_semi")
+        with Workspace(self.spark) as work:
+            arrived = work.store(batch)
+            known = work.store(_newest_progress(screen(self.users.versions(), arrived, ["user_id"])))
+            if is_new_to(self.history, batch_id):
+                dated = join_salted(arrived, known.select("user_id", "signup_us"), ["user_id"], "left")
+                relevant = dated.where(f"signup_us IS NULL OR ts_us <= signup_us + {self.rule.lookback_us}")
+                self.history.append(relevant.select(*self.columns), batch_id=batch_id)
+            self.users.upsert(self._judge_again(arrived, known).selectExpr("*", stamp), batch_id=batch_id)
+
+    def _judge_again(self, arrived: DataFrame, known: DataFrame) -> DataFrame:
+        """The progress of the users who pass the screen of the ``arrived`` rows. ``known`` is what they had before."""
         signups = stack([known, first_signups(arrived, self.rule)]).groupBy("user_id")
-        # Their sign-ups lie at most one window before the batch's earliest row, so the scan skips older history.
-        earliest = arrived.agg(F.min("ts_us")).first()[0] or 0
-        recent = rows.where(F.col("ts_us") >= earliest - self.rule.lookback_us)
+        # A row can change a user only if their sign-up is at most one window older, so the scan skips older history.
+        since = (arrived.agg(F.min("ts_us")).first()[0] or 0) - self.rule.lookback_us
+        affected = signups.agg(F.expr("min(signup_us) AS signup_us")).where(F.col("signup_us") >= since)
+        recent = self.history.read().where(F.col("ts_us") >= since)
         narrow = recent.select("user_id", "ts_us", "event_date", self.rule.is_publish().alias("is_publish"))
-        return first_window_progress(narrow, signups.agg(F.expr("min(signup_us) AS signup_us")), self.rule)
+        return first_window_progress(screen(narrow, arrived, ["user_id"]), affected, self.rule)
 
     def read(self) -> DataFrame:
         stage = F.when(self.rule.is_met(), "activated").when(F.isnull("first_us"), "signed_up").otherwise("publishing")

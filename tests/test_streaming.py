@@ -1,7 +1,9 @@
 """Streams cut into several micro-batches, stopped at the worst moment, and resumed."""
 
+import os
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from afterclick.days import DAY_US, HOUR_US, DayRange
@@ -32,24 +34,21 @@ def in_any_order():
     return lambda event: random.randrange(3)
 
 
-def in_time_order():
-    return lambda event: sum((event.at or 0) > us(cut) for cut in ("2024-04-04 19:00", "2024-04-11 19:30"))
-
-
 @pytest.mark.parametrize(
-    ("query", "job", "arrival"),
+    ("query", "job"),
     [
-        (closing.stream_activations, closing.ActivationStream, in_time_order),
-        (closing.stream_secondary_feed, closing.SecondaryFeedStream, in_time_order),
-        (tracking.stream_dedup_ingest, tracking.DedupIngestStream, in_any_order),
-        (tracking.stream_window_counts, tracking.WindowCountStream, in_any_order),
-        (tracking.stream_user_progress, tracking.UserProgressStream, in_any_order),
-        (reporting.stream_click_carriers, reporting.ClickCarrierStream, in_any_order),
-        (reporting.stream_ledger_updates, reporting.LedgerUpdateStream, in_any_order),
+        (closing.stream_activations, closing.ActivationStream),
+        (closing.stream_secondary_feed, closing.SecondaryFeedStream),
+        (tracking.stream_dedup_ingest, tracking.DedupIngestStream),
+        (tracking.stream_window_counts, tracking.WindowCountStream),
+        (tracking.stream_user_progress, tracking.UserProgressStream),
+        (reporting.stream_click_carriers, reporting.ClickCarrierStream),
+        (reporting.stream_ledger_updates, reporting.LedgerUpdateStream),
     ],
 )
-def test_a_batch_that_is_handed_over_twice_counts_once(spark, awkward_data, tmp_path, root, query, job, arrival):
-    stream = Inputs(spark, land(tmp_path / "data", awkward_events(seed=1), arrival())).event_stream(files_per_batch=1)
+def test_a_batch_that_is_handed_over_twice_counts_once(spark, awkward_data, tmp_path, root, query, job):
+    data = land(tmp_path / "data", awkward_events(seed=1), in_any_order())
+    stream = Inputs(spark, data).event_stream(files_per_batch=1)
     stored = Inputs(spark, awkward_data)
     fixed_tables = (stored.stored_feed(), stored.stored_ledger()) if job is reporting.LedgerUpdateStream else ()
     with stopped_at(job, "process", lambda _, batch, batch_id: batch_id == 1, after=True):
@@ -135,3 +134,57 @@ def test_each_outbound_line_is_handed_over_or_quarantined_once(spark, awkward_da
     payloads = reporting.OutboundPayloadStream(spark, root, profiles).catch_up(stream)
     assert_matches_sql(payloads, plain_sql(reporting.stream_outbound_payloads), awkward_data)
     assert payloads.count() + spark.read.parquet(f"{root}/outbound_payloads/quarantined_lines").count() == len(lines)
+
+
+@pytest.fixture(scope="module")
+def sample_in_loads(sample_data, tmp_path_factory):
+    """The sample's regional tables in load order, cut at other places in each region, with an empty file among them."""
+    folder = tmp_path_factory.mktemp("loads")
+    for name, cuts in zip(schemas.REGIONAL_TABLES.values(), [(0, 0.5), (0.3, 0.3), (0.9, 0.95), (0.5, 0.97)]):
+        table = pq.read_table(f"{sample_data}/{name}").sort_by("loadedAt", null_placement="at_start")
+        ends = [int(share * len(table)) for share in (0, *cuts, 1)]
+        (folder / name).mkdir()
+        for number, (start, end) in enumerate(zip(ends, ends[1:])):
+            pq.write_table(table[start:end], file := folder / name / f"load-{number}.parquet")
+            os.utime(file, (0, file.stat().st_mtime + number))
+    return [str(folder), sample_data]
+
+
+@pytest.mark.parametrize(
+    "query", [closing.stream_activations, closing.stream_secondary_feed, reporting.stream_primary_feed]
+)
+def test_where_a_backlog_is_cut_makes_no_difference(spark, sample_data, sample_in_loads, query):
+    assert_matches_sql(query(spark, sample_in_loads, files_per_batch=1), plain_sql(query), sample_data)
+
+
+def test_a_live_stream_records_late_rows_and_rewrites_no_open_day(spark, tmp_path, root):
+    day = us("2024-04-10 00:00")
+    publishes = [Event("u", PUBLISH, day - 2 * DAY_US), Event("u", PUBLISH, day, "c")]
+    data = write_tables(tmp_path / "data", [*publishes, Event("v", None, day + 20 * HOUR_US)])
+    job = closing.ActivationStream(spark, root)
+    query = job.start(Inputs(spark, data).event_stream(), processingTime="0 seconds")
+    open_files = files_in(f"{root}/activations/open_rows")
+    try:
+        later = write_tables(tmp_path / "later", [Event("u", SIGN_UP, day - 3 * DAY_US), Event("v", None, day + 44 * HOUR_US)])
+        os.link(f"{later}/conversions_na.parquet/load-000.parquet", f"{data}/conversions_na.parquet/load-001.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert ordered(job.read()) == [("20240411", "u", "c", day)]
+    assert ordered(job.late_rows().select("activity", "first_open_day")) == [(SIGN_UP, "20240411")]
+    assert open_files and open_files.items() <= files_in(f"{root}/activations/open_rows").items()
+
+
+@pytest.mark.parametrize(("idle_hours", "emitted"), [(72, 1), (2, 0)])
+def test_a_day_waits_for_a_silent_region_until_it_counts_as_idle(spark, tmp_path, root, idle_hours, emitted):
+    day, due = us("2024-04-10 00:00"), us("2024-04-10 20:00")
+
+    def arrive(*events):
+        inputs = Inputs(spark, write_tables(tmp_path / "data", events))
+        job = reporting.PrimaryFeedStream(spark, root, DayRange.starting("20240410"), inputs.stored_ledger(), idle_hours)
+        return job.catch_up(inputs.event_stream()).count(), job.env.primary.days()
+
+    ahead = [Event(None, None, None, loaded=due + 3 * HOUR_US, region=region) for region in ("apac", "emea", "latam")]
+    assert arrive(*ahead, Event("u", SIGN_UP, day - 3 * DAY_US, loaded=due)) == (0, [] if emitted else ["20240410"])
+    publishes = [Event("u", PUBLISH, at, "c", loaded=due) for at in (day - 2 * DAY_US, day)]
+    assert arrive(*publishes, Event(None, None, None, loaded=due + 1)) == (emitted, ["20240410"])
