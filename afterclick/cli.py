@@ -37,7 +37,8 @@ def _option(kind: Any) -> dict[str, Any]:
         return _option(get_args(kind)[0])
     if get_origin(kind) in (tuple, Sequence):
         return _option(get_args(kind)[0]) | {"nargs": "+"}
-    return {"type": {DayRange: day_range, datetime: datetime.fromisoformat, FeedConfig: FeedConfig.read}.get(kind, kind)}
+    parsers = {DayRange: day_range, datetime: datetime.fromisoformat, FeedConfig: FeedConfig.read}
+    return {"type": parsers.get(kind, kind)}
 
 
 def _add_command(commands: Any, name: str, job: Callable) -> None:

@@ -25,8 +25,8 @@ class FeedConfig:
     """The source tables, the rule, the secondary account and the upload profile (``api`` and ``env``).
 
     A configuration with a ``name`` keeps its environments in ``root/name``, and inherits no ledger from the data
-    folder, which is somebody else's. ``carriers`` is the folder that ``stream_click_carriers`` keeps current; the ledger
-    step then reads that instead of all history. A configuration that is not valid cannot be built.
+    folder, which is somebody else's. ``carriers`` is the folder that ``stream_click_carriers`` keeps current; the
+    ledger step then reads that instead of all history. A configuration that is not valid cannot be built.
     """
 
     name: str | None = None

@@ -68,7 +68,7 @@ class Environment:
         return last if last and self._marks.read_text(last) not in (_RECORDED, _FINISHED) else None
 
     def publish_secondary(self, day: str) -> None:
-        """Make the day's secondary shard the CSV export, unless a later day is stored: its consumer wants the newest."""
+        """Make the day's secondary shard the CSV export, unless a later day is stored."""
         if day >= max(self.secondary.days()):
             self.csv.replace(self.secondary.read_shards(day))
 

@@ -57,7 +57,7 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession) -> None:
-        self._parent = shared_folder(spark)
+        self._spark, self._parent = spark, shared_folder(spark)
         self._folders: list[OwnFolder] = []
         if enclosing := _release.get():
             enclosing.push(self)
@@ -68,10 +68,14 @@ class Workspace:
     def __exit__(self, *failure: object) -> None:
         self._keep_newest(0)
 
+    def new_folder(self) -> str:
+        """The path of a folder that does not exist yet, and that goes with the tables."""
+        self._folders.append(OwnFolder(self._spark, self._parent, "work"))
+        return self._folders[-1].path
+
     def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute ``rows`` once. The result has no lineage, and a known size for Spark to choose joins by."""
-        self._folders.append(OwnFolder(rows.sparkSession, self._parent, "work"))
-        return replace_table(rows, self._folders[-1].path, "rows", *partition_by)
+        return replace_table(rows, self.new_folder(), "rows", *partition_by)
 
     def store_instead(self, rows: DataFrame) -> DataFrame:
         """Store the next pass of an iteration, and remove the tables stored before it."""

@@ -17,7 +17,8 @@ def noon(day_of_january):
 
 
 def journey(user, signup, *publishes, **fields):
-    return [Event(user, SIGN_UP, noon(signup), **fields), *(Event(user, PUBLISH, noon(at), **fields) for at in publishes)]
+    steps = [(SIGN_UP, signup), *((PUBLISH, day) for day in publishes)]
+    return [Event(user, activity, noon(day), **fields) for activity, day in steps]
 
 
 @pytest.fixture
@@ -96,7 +97,8 @@ def test_cross_region_activations(run):
 
 
 def test_multi_touch_attribution(run):
-    touches = [Event("paid", None, noon(at), campaign=campaign) for at, campaign in [(1, 7), (1, 7), (2, 7), (4, 8), (5, 9)]]
+    visits = [(1, 7), (1, 7), (2, 7), (4, 8), (5, 9)]
+    touches = [Event("paid", None, noon(day), campaign=campaign) for day, campaign in visits]
     assert run(campaigns.multi_touch_attribution, touches + journey("paid", 1, 2, 4) + journey("unpaid", 1, 2, 4)) == [
         (None, 1, 1, 1.0),
         (7, 1, 0, pytest.approx(2 / 3)),
@@ -138,7 +140,7 @@ def test_missing_feed_days(run):
 
 
 def test_exported_click_ages(run):
-    feed = [(click, time, DAY) for click, time in [("c", noon(5)), ("c", noon(6) - 1), ("c", noon(2) - 1), ("x", 0), (None, 0)]]
+    feed = [*(("c", time, DAY) for time in (noon(5), noon(6) - 1, noon(2) - 1)), ("x", 0, DAY), (None, 0, DAY)]
     ages = run(reconciliation.exported_click_ages, journey("u", 2, 4, click="c"), {"exported_conversions": feed})
     assert ages == [(None, 1, 1), (-1, 1, 1), (3, 2, 1)]
 

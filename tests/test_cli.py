@@ -52,13 +52,15 @@ def test_a_configuration_file_sets_sources_rule_account_and_profile(spark, tmp_p
     (tmp_path / "shop.json").write_text(json.dumps(config))
     data = write_tables(tmp_path / "data", events, reported_users=[("a", "20240101")])
     main(["configured_run", data, "--day", DAY, "--root", root, "--config", f"{tmp_path}/shop.json"])
-    assert json.loads(text_in(f"{root}/shop/prod/outbound/api=SA")) == {"gclid": "click-a", "timestampMicros": order + 1}
+    exported = json.loads(text_in(f"{root}/shop/prod/outbound/api=SA"))
+    assert exported == {"gclid": "click-a", "timestampMicros": order + 1}
     records = sorted(text_in(f"{root}/shop/prod/secondary_feed.csv").splitlines())
     assert records == [f"{click},Order,2024-01-08 10:00:00,," for click in ("click-a", "r1")]
 
 
 @pytest.mark.parametrize(
-    "config", [{"sources": []}, {"name": "../x"}, {"rule": {"min_repeats": 0}}, {"account": {"url_parameter": "("}}, {"x": 1}]
+    "config",
+    [{"sources": []}, {"name": "../x"}, {"rule": {"min_repeats": 0}}, {"account": {"url_parameter": "("}}, {"x": 1}],
 )
 def test_a_configuration_that_is_not_valid_is_refused(tmp_path, config):
     (tmp_path / "config.json").write_text(json.dumps(config))

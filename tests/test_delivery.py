@@ -207,11 +207,11 @@ def test_one_day_is_delivered_from_its_start_message_to_its_batches(spark, tmp_p
     assert other_day.items() <= files_in(root).items()
 
 
-@pytest.mark.parametrize(("data", "env"), [("sample_data", "prod"), ("awkward_data", "unknown"), ("empty_data", "prod")])
+@pytest.mark.parametrize(("data", "env"), [("sample_data", "prod"), ("awkward_data", "new"), ("empty_data", "prod")])
 def test_a_delivery_accounts_for_every_conversion_of_its_day(spark, request, data, env):
     data_dir = request.getfixturevalue(data)
     status = "if(click_id <> '', 'batched', 'missing_id')" if env == "prod" else "'unknown_profile'"
     expected = f"""SELECT click_id, ts_us, {status} FROM touches WHERE partition_day = '20240409'
                    AND user_id NOT IN (SELECT user_id FROM reported_users WHERE partition_day < '20240409')"""
-    delivered = delivery.daily_delivery(spark, data_dir, config=FeedConfig(env=env))
-    assert ordered(delivered.select("gclid", "timestampMicros", "status")) == ordered(duck(data_dir, expected).fetchall())
+    sent = delivery.daily_delivery(spark, data_dir, config=FeedConfig(env=env))
+    assert ordered(sent.select("gclid", "timestampMicros", "status")) == ordered(duck(data_dir, expected).fetchall())

@@ -153,7 +153,13 @@ def test_salting_splits_copies_within_one_file_but_trusts_no_order_after_a_shuff
 
 @pytest.mark.parametrize(
     "name",
-    ["secondary_feed", "activated_url_clicks", "rolling_activations", "time_to_activation", "feed_source_reconciliation"],
+    [
+        "secondary_feed",
+        "activated_url_clicks",
+        "rolling_activations",
+        "time_to_activation",
+        "feed_source_reconciliation",
+    ],
 )
 def test_salted_shuffle_joins_change_no_result(spark, awkward_data, configure, monkeypatch, name):
     configure(NO_BROADCAST)

@@ -164,8 +164,9 @@ def test_a_live_stream_records_late_rows_and_rewrites_no_open_day(spark, tmp_pat
     job = closing.ActivationStream(spark, root)
     query = job.start(Inputs(spark, data).event_stream(), processingTime="0 seconds")
     open_files = files_in(f"{root}/activations/open_rows")
+    late_signup, clock = Event("u", SIGN_UP, day - 3 * DAY_US), Event("v", None, day + 44 * HOUR_US)
     try:
-        later = write_tables(tmp_path / "later", [Event("u", SIGN_UP, day - 3 * DAY_US), Event("v", None, day + 44 * HOUR_US)])
+        later = write_tables(tmp_path / "later", [late_signup, clock])
         os.link(f"{later}/conversions_na.parquet/load-000.parquet", f"{data}/conversions_na.parquet/load-001.parquet")
         query.processAllAvailable()
     finally:
@@ -180,8 +181,8 @@ def test_a_day_waits_for_a_silent_region_until_it_counts_as_idle(spark, tmp_path
     day, due = us("2024-04-10 00:00"), us("2024-04-10 20:00")
 
     def arrive(*events):
-        inputs = Inputs(spark, write_tables(tmp_path / "data", events))
-        job = reporting.PrimaryFeedStream(spark, root, DayRange.starting("20240410"), inputs.stored_ledger(), idle_hours)
+        inputs, days = Inputs(spark, write_tables(tmp_path / "data", events)), DayRange.starting("20240410")
+        job = reporting.PrimaryFeedStream(spark, root, days, inputs.stored_ledger(), idle_hours)
         return job.catch_up(inputs.event_stream()).count(), job.env.primary.days()
 
     ahead = [Event(None, None, None, loaded=due + 3 * HOUR_US, region=region) for region in ("apac", "emea", "latam")]

@@ -21,10 +21,11 @@ from tests.comparing import duck, files_in, ordered
 from tests.stopping import stopped_at
 
 
-def test_upserts_are_folded_and_only_a_runs_own_superseded_parts_are_removed(spark, root):
-    def totals(rows):
-        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+def totals(rows):
+    return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
 
+def test_upserts_are_folded_and_only_a_runs_own_superseded_parts_are_removed(spark, root):
     def table():
         return KeyedTable(spark, root, "t", "k bigint, n bigint", totals, max_parts=2)
 
@@ -40,7 +41,7 @@ def test_upserts_are_folded_and_only_a_runs_own_superseded_parts_are_removed(spa
 
 
 def test_small_upserts_never_rewrite_a_large_base(spark, root):
-    table = KeyedTable(spark, root, "t", "k bigint, n bigint", lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+    table = KeyedTable(spark, root, "t", "k bigint, n bigint", totals)
     table.upsert(spark.range(100_000).selectExpr("id AS k", "1L AS n"))
     base = files_in(root)
     for step in range(20):
