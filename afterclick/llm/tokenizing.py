@@ -5,55 +5,62 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, Whitespace
 
 from afterclick.llm.arrays import offsets_of
 from afterclick.llm.words import WHITE_SPACE, Words
 
-# Normalisers that keep white space as such and never look across it.
-_WORDWISE_NORMALISERS = (
-    {"type": "NFC"},
-    {"type": "NFD"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
-# Pre-tokenisers that split at white space and drop it.
-_WORDWISE_SPLITTERS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
+# How the word-level BPE tokenizers cut a text up. No step looks across white space, and all of it is dropped.
+_WORDWISE_STEPS = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
     },
-)
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+        ],
+    },
+}
+# Those steps only make a *plain* word lower case, and part it from its punctuation.
+_PLAIN_LETTERS, _PLAIN_PUNCTUATION = "[A-Za-zÀ-ÖØ-öø-ÿ]", "[.,;:!?]"
+
 _REMEMBERED_BYTES = 48 << 20
-_PIECES_PER_CALL = 512
+_PIECES_PER_CALL = 256
 
 
 def _is_wordwise(definition: dict) -> bool:
     """Whether a text's ids are known to be those of its white-space-separated words, one after the other."""
-    normaliser, splitter = definition.get("normalizer") or {"normalizers": []}, definition.get("pre_tokenizer") or {}
-    first, *later = splitter.get("pretokenizers") or [splitter]
     return (
-        all(step in _WORDWISE_NORMALISERS for step in normaliser.get("normalizers", [normaliser]))
-        and first in _WORDWISE_SPLITTERS
-        and all(step["type"] == "ByteLevel" for step in later)
-        and not any(re.search(r"\s", token["content"]) for token in definition["added_tokens"])
+        all(definition.get(name) == step for name, step in _WORDWISE_STEPS.items())
+        and bool(definition["model"].get("end_of_word_suffix"))
+        and all(re.fullmatch(r"<\S+", token["content"]) for token in definition["added_tokens"])
     )
 
 
 class Encoder:
     """Encodes whole texts without special tokens, padding or truncation, and ends each with ``end_id``.
 
-    Where the tokenizer treats words independently, it sees only those that this worker does not remember. That is about
-    ten times faster on natural text. Any other tokenizer is given the texts themselves.
+    Where the tokenizer treats words independently, it sees only those that this worker does not remember. That is
+    several times faster on natural text. Any other tokenizer is given the texts themselves.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
@@ -62,8 +69,15 @@ class Encoder:
         self._tokenizer.no_padding()
         self._end_id = end_id
         self._wordwise = _is_wordwise(json.loads(definition))
-        largest = max(end_id, *self._tokenizer.get_vocab().values())
+        vocabulary = self._tokenizer.get_vocab()
+        largest = max(end_id, *vocabulary.values())
         self._list_type = pa.list_(pa.from_numpy_dtype(np.min_scalar_type(largest)))
+        if self._wordwise:
+            self._plain_tokenizer = Tokenizer(self._tokenizer.model)
+            self._plain_tokenizer.pre_tokenizer = Sequence([Whitespace(), ByteLevel(False, use_regex=False)])
+            suffix = self._tokenizer.model.end_of_word_suffix
+            self._ends_piece = np.zeros(largest + 1, bool)
+            self._ends_piece[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -82,12 +96,17 @@ class Encoder:
         self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], self._list_type)
 
     def _encode_each(self, pieces: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], self._list_type)]
-        for start in range(0, len(pieces), _PIECES_PER_CALL):
-            some = pieces.slice(start, _PIECES_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([each.ids for each in encoded], self._list_type))
-        return pa.concat_arrays(parts)
+        calls = (self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in _in_calls(pieces))
+        return pa.array([each.ids for encoded in calls for each in encoded], self._list_type)
+
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """Plain words skip the costly steps and go as one text, in which the last token of each piece is recognised."""
+        texts = [" ".join(some).lower() for some in _in_calls(words)]
+        encoded = (self._plain_tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
+        ids = pa.array(encoded, self._list_type).flatten()
+        piece_offsets = np.append(0, np.flatnonzero(self._ends_piece[ids.to_numpy()]) + 1)
+        n_pieces = 1 + pc.match_substring_regex(words, f"{_PLAIN_PUNCTUATION}$").to_numpy(zero_copy_only=False)
+        return pa.ListArray.from_arrays(piece_offsets[offsets_of(n_pieces)].astype(np.int32), ids)
 
     def _encode_words(self, distinct: pa.Array) -> pa.ListArray:
         if self._known_words.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
@@ -97,13 +116,21 @@ class Encoder:
         entry = np.full(len(distinct), -1)
         entry[asked[found]] = found
         new = np.flatnonzero(entry < 0)
+        is_plain = pc.match_substring_regex(distinct.take(new), f"^{_PLAIN_LETTERS}+{_PLAIN_PUNCTUATION}*$")
+        plain, other = (new[is_plain.to_numpy(zero_copy_only=False) == wanted] for wanted in (True, False))
+        new = np.append(plain, other)
         entry[new] = len(self._known_words) + np.arange(len(new))
-        new_words = distinct.take(new)
-        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_each(new_words)])
-        self._known_words = pa.concat_arrays([self._known_words, new_words])
+        new_ids = self._encode_plain(distinct.take(plain)), self._encode_each(distinct.take(other))
+        self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        self._known_words = pa.concat_arrays([self._known_words, distinct.take(new)])
         return self._known_ids.take(entry)
 
 
+def _in_calls(pieces: pa.Array) -> Iterator[list[str]]:
+    for start in range(0, len(pieces), _PIECES_PER_CALL):
+        yield pieces.slice(start, _PIECES_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+
+
 @lru_cache(maxsize=1)
 def encoder_for(definition: str, end_id: int) -> Encoder:
     """The worker's encoder for a tokenizer's JSON text. It is kept between tasks, and uses only the task's own core."""

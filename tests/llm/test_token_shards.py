@@ -14,7 +14,7 @@ from afterclick.llm.token_shards import TokenShard, TokenStore, write_token_shar
 from tests.llm.corpora import documents, odd_rows, prose, tally, tokenizer_file
 
 END = 1
-PIECES = [" ", "\n", "\v", "\x1c", "\u00a0", "\u0301", "\u030c", "J", "e", "Σ", "İ", "'s", "12", "?!", "<|endoftext|>"]
+PIECES = [*" \n\v\x1c\u00a0\u0301\u030cJeÉßΣİ.,", "'s", "12", "?!", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -70,10 +70,11 @@ def test_the_files_hold_every_row_in_id_order(rows, folder, stored):
 def test_tokens_are_accessed_counted_and_located_without_decoding(spark, folder, stored):
     store, tokens = TokenStore(spark, str(folder)), [token for *_, ids in stored for token in ids]
     assert tally(store.tokens_between(1500, 4700)) == tally(list(enumerate(tokens))[1500:4700])
-    asked = [END, tokens[40], 2, 1 << 20]
+    common = tokens[40]
+    asked = [END, common, 2, 1 << 20]
     assert dict(store.counts(asked).collect()) == {token: tokens.count(token) for token in asked}
-    places = [(start + at, doc, at) for doc, start, ids in stored for at, token in enumerate(ids) if token == tokens[40]]
-    assert tally(store.occurrences(tokens[40])) == tally(places)
+    places = [(start + at, doc, at) for doc, start, ids in stored for at, token in enumerate(ids) if token == common]
+    assert tally(store.occurrences(common)) == tally(places)
 
 
 def test_damage_is_noticed_and_a_used_folder_is_refused(spark, folder, tmp_path):
