@@ -135,8 +135,8 @@ def format_conversations(
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
     )
-    render = partial(_render_section, template, part_chars)
-    return map_groups(rows, ["conv_id", "section"], ["turn", "role", "text"], render, _PARTS)
+    render, keys = partial(_render_section, template, part_chars), ["conv_id", "section"]
+    return map_groups(rows.repartition(*keys), keys, ["turn", "role", "text"], render, _PARTS)
 
 
 def _render_section(template: ChatTemplate, part_chars: int, key: tuple, rows: Iterator[Record]) -> Iterator[Record]:
@@ -187,4 +187,5 @@ def conversation_digests(parts: DataFrame, template: ChatTemplate = ChatTemplate
             totals["n_escaped"] += row["n_escaped"]
         yield {"conv_id": conv_id, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest(), **totals}
 
-    return map_groups(parts, ["conv_id"], [F.col("section").asc_nulls_last(), "part"], digest, _DIGESTS)
+    order = [F.col("section").asc_nulls_last(), "part"]
+    return map_groups(parts.repartition("conv_id"), ["conv_id"], order, digest, _DIGESTS)

@@ -8,15 +8,17 @@ their size. With the default fan-out, one shuffle serves 2 GB of text, two serve
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from afterclick.llm.arrays import is_sorted, pack, runs, stable_order, unpack
 from afterclick.llm.runtime import Record, map_groups
+from afterclick.session import shuffle_partitions
 
 BLOCKS = "node long, sender long, block binary"
 
@@ -29,6 +31,7 @@ class Exchange:
             raise ValueError("fan_out must be at least 2")
         hops = next(hops for hops in count(1) if fan_out**hops >= n_nodes)
         base = next(base for base in count(1) if base**hops >= n_nodes)
+        self._n_nodes = n_nodes
         self._spans = [base**hop for hop in reversed(range(hops))]
 
     def send(self, source: int, targets: np.ndarray, *values: np.ndarray) -> Iterator[Record]:
@@ -38,10 +41,22 @@ class Exchange:
     def deliver(self, blocks: DataFrame) -> DataFrame:
         """Pass sent blocks on until each one's ``node`` is the target of all its records."""
         for span in self._spans[1:]:
-            blocks = map_groups(blocks, ["node"], ["sender"], partial(_relay, span), BLOCKS)
+            blocks = map_nodes(blocks, self._n_nodes, ["sender"], partial(_relay, span), BLOCKS)
         return blocks
 
 
+def map_nodes(
+    rows: DataFrame,
+    n_nodes: int,
+    order: Sequence[str],
+    compute: Callable[[int, Iterator[Record]], Iterable[Record]],
+    schema: str,
+) -> DataFrame:
+    """Stream each ``node``'s rows through ``compute``. Nodes go to partitions by turns: hashing would deal unevenly."""
+    n_partitions = max(1, min(n_nodes, shuffle_partitions(rows.sparkSession)))
+    return map_groups(rows.repartitionById(n_partitions, F.col("node").cast("int")), ["node"], order, compute, schema)
+
+
 def receive(rows: Iterable[Record], n_values: int) -> list[np.ndarray]:
     """In a task: the sources and the values of delivered records, by source and then in the order they were sent."""
     sources, _, *values = _opened(rows) or [np.empty(0, np.int64)] * (2 + n_values)

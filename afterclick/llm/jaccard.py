@@ -33,10 +33,13 @@ from afterclick.llm.relational import ROW_KEY_TYPE, join_spread, row_key, unused
 from afterclick.llm.runtime import Record, Scratch, map_groups
 from afterclick.operators.graph import connected_components
 from afterclick.operators.skew import join_skewed
+from afterclick.sources.inputs import stack
+from afterclick.sources.workspace import releasing_workspaces
 
 _DESCRIBED = (
     f"row_key {ROW_KEY_TYPE}, n_shingles long, fingerprint binary, shared binary, prefix array<long>, n_leading int"
 )
+_LINKS = "node long, component long"
 # What a set counts for in a block besides its shingles.
 _SET_BYTES = 2048
 _VISITORS_PER_TURN = 2000
@@ -65,7 +68,7 @@ def near_duplicate_groups(
         raise ValueError("percent must be between 1 and 100")
     spark = docs.sparkSession
     work = work or Scratch(spark)
-    with Scratch(spark) as passing:
+    with Scratch(spark) as passing, releasing_workspaces():
         with Scratch(spark) as counting:
             corpus = ShardedCorpus(docs, counting, sharding)
             repeated = corpus.count(Grams(shingle_words, whole_if_short=True), counting, min_count=2)
@@ -138,54 +141,55 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _components(sets: DataFrame, percent: int, block_bytes: int, work: Scratch) -> DataFrame:
     """The connected components of the links between distinct sets."""
 
-    def search(placed: DataFrame) -> DataFrame:
-        rows = placed.join(sets.select("set_id", "n_shingles", "shared"), "set_id")
-        return work.store(map_groups(rows, ["block"], ["visits"], partial(_link_block, percent), "a long, b long"))
+    def connect(placed: DataFrame, *known: DataFrame) -> DataFrame:
+        rows = placed.join(sets.select("set_id", "n_shingles", "shared"), "set_id").repartition("block")
+        found = work.store(map_groups(rows, ["block"], ["visits"], partial(_link_block, percent), _LINKS))
+        links = stack([found, *known])
+        return connected_components(links, links.count())
 
-    prefixes = sets.select("set_id", "n_leading", F.posexplode("prefix").alias("place", "shingle"))
-    homes = work.store(_deal_blocks(sets, prefixes, block_bytes))
-    dealt = homes.selectExpr("set_id", "explode(array_distinct(blocks)) AS block", "false AS visits")
-    components = connected_components(search(dealt))
+    homes = work.store(_deal_blocks(sets, block_bytes))
+    components = connect(homes.selectExpr("set_id", "explode(array_distinct(blocks)) AS block", "false AS visits"))
 
-    residents = _with_component(homes.selectExpr("set_id", "blocks[0] AS block"), components)
-    postings = residents.join(sets, "set_id").selectExpr("set_id", "block", "component", "explode(prefix) AS shingle")
-    visits = work.store(_open_visits(work.store(postings), work))
+    labelled = _with_component(homes.selectExpr("set_id", "blocks[0] AS block"), components)
+    residents = work.store(labelled.join(sets.select("set_id", "prefix"), "set_id"))
+    visits = work.store(_open_visits(residents))
     if visits.isEmpty():
         return components
-    hosts = residents.join(visits.select("block", "turn").distinct(), "block")
-    placed = hosts.selectExpr("set_id", "xxhash64(block, turn) AS block", "false AS visits").unionByName(
-        visits.selectExpr("set_id", "xxhash64(block, turn) AS block", "true AS visits")
-    )
-    return connected_components(components.union(search(placed)))
+    hosts = residents.join(visits.select("block", "turn").distinct(), "block").withColumn("visits", F.lit(False))
+    placed = stack([hosts, visits.withColumn("visits", F.lit(True))])
+    return connect(placed.selectExpr("set_id", "xxhash64(block, turn) AS block", "visits"), components)
 
 
-def _deal_blocks(sets: DataFrame, prefixes: DataFrame, block_bytes: int) -> DataFrame:
+def _deal_blocks(sets: DataFrame, block_bytes: int) -> DataFrame:
     """The two ``blocks`` of each set that shares a prefix shingle which leads in some set. Mostly they are the same."""
+    weighed = sets.withColumn("bytes", 8 * F.col("n_shingles") + _SET_BYTES)
+    prefixes = weighed.select("set_id", "bytes", "n_leading", F.posexplode("prefix").alias("place", "shingle"))
     leader = F.min(F.when(F.col("place") < F.col("n_leading"), F.col("set_id")))
     leaders = prefixes.groupBy("shingle").agg(leader.alias("leader"), F.count("*").alias("n_sets"))
     met = join_skewed(prefixes, leaders.where("n_sets > 1 AND leader IS NOT NULL"), ["shingle"])
-    weights = sets.select("set_id", (F.length("shared") + _SET_BYTES).alias("bytes"))
-    members = met.groupBy("set_id").agg(F.min("leader").alias("crowd")).join(weights, "set_id")
+    members = met.groupBy("set_id", "bytes").agg(F.min("leader").alias("crowd"))
     crowds = members.groupBy("crowd").agg(F.ceil(F.sum("bytes") / block_bytes).alias("n_blocks"))
     blocks = (F.xxhash64("crowd", F.pmod(F.xxhash64("set_id", F.lit(deal)), "n_blocks")) for deal in range(2))
     return join_skewed(members, crowds, ["crowd"]).select("set_id", F.array(*blocks).alias("blocks"))
 
 
-def _open_visits(postings: DataFrame, work: Scratch) -> DataFrame:
-    """The blocks that each set must still be searched in. A block takes its visitors in turns, each a task's worth."""
-    shares = postings.groupBy("shingle", "component").count()
-    largest = shares.groupBy("shingle").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    held = postings.select("shingle", "block").distinct()
+def _open_visits(residents: DataFrame) -> DataFrame:
+    """The blocks that each set must still be searched in. A block takes a shingle's many visitors in turns.
+
+    Whichever component of a shingle stays at home, no link is lost. The one with most sets in some block is chosen.
+    """
+    postings = residents.selectExpr("set_id", "block", "component", "explode(prefix) AS shingle")
+    shares = postings.groupBy("shingle", "block", "component").count().withColumn("top", F.struct("count", "component"))
+    totals = F.max("top").alias("top"), F.sum("count").alias("count")
+    by_block = shares.groupBy("shingle", "block").agg(*totals)
     # The shingles of one passage lie in the same blocks, so each such tour is named by a hash and made once.
-    tours = held.groupBy("shingle").agg(F.bit_xor("block").alias("tour"), F.count("*").alias("n_blocks"))
-    spread = work.store(tours.where("n_blocks > 1").join(largest, "shingle"))
+    tours = by_block.groupBy("shingle").agg(*totals, F.bit_xor("block").alias("tour"), F.count("*").alias("n_blocks"))
+    touring = join_skewed(postings, tours.where("n_blocks > 1"), ["shingle"])
 
-    touring = join_skewed(postings, spread, ["shingle"])
-    strays = touring.where("component <> largest").selectExpr("set_id", "block AS home", "tour").distinct()
+    turn = F.pmod(F.hash("set_id"), F.ceil(F.max("count") / _VISITORS_PER_TURN)).alias("turn")
+    strays = touring.where("component <> top.component").groupBy("set_id", F.expr("block AS home"), "tour").agg(turn)
     stops = strays.join(touring.select("tour", "block").distinct(), "tour").where("block <> home")
-    visits = work.store(stops.select("set_id", "block").distinct())
-    turns = visits.groupBy("block").agg(F.ceil(F.count("*") / _VISITORS_PER_TURN).alias("n_turns"))
-    return join_skewed(visits, turns, ["block"]).selectExpr("set_id", "block", "pmod(hash(set_id), n_turns) AS turn")
+    return stops.groupBy("set_id", "block").agg(F.max("turn").alias("turn"))
 
 
 def _link_block(percent: int, _: int, rows: Iterator[Record]) -> Iterator[Record]:
@@ -204,7 +208,7 @@ def _link_block(percent: int, _: int, rows: Iterator[Record]) -> Iterator[Record
             for other in tree.search(own, size, percent, wanted).tolist():
                 if component[other] != label and reaches(_overlap(own, elements[other]), size, sizes[other], percent):
                     component[component == component[other]] = label
-                    yield {"a": row["set_id"], "b": members[other]["set_id"]}
+                    yield {"node": row["set_id"], "component": members[other]["set_id"]}
 
 
 def _overlap(ours: np.ndarray, theirs: np.ndarray) -> int:

@@ -14,14 +14,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from afterclick.llm.arrays import offsets_of, pack, ranges, run_starts, stable_order, unpack
-from afterclick.llm.exchange import BLOCKS, Exchange, receive
+from afterclick.llm.exchange import BLOCKS, Exchange, map_nodes, receive
 from afterclick.llm.relational import ROW_KEY_TYPE, row_key, text_or_empty
-from afterclick.llm.runtime import SHARD_BYTES, Record, Scratch, map_batches, map_groups, map_records, text_shards
+from afterclick.llm.runtime import SHARD_BYTES, Record, Scratch, map_batches, map_records, text_shards
 from afterclick.llm.words import WHITE_SPACE, Words
 from afterclick.sources.inputs import stack
 
@@ -106,13 +106,14 @@ class ShardedCorpus:
         texts = docs.select(row_key().alias("row_key"), text_or_empty().alias("text"))
         schema = f"split int, part long, n_words long, row_keys array<{ROW_KEY_TYPE}>, words binary, vocabulary binary"
         stored = work.store(map_batches(texts, lambda batches: _encode(batches, sharding.shard_bytes), schema))
-        self.n_shards, self.n_words = stored.agg(F.count("*"), F.zeroifnull(F.sum("n_words"))).first()
 
         # Shards are numbered without gaps through a table of two integers per input split.
-        earlier = Window.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-        firsts = stored.groupBy("split").count().select("split", F.sum("count").over(earlier).alias("first"))
-        numbered = stored.join(F.broadcast(work.store(firsts)), "split")
-        self._shards = numbered.selectExpr("zeroifnull(first) + part AS node", "row_keys", "words", "vocabulary")
+        splits = stored.groupBy("split").agg(F.count("*").alias("n_shards"), F.sum("n_words").alias("n_words")).toArrow()
+        firsts = offsets_of(splits["n_shards"].to_numpy())
+        self.n_shards, self.n_words = int(firsts[-1]), sum(splits["n_words"].to_pylist())
+        numbers = docs.sparkSession.createDataFrame(pa.table({"split": splits["split"], "first": firsts[:-1]}))
+        numbered = stored.join(F.broadcast(numbers), "split")
+        self._shards = numbered.selectExpr("first + part AS node", "row_keys", "words", "vocabulary")
 
     def count(self, grams: Grams, work: Scratch, min_count: int = 1) -> CountTable:
         """Count all n-grams, and store in ``work`` those that occur at least ``min_count`` times."""
@@ -133,7 +134,7 @@ class ShardedCorpus:
             yield {"bucket": bucket, "counts": pack(hashes[firsts[kept]], totals[kept])}
 
         blocks = exchange.deliver(map_records(self._shards, explode, BLOCKS))
-        rows = map_groups(blocks, ["node"], ["sender"], add_up, "bucket long, counts binary")
+        rows = map_nodes(blocks, n_buckets, ["sender"], add_up, "bucket long, counts binary")
         return CountTable(grams, n_buckets, work.store(rows))
 
     def join(
@@ -159,7 +160,7 @@ class ShardedCorpus:
 
             return summarise(shard, joined())
 
-        return map_groups(stack([self._shards, *answers]), ["node"], ["table", "sender"], finish, schema)
+        return map_nodes(stack([self._shards, *answers]), self.n_shards, ["table", "sender"], finish, schema)
 
     def _look_up(self, table: CountTable) -> DataFrame:
         """The counts of each shard's distinct n-grams, in their order, as blocks addressed to that shard.
@@ -184,7 +185,7 @@ class ShardedCorpus:
         nodes = F.sequence("bucket", F.lit(n_copies * n_buckets - 1), F.lit(n_buckets))
         copies = table.rows.select(F.explode(nodes).alias("node"), "counts")
         questions = exchange.deliver(map_records(self._shards, ask, BLOCKS))
-        answers = map_groups(stack([copies, questions]), ["node"], ["sender"], answer, BLOCKS)
+        answers = map_nodes(stack([copies, questions]), n_copies * n_buckets, ["sender"], answer, BLOCKS)
         return self._work.store(exchange.deliver(answers))
 
 

@@ -18,8 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from afterclick.session import tuned
-from afterclick.sources.files import OwnFolder
-from afterclick.sources.workspace import shared_folder
+from afterclick.sources.workspace import Workspace
 
 Record = dict[str, Any]
 
@@ -55,7 +54,7 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-class Scratch:
+class Scratch(Workspace):
     """Intermediate tables under ``spark.checkpoint.dir``, where they outlive any executor.
 
     An operator's result reads from the ``Scratch`` passed as ``work``. Use it in a ``with`` block to remove the tables
@@ -63,30 +62,17 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession) -> None:
-        self._spark = prepared(spark)
-        self._folders: list[OwnFolder] = []
+        super().__init__(prepared(spark))
 
-    def __enter__(self) -> Scratch:
-        return self
+    def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Compute ``rows`` once. The result has no lineage, so the shuffles behind it are freed."""
+        return write_table(rows, self.new_folder(), *partition_by)
 
-    def __exit__(self, *failure: object) -> None:
-        while self._folders:
-            self._folders.pop().remove()
 
-    def new_folder(self) -> str:
-        """The path of a folder that does not exist yet, and that goes with the tables."""
-        self._folders.append(OwnFolder(self._spark, shared_folder(self._spark), "corpus"))
-        return self._folders[-1].path
-
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once. The result has no lineage."""
-        return write_table(rows, self.new_folder())
-
-
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and read it back. Fails if the path exists."""
     with _releasing_shuffles(rows.sparkSession):
-        rows.write.options(**_TABLE_OPTIONS).parquet(path)
+        rows.write.options(**_TABLE_OPTIONS).parquet(path, partitionBy=partition_by or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -161,16 +147,19 @@ def map_records(rows: DataFrame, compute: Callable[[Record], Iterable[Record]],
 
 
 def map_groups(
-    rows: DataFrame,
+    dealt: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
     compute: Callable[[Any, Iterator[Record]], Iterable[Record]],
     schema: str,
 ) -> DataFrame:
-    """Stream each group's rows, in ``order``, through ``compute(key, rows)``. Spark sorts, and spills if it must."""
+    """Stream each group's rows, in ``order``, through ``compute(key, rows)``. Spark sorts, and spills if it must.
+
+    ``dealt`` must be partitioned so that rows with equal ``keys`` are together.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
         for key, group in groupby(_records(batches), itemgetter(*keys)):
             yield from compute(key, group)
 
-    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys, *order), run, schema)
+    return map_batches(dealt.sortWithinPartitions(*keys, *order), run, schema)
