@@ -7,6 +7,8 @@ reports; the operators themselves also give texts, spans and files.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,3 +141,8 @@ def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFram
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, by five-word shingles and a Jaccard similarity of 0.8."""
     return near_duplicate_groups(_texts(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
+
+
+def plain_statement(query: Callable) -> str:
+    """What a query returns, stated in plain SQL for checking it with DuckDB on small tables."""
+    return (files(__package__) / "sql" / f"{query.__name__}.sql").read_text("utf-8")
