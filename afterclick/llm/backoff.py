@@ -96,8 +96,8 @@ def _sum_scores(
         score = np.where(is_seen, count / np.maximum(context, 1), np.where(exists, alpha * score, score))
         longest, wanted, context = longest + is_seen, wanted + exists, np.roll(count, 1)
 
-    sums = zip(shard.row_keys, shard.lengths, per_doc(longest == 0), per_doc(longest < wanted), per_doc(np.log10(score)))
-    for key, n_words, n_unseen, n_backed_off, log10_score in sums:
+    sums = map(per_doc, (longest == 0, longest < wanted, np.log10(score)))
+    for key, n_words, n_unseen, n_backed_off, log10_score in zip(shard.row_keys, shard.lengths, *sums):
         yield {
             "doc_id": key["doc_id"],
             "n_words": int(n_words),

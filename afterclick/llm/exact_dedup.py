@@ -1,9 +1,10 @@
 """Exact deduplication through an extendible-hash index (Fagin et al., 1979) on shared files, in DataFrame operations.
 
-A text's *key* is the start of its SHA-256. The *directory* maps a key's first ``global_depth`` bits to a *bucket*, which
-covers all keys with some shorter prefix. An overfull bucket splits by its next bit, and the directory doubles whenever
-a split needs a bit that it lacks. Each task owns a range of buckets and writes their *entries*: one per distinct text,
-chained where several have the same key. A document follows the directory to its key's chain, and compares bytes there.
+A text's *key* is the start of its SHA-256. The *directory* maps a key's first ``global_depth`` bits to a *bucket*,
+which covers all keys with some shorter prefix. An overfull bucket splits by its next bit, and the directory doubles
+whenever a split needs a bit that it lacks. Each task owns a range of buckets and writes their *entries*: one per
+distinct text, chained where several have the same key. A document follows the directory to its key's chain, and
+compares bytes there.
 
 Buckets hold distinct keys, so any number of copies is one entry. A key that only one row has needs no comparison, and
 that row's text is neither stored nor moved again.

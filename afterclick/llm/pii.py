@@ -139,7 +139,8 @@ def _mentions(carriers: DataFrame, kinds: Sequence[Kind], reach: int) -> DataFra
     """Each valid match with its span, its ``entity`` and the whole terms within ``reach`` as its ``context``."""
 
     def near(gap: Column, start: int, cut_term: str) -> Column:
-        return F.when(F.length(gap) > reach, F.regexp_replace(F.substring(gap, start, reach + 1), cut_term, "")).otherwise(gap)
+        whole_terms = F.regexp_replace(F.substring(gap, start, reach + 1), cut_term, "")
+        return F.when(F.length(gap) > reach, whole_terms).otherwise(gap)
 
     def described(kind: Kind) -> Column:
         def describe(gaps: Column, found: Column, number: Column) -> Column:
@@ -166,7 +167,7 @@ def _mentions(carriers: DataFrame, kinds: Sequence[Kind], reach: int) -> DataFra
 
 
 def disclosure_risks(texts: DataFrame, mentions: DataFrame, rule: Disclosure) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``term`` that co-occurs with it. Chances are shares of documents."""
+    """The ``disclosure`` of each ``entity`` by each ``term`` found beside it. Chances are shares of documents."""
     n_docs = texts.count()
     by_term = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
     holders = mentions.select("entity", "text_key", "copies").distinct()

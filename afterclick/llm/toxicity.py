@@ -138,8 +138,8 @@ def _word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard in text_shards(batches):
         words = Words(shard["text"], NOT_ALPHANUMERIC)
         spelt = pa.concat_arrays([pc.utf8_lower(words.vocabulary).cast(pa.string()), pa.array([""])])
-        toxic, previous = np.repeat(shard["toxic"].to_numpy(), words.lengths), _previous(words.ids, words, len(spelt) - 1)
-        shape = (2, len(spelt), len(spelt))
+        toxic, shape = np.repeat(shard["toxic"].to_numpy(), words.lengths), (2, len(spelt), len(spelt))
+        previous = _previous(words.ids, words, len(spelt) - 1)
         keys = np.sort(np.ravel_multi_index((toxic, previous, words.ids), shape))
         toxic, previous, word = np.unravel_index(keys[run_starts(keys)], shape)
         columns = {"toxic": toxic.astype(np.int32), "previous": spelt.take(previous), "word": spelt.take(word)}
@@ -174,7 +174,8 @@ def _symbol_counts(pairs: DataFrame, stems: list[str]) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = batch["toxic"].to_numpy(), _symbols(batch["previous"], stems), _symbols(batch["word"], stems)
-            yield pa.record_batch(list(np.unique(np.ravel_multi_index(places, shape), return_counts=True)), ["cell", "n"])
+            cell, n = np.unique(np.ravel_multi_index(places, shape), return_counts=True)
+            yield pa.record_batch({"cell": cell, "n": n})
 
     cells = pairs.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(cells["cell"].to_numpy(), cells["n"].to_numpy(), np.prod(shape)).reshape(shape)

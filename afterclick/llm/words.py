@@ -49,6 +49,7 @@ class Words:
     def character_spans(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where runs of words start and end, in code points from the start of their text."""
         continuations = np.flatnonzero(np.frombuffer(self._data, np.uint8) & 0xC0 == 0x80)
-        in_bytes = np.stack([self._text_offsets[self.text_of(first)], self._edges[2 * first], self._edges[2 * last + 1]])
+        text_start = self._text_offsets[self.text_of(first)]
+        in_bytes = np.stack([text_start, self._edges[2 * first], self._edges[2 * last + 1]])
         origin, start, end = in_bytes - np.searchsorted(continuations, in_bytes)
         return start - origin, end - origin

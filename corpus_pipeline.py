@@ -1,4 +1,4 @@
-"""From raw documents to token shards: drop toxic texts, near duplicates and benchmark leaks, mix the rest, and encode it.
+"""From raw documents to token shards: drop toxic texts, near duplicates and benchmark leaks, then mix and encode.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``documents``, ``labels`` and
 ``benchmark``. All but the last return the columns they were given, whatever their names. An empty table passes through.

@@ -11,7 +11,8 @@ from tests.llm.corpora import documents
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 TEMPLATES = [ChatTemplate(), ChatTemplate("<|s|>", "\n", "<|e|>"), ChatTemplate("@#", "::", "@@")]
-fields = st.lists(st.sampled_from(["\\", "#", "### ", "</turn>", ": ", ":", "\n", "@", "<|s|>", "<|e|>", "é"])).map("".join)
+PIECES = ["\\", "#", "### ", "</turn>", ": ", ":", "\n", "@", "<|s|>", "<|e|>", "é"]
+fields = st.lists(st.sampled_from(PIECES)).map("".join)
 
 
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)

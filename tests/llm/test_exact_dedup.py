@@ -29,7 +29,8 @@ def inserted_one_by_one(keys, key_bits, capacity):
 @pytest.mark.parametrize("key_bits", [60, 5])
 def test_copies_are_grouped_by_their_bytes_even_where_keys_collide(spark, key_bits):
     random = Random(8)
-    rows = [(number, "hot" if number % 3 == 0 else f"text {random.randrange(200)}") for number in range(600)] + odd_rows()
+    rows = [(number, "hot" if number % 3 == 0 else f"text {random.randrange(200)}") for number in range(600)]
+    rows += odd_rows()
     result = exact_duplicates(documents(spark, rows), bucket_keys=8, key_bits=key_bits)
 
     expected = []

@@ -8,9 +8,12 @@ from afterclick.llm.ngram_tables import Sharding
 from tests.llm.corpora import documents, odd_rows, prose, tally, words_of
 
 
+def shingles_of(words, length):
+    return {tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, bool(words)))}
+
+
 def plain_groups(rows, shingle_words, percent):
-    texts = [words_of(text) for _, text in rows]
-    sets = [{(*own[at : at + shingle_words],) for at in range(max(len(own) - shingle_words + 1, bool(own)))} for own in texts]
+    sets = [shingles_of(words_of(text), shingle_words) for _, text in rows]
     groups = [{number} for number in range(len(rows))]
     for left, right in combinations(range(len(rows)), 2):
         shared = len(sets[left] & sets[right])
@@ -48,7 +51,8 @@ def rows():
 )
 def test_groups_match_brute_force_however_small_the_blocks(spark, rows, shingle_words, percent, sizes):
     groups = near_duplicate_groups(documents(spark, rows), shingle_words=shingle_words, percent=percent, **sizes)
-    assert tally(groups.select("doc_id", "n_shingles", "component_id")) == tally(plain_groups(rows, shingle_words, percent))
+    expected = plain_groups(rows, shingle_words, percent)
+    assert tally(groups.select("doc_id", "n_shingles", "component_id")) == tally(expected)
 
 
 def test_one_row_of_each_group_stays(spark):

@@ -38,7 +38,7 @@ def plain_spans(text):
 
 def test_entities_are_the_valid_matches_of_the_plain_patterns(spark):
     random = Random(7)
-    pieces = ["a@b.c", "@", "_x", ".", "1.2", "255", "256", "0007", " ", "-", "+1 (23", "4111 1111 1111 1111", "\U0001f600"]
+    pieces = [*"@. -\U0001f600", "a@b.c", "_x", "1.2", "255", "256", "0007", "+1 (23", "4111 1111 1111 1111"]
     rows = [(number, "".join(random.choices(pieces, k=25))) for number in range(400)]
     result = sanitise(documents(spark, rows), rule=Disclosure(generalise_from=2)).collect()
     assert {row.doc_id: tuple(map(tuple, row.spans)) for row in result} == {at: plain_spans(text) for at, text in rows}

@@ -12,7 +12,7 @@ TOXIC, COPIES, LEAKED = range(200, 230), {300, 301}, {302}
 
 
 def write_corpus(spark, folder, rows, labels, items):
-    rows = [(doc_id, text, (None, "a", "b", "c")[at % 4], text and len(text) or None) for at, (doc_id, text) in enumerate(rows)]
+    rows = [(*row, (None, "a", "b", "c")[number % 4], len(row[1] or "")) for number, row in enumerate(rows)]
     documents(spark, rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
