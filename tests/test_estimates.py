@@ -161,3 +161,11 @@ def test_models_cope_with_a_handful_of_users(spark, tmp_path, model):
     events = history("a", "2024-03-01", [1, 3, 5]) + history("b", "2024-03-02", []) + history("c", "2024-04-01", [1, 3])
     result = model(spark, write_tables(tmp_path, events + history("d", "2024-03-29", [1, 3]))).toPandas()
     assert len(result) > 0 and np.isfinite(result.select_dtypes("number")).all(axis=None)
+
+
+def test_account_scores_agree_with_the_audit_by_hand(spark, large_data):
+    reviews = spark.read.parquet(f"{large_data}/account_reviews.parquet").where("automated IS NOT NULL")
+    judged = profiles.automated_account_scores(spark, large_data).join(reviews, "user_id").toPandas()
+    n_automated = judged.automated.sum()
+    wins = judged.score.rank()[judged.automated].sum() - n_automated * (n_automated + 1) / 2
+    assert wins / (n_automated * (len(judged) - n_automated)) > 0.8
