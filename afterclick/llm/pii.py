@@ -73,14 +73,15 @@ KINDS = (
 class Disclosure:
     """When a term gives an entity away.
 
-    A term co-occurs with an entity if it lies within ``context_chars`` of a mention. That must happen in
-    ``min_contexts`` different surroundings, because one coincidence proves nothing, however often it is copied.
+    A term co-occurs with an entity if it lies within ``context_chars`` of a mention, in at least ``min_contexts``
+    different surroundings. One is enough to catch a name that the corpus has only beside its owner's number. More spare
+    the rare words that are there by coincidence, however often the passage is copied.
     """
 
     generalise_from: float = 0.75
     remove_from: float = 0.95
     context_chars: int = 100
-    min_contexts: int = 2
+    min_contexts: int = 1
 
 
 def sanitise(

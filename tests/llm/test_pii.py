@@ -47,7 +47,7 @@ def test_entities_are_the_valid_matches_of_the_plain_patterns(spark):
 
 def test_odd_rows_and_long_runs_are_left_alone_and_overlaps_are_masked_once(spark):
     clean = [*odd_rows(), (1, "7 " * 100_000), (2, "a" * 200_000 + "@"), (3, "9" * 100_000 + ".1.1.1")]
-    masked = {"é +1 2.3.4.5 678 90 é": "é [PHONE] é", "x@" + "a." * 50_000 + "b!": "[EMAIL]!"}
+    masked = {"§ +1 2.3.4.5 678 90 §": "§ [PHONE] §", "x@" + "a." * 50_000 + "b!": "[EMAIL]!"}
     result = sanitise(documents(spark, clean + [(None, text) for text in masked] * 2))
     assert tally(result.select("doc_id", "sanitised")) == tally(clean + [(None, text) for text in masked.values()] * 2)
     assert result.where("size(spans) = 0").count() == len(clean) and result.first().finding == "mine"
@@ -64,7 +64,8 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark, shift
         *(f"Write to us or ask for one of these at the shop in town {'x' * number}" for number in range(94)),
     ]
     disclosure = math.log(2 / 3 / (2 / 100)) / -math.log(2 / 100)
-    result = sanitise(documents(spark, list(enumerate(texts))), rule=Disclosure(generalise_from=disclosure + shift))
+    rule = Disclosure(generalise_from=disclosure + shift, min_contexts=2)
+    result = sanitise(documents(spark, list(enumerate(texts))), rule=rule)
     assert [row.sanitised for row in result.orderBy("doc_id").collect()] == [
         f"Write to [REMOVED] of {town} at [EMAIL] {far}said [REMOVED]",
         f"Ask for [REMOVED] in {town}: [EMAIL]",
@@ -74,5 +75,12 @@ def test_terms_are_removed_or_generalised_by_how_much_they_disclose(spark, shift
     ]
 
 
+def test_a_name_that_occurs_only_beside_a_number_goes_with_it(spark):
+    texts = ["Call Quill on +1 555 010 0199", *["Call on me"] * 20]
+    [row] = sanitise(documents(spark, list(enumerate(texts)))).where("size(spans) > 0").collect()
+    assert row.sanitised == "Call [REMOVED] on [PHONE]"
+    assert [tuple(span) for span in row.spans] == [("phone", 14, 29), ("removed", 5, 10)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert sanitise(documents(spark, [])).isEmpty()
