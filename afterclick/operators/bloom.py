@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 # Sixteen bits per key and six probes give about 0.4% false positives.
 _KEYS_PER_WORD = 4
 _PROBES = 6
-# A screen has at most this many words, 32 MB, whatever its keys. It is full at about eight million of them.
-_SCREEN_WORDS = 1 << 21
+# A screen has at most 2 ** 21 words, 32 MB, whatever its keys. With ten million keys, about 1% of others pass.
+_SCREEN_WORD_BITS = 21
 
 
 def _word(key: str, n_words: Column) -> Column:
@@ -45,11 +45,13 @@ def flag_possible(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], answe
 
     The more keys are wanted, the more others pass. So it can only spare an exact join work, never replace it.
     """
-    hashed = {"_hash": F.xxhash64(*keys), "_word": F.pmod("_hash", F.lit(_SCREEN_WORDS))}
-    words = wanted.select(*keys).withColumns(hashed).groupBy("_word").agg(F.bit_or(_mask("_hash")).alias("_bits"))
-    found = rows.withColumns(hashed).join(F.broadcast(words), "_word", "left")
-    is_possible = F.col("_bits").isNotNull() & (F.bitwise_not("_bits").bitwiseAND(_mask("_hash")) == 0)
-    return found.withColumn(answer, is_possible).drop("_hash", "_word", "_bits")
+    # The hash's top bits name the word, and its low bits four places in it.
+    hashed, word = F.xxhash64(*keys).alias("_hash"), f"shiftrightunsigned(_hash, {64 - _SCREEN_WORD_BITS})"
+    mask = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (0, 6, 12, 18))
+    words = wanted.select(hashed).groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({mask}) AS _bits"))
+    found = rows.select("*", hashed).join(F.broadcast(words), F.expr(f"{word} = _word"), "left")
+    is_possible = f"_bits IS NOT NULL AND (~_bits & ({mask})) = 0"
+    return found.selectExpr("* EXCEPT (_hash, _word, _bits)", f"{is_possible} AS {answer}")
 
 
 def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

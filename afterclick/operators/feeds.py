@@ -39,13 +39,23 @@ class SecondaryAccount:
 DEFAULT_ACCOUNT = SecondaryAccount()
 
 
+def _last_publishes(events: DataFrame, windows: Windows) -> DataFrame:
+    """Each activation's ``day``, ``user_id`` and last publish as ``ts_us``, for both a screen and a join.
+
+    Spark computes them once if both read the same shuffle. The array keeps it from pruning that for only one of them.
+    """
+    packed = activations(events, windows).selectExpr("user_id", "array(day, last_us) AS found")
+    shuffled = packed.repartition("user_id", "found")
+    return shuffled.selectExpr("int(found[0]) AS day", "user_id", "found[1] AS ts_us")
+
+
 def last_touches(events: DataFrame, windows: Windows) -> DataFrame:
     """The click ids on an activated user's events, of any activity, at exactly their last publish in the window.
 
     One row per ``day``, ``user_id`` and ``click_id`` (null is one value), with ``ts_us`` and the number of events
     behind it as ``n_rows``. Ties are all kept.
     """
-    ends, instant = activations(events, windows).selectExpr("day", "user_id", "last_us AS ts_us"), ["user_id", "ts_us"]
+    ends, instant = _last_publishes(events, windows), ["user_id", "ts_us"]
     rows = screen(windows.rows(events), ends, instant).groupBy(*instant, "click_id", "first_day").count()
     seen = join_skewed(rows, ends, instant).where("first_day <= day")
     return seen.groupBy("day", "user_id", "click_id", "ts_us").agg(F.expr("sum(count) AS n_rows"))
@@ -68,7 +78,7 @@ def offered_ids(events: DataFrame, windows: Windows, account: SecondaryAccount =
     An id is wanted if its user is activated and, for a click id, only at one ``instant``. Ids are screened by both and
     merged before they are shuffled, so the join sees neither the bulk of the window nor any copies.
     """
-    activated = activations(events, windows).selectExpr("day", "user_id", "explode(array(last_us, NULL)) AS instant")
+    activated = _last_publishes(events, windows).selectExpr("day", "user_id", "explode(array(ts_us, NULL)) AS instant")
     ids = (
         windows.rows(events)
         .withColumn("url_id", url_click_id(account.url_parameter))

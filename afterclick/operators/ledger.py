@@ -42,6 +42,11 @@ def users_behind(feed: DataFrame, history: DataFrame) -> DataFrame:
     return carriers_of(exported_clicks(feed), history).select("user_id").distinct()
 
 
+def users_among(feed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """As ``users_behind``, for ``pairs`` that ``carriers_of`` has already narrowed down."""
+    return join_skewed(pairs, exported_clicks(feed), ["click_id"], "left_semi").select("user_id").distinct()
+
+
 def users_behind_each_day(feeds: DataFrame, history: DataFrame) -> DataFrame:
     """The ledger shards of many feed shards, in one pass over ``history``."""
     return carriers_of(exported_clicks(feeds, "partition_day"), history).select("user_id", "partition_day").distinct()

@@ -21,7 +21,7 @@ from afterclick.operators.feeds import (
     secondary_rows,
     touches_among,
 )
-from afterclick.operators.ledger import carriers_of, unreported, users_behind
+from afterclick.operators.ledger import carriers_of, unreported, users_among, users_behind
 from afterclick.operators.windows import Windows
 from afterclick.plans.environment import Environment
 from afterclick.rule import DEFAULT_RULE, ActivationRule
@@ -116,10 +116,10 @@ class FeedJob:
             if self.with_secondary:
                 offers = work.store(offered_ids(self.events, windows, self.account), *by_day)
             touches = last_touches(self.events, windows) if offers is None else touches_among(offers)
-            candidates, pairs = unreported(touches, ledger), self.history
+            candidates, pairs = unreported(touches, ledger), None
             if by_day:
                 candidates = work.store(candidates, *by_day)
-                pairs = work.store(carriers_of(candidates.select("click_id").distinct(), pairs))
+                pairs = work.store(carriers_of(candidates.select("click_id").distinct(), self.history))
 
             done: list[str] = []
             for day in days:
@@ -139,13 +139,14 @@ class FeedJob:
     def _windows(self, days: DayRange) -> Windows:
         return Windows(days, self.rule, self.schedule)
 
-    def _primary_steps(self, day: str, candidates: DataFrame, pairs: DataFrame, recent_ledger: DataFrame) -> None:
+    def _primary_steps(self, day: str, candidates: DataFrame, pairs: DataFrame | None, recent: DataFrame) -> None:
         env, number = self.env, day_number(day)
-        env.primary.replace_shard(day, primary_rows(candidates.where(f"day = {number}"), recent_ledger))
+        env.primary.replace_shard(day, primary_rows(candidates.where(f"day = {number}"), recent))
         shard = env.primary.read_shards(day)
+        users_of, seen = (users_behind, self.history) if pairs is None else (users_among, pairs)
         if self.schedule:
-            pairs = pairs.where(F.isnull("loaded_at") | (first_run_seeing("loaded_at", self.schedule) <= number))
-        steps = [partial(env.ledger.replace_shard, day, users_behind(shard, pairs))]
+            seen = seen.where(F.isnull("loaded_at") | (first_run_seeing("loaded_at", self.schedule) <= number))
+        steps = [partial(env.ledger.replace_shard, day, users_of(shard, seen))]
         if self.with_exports:
             steps.append(partial(env.ndjson.replace_day, day, shard))
         side_by_side(env.spark, *steps)

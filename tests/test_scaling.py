@@ -12,6 +12,7 @@ from afterclick.catalog import entry_points
 from afterclick.days import DAY_US, WEEK_US
 from afterclick.operators import skew
 from afterclick.operators.activation import activations, compress, goal_times
+from afterclick.operators.bloom import screen
 from afterclick.operators.feeds import last_touches, offered_ids
 from afterclick.operators.ledger import users_behind
 from afterclick.operators.timeline import SLICE_US
@@ -88,6 +89,12 @@ def test_a_feed_scans_twice_and_shuffles_little_beyond_finding_the_activations(s
     assert n_read <= 2 * events.count() and n_shuffled - to_activate < window.rows(events).count() / 2
 
 
+def test_a_screen_passes_every_wanted_row_and_hardly_any_other(spark):
+    rows = spark.range(N_ROWS).selectExpr("string(id) AS key", "nullif(id % 2, 0) AS part")
+    passed = screen(rows, rows.where("int(key) % 100 < 2"), ["key", "part"])
+    assert passed.columns == rows.columns and N_ROWS // 50 <= passed.count() <= N_ROWS // 50 + 10
+
+
 def test_the_ledger_reads_two_columns_of_the_history_and_aggregates_only_the_days_clicks(spark, sample_data, configure):
     configure(NO_BROADCAST)
     inputs = Inputs(spark, sample_data)
