@@ -6,8 +6,8 @@ whenever a split needs a bit that it lacks. Each task owns a range of buckets an
 distinct text, chained where several have the same key. A document follows the directory to its key's chain, and
 compares bytes there.
 
-Buckets hold distinct keys, so any number of copies is one entry. A key that only one row has needs no comparison, and
-that row's text is neither stored nor moved again.
+Buckets hold distinct keys, so any number of copies is one entry. A key that only one row has needs no comparison, so
+that row's text is not stored, and a Bloom screen keeps most such texts out of the shuffle too.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from afterclick.llm.relational import text_or_empty
 from afterclick.llm.runtime import Scratch
+from afterclick.operators.bloom import flag_possible
 from afterclick.session import shuffle_partitions
 
 _MAX_KEY_BITS = 60
@@ -78,7 +79,9 @@ def exact_duplicates(
         dealt = passing.store(rows.groupBy("key", "salt").count())
         keys = passing.store(dealt.groupBy("key").agg((F.sum("count") > 1).alias("is_shared")))
         shared = dealt.drop("count").join(keys.where("is_shared"), "key")
-        marked = rows.join(shared, ["key", "salt"], "left")
+        screened = flag_possible(rows, keys.where("is_shared"), ["key"], "may_be_shared")
+        light = screened.withColumn("text", F.when(F.col("may_be_shared"), F.col("text"))).drop("may_be_shared")
+        marked = light.join(shared, ["key", "salt"], "left")
         probes = work.store(marked.withColumn("text", F.when(F.col("is_shared"), F.col("text"))).drop("is_shared"))
         global_depth, directory = _grow_directory(keys, key_bits, bucket_keys, work)
     entries = work.store(_chain_entries(probes, directory, key_bits - global_depth))
