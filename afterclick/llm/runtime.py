@@ -90,6 +90,7 @@ def regroup(
             if room <= 0:
                 whole, held, room = pa.concat_batches(held), [], limit
                 yield whole
+                pa.default_memory_pool().release_unused()
     if held:
         yield pa.concat_batches(held)
 
@@ -133,6 +134,8 @@ def map_batches(
                 held, size = [], 0
         if held:
             yield pa.RecordBatch.from_pylist(held, arrow_schema)
+        # The worker outlives the task, and numpy cannot use what Arrow's allocator keeps.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

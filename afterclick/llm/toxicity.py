@@ -31,6 +31,8 @@ _SHARED = 0
 # A stem is so many first characters of a word, or all of it with this mark after it.
 _STEM_LENGTHS = (3, 4, 5, 6, 7, 8, 10)
 _WORD_END = " "
+# Nothing here gains from large shards.
+_SHARD_BYTES = 2 << 20
 # Keeps the calibration finite when the classes can be told apart without error.
 _RIDGE = 0.01
 
@@ -105,7 +107,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         ratio = shared.value.mean_log_ratio(shard["text"])
         return {"log_ratio": ratio, "score": _logistic(shared.value.slope * ratio + shared.value.intercept)}
 
-    return annotate(docs, score, "log_ratio double, score double")
+    return annotate(docs, score, "log_ratio double, score double", _SHARD_BYTES)
 
 
 def kneser_ney(counts: np.ndarray, discount: float) -> np.ndarray:
@@ -135,7 +137,7 @@ def _symbols(words: pa.Array, stems: list[str]) -> np.ndarray:
 
 def _word_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct pairs of adjacent words in each class of a shard. The empty word precedes a text's first."""
-    for shard in text_shards(batches):
+    for shard in text_shards(batches, _SHARD_BYTES):
         words = Words(shard["text"], NOT_ALPHANUMERIC)
         spelt = pa.concat_arrays([pc.utf8_lower(words.vocabulary).cast(pa.string()), pa.array([""])])
         toxic, shape = np.repeat(shard["toxic"].to_numpy(), words.lengths), (2, len(spelt), len(spelt))
