@@ -113,7 +113,7 @@ def _grow_directory(keys: DataFrame, key_bits: int, bucket_keys: int, work: Scra
 
     root = keys.sparkSession.sql("SELECT 0 AS depth, 0L AS prefix")
     halves = split.selectExpr("depth + 1 AS depth", "explode(array(2 * prefix, 2 * prefix + 1)) AS prefix")
-    buckets = root.union(halves).join(split, ["depth", "prefix"], "left_anti")
+    buckets = halves.join(split, ["depth", "prefix"], "left_anti") if global_depth else root
     doublings = f"{global_depth} - depth"
     directory = buckets.selectExpr(
         f"explode(sequence(shiftleft(prefix, {doublings}), shiftleft(prefix + 1, {doublings}) - 1)) AS slot",

@@ -1,9 +1,11 @@
-"""The queries that SQL can state, against their statements on the sample tables."""
+"""The queries on the sample tables: their results where SQL can state them, and the plans that they run."""
+
+import re
 
 import pytest
 
 from afterclick.llm import queries
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, ordered
 
 
 @pytest.mark.parametrize(
@@ -11,3 +13,20 @@ from tests.comparing import assert_matches_sql
 )
 def test_a_query_returns_what_its_statement_does(spark, sample_data, query):
     assert_matches_sql(query(spark, sample_data), queries.plain_statement(query), sample_data)
+
+
+@pytest.mark.parametrize(
+    "query", [queries.source_mix, queries.personal_data, queries.exact_copies, queries.texts_without_repeated_lines]
+)
+def test_a_relational_query_answers_for_every_document_without_python_or_a_cross_join(spark, sample_data, query):
+    executions = spark._jsparkSession.sharedState().statusStore()
+
+    def last_execution():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return executions.executionsList().last().executionId()
+
+    doc_ids, before = ordered(queries.read_table(spark, sample_data, "documents").select("doc_id")), last_execution()
+    assert ordered(row[:1] for row in query(spark, sample_data).collect()) == doc_ids
+    for number in range(before, last_execution()):
+        plan = executions.execution(number + 1).get().physicalPlanDescription()
+        assert not re.search("EvalPython|InArrow|InPandas|CartesianProduct|NestedLoopJoin", plan)
