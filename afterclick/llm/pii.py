@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from afterclick.llm.relational import join_spread, let, replace_spans, text_or_empty, unused_name
 from afterclick.llm.runtime import Scratch
+from afterclick.operators.bloom import screen
 from afterclick.operators.skew import join_skewed
 
 GENERALISED, REMOVED = "generalised", "removed"
@@ -103,7 +104,8 @@ def sanitise(
         distinct = texts.where(has_entity).groupBy("text").agg(F.count("*").alias("copies"))
         carriers = passing.store(distinct.withColumn("text_key", _text_key()))
         mentions = passing.store(_mentions(carriers, kinds, rule.context_chars))
-        risks = passing.store(disclosure_risks(texts, mentions, rule).where(f"disclosure >= {rule.generalise_from}"))
+        disclosures = _disclosures(texts, mentions, rule, passing)
+        risks = passing.store(disclosures.where(F.col("disclosure") >= rule.generalise_from))
         spans = mentions.select("text_key", "kind", "start", "end", F.expr("'[' || upper(kind) || ']' AS mask"))
         spans = spans.unionByName(_term_spans(carriers, mentions, risks, rule))
         findings = work.store(_findings(spans, [*(kind.name for kind in kinds), GENERALISED, REMOVED]))
@@ -167,10 +169,9 @@ def _mentions(carriers: DataFrame, kinds: Sequence[Kind], reach: int) -> DataFra
     return _with_positions(matches, "kind").where("entity IS NOT NULL").drop("number", "found", "gap")
 
 
-def disclosure_risks(texts: DataFrame, mentions: DataFrame, rule: Disclosure) -> DataFrame:
+def _disclosures(texts: DataFrame, mentions: DataFrame, rule: Disclosure, work: Scratch) -> DataFrame:
     """The ``disclosure`` of each ``entity`` by each ``term`` found beside it. Chances are shares of documents."""
     n_docs = texts.count()
-    by_term = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
     holders = mentions.select("entity", "text_key", "copies").distinct()
     by_entity = holders.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
 
@@ -178,10 +179,13 @@ def disclosure_risks(texts: DataFrame, mentions: DataFrame, rule: Disclosure) ->
     per_text = beside.groupBy("entity", "term", "text_key", "copies").agg(F.min(F.xxhash64("context")).alias("context"))
     counts = F.sum("copies").alias("n_both"), F.count_distinct("context").alias("n_contexts")
     pairs = per_text.groupBy("entity", "term").agg(*counts).where(F.col("n_contexts") >= rule.min_contexts)
+    pairs = work.store(join_skewed(pairs, by_entity, ["entity"]))
+    all_terms = texts.select(F.explode(_terms(F.col("text"))).alias("term"))
+    by_term = screen(all_terms, pairs, ["term"]).groupBy("term").count()
 
     information = F.log(n_docs / F.col("n_entity"))
     mutual_information = F.log(F.col("n_both") / F.greatest("count", "n_both")) + information
-    counted = join_skewed(join_skewed(pairs, by_entity, ["entity"]), by_term, ["term"])
+    counted = join_skewed(pairs, by_term, ["term"])
     return counted.select("entity", "term", F.try_divide(mutual_information, information).alias("disclosure"))
 
 
@@ -195,10 +199,11 @@ def _term_spans(carriers: DataFrame, mentions: DataFrame, risks: DataFrame, rule
     words = F.arrays_zip(
         F.regexp_extract_all("text", F.lit(_TERM), 0).alias("found"), F.split("text", _TERM).alias("before")
     )
-    pieces = exposed.select("text_key", F.posexplode(words).alias("number", "word"))
+    pieces = exposed.repartition("text_key").select("text_key", F.posexplode(words).alias("number", "word"))
     pieces = pieces.selectExpr("text_key", "number", "word.found", "length(word.before) AS gap")
     terms = _with_positions(pieces.where("found IS NOT NULL")).withColumn("term", F.lower("found"))
-    telling = join_skewed(terms, risks, ["term"]).join(held, ["text_key", "entity"], "left_semi")
+    risky = join_skewed(screen(terms, risks, ["term"]), risks, ["term"])
+    telling = risky.join(held, ["text_key", "entity"], "left_semi")
     worst = telling.groupBy("text_key", "start", "end", "found").agg(F.max("disclosure").alias("disclosure"))
     is_removed = F.col("disclosure") >= rule.remove_from
     return worst.select(
