@@ -108,7 +108,7 @@ class ShardedCorpus:
         stored = work.store(map_batches(texts, lambda batches: _encode(batches, sharding.shard_bytes), schema))
 
         # Shards are numbered without gaps through a table of two integers per input split.
-        splits = stored.groupBy("split").agg(F.count("*").alias("n_shards"), F.sum("n_words").alias("n_words")).toArrow()
+        splits = stored.groupBy("split").agg(F.expr("count(*) AS n_shards"), F.expr("sum(n_words) n_words")).toArrow()
         firsts = offsets_of(splits["n_shards"].to_numpy())
         self.n_shards, self.n_words = int(firsts[-1]), sum(splits["n_words"].to_pylist())
         numbers = docs.sparkSession.createDataFrame(pa.table({"split": splits["split"], "first": firsts[:-1]}))
