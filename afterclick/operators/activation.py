@@ -88,6 +88,18 @@ def activations(events: DataFrame, windows: Windows = EVERY_DAY, by: Sequence[st
     return daily_progress(events, windows, by).where(windows.rule.is_met())
 
 
+def contenders(rows: DataFrame, rule: ActivationRule = DEFAULT_RULE) -> DataFrame:
+    """The users whom one window's ``rows`` may activate, with their earliest ``signup_us`` and last publish's time.
+
+    Every activated user has more than the rule's gap between the two. As both are extremes, each task reduces its own
+    rows before the shuffle, however many one user has.
+    """
+    signup = F.min(F.when(rule.is_signup(), F.col("ts_us"))).alias("signup_us")
+    last = F.max(F.when(rule.is_publish(), F.col("ts_us"))).alias("last_us")
+    ends = rows.where(rule.is_signup() | rule.is_publish()).groupBy("user_id").agg(signup, last)
+    return ends.where(f"last_us - signup_us > {rule.min_gap_us}")
+
+
 def first_activations(events: DataFrame, windows: Windows = EVERY_DAY) -> DataFrame:
     """One row per user who is ever activated: the earliest such ``day`` and that window's ``last_us``."""
     earliest = ("min(day) AS day", "min_by(last_us, day) AS last_us")

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from afterclick.functions.text import URL_ID_PARAMETER, url_click_id
 from afterclick.functions.times import wall_clock
-from afterclick.operators.activation import activations
+from afterclick.operators.activation import activations, contenders
 from afterclick.operators.bloom import screen
 from afterclick.operators.ledger import unreported
 from afterclick.operators.skew import join_skewed
 from afterclick.operators.windows import Windows
+from afterclick.rule import ActivationRule
 
 
 @dataclass(frozen=True)
@@ -39,14 +40,65 @@ class SecondaryAccount:
 DEFAULT_ACCOUNT = SecondaryAccount()
 
 
-def _last_publishes(events: DataFrame, windows: Windows) -> DataFrame:
-    """Each activation's ``day``, ``user_id`` and last publish as ``ts_us``, for both a screen and a join.
+def _facts(rows: DataFrame, rule: ActivationRule, url_id: Column) -> DataFrame:
+    """What each event can count as, by ``kind``: a ``publish``, a ``touch`` with its click id, or a ``url`` id."""
+    facts = (
+        "(if(is_publish, 'publish', NULL) AS kind, string(NULL) AS id, event_date IS NOT NULL AS counts)",
+        "('touch' AS kind, click_id AS id, true AS counts)",
+        "(if(url_id IS NOT NULL, 'url', NULL) AS kind, url_id AS id, true AS counts)",
+    )
+    return (
+        rows.select("*", rule.is_publish().alias("is_publish"), url_id.alias("url_id"))
+        .selectExpr("user_id", "ts_us", "first_day", "last_day", f"inline(array({', '.join(facts)}))")
+        .where("kind IS NOT NULL")
+    )
+
+
+def _merge_facts(facts: DataFrame, users: DataFrame, windows: Windows) -> DataFrame:
+    """The facts that count for ``users`` (``day``, ``user_id``, ``signup_us``, ``last_us``), one row per kind and id.
 
-    Spark computes them once if both read the same shuffle. The array keeps it from pruning that for only one of them.
+    Facts are screened as they are scanned, a touch by its instant too, so the bulk of the window is never shuffled.
+    A user's merged publishes are their progress.
     """
-    packed = activations(events, windows).selectExpr("user_id", "array(day, last_us) AS found")
-    shuffled = packed.repartition("user_id", "found")
-    return shuffled.selectExpr("int(found[0]) AS day", "user_id", "found[1] AS ts_us")
+    wanted = users.selectExpr("user_id", "explode(array(last_us, NULL)) AS instant")
+    screened = screen(facts.selectExpr("*", "if(kind = 'touch', ts_us, NULL) AS instant"), wanted, wanted.columns)
+    measures = (
+        "min(ts_us) AS first_us",
+        "max(ts_us) AS last_us",
+        "count_if(counts) AS n_dated",
+        "bool_or(kind = 'publish') AS is_progress",
+    )
+    return (
+        windows.join(screened, users, join_skewed)
+        .where("CASE kind WHEN 'publish' THEN ts_us > signup_us WHEN 'touch' THEN ts_us = last_us ELSE true END")
+        .groupBy("day", "user_id", "kind", "id")
+        .agg(*map(F.expr, measures))
+    )
+
+
+def _judge_one_window(events: DataFrame, facts: DataFrame, window: Windows) -> DataFrame:
+    """Merge the facts of all ``contenders``, and keep those of the users whose progress meets the rule. No sort."""
+    users = contenders(window.rows(events), window.rule).withColumn("day", F.lit(window.days.numbers[0]))
+    merged = _merge_facts(facts, users, window)
+    # Both sides are chosen by all the measures and by no key, so Spark prunes neither and computes them once.
+    is_activation = F.col("is_progress") & window.rule.is_met()
+    return merged.where(~is_activation).join(merged.where(is_activation).select("user_id"), "user_id")
+
+
+def _judge_many_windows(events: DataFrame, facts: DataFrame, windows: Windows) -> DataFrame:
+    """Merge the facts of the activated users only. Their runs serve all windows, so no publish meets each of them."""
+    # The screen and the join read one shuffle. The array keeps Spark from pruning it for only one of them.
+    packed = activations(events, windows).selectExpr("user_id", "array(day, signup_us, last_us) AS found")
+    unpacked = ("int(found[0]) AS day", "user_id", "found[1] AS signup_us", "found[2] AS last_us")
+    users = packed.repartition("user_id", "found").selectExpr(*unpacked)
+    return _merge_facts(facts.where("kind <> 'publish'"), users, windows)
+
+
+def _activated_facts(events: DataFrame, windows: Windows, url_id: Column) -> DataFrame:
+    """The last touches and URL ids of each ``day``'s activated users, from two scans of the windows."""
+    judge = _judge_one_window if windows.is_single else _judge_many_windows
+    offers = judge(events, _facts(windows.rows(events), windows.rule, url_id), windows)
+    return offers.selectExpr("day", "user_id", "kind", "id", "last_us AS ts_us", "n_dated AS n_rows")
 
 
 def last_touches(events: DataFrame, windows: Windows) -> DataFrame:
@@ -55,10 +107,8 @@ def last_touches(events: DataFrame, windows: Windows) -> DataFrame:
     One row per ``day``, ``user_id`` and ``click_id`` (null is one value), with ``ts_us`` and the number of events
     behind it as ``n_rows``. Ties are all kept.
     """
-    ends, instant = _last_publishes(events, windows), ["user_id", "ts_us"]
-    rows = screen(windows.rows(events), ends, instant).groupBy(*instant, "click_id", "first_day").count()
-    seen = join_skewed(rows, ends, instant).where("first_day <= day")
-    return seen.groupBy("day", "user_id", "click_id", "ts_us").agg(F.expr("sum(count) AS n_rows"))
+    touches = _activated_facts(events, windows, url_id=F.expr("string(NULL)"))
+    return touches.selectExpr("day", "user_id", "id AS click_id", "ts_us", "n_rows")
 
 
 def url_clicks(events: DataFrame, windows: Windows, account: SecondaryAccount = DEFAULT_ACCOUNT) -> DataFrame:
@@ -70,29 +120,13 @@ def url_clicks(events: DataFrame, windows: Windows, account: SecondaryAccount =
 
 
 def offered_ids(events: DataFrame, windows: Windows, account: SecondaryAccount = DEFAULT_ACCOUNT) -> DataFrame:
-    """Every id that an activated user offers to a feed, found in one more pass over the window.
+    """Every id that an activated user offers to a feed, from the same two scans as ``last_touches``.
 
     One row per ``day``, ``user_id``, ``id`` and ``from_url``, with its latest time as ``ts_us``. URL ids come from any
     window event, even one before the sign-up. The other rows are the user's last touches.
-
-    An id is wanted if its user is activated and, for a click id, only at one ``instant``. Ids are screened by both and
-    merged before they are shuffled, so the join sees neither the bulk of the window nor any copies.
     """
-    activated = _last_publishes(events, windows).selectExpr("day", "user_id", "explode(array(ts_us, NULL)) AS instant")
-    ids = (
-        windows.rows(events)
-        .withColumn("url_id", url_click_id(account.url_parameter))
-        .selectExpr("*", "inline(array((url_id AS id, bigint(NULL) AS instant), (click_id AS id, ts_us AS instant)))")
-        .where("id IS NOT NULL OR instant IS NOT NULL")
-    )
-    wanted = screen(ids, activated, ["user_id", "instant"])
-    merged = wanted.groupBy("user_id", "id", "instant", "first_day", "last_day").agg(F.expr("max(ts_us) AS ts_us"))
-    return (
-        windows.join(merged, activated.withColumnRenamed("instant", "wanted_instant"), join_skewed)
-        .where("if(instant IS NULL, wanted_instant IS NULL, instant = wanted_instant)")
-        .groupBy("day", "user_id", "id", F.expr("instant IS NULL AS from_url"))
-        .agg(F.expr("max(ts_us) AS ts_us"))
-    )
+    offers = _activated_facts(events, windows, url_click_id(account.url_parameter))
+    return offers.selectExpr("day", "user_id", "id", "kind = 'url' AS from_url", "ts_us")
 
 
 def touches_among(offers: DataFrame) -> DataFrame:

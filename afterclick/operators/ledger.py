@@ -54,7 +54,7 @@ def users_behind_each_day(feeds: DataFrame, history: DataFrame) -> DataFrame:
 
 def unreported(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """The rows whose user is not in the ledger. A user is listed at most once per shard, so no key is hot there."""
-    return join_skewed(rows, ledger.select("user_id"), ["user_id"], "left_anti")
+    return rows.join(ledger.select("user_id"), "user_id", "left_anti")
 
 
 def flag_reported(rows: DataFrame, ledger: DataFrame) -> DataFrame:

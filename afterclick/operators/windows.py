@@ -55,6 +55,11 @@ class Windows:
         """One day's window. Raises ``ValueError`` for a malformed day."""
         return cls(DayRange(day, day), rule)
 
+    @property
+    def is_single(self) -> bool:
+        """Whether there is just one day's window."""
+        return self.days is not None and len(self.days) == 1
+
     def rows(self, events: DataFrame) -> DataFrame:
         """The usable events that lie in some window, with the ``first_day`` and ``last_day`` that see them."""
         rows = usable(events, self.rule)
@@ -74,7 +79,7 @@ class Windows:
         Days are grouped into periods one window long. A row's windows end in its own period or the next, so it is
         compared with two periods' worth of days however long the user's history is. ``by`` is a join of ``skew``.
         """
-        if self.days and len(self.days) == 1:
+        if self.is_single:
             return by(rows, user_days, ["user_id"])
         period = bucket("day", self.rule.lookback_days)
         return by(

@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from afterclick.catalog import entry_points
-from afterclick.days import DAY_US, WEEK_US
+from afterclick.days import DAY_US, HOUR_US, MINUTE_US, WEEK_US, DayRange
 from afterclick.operators import skew
 from afterclick.operators.activation import activations, compress, goal_times
 from afterclick.operators.bloom import screen
-from afterclick.operators.feeds import last_touches, offered_ids
+from afterclick.operators.feeds import last_touches, offered_ids, primary_rows, secondary_rows
 from afterclick.operators.ledger import users_behind
 from afterclick.operators.timeline import SLICE_US
 from afterclick.operators.windows import EVERY_DAY, Windows, usable
@@ -83,10 +83,21 @@ def test_a_days_scans_skip_other_days_and_unused_columns(spark, sample_data, con
 @pytest.mark.parametrize("feed", [last_touches, offered_ids])
 def test_a_feed_scans_twice_and_shuffles_little_beyond_finding_the_activations(spark, sample_data, configure, feed):
     configure(NO_BROADCAST)
-    events, window = Inputs(spark, sample_data).events(), Windows.of_day("20240410")
-    _, to_activate = rows_moved(spark, activations(events, window))
-    n_read, n_shuffled = rows_moved(spark, feed(events, window))
-    assert n_read <= 2 * events.count() and n_shuffled - to_activate < window.rows(events).count() / 2
+    events, windows = Inputs(spark, sample_data).events(), Windows(DayRange("20240409", "20240410"))
+    _, to_activate = rows_moved(spark, activations(events, windows))
+    n_read, n_shuffled = rows_moved(spark, feed(events, windows))
+    assert n_read <= 2 * events.count() and n_shuffled - to_activate < windows.rows(events).count() / 2
+
+
+def test_a_days_feeds_scan_twice_sort_nothing_and_shuffle_fewer_rows_than_the_window_has(spark, sample_data, configure):
+    configure(NO_BROADCAST)
+    inputs, window = Inputs(spark, sample_data), Windows.of_day("20240410")
+    events, ledger = inputs.events(), inputs.stored_ledger()
+    for feed in (primary_rows(last_touches(events, window), ledger), secondary_rows(offered_ids(events, window))):
+        n_read, n_shuffled = rows_moved(spark, feed)
+        assert n_read <= 2 * events.count() + ledger.count() and n_shuffled < window.rows(events).count()
+        steps = re.findall(r"- (?:\*\(\d+\) )?(\w+)", "\n".join(final_plan(feed)))
+        assert 0 < steps.count("Exchange") <= 8 and not {"Sort", "Window"} & set(steps)
 
 
 def test_a_screen_passes_every_wanted_row_and_hardly_any_other(spark):
@@ -120,15 +131,31 @@ def test_a_flood_within_one_slice_is_judged_and_reaches_the_join_as_one_row(spar
     assert ordered(last_touches(events, Windows.of_day("19700104"))) == [(3, "robot", "c", 3 * DAY_US, 5)]
 
 
-def test_a_busy_user_compresses_to_a_few_runs_per_slice(spark):
+def test_a_flood_of_distinct_instants_is_split_over_the_tasks_of_a_days_feed(spark, configure):
+    limits = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    configure(NO_BROADCAST | {f"spark.sql.adaptive.{limit}": "10k" for limit in limits})
+    flood = f"if(id < 2, id + 1, {3 * DAY_US} - id * {MINUTE_US // N_ROWS})"
+    rows = spark.range(N_ROWS, numPartitions=16).selectExpr(
+        "if(id < 0, 'person', 'robot') AS who",
+        f"timestamp_micros({flood}) AS at",
+        f"if(id = 0, '{SIGN_UP}', '{PUBLISH}') AS what",
+    )
+    events = adapt_events(rows, user="who", time="at", activity="what").withColumn("click_id", F.lit("c"))
+    touches = last_touches(events, Windows.of_day("19700104"))
+    assert any("skew=true" in line for line in final_plan(touches))
+    assert ordered(touches) == [(3, "robot", "c", 3 * DAY_US - 2 * MINUTE_US // N_ROWS, 1)]
+
+
+@pytest.mark.parametrize("span_us", [HOUR_US, WEEK_US])
+def test_a_busy_user_compresses_to_a_few_runs_per_slice(spark, span_us):
     rows = spark.range(N_ROWS).selectExpr(
         "'robot' AS who",
-        f"timestamp_micros({DAY_US} + 1 + id * {WEEK_US // N_ROWS}) AS at",
+        f"timestamp_micros({DAY_US} + 1 + id * {span_us // N_ROWS}) AS at",
         f"if(id % 3 = 1, '{SIGN_UP}', '{PUBLISH}') AS what",
     )
     runs = compress(EVERY_DAY.rows(adapt_events(rows, user="who", time="at", activity="what")))
     n_runs, n_dated = runs.agg(F.count("*"), F.sum("n_dated")).first()
-    assert n_runs <= 4 * WEEK_US // SLICE_US and n_dated == N_ROWS
+    assert n_runs <= 4 * span_us // SLICE_US and n_dated == N_ROWS
 
 
 def test_ranking_publishes_keeps_only_the_first_few_before_the_shuffle(spark, sample_data):
