@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from afterclick.days import HOUR_US, MINUTE_US
 from afterclick.functions.times import bucket
 
-SLICE_US = 15 * MINUTE_US
+# This balances the two levels: a slice has at most 15 million instants, and a week has 40,320 slices.
+SLICE_US = MINUTE_US // 4
 
 
 def _slice_windows(key: str, order: Sequence[Column | str]) -> tuple[WindowSpec, WindowSpec]:
@@ -81,13 +82,19 @@ def forward_counts(rows: DataFrame, key: str, width_us: int = HOUR_US) -> DataFr
 
     A sliding frame would count a dense run again for every row. With slices one width long, the answer is the slice's
     size, less its instants at a smaller offset, plus the next slice's instants at a smaller offset: one running sum.
+    It is taken within short parts of the slice, and only the parts' totals meet.
     """
     instants = rows.select(key, "ts_us").distinct().withColumn("slice", bucket("ts_us", width_us))
     copies = instants.selectExpr(
-        key, "ts_us", f"pmod(ts_us, {width_us}) AS offset", "stack(2, slice, true, slice - 1, false) AS (slice, own)"
-    )
-    by_offset = Window.partitionBy(key, "slice").orderBy("offset")
-    size = F.count_if("own").over(by_offset.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    shift = F.expr("sum(if(own, -1, 1))").over(by_offset.rangeBetween(Window.unboundedPreceding, -1))
-    counted = copies.withColumn("n_ahead", size + F.coalesce(shift, F.lit(0)))
-    return counted.where("own").select(key, "ts_us", "n_ahead")
+        key, "ts_us", f"pmod(ts_us, {width_us}) AS offset", "stack(2, slice, -1, slice - 1, 1) AS (slice, step)"
+    ).withColumn("part", bucket("offset", SLICE_US))
+
+    def steps_before(order: str, *per: str) -> Column:
+        earlier = Window.partitionBy(key, "slice", *per).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.sum("step").over(earlier))
+
+    parts = copies.groupBy(key, "slice", "part").agg(F.expr("count_if(step < 0) AS size"), F.expr("sum(step) AS step"))
+    at_start = F.sum("size").over(Window.partitionBy(key, "slice")) + steps_before("part")
+    starts = parts.select(key, "slice", "part", at_start.alias("at_start"))
+    own = copies.withColumn("shift", steps_before("offset", "part")).where("step < 0")
+    return own.join(starts, [key, "slice", "part"]).selectExpr(key, "ts_us", "at_start + shift AS n_ahead")

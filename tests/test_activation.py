@@ -6,9 +6,10 @@ from random import Random
 
 import pytest
 
-from afterclick.days import DAY_US, HOUR_US, MINUTE_US, DayRange, Schedule
+from afterclick.days import DAY_US, HOUR_US, DayRange, Schedule
 from afterclick.operators.activation import activations, goal_times
 from afterclick.operators.feeds import last_touches, url_clicks
+from afterclick.operators.timeline import SLICE_US
 from afterclick.operators.windows import Windows, usable
 from afterclick.rule import PUBLISH, SIGN_UP, ActivationRule
 from afterclick.sources.inputs import Inputs
@@ -28,8 +29,8 @@ WINDOWS = [
 
 
 def crowded_events():
-    """Many rows of each user within minutes of a midnight, so that sign-ups fall between a slice's publishes."""
-    random, offsets = Random(8), [0, 0, 1, -1, *range(-20 * MINUTE_US, 20 * MINUTE_US, 5 * MINUTE_US)]
+    """Many rows of each user within seconds of a midnight, so that sign-ups fall between a slice's publishes."""
+    random, offsets = Random(8), [0, 0, 1, -1, *(step * SLICE_US // 3 for step in range(-4, 4))]
     for _ in range(1500):
         at = random.randrange(-1, 6) * DAY_US + random.choice(offsets)
         yield Event(

@@ -7,7 +7,7 @@ import pytest
 
 from afterclick.days import HOUR_US, MINUTE_US
 from afterclick.operators.quantiles import exact_percentiles
-from afterclick.operators.timeline import as_of, forward_counts, steps
+from afterclick.operators.timeline import SLICE_US, as_of, forward_counts, steps
 from tests.comparing import ordered
 
 SCHEMA = "key string, ts_us bigint, value string"
@@ -16,6 +16,7 @@ SCHEMA = "key string, ts_us bigint, value string"
 def random_rows(seed, count):
     random = Random(seed)
     times = [hour * HOUR_US + minute * MINUTE_US for hour in (-1, 0, 1, 9, 500) for minute in range(0, 60, 3)]
+    times += [hour * HOUR_US + step * SLICE_US // 5 for hour in (0, 1, 2) for step in range(-15, 15)]
     return [(random.choice("aaaabbc"), random.choice(times), random.choice(["", "x", "y"])) for _ in range(count)]
 
 
