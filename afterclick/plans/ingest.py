@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterclick.days import DEFAULT_DAY, midnight_us
+from afterclick.days import DEFAULT_DAY, midnight_us, named_or_trial
 from afterclick.functions.times import day_of, day_text, instant
 from afterclick.rule import DEFAULT_RULE
 from afterclick.session import side_by_side
@@ -92,9 +92,10 @@ class CurrentEvents:
 
 
 def conversions_upsert(
-    spark: SparkSession, data_dir: DataDir, *, day: str = DEFAULT_DAY, root: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, day: str | None = None, root: str | None = None
 ) -> DataFrame:
     """Store the current version of each event loaded before ``day``, then merge in the later loads."""
+    day = named_or_trial(day, root, DEFAULT_DAY)
     events = Inputs(spark, data_dir).checked_events()
     is_later = F.coalesce(F.col("loaded_at") >= instant(midnight_us(day)), F.lit(False))
     current = CurrentEvents(spark, output_folder(spark, root, "upsert"))

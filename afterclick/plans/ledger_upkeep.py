@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterclick.days import DEFAULT_DAY
+from afterclick.days import DEFAULT_DAY, add_days, check_day, named_or_trial
 from afterclick.operators.bloom import build_filter, probe_filter
 from afterclick.operators.compare import count_sides
 from afterclick.operators.ledger import listed_days, users_behind_each_day
@@ -34,9 +34,10 @@ class CompactLedger:
 
 
 def ledger_merge(
-    spark: SparkSession, data_dir: DataDir, *, day: str = "20240409", root: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, day: str | None = None, root: str | None = None
 ) -> DataFrame:
     """Compact the ledger shards before ``day`` into one row per user, then merge in each later shard in order."""
+    day = check_day(named_or_trial(day, root, add_days(DEFAULT_DAY, -1)))
     shards = Inputs(spark, data_dir).stored_ledger()
     compact = CompactLedger(spark, output_folder(spark, root, "ledger"))
     compact.merge(before(shards, day))
@@ -56,9 +57,10 @@ def ledger_rebuild(spark: SparkSession, data_dir: DataDir, *, root: str | None =
 
 
 def approx_ledger_filter(
-    spark: SparkSession, data_dir: DataDir, *, day: str = DEFAULT_DAY, root: str | None = None
+    spark: SparkSession, data_dir: DataDir, *, day: str | None = None, root: str | None = None
 ) -> DataFrame:
     """Store the ledger as a Bloom filter, which holds no user ids, and screen the day's users against it alone."""
+    day = named_or_trial(day, root, DEFAULT_DAY)
     inputs, window = Inputs(spark, data_dir), Windows.of_day(day)
     words = build_filter(before(inputs.stored_ledger(), day), "user_id")
     stored = replace_table(words, output_folder(spark, root, "ledger"), "ledger_filter")

@@ -28,6 +28,12 @@ def test_a_reversed_range_is_refused(capsys):
     assert "invalid day_range" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("job", ["primary_feed", "ledger_merge", "approx_ledger_filter", "conversions_upsert"])
+def test_a_job_that_writes_to_a_root_must_be_told_its_day(spark, example_data, root, job):
+    with pytest.raises(ValueError, match="which days"):
+        main([job, example_data, "--root", root])
+
+
 def test_help_lists_every_entry_point(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

@@ -132,7 +132,7 @@ def test_the_ledger_filter_misses_nobody_and_stores_no_ids(spark, request, root,
     data_dir = request.getfixturevalue(data)
     statement = plain_sql(ledger_upkeep.approx_ledger_filter, "exact_ledger_membership")
     reported = dict(duck(data_dir, statement).fetchall())
-    answers = dict(ledger_upkeep.approx_ledger_filter(spark, data_dir, root=root).collect())
+    answers = dict(ledger_upkeep.approx_ledger_filter(spark, data_dir, day="20240410", root=root).collect())
     assert answers.keys() == reported.keys()
     assert all(answers[user] for user in reported if reported[user])
     others = [answers[user] for user in reported if not reported[user]]
