@@ -25,6 +25,7 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     was just aggregated by the join key does not, as the join reuses its partitioning. Joining on a hash of the key as
     well gives the lookup a shuffle of its own. ``how`` is ``inner`` or one of the left joins.
     """
+    _check_key_types(rows, lookup, keys)
     key_hash = F.hash(*keys)
     left, right = rows.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
@@ -36,6 +37,7 @@ def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     Adaptive execution judges by bytes, and a hot key's raw rows compress so well that it would split them late. So a
     sample finds the hot keys, their rows are dealt over salts, and their lookup rows are copied to each salt.
     """
+    _check_key_types(rows, lookup, keys)
     hot_keys = F.broadcast(_salts_by_key_hash(rows, keys))
 
     def with_salts(side: DataFrame) -> DataFrame:
@@ -48,6 +50,13 @@ def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _check_key_types(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> None:
+    """Equal values of different types hash differently, so their rows would silently fail to meet."""
+    ours, theirs = ([side.schema[key].dataType.simpleString() for key in keys] for side in (rows, lookup))
+    if ours != theirs:
+        raise TypeError(f"the keys {list(keys)} are {ours} on one side and {theirs} on the other")
+
+
 def _stable_row_hash(rows: DataFrame) -> Column:
     """A hash that spreads rows out, and that a task which is run again computes the same way.
 

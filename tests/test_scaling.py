@@ -170,6 +170,12 @@ def test_a_hot_key_is_split_even_against_a_freshly_aggregated_lookup(hot_rows, c
     assert sum(sizes) == N_ROWS and max(sizes) < N_ROWS / 4
 
 
+@pytest.mark.parametrize("join", [skew.join_skewed, skew.join_salted])
+def test_keys_of_different_types_are_refused(hot_rows, join):
+    with pytest.raises(TypeError, match="bigint"):
+        join(hot_rows, hot_rows.selectExpr("int(key) AS key"), ["key"])
+
+
 def test_salting_splits_even_a_group_of_copies(hot_rows, configure):
     configure(NO_BROADCAST | {"spark.sql.adaptive.skewJoin.enabled": "false"})
     sizes = task_sizes(skew.join_salted(hot_rows, hot_rows.distinct(), ["key"]))
