@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import replace
 from datetime import datetime
@@ -56,10 +56,15 @@ def _add_command(commands: Any, name: str, job: Callable) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and show or save its result."""
+    """Run one of the library's entry points."""
     parser = argparse.ArgumentParser(prog="afterclick", description="Conversion feeds and activation analytics.")
+    run_command(parser, entry_points(), arguments)
+
+
+def run_command(parser: argparse.ArgumentParser, jobs: Mapping[str, Callable], arguments: Sequence[str] | None) -> None:
+    """Run the one of ``jobs`` that the arguments name, and show or save its result."""
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in entry_points().items():
+    for name, job in jobs.items():
         _add_command(commands, name, job)
     options = vars(parser.parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")

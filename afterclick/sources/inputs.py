@@ -84,6 +84,10 @@ class Inputs:
         # A file stream refuses the path of a single file, but takes a glob that matches it.
         return reader.parquet(f"{folder.path}/{{{table}}}" if folder.is_file(table) else f"{folder.path}/{table}")
 
+    def table(self, name: str) -> DataFrame:
+        """Any other table, with the columns that it was stored with."""
+        return self.spark.read.parquet(self._path(f"{name}.parquet"))
+
     def region(self, region: str) -> DataFrame:
         """One regional table, with the tracker's column names."""
         return self._read(self._tables[region], schemas.REGIONAL)
