@@ -1,7 +1,7 @@
 """Each operator applied to a whole table with production settings, as a function of ``(spark, data_dir)``.
 
-``data_dir`` holds ``documents``, ``labels`` and ``benchmark`` as ``<name>.parquet``. The results are per-document
-reports; the operators themselves also give texts, spans and files.
+``data_dir`` holds ``documents``, ``labels``, ``benchmark`` and ``conversations`` as ``<name>.parquet``. The results are
+per-document reports; the operators themselves also give texts, spans and files.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from afterclick.llm.pii import KINDS, sanitise
 from afterclick.llm.runtime import Scratch, prepared
 from afterclick.llm.token_shards import write_token_shards
 from afterclick.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from afterclick.sources.inputs import DataDir, Inputs
 
 # A text is toxic from this score on.
 TOXIC_FROM = 0.5
@@ -33,12 +34,12 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:
     """One of the corpus tables."""
-    return prepared(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    return Inputs(prepared(spark), data_dir).table(name)
 
 
-def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _texts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
@@ -47,7 +48,12 @@ def audit_chat_format(turns: DataFrame) -> DataFrame:
     return conversation_digests(Scratch(turns.sparkSession).store(format_conversations(turns)))
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def chat_format(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Render each conversation as training text, with the spans that the loss covers."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Score each document by stupid backoff over the trigrams of all the others."""
     return backoff_scores(_texts(spark, data_dir))
 
@@ -58,7 +64,7 @@ def production_mix(docs: DataFrame) -> Mix:
     return plan_mix(docs, weight, budget_share=1.5, max_epochs=2)
 
 
-def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_mix(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many of each document's words the mix takes, beside its source's size and target."""
     mix = production_mix(read_table(spark, data_dir, "documents"))
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
@@ -73,7 +79,7 @@ def production_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityMod
     return fit_toxicity(docs, labels.where(~_is_held_out()))
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each document's toxicity, and whether its label was held out of training."""
     docs = _texts(spark, data_dir)
     scored = score_toxicity(docs, production_toxicity_model(docs, read_table(spark, data_dir, "labels")))
@@ -81,7 +87,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "log_ratio")
 
 
-def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_contamination(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many of each document's words lie in a ten-word phrase of the benchmark, and a digest of those items' ids."""
     marked = mark_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return marked.selectExpr(
@@ -105,12 +111,14 @@ def store_and_audit_tokens(docs: DataFrame, folder: str | None = None, tokenizer
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all documents as token ids, and report what the files hold for each."""
-    return store_and_audit_tokens(_texts(spark, data_dir))
+def token_output(
+    spark: SparkSession, data_dir: DataDir, *, folder: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Store all documents as token ids in ``folder``, and report what the files hold for each."""
+    return store_and_audit_tokens(_texts(spark, data_dir), folder, tokenizer_dir)
 
 
-def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+def personal_data(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count each document's protected entities, and list their spans and those of the terms that give them away."""
 
     def spans_of(*kinds: str) -> Column:
@@ -128,17 +136,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+def exact_copies(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """For each document, which of the documents with the same text stays."""
     return exact_duplicates(_texts(spark, data_dir)).documents
 
 
-def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def texts_without_repeated_lines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each document without the lines that are within two edits of an earlier line, and how many those were."""
     return dedup_lines(_texts(spark, data_dir))
 
 
-def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_copies(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each document's group of near duplicates, by five-word shingles and a Jaccard similarity of 0.8."""
     return near_duplicate_groups(_texts(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
 
