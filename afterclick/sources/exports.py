@@ -12,7 +12,7 @@ from afterclick.functions.text import captured, regular_file_name
 from afterclick.session import shuffle_partitions
 from afterclick.sources import schemas
 from afterclick.sources.files import Folder, replacing
-from afterclick.sources.shards import no_rows, partition_writer
+from afterclick.sources.shards import no_rows, replace_partitions
 
 # The upload API and the profile that exports are labelled with unless the caller names others.
 DEFAULT_API = "CM"
@@ -63,8 +63,8 @@ class NdjsonExport:
 
     def replace_days(self, shards: DataFrame) -> None:
         """Export every ``partition_day`` in ``shards`` in one job, replacing those days' files only."""
-        writer = partition_writer(self._lines(shards, "partition_day"), "partition_day", keep_others=True)
-        writer.text(f"{self._root}/{self._route}")
+        lines = self._lines(shards, "partition_day")
+        replace_partitions(lines, self._root, self._route, "partition_day", file_format="text")
 
     def read_day(self, day: str) -> DataFrame:
         """The conversions in one day's export for this API and profile. No other export is listed or read."""

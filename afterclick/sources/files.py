@@ -28,6 +28,10 @@ class Folder:
         """Whether the named entry, or the folder itself, is there."""
         return self._fs.exists(self._child(name))
 
+    def create(self) -> None:
+        """Make the folder if it is not there."""
+        self._fs.mkdirs(self._child(""))
+
     def is_file(self, name: str) -> bool:
         """Whether the named entry is there and is not a folder."""
         return self.exists(name) and self._fs.getFileStatus(self._child(name)).isFile()
@@ -95,13 +99,15 @@ def replacing(spark: SparkSession, root: str, *patterns: str, adding: str | None
 
     The block writes below the path that it is given, as it would below ``root``. Only when it has succeeded do the new
     folders take the place of the old, by a rename each. The old ones are kept in ``root/_superseded`` for a rollback.
-    ``adding`` matches further new folders, which replace nothing.
+    ``adding`` matches further new folders, each of which replaces only the old one of its name.
     """
     live, staged = Folder(spark, root), OwnFolder(spark, root, "_staged")
     try:
         yield staged.path
         old, new = ({name for pattern in patterns for name in folder.find(pattern)} for folder in (live, staged))
-        new.update(staged.find(adding) if adding else ())
+        added = staged.find(adding) if adding else ()
+        new.update(added)
+        old.update(filter(live.exists, added))
         kept = f"{SUPERSEDED}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
         for name in sorted(old | new):
             if name in old:

@@ -32,20 +32,30 @@ def read_table(spark: SparkSession, path: str, schema: str, partitions: Iterable
     return spark.read.schema(schema).option("basePath", path).parquet(*paths).select(empty.columns) if paths else empty
 
 
-def partition_writer(rows: DataFrame, *columns: str, keep_others: bool = False) -> DataFrameWriter:
-    """A writer that replaces a partitioned table, or with ``keep_others`` only the partitions that ``rows`` has.
+def partition_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
+    """A writer of a new table, partitioned by ``columns`` if there are any. It refuses a path that exists.
 
     Rebalancing gives a small partition one file and spreads a large one over many tasks.
     """
-    writer = rows.hint("rebalance", *columns).write.partitionBy(*columns)
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+    return rows.hint("rebalance", *columns).write.partitionBy(*columns) if columns else rows.write
 
 
 def replace_table(rows: DataFrame, root: str, name: str, *partition_by: str) -> DataFrame:
-    """Make ``rows`` the whole Parquet table ``name`` in ``root``, and read it back."""
-    path = f"{root}/{name}"
-    (partition_writer(rows, *partition_by) if partition_by else rows.write.mode("overwrite")).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Make ``rows`` the whole Parquet table ``name`` in ``root``, and read it back. A failure leaves the old one."""
+    with replacing(rows.sparkSession, root, name) as staged:
+        partition_writer(rows, *partition_by).parquet(f"{staged}/{name}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{root}/{name}")
+
+
+def replace_partitions(rows: DataFrame, root: str, name: str, *columns: str, file_format: str = "parquet") -> None:
+    """Replace those partitions of the table ``name`` in ``root`` that ``rows`` has. A failure leaves the old ones.
+
+    The table exists afterwards, even if there were no rows.
+    """
+    partitions = "/".join([name, *(f"{column}=*" for column in columns)])
+    with replacing(rows.sparkSession, root, adding=partitions) as staged:
+        partition_writer(rows, *columns).save(f"{staged}/{name}", file_format)
+    Folder(rows.sparkSession, f"{root}/{name}").create()
 
 
 def before(shards: DataFrame, day: str) -> DataFrame:
@@ -118,7 +128,7 @@ class ShardedTable:
 
     def replace_shards(self, rows: DataFrame) -> None:
         """Replace, in one job, the shard of every ``partition_day`` in ``rows``. Other days are not touched."""
-        partition_writer(rows, "partition_day", keep_others=True).parquet(self.path)
+        replace_partitions(rows, self._root, self._name, "partition_day")
 
     def lacking(self, shards: DataFrame) -> DataFrame:
         """The rows of those ``shards`` whose day this table does not have."""

@@ -17,7 +17,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from afterclick.sources.files import OwnFolder
-from afterclick.sources.shards import replace_table
+from afterclick.sources.shards import partition_writer
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _release: ContextVar[ExitStack | None] = ContextVar("release", default=None)
@@ -75,7 +75,9 @@ class Workspace:
 
     def store(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute ``rows`` once. The result has no lineage, and a known size for Spark to choose joins by."""
-        return replace_table(rows, self.new_folder(), "rows", *partition_by)
+        path = self.new_folder()
+        partition_writer(rows, *partition_by).parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def store_instead(self, rows: DataFrame) -> DataFrame:
         """Store the next pass of an iteration, and remove the tables stored before it."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from afterclick.sources.shards import partition_writer
+from afterclick.sources.shards import replace_partitions
 from afterclick.sources.tables import CommittedTable
 from afterclick.sources.workspace import output_folder
 
@@ -24,7 +24,8 @@ def append_once(rows: DataFrame, path: str, batch_id: int, *partition_by: str) -
 
     A plain append would not do: it also commits whatever files a job that crashed had left half committed.
     """
-    partition_writer(rows.withColumn("batch", F.lit(batch_id)), *partition_by, "batch", keep_others=True).parquet(path)
+    root, _, name = path.rpartition("/")
+    replace_partitions(rows.withColumn("batch", F.lit(batch_id)), root, name, *partition_by, "batch")
 
 
 class StreamJob(ABC):

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from afterclick.plain_sql import plain_sql
 from afterclick.plans import ingest, ledger_upkeep
-from afterclick.sources.files import Folder
+from afterclick.sources.files import SUPERSEDED, Folder
 from afterclick.sources.inputs import Inputs
 from afterclick.sources.schemas import REGIONS
+from afterclick.sources.shards import replace_partitions, replace_table
 from afterclick.sources.tables import KeyedTable
 from afterclick.sources.workspace import Workspace, releasing_workspaces, shared_folder
 from afterclick.streaming.tracking import stream_dedup_ingest
@@ -51,6 +52,29 @@ def test_small_upserts_never_rewrite_a_large_base(spark, root):
     assert ordered(table.read().where("n > 1")) == [(0, 2), *((key, 3) for key in range(1, 20)), (20, 2)]
 
 
+@pytest.mark.parametrize(
+    ("replace", "expected"), [(replace_table, [(11, 1), (12, 2)]), (replace_partitions, [(0, 0), (11, 1), (12, 2)])]
+)
+def test_replacing_output_destroys_nothing_whether_it_fails_or_succeeds(spark, root, replace, expected):
+    def write(first, value):
+        replace(spark.range(first, first + 2).selectExpr(f"{value} AS n", "id AS k"), root, "t", "k")
+
+    write(0, "id")
+    before = files_in(root)
+    with pytest.raises(Exception, match="failed for the test"):
+        write(1, "if(id = 2, raise_error('failed for the test'), id)")
+    assert before.items() <= files_in(root).items() and files_in(f"{root}/t") == before
+
+    write(1, "id + 10")
+    assert ordered(spark.read.parquet(f"{root}/t")) == expected
+    assert files_in(f"{root}/{SUPERSEDED}") and set(before.values()) < set(files_in(root).values())
+
+
+def test_a_table_can_be_replaced_by_rows_derived_from_it(spark, root):
+    stored = replace_table(spark.range(3), root, "t")
+    assert ordered(replace_table(stored.where("id > 0"), root, "t")) == [(1,), (2,)]
+
+
 def test_the_tables_behind_a_result_can_be_released(spark, tmp_path):
     with patch("afterclick.sources.workspace.shared_folder", return_value=str(tmp_path)), releasing_workspaces():
         assert Workspace(spark).store(spark.range(3)).count() == 3 and files_in(tmp_path)
