@@ -63,16 +63,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
-def with_shuffle_partitions(spark: SparkSession, count: int) -> SparkSession:
-    """A session like this one, on the same cluster, with another number of shuffle partitions."""
+def with_setting(spark: SparkSession, changed: str, new_value: str | int) -> SparkSession:
+    """A session like this one, on the same cluster, with another value for one setting."""
     sibling = spark.newSession()
     for key, value in spark.conf.getAll.items():
         if spark.conf.isModifiable(key) or not key.startswith("spark."):
             sibling.conf.set(key, value)
-    sibling.conf.set(_SHUFFLE_PARTITIONS, count)
+    sibling.conf.set(changed, new_value)
     return sibling
 
 
+def with_shuffle_partitions(spark: SparkSession, count: int) -> SparkSession:
+    """A session like this one with another number of shuffle partitions."""
+    return with_setting(spark, _SHUFFLE_PARTITIONS, count)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time, so that one's stragglers don't idle the cluster.
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from afterclick.functions.times import day_of
 from afterclick.session import side_by_side, tuned
 from afterclick.sources import schemas
+from afterclick.sources.drift import files_lacking
 from afterclick.sources.exports import OUTBOUND_FOLDER, read_outbound_folder
 from afterclick.sources.files import Folder
 
@@ -127,24 +128,30 @@ class Inputs:
         return as_events(stack_regions(streams))
 
     def check_regional_schemas(self) -> None:
-        """Raise ``ValueError`` unless every regional table has the six feed columns with their types.
+        """Raise ``ValueError`` unless every regional table has the six feed columns with their types, in all its files.
 
         Reading by a declared schema would show a missing column as all null, and the feeds would silently shrink.
         A timestamp stored without a zone passes, and is read as UTC. So does a table that has no files yet.
         """
+        expected = {name: kind for name, (kind, _) in schemas.FEED_COLUMNS.items()}
 
         def faults(region: str) -> list[str]:
+            table = self._tables[region]
             try:
-                stored = dict(self.spark.read.parquet(self._path(self._tables[region])).dtypes)
+                stored = dict(self.spark.read.parquet(self._path(table)).dtypes)
             except AnalysisException as failure:
                 if failure.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                     return []
                 raise
-            return [
+            in_one_file = [
                 f"{region}.{name} is {stored.get(name, 'missing')}, expected {kind}"
-                for name, (kind, _) in schemas.FEED_COLUMNS.items()
+                for name, kind in expected.items()
                 if stored.get(name, "").removesuffix("_ntz") != kind
             ]
+            if in_one_file or self._folder_with(table).is_file(table):
+                return in_one_file
+            examples = files_lacking(self.spark, self._path(table), expected).groupBy("column").agg(F.min("file"))
+            return [f"{region}.{name} is missing in {file}" for name, file in sorted(examples.collect())]
 
         found = sum(side_by_side(self.spark, *(partial(faults, region) for region in self._tables)), [])
         if found:
