@@ -11,7 +11,8 @@ shingles ordered rarest first, two similar sets share one of their first few.
 3. Where a prefix shingle is still in several components, the sets outside its largest one visit the shingle's other
    blocks. That finds every link that could join two components.
 
-Sets that are already connected are not compared, so a crowd of near copies costs what its size does.
+Sets that are already connected are not compared, so a crowd of near copies costs what its size does. Counting
+each document's links is a further step (``link_counts``), which costs what the links do.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from xxhash import xxh3_128_digest
 
 from afterclick.llm.arrays import offsets_of, stable_order
 from afterclick.llm.count_tree import CountTree, reaches
+from afterclick.llm.link_counts import VISITORS_PER_TURN, linked_rows, set_bytes
 from afterclick.llm.ngram_tables import Exploded, Grams, Shard, ShardedCorpus, Sharding
 from afterclick.llm.relational import ROW_KEY_TYPE, join_spread, row_key, unused_name
 from afterclick.llm.runtime import Record, Scratch, map_groups
@@ -40,9 +42,6 @@ _DESCRIBED = (
     f"row_key {ROW_KEY_TYPE}, n_shingles long, fingerprint binary, shared binary, prefix array<long>, n_leading int"
 )
 _LINKS = "node long, component long"
-# What a set counts for in a block besides its shingles.
-_SET_BYTES = 2048
-_VISITORS_PER_TURN = 2000
 
 
 def near_duplicate_groups(
@@ -50,6 +49,7 @@ def near_duplicate_groups(
     *,
     shingle_words: int = 5,
     percent: int = 80,
+    count_links: bool = False,
     block_bytes: int = 4 << 20,
     sharding: Sharding = Sharding(),
     work: Scratch | None = None,
@@ -59,7 +59,8 @@ def near_duplicate_groups(
     A document's set is its distinct runs of ``shingle_words`` words, compared by 63-bit hash; a shorter document is one
     shingle. Words lie between ASCII white space, with A to Z folded. Each row gives one of ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest id in its group, null only if all are), ``row_key`` and ``is_first`` (in its group,
-    by ``row_key``; repeats of that row are too).
+    by ``row_key``; repeats of that row are too). ``count_links`` adds ``n_links``, the exact number of other rows that
+    it links with, its copies included.
 
     A null or empty text has no shingles and links with nothing. Rows are judged by their text alone, so ids may be null
     or repeated. Other columns are ignored, and an empty table gives an empty result.
@@ -77,16 +78,18 @@ def near_duplicate_groups(
         sets = passing.store(_distinct_sets(linkable))
         components = _components(sets, percent, block_bytes, passing)
 
-        labelled = _with_component(sets.select("set_id", "fingerprint", "row_key"), components)
+        labelled = _with_component(sets.select("set_id", "fingerprint", "row_key", "n_rows"), components)
         firsts = labelled.groupBy("component").agg(F.min("row_key").alias("first"))
-        by_set = join_skewed(labelled, firsts, ["component"]).select("fingerprint", "first")
+        by_set, counts = join_skewed(labelled, firsts, ["component"]), []
+        if count_links:
+            by_set = by_set.join(linked_rows(sets, labelled, percent, block_bytes, passing), "set_id", "left")
+            counts = ["n_rows - 1 + zeroifnull(n_linked) AS n_links"]
         rows = linkable.select("row_key", "n_shingles", "fingerprint")
-        grouped = join_spread(rows, by_set, "fingerprint", F.col("row_key")).drop("fingerprint")
-        alone = described.where("fingerprint IS NULL").selectExpr("row_key", "n_shingles", "row_key AS first")
-        result = work.store(grouped.unionByName(alone))
-    return result.selectExpr(
-        "row_key.doc_id", "n_shingles", "first.doc_id AS component_id", "row_key", "row_key = first AS is_first"
-    )
+        grouped = join_spread(rows, by_set.selectExpr("fingerprint", "first", *counts), "fingerprint", F.col("row_key"))
+        alone = described.where("fingerprint IS NULL").withColumns({"first": F.col("row_key"), "n_links": F.lit(0)})
+        result = work.store(grouped.union(alone.select(grouped.columns)).drop("fingerprint"))
+    verdict = "first.doc_id AS component_id", "row_key", "row_key = first AS is_first"
+    return result.selectExpr("row_key.doc_id", "n_shingles", *verdict, *(["n_links"] if count_links else []))
 
 
 def keep_first_of_groups(docs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -129,7 +132,7 @@ def _describe(percent: int, shard: Shard, joined: Iterator[tuple[Exploded, np.nd
 
 def _distinct_sets(linkable: DataFrame) -> DataFrame:
     parts = (F.first(name, ignorenulls=True).alias(name) for name in ("n_shingles", "shared", "prefix", "n_leading"))
-    sets = linkable.groupBy("fingerprint").agg(F.min("row_key").alias("row_key"), *parts)
+    sets = linkable.groupBy("fingerprint").agg(F.min("row_key").alias("row_key"), F.count("*").alias("n_rows"), *parts)
     return sets.withColumn("set_id", F.monotonically_increasing_id())
 
 
@@ -162,7 +165,7 @@ def _components(sets: DataFrame, percent: int, block_bytes: int, work: Scratch)
 
 def _deal_blocks(sets: DataFrame, block_bytes: int) -> DataFrame:
     """The two ``blocks`` of each set that shares a prefix shingle which leads in some set. Mostly they are the same."""
-    weighed = sets.withColumn("bytes", 8 * F.col("n_shingles") + _SET_BYTES)
+    weighed = sets.withColumn("bytes", set_bytes())
     prefixes = weighed.select("set_id", "bytes", "n_leading", F.posexplode("prefix").alias("place", "shingle"))
     leader = F.min(F.when(F.col("place") < F.col("n_leading"), F.col("set_id")))
     leaders = prefixes.groupBy("shingle").agg(leader.alias("leader"), F.count("*").alias("n_sets"))
@@ -186,7 +189,7 @@ def _open_visits(residents: DataFrame) -> DataFrame:
     tours = by_block.groupBy("shingle").agg(*totals, F.bit_xor("block").alias("tour"), F.count("*").alias("n_blocks"))
     touring = join_skewed(postings, tours.where("n_blocks > 1"), ["shingle"])
 
-    turn = F.pmod(F.hash("set_id"), F.ceil(F.max("count") / _VISITORS_PER_TURN)).alias("turn")
+    turn = F.pmod(F.hash("set_id"), F.ceil(F.max("count") / VISITORS_PER_TURN)).alias("turn")
     strays = touring.where("component <> top.component").groupBy("set_id", F.expr("block AS home"), "tour").agg(turn)
     stops = strays.join(touring.select("tour", "block").distinct(), "tour").where("block <> home")
     return stops.groupBy("set_id", "block").agg(F.max("turn").alias("turn"))

@@ -3,6 +3,7 @@ from random import Random
 
 import pytest
 
+from afterclick.llm import link_counts
 from afterclick.llm.jaccard import keep_first_of_groups, near_duplicate_groups
 from afterclick.llm.ngram_tables import Sharding
 from tests.llm.corpora import documents, odd_rows, prose, tally, words_of
@@ -12,12 +13,16 @@ def shingles_of(words, length):
     return {tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, bool(words)))}
 
 
+def is_link(left, right, percent):
+    shared = len(left & right)
+    return shared > 0 and 100 * shared >= percent * (len(left) + len(right) - shared)
+
+
 def plain_groups(rows, shingle_words, percent):
     sets = [shingles_of(words_of(text), shingle_words) for _, text in rows]
     groups = [{number} for number in range(len(rows))]
     for left, right in combinations(range(len(rows)), 2):
-        shared = len(sets[left] & sets[right])
-        if shared and 100 * shared >= percent * (len(sets[left]) + len(sets[right]) - shared):
+        if is_link(sets[left], sets[right], percent):
             for member in (joined := groups[left] | groups[right]):
                 groups[member] = joined
     ids = [[rows[member][0] for member in group if rows[member][0] is not None] for group in groups]
@@ -55,6 +60,16 @@ def test_groups_match_brute_force_however_small_the_blocks(spark, rows, shingle_
     assert tally(groups.select("doc_id", "n_shingles", "component_id")) == tally(expected)
 
 
+@pytest.mark.parametrize("block_bytes", [4 << 20, 12_000])
+def test_link_counts_match_brute_force_across_blocks_and_turns(spark, monkeypatch, rows, block_bytes):
+    monkeypatch.setattr(link_counts, "VISITORS_PER_TURN", 4)
+    sets = [shingles_of(words_of(text), 5) for _, text in rows]
+    counts = [sum(is_link(own, other, 80) for other in sets if other is not own) for own in sets]
+    groups = near_duplicate_groups(documents(spark, rows), count_links=True, block_bytes=block_bytes)
+    expected = [(*row, count) for row, count in zip(plain_groups(rows, 5, 80), counts)]
+    assert tally(groups.select("doc_id", "n_shingles", "component_id", "n_links")) == tally(expected)
+
+
 def test_one_row_of_each_group_stays(spark):
     stay = [(1, "a b"), (1, "other"), (3, None), (4, ""), (None, "alone")]
     docs = documents(spark, [*stay, (1, "a b"), (2, "A  B"), (None, "a\nb")])
@@ -62,5 +77,6 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.columns == docs.columns and tally(kept.select("doc_id", "text")) == tally(stay)
 
 
-def test_no_documents_give_no_groups(spark):
-    assert near_duplicate_groups(documents(spark, [])).isEmpty()
+@pytest.mark.parametrize("count_links", [False, True])
+def test_no_documents_give_no_groups(spark, count_links):
+    assert near_duplicate_groups(documents(spark, []), count_links=count_links).isEmpty()
