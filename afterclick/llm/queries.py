@@ -1,7 +1,7 @@
 """Each operator applied to a whole table with production settings, as a function of ``(spark, data_dir)``.
 
 ``data_dir`` holds ``documents``, ``labels``, ``benchmark`` and ``conversations`` as ``<name>.parquet``. The results are
-per-document reports; the operators themselves also give texts, spans and files.
+per-document reports or the cleaned texts.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from afterclick.llm.backoff import backoff_scores
 from afterclick.llm.chat import conversation_digests, format_conversations
-from afterclick.llm.decontamination import mark_contamination
+from afterclick.llm.decontamination import mark_contamination, text_without_spans
 from afterclick.llm.exact_dedup import exact_duplicates
 from afterclick.llm.jaccard import near_duplicate_groups
 from afterclick.llm.line_dedup import dedup_lines
@@ -100,6 +100,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: DataDir) -> DataFrame
     )
 
 
+def texts_without_benchmark_passages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Each document with the passages that it shares with the benchmark cut out, and where those were."""
+    marked = mark_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    return marked.select("doc_id", text_without_spans().alias("text"), "spans")
+
+
 def store_and_audit_tokens(docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write token shards, and read back each document's position, length and checksum.
 
@@ -136,6 +142,11 @@ def personal_data(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     )
 
 
+def texts_without_personal_data(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Each document with its protected entities and the terms that give them away masked, and where those were."""
+    return sanitise(_texts(spark, data_dir)).select("doc_id", F.col("sanitised").alias("text"), "spans")
+
+
 def exact_copies(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """For each document, which of the documents with the same text stays."""
     return exact_duplicates(_texts(spark, data_dir)).documents
@@ -146,9 +157,12 @@ def texts_without_repeated_lines(spark: SparkSession, data_dir: DataDir) -> Data
     return dedup_lines(_texts(spark, data_dir))
 
 
-def near_copies(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Each document's group of near duplicates, by five-word shingles and a Jaccard similarity of 0.8."""
-    return near_duplicate_groups(_texts(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
+def near_copies(spark: SparkSession, data_dir: DataDir, *, count_links: bool = False) -> DataFrame:
+    """Each document's group of near duplicates, by five-word shingles and a Jaccard similarity of 0.8.
+
+    ``count_links`` adds the number of documents that each one is that similar to.
+    """
+    return near_duplicate_groups(_texts(spark, data_dir), count_links=count_links).drop("row_key", "is_first")
 
 
 def plain_statement(query: Callable) -> str:
