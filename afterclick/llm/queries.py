@@ -153,7 +153,7 @@ def exact_copies(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Each document without the lines that are within two edits of an earlier line, and how many those were."""
+    """Each document without the lines within one edit per 20 characters of an earlier line, and their number."""
     return dedup_lines(_texts(spark, data_dir))
 
 
