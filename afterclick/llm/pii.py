@@ -6,8 +6,9 @@ the whole corpus, as the share of the entity's information that it carries:
 
     disclosure(term, entity) = PMI(entity; term) / IC(entity) = log(p(entity | term) / p(entity)) / -log p(entity)
 
-It is 1 if the term never occurs but beside the entity, and 0 if the two are independent. In the documents that mention
-the entity, a term above one threshold is generalised to its initial, and above a higher one it is removed.
+Every chance is a share of whole documents, so a name in a letterhead counts for the address in the signature. The
+disclosure is 1 if the term never occurs but with the entity, and 0 if the two are independent. In the documents that
+mention the entity, a term above one threshold is generalised to its initial, and above a higher one it is removed.
 """
 
 from __future__ import annotations
@@ -74,14 +75,13 @@ KINDS = (
 class Disclosure:
     """When a term gives an entity away.
 
-    A term co-occurs with an entity if it lies within ``context_chars`` of a mention, in at least ``min_contexts``
-    different surroundings. One is enough to catch a name that the corpus has only beside its owner's number. More spare
-    the rare words that are there by coincidence, however often the passage is copied.
+    A term co-occurs with an entity if at least ``min_contexts`` different texts hold both, however far apart. One is
+    enough to catch a name that the corpus has only with its owner's number. More spare the rare words that are there
+    by coincidence, however often the text is copied.
     """
 
     generalise_from: float = 0.75
     remove_from: float = 0.95
-    context_chars: int = 100
     min_contexts: int = 1
 
 
@@ -103,9 +103,8 @@ def sanitise(
         has_entity = reduce(or_, (F.exists(_matches(kind), lambda found: kind.is_valid(found)) for kind in kinds))
         distinct = texts.where(has_entity).groupBy("text").agg(F.count("*").alias("copies"))
         carriers = passing.store(distinct.withColumn("text_key", _text_key()))
-        mentions = passing.store(_mentions(carriers, kinds, rule.context_chars))
-        disclosures = _disclosures(texts, mentions, rule, passing)
-        risks = passing.store(disclosures.where(F.col("disclosure") >= rule.generalise_from))
+        mentions = passing.store(_mentions(carriers, kinds))
+        risks = passing.store(_risks(texts, carriers, mentions, rule, passing))
         spans = mentions.select("text_key", "kind", "start", "end", F.expr("'[' || upper(kind) || ']' AS mask"))
         spans = spans.unionByName(_term_spans(carriers, mentions, risks, rule))
         findings = work.store(_findings(spans, [*(kind.name for kind in kinds), GENERALISED, REMOVED]))
@@ -138,24 +137,17 @@ def _with_positions(pieces: DataFrame, *per: str) -> DataFrame:
     return ended.withColumn("start", F.col("end") - F.length("found"))
 
 
-def _mentions(carriers: DataFrame, kinds: Sequence[Kind], reach: int) -> DataFrame:
-    """Each valid match with its span, its ``entity`` and the whole terms within ``reach`` as its ``context``."""
-
-    def near(gap: Column, start: int, cut_term: str) -> Column:
-        whole_terms = F.regexp_replace(F.substring(gap, start, reach + 1), cut_term, "")
-        return F.when(F.length(gap) > reach, whole_terms).otherwise(gap)
+def _mentions(carriers: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
+    """Each valid match with its span and its ``entity``."""
 
     def described(kind: Kind) -> Column:
         def describe(gaps: Column, found: Column, number: Column) -> Column:
-            before, after = F.get(gaps, number), F.get(gaps, number + 1)
-            context = F.concat_ws(" ", near(before, -reach - 1, f"^{_TERM}"), near(after, 1, rf"{_TERM}\z"))
             return F.struct(
                 F.lit(kind.name).alias("kind"),
                 number.alias("number"),
                 found.alias("found"),
-                F.length(before).alias("gap"),
+                F.length(F.get(gaps, number)).alias("gap"),
                 F.when(kind.is_valid(found), F.concat(F.lit(f"{kind.name}:"), kind.identity(found))).alias("entity"),
-                F.when(kind.is_valid(found), context).alias("context"),
             )
 
         def describe_all(matches: Column) -> Column:
@@ -169,24 +161,28 @@ def _mentions(carriers: DataFrame, kinds: Sequence[Kind], reach: int) -> DataFra
     return _with_positions(matches, "kind").where("entity IS NOT NULL").drop("number", "found", "gap")
 
 
-def _disclosures(texts: DataFrame, mentions: DataFrame, rule: Disclosure, work: Scratch) -> DataFrame:
-    """The ``disclosure`` of each ``entity`` by each ``term`` found beside it. Chances are shares of documents."""
+def _risks(texts: DataFrame, carriers: DataFrame, mentions: DataFrame, rule: Disclosure, work: Scratch) -> DataFrame:
+    """Each ``entity`` and ``term`` whose ``disclosure`` calls for a mask. Chances are shares of documents."""
     n_docs = texts.count()
     holders = mentions.select("entity", "text_key", "copies").distinct()
-    by_entity = holders.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
-
-    beside = mentions.withColumn("term", F.explode(_terms(F.col("context"))))
-    per_text = beside.groupBy("entity", "term", "text_key", "copies").agg(F.min(F.xxhash64("context")).alias("context"))
-    counts = F.sum("copies").alias("n_both"), F.count_distinct("context").alias("n_contexts")
-    pairs = per_text.groupBy("entity", "term").agg(*counts).where(F.col("n_contexts") >= rule.min_contexts)
-    pairs = work.store(join_skewed(pairs, by_entity, ["entity"]))
-    all_terms = texts.select(F.explode(_terms(F.col("text"))).alias("term"))
-    by_term = screen(all_terms, pairs, ["term"]).groupBy("term").count()
-
-    information = F.log(n_docs / F.col("n_entity"))
-    mutual_information = F.log(F.col("n_both") / F.greatest("count", "n_both")) + information
-    counted = join_skewed(pairs, by_term, ["term"])
-    return counted.select("entity", "term", F.try_divide(mutual_information, information).alias("disclosure"))
+    held = join_skewed(holders, holders.groupBy("entity").agg(F.sum("copies").alias("n_entity")), ["entity"])
+
+    term = F.explode(_terms(F.col("text"))).alias("term")
+    terms = carriers.select("text_key", term)
+    by_term = work.store(screen(texts.select(term), terms, ["term"]).groupBy("term").agg(F.count("*").alias("n_term")))
+
+    def disclosure(n_both: Column) -> Column:
+        information = F.log(n_docs / F.col("n_entity"))
+        return F.try_divide(F.log(n_both / F.col("n_term")) + information, information)
+
+    # No more documents hold both than hold either, which rules out most pairs before they are shuffled.
+    may_disclose = disclosure(F.least("n_entity", "n_term")) >= rule.generalise_from
+    pairs = join_skewed(terms, by_term, ["term"]).join(held, "text_key").where(may_disclose)
+    counts = F.sum("copies").alias("n_both"), F.count("*").alias("n_contexts")
+    counted = pairs.groupBy("entity", "term", "n_entity", "n_term").agg(*counts)
+    attested = counted.where(F.col("n_contexts") >= rule.min_contexts)
+    scored = attested.select("entity", "term", disclosure(F.col("n_both")).alias("disclosure"))
+    return scored.where(F.col("disclosure") >= rule.generalise_from)
 
 
 def _term_spans(carriers: DataFrame, mentions: DataFrame, risks: DataFrame, rule: Disclosure) -> DataFrame:

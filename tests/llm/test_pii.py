@@ -82,5 +82,16 @@ def test_a_name_that_occurs_only_beside_a_number_goes_with_it(spark):
     assert [tuple(span) for span in row.spans] == [("phone", 14, 29), ("removed", 5, 10)]
 
 
+def test_a_name_goes_whatever_lies_between_it_and_the_entity(spark):
+    body = "and so on " * 300
+    masked = {
+        f"Marlowe {body}m@example.org": f"[REMOVED] {body}[EMAIL]",
+        "Quill, 42 Elm St, card 4111 1111 1111 1111": "[REMOVED], 42 Elm St, card [CARD]",
+    }
+    texts = [*masked, *["A card from Elm St and so on"] * 20]
+    result = sanitise(documents(spark, list(enumerate(texts))))
+    assert [row.sanitised for row in result.orderBy("doc_id").collect()] == [*masked.values(), *texts[2:]]
+
+
 def test_no_documents_give_no_rows(spark):
     assert sanitise(documents(spark, [])).isEmpty()
