@@ -5,6 +5,9 @@ equally many words. The mix is a house of such blocks. A source's k-th block, co
 ``target / (2k + 1)``, and the highest quotients win. Consecutive seats form the output shards, so each shard has an
 integer quota per source, and every run of shards from the first is itself a Sainte-Laguë apportionment. A source fills
 its quotas with the next blocks of its seeded order, which cuts at most one of its documents short.
+
+A source whose target is less than a block could be rounded away. It takes no part in the house, and gets one partial
+block of its target's words instead, seated after the others.
 """
 
 from __future__ import annotations
@@ -89,7 +92,7 @@ def plan_mix(
         sources = work.store(_targets(sized, weight, budget_share, max_epochs, passing))
         budget = round(sources.agg(F.sum("target")).first()[0] or 0, 2)
         block_words = block_words or max(1, min(_SEQUENCE_WORDS, int(budget // _MIN_BLOCKS)))
-        seats = work.store(_seats(sources, block_words, int(budget / block_words + 0.5), passing))
+        seats = work.store(_seats(sources, block_words, passing))
 
         order = [F.xxhash64(F.lit(seed), "identity"), "identity", "row"]
         shuffled = totals_before(sized, {"offset": F.col("size")}, order, passing, per=["origin"])
@@ -123,23 +126,33 @@ def _targets(sized: DataFrame, weight: Column, budget_share: float, max_epochs:
     return sources.withColumn("target", F.least(F.col("cap").cast("double"), F.col("weight") * level))
 
 
-def _seats(sources: DataFrame, block_words: int, n_seats: int, work: Scratch) -> DataFrame:
-    """The ``seat`` of each ``block`` that has one of the ``n_seats`` highest quotients."""
-    bidders = sources.where("target > 0").withColumn("last", F.expr(f"(cap - 1) div {block_words}"))
+def _seats(sources: DataFrame, block_words: int, work: Scratch) -> DataFrame:
+    """The ``seat`` of each ``block`` that has one of the highest quotients, and then of each partial block.
+
+    The house holds just the targets of a block or more, so each of their sources wins a seat.
+    """
+    is_partial = (F.col("target") > 0) & (F.col("target") < block_words)
+    house_words, n_partial = sources.agg(F.sum(F.when(~is_partial, F.col("target"))), F.count_if(is_partial)).first()
+    n_seats = int(round(house_words or 0, 2) / block_words + 0.5)
+    last = F.when(is_partial, 0).otherwise(F.expr(f"(cap - 1) div {block_words}"))
+    bidders = sources.where("target > 0").withColumn("last", last)
     runs = bidders.withColumn("first", F.explode(F.expr(f"sequence(0L, last, {_BLOCKS_PER_RUN})")))
     blocks = work.store(runs.repartition("source_rank", "first")).selectExpr(
         "source", "source_rank", "target", f"explode(sequence(first, least(last, first + {_BLOCKS_PER_RUN - 1}))) block"
     )
     quotient = F.col("target") / (2 * F.col("block") + 1)
-    seated = totals_before(blocks, {"seat": F.lit(1)}, [quotient.desc(), "source_rank"], work)
-    return seated.where(F.col("seat") < n_seats).drop("target")
+    ranked = totals_before(blocks, {"seat": F.lit(1)}, [is_partial.desc(), quotient.desc(), "source_rank"], work)
+    seated = ranked.where(F.col("seat") < n_partial + n_seats)
+    return seated.withColumn("seat", F.col("seat") + F.when(is_partial, n_seats).otherwise(-n_partial)).drop("target")
 
 
 def _cut_pieces(layout: DataFrame, block_words: int, max_epochs: int) -> DataFrame:
-    """Where each document lies in its source's blocks, in every epoch."""
+    """Where each document lies in its source's blocks, in every epoch. A partial block has at least one word."""
     epochs = layout.where("size > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
     placed = epochs.withColumn("start", F.expr("epoch * source_size + offset"))
-    blocks = F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})")
+    partial_words = F.when(F.col("target") < block_words, F.expr("greatest(1, bigint(round(target)))"))
+    placed = placed.withColumn("stop", F.least(F.expr("start + size"), partial_words)).where("start < stop")
+    blocks = F.expr(f"sequence(start div {block_words}, (stop - 1) div {block_words})")
     return placed.withColumn("block", F.explode(blocks)).selectExpr(
         "row",
         "identity",
@@ -150,5 +163,5 @@ def _cut_pieces(layout: DataFrame, block_words: int, max_epochs: int) -> DataFra
         "epoch",
         "block",
         f"greatest(block * {block_words} - start, 0) AS first_word",
-        f"least((block + 1) * {block_words}, start + size) - greatest(block * {block_words}, start) AS n_words",
+        f"least((block + 1) * {block_words}, stop) - greatest(block * {block_words}, start) AS n_words",
     )

@@ -76,6 +76,17 @@ def test_shards_get_the_quotas_of_the_highest_quotients_and_only_the_seed_decide
     assert tally(planned(docs.repartition(5), 1).documents) == tally(mix.documents) != tally(planned(docs, 2).documents)
 
 
+@pytest.mark.parametrize(("weight", "budget_share", "target"), [(100, 1.5, 600), (1, 1.0, 450)])
+def test_tiny_sources_get_their_targets_beside_a_large_one(spark, weight, budget_share, target):
+    rows = [(number, "w " * 100, f"tiny{number // 3}" if number < 30 else "large") for number in range(450)]
+    weights = F.when(F.col("source") == "large", 90).otherwise(weight)
+    mix = plan_mix(documents(spark, rows, SCHEMA), weights, budget_share=budget_share, max_epochs=2, block_words=2048)
+    taken = dict(mix.documents.groupBy("source").sum("taken").collect())
+    n_whole = round((45_000 * budget_share - 10 * target) / 2048)
+    assert taken == {"large": n_whole * 2048} | {f"tiny{number}": target for number in range(10)}
+    assert tally(mix.pieces.groupBy("seat").sum("n_words")) == tally(list(enumerate([2048] * n_whole + [target] * 10)))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, " ", "a")]])
 def test_without_words_nothing_is_taken(spark, rows):
     docs = documents(spark, rows, SCHEMA)
