@@ -43,23 +43,53 @@ class Training:
 
     - ``max_texts`` bounds the sample of labelled documents, which is drawn by a hash of their ids.
     - A stem gets a symbol if one class uses it ``min_ratio`` times as much as the other, with a G statistic of at least
-      ``min_evidence``. The ``max_stems`` best attested are kept, which bounds the model at their number squared.
+      ``min_evidence``. Every such stem is kept.
     - ``discount`` is what Kneser-Ney takes from every count for the order below.
     """
 
     max_texts: int = 20_000
     min_ratio: float = 10.0
     min_evidence: float = 20.0
-    max_stems: int = 1000
     discount: float = 0.75
 
 
+class KneserNey:
+    """Each class's bigram model. Only the pairs that were seen are stored, so it grows with them.
+
+    ``pairs`` are distinct and sorted, as ``previous * n_symbols + symbol``. ``counts`` has a row of them per class.
+    """
+
+    def __init__(self, pairs: np.ndarray, counts: np.ndarray, n_symbols: int, discount: float) -> None:
+        def totals(by: np.ndarray, values: np.ndarray) -> np.ndarray:
+            return np.stack([np.bincount(by, row, n_symbols) for row in values])
+
+        def interpolate(seen: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
+            shares = np.maximum(seen - discount, 0) / np.maximum(seen.sum(axis=-1, keepdims=True), 1)
+            return shares + (1 - shares.sum(axis=-1, keepdims=True)) * lower
+
+        previous, symbols = np.divmod(pairs, n_symbols)
+        shared = interpolate(totals(symbols, counts.any(axis=0, keepdims=True)), 1 / n_symbols)
+        shares = np.maximum(counts - discount, 0) / np.maximum(totals(previous, counts), 1)[:, previous]
+        self._n_symbols = n_symbols
+        self._continuations = interpolate(totals(symbols, counts > 0), shared)
+        self._backoffs = 1 - totals(previous, shares)
+        # A last pair beyond all others gives every search a place to end.
+        self._pairs, self._shares = np.append(pairs, n_symbols**2), np.pad(shares, [(0, 0), (0, 1)])
+
+    def chances(self, previous: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """P(symbol | class, previous symbol), with a row per class."""
+        pairs = previous.astype(np.int64) * self._n_symbols + symbols
+        places = np.searchsorted(self._pairs, pairs)
+        seen = self._shares.take(places, axis=1) * (self._pairs[places] == pairs)
+        return seen + self._backoffs.take(previous, axis=1) * self._continuations.take(symbols, axis=1)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The stems, the log-likelihood ratio of each symbol after each other, and the line that turns them into odds."""
+    """The stems, the two classes' models of their symbols, and the line that turns likelihood ratios into odds."""
 
     stems: list[str]
-    log_ratios: np.ndarray
+    bigrams: KneserNey
     slope: float = 0.0
     intercept: float = 0.0
 
@@ -68,8 +98,8 @@ class ToxicityModel:
         words = Words(texts, NOT_ALPHANUMERIC)
         symbols = _symbols(pc.utf8_lower(words.vocabulary), self.stems)[words.ids]
         text = np.repeat(np.arange(len(texts)), words.lengths)
-        ratios = self.log_ratios[_previous(symbols, words, _SHARED), symbols]
-        return np.bincount(text, ratios, len(texts)) / np.maximum(words.lengths, 1)
+        ordinary, toxic = self.bigrams.chances(_previous(symbols, words, _SHARED), symbols)
+        return np.bincount(text, np.log(toxic / ordinary), len(texts)) / np.maximum(words.lengths, 1)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -88,8 +118,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         sample = work.store(texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")))
         pairs = work.store(sample.mapInArrow(_word_pairs, "toxic int, previous string, word string").distinct())
         stems = _telling_stems(pairs, training)
-        ordinary, toxic = kneser_ney(_symbol_counts(pairs, stems), training.discount)
-        model = ToxicityModel(stems, np.log(toxic / ordinary).astype(np.float32))
+        model = ToxicityModel(stems, KneserNey(*_symbol_counts(pairs, stems), len(stems) + 1, training.discount))
         scored = score_toxicity(sample, model).select("log_ratio", "toxic").toArrow()
     slope, intercept = _calibrate(scored["log_ratio"].to_numpy(), scored["toxic"].to_numpy())
     return replace(model, slope=slope, intercept=intercept)
@@ -112,15 +141,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def kneser_ney(counts: np.ndarray, discount: float) -> np.ndarray:
     """P(symbol | class, previous symbol) from counts indexed in that order: class, previous symbol, symbol."""
-
-    def interpolate(seen: np.ndarray, lower: np.ndarray | float) -> np.ndarray:
-        kept, total = np.maximum(seen - discount, 0), seen.sum(axis=-1, keepdims=True)
-        shares = kept / np.maximum(total, 1)
-        return shares + (1 - shares.sum(axis=-1, keepdims=True)) * lower
-
-    is_seen = counts > 0
-    shared = interpolate(is_seen.any(axis=0).sum(axis=0), 1 / counts.shape[-1])
-    return interpolate(counts, interpolate(is_seen.sum(axis=1, keepdims=True), shared))
+    is_seen = counts.any(axis=0)
+    bigrams = KneserNey(np.flatnonzero(is_seen), counts[:, is_seen], len(is_seen), discount)
+    return bigrams.chances(*np.indices(is_seen.shape))
 
 
 def _previous(values: np.ndarray, words: Words, at_start: int) -> np.ndarray:
@@ -167,10 +190,11 @@ def _telling_stems(pairs: DataFrame, training: Training) -> list[str]:
     evidence = surprise("toxic", n_toxic) + surprise("ordinary", n_ordinary)
     is_lopsided = F.greatest(*rates) >= training.min_ratio * F.least(*rates)
     telling = by_stem.where(is_lopsided & (evidence >= training.min_evidence)).orderBy(evidence.desc(), "stem")
-    return [row["stem"] for row in telling.take(training.max_stems)]
+    return [row["stem"] for row in telling.collect()]
 
 
-def _symbol_counts(pairs: DataFrame, stems: list[str]) -> np.ndarray:
+def _symbol_counts(pairs: DataFrame, stems: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of symbols that occur, and their counts in each class, as ``KneserNey`` takes them."""
     shape = (2, len(stems) + 1, len(stems) + 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +204,11 @@ def _symbol_counts(pairs: DataFrame, stems: list[str]) -> np.ndarray:
             yield pa.record_batch({"cell": cell, "n": n})
 
     cells = pairs.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    return np.bincount(cells["cell"].to_numpy(), cells["n"].to_numpy(), np.prod(shape)).reshape(shape)
+    toxic, pair = np.divmod(cells["cell"].to_numpy(), shape[1] * shape[2])
+    seen, places = np.unique(pair, return_inverse=True)
+    counts = np.zeros((2, len(seen)))
+    counts[toxic, places] = cells["n"].to_numpy()
+    return seen, counts
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

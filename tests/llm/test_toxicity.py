@@ -39,6 +39,22 @@ def test_unseen_forms_of_an_insult_are_caught_and_copied_words_are_not(spark, mo
     assert [row.score >= 0.5 for row in scored.collect()] == [False, False, True]
 
 
+def test_the_rarer_insults_of_a_large_vocabulary_are_caught(spark):
+    """The insults are random letters, made up for the test."""
+    random = Random(6)
+    insults = ["".join(random.choices("bcdfghjpqrstvwxz", k=12)) for _ in range(300)]
+    uses = [insult for number, insult in enumerate(insults) for _ in range(24 if number < 200 else 12)]
+    clean = [prose(random, 80, 1000) for _ in range(3000)]
+    texts = [*clean, *(f"{prose(random, 4, 1000)} {insult}" for insult in uses)]
+    labels = spark.createDataFrame([(number, int(number >= len(clean))) for number in range(len(texts))], LABELS)
+    model = fit_toxicity(documents(spark, list(enumerate(texts))), labels)
+
+    unseen = [f"{prose(random, 4, 1000)} {word}" for word in [*insults, ""]]
+    scored = score_toxicity(documents(spark, list(enumerate(unseen))), model).orderBy("doc_id")
+    assert [row.score >= 0.5 for row in scored.collect()] == [True] * len(insults) + [False]
+    assert len(model.stems) > 2000
+
+
 def test_odd_rows_are_all_kept_and_count_as_ordinary(spark, model):
     scored = score_toxicity(documents(spark, odd_rows()), model)
     assert tally(scored.where("score BETWEEN 0 AND 0.5").select("doc_id", "text")) == tally(odd_rows())
