@@ -8,6 +8,10 @@ Progress needs a window over each user, and an automation account can hold a lar
 first compressed, without loss to the rule, into *runs*, of which a user has only a few per slice of time. With
 S for a sign-up and P for a publish, the slice ``P P S P P S P`` gives four: the publishes before the first sign-up,
 that sign-up, the publishes after it, and the other sign-ups. A million more rows in the slice would add none.
+Slices are seconds long at first, which spreads a busy user over many tasks, and then whole days.
+
+A run lies in a week of windows. It is not copied into each and sorted there: a user's runs are put in one *bundle* per
+period of days, and each window is read off that list.
 """
 
 from __future__ import annotations
@@ -17,19 +21,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from afterclick.functions.times import bucket
+from afterclick.days import DAY_US
+from afterclick.functions.times import bucket, day_at_or_after
 from afterclick.operators.skew import join_salted
 from afterclick.operators.timeline import SLICE_US
-from afterclick.operators.windows import EVERY_DAY, Windows, each_day
+from afterclick.operators.windows import EVERY_DAY, Windows
 from afterclick.rule import DEFAULT_RULE, ActivationRule
 
+# The days whose windows one bundle serves. This bounds its list however long a user's history is.
+_PERIOD_DAYS = 32
+
 
 def compress(
     rows: DataFrame, rule: ActivationRule = DEFAULT_RULE, by: Sequence[str] = (), goal: Column | None = None
 ) -> DataFrame:
     """The runs of ``Windows.rows``, partitioned by user. They can be judged per user, or per user and ``by``.
 
-    A run is a slice's sign-ups, or its publishes, that lie in the same windows and on the same side of each window's
+    A run is a day's sign-ups, or its publishes, that lie in the same windows and on the same side of each window's
     earliest sign-up. So it qualifies whole or not at all, and its ``first_us``, ``last_us`` and ``n_dated`` can stand
     for it. ``goal`` says what a row counts towards, null for nothing; by default, publishes count.
     """
@@ -41,9 +49,9 @@ def compress(
         .withColumns({"is_signup": rule.is_signup(), "goal": F.when(counts, goal)})
         .groupBy(*kind, "ts_us")
         .agg(F.expr("count(event_date) AS n_dated"))
-        .withColumn("slice", bucket("ts_us - 1", SLICE_US))
+        .selectExpr(*kind, "ts_us AS first_us", "ts_us AS last_us", "n_dated")
     )
-    earlier = Window.orderBy("ts_us").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("first_us").rangeBetween(Window.unboundedPreceding, -1)
     # A row's side is the first day on which it follows a sign-up of its own slice: of any, and of one with its ``by``.
     sides = {
         f"side_{depth}": F.expr("min(if(is_signup, first_day, NULL))").over(
@@ -51,9 +59,13 @@ def compress(
         )
         for depth in range(len(by) + 1)
     }
-    measures = ("min(ts_us) AS first_us", "max(ts_us) AS last_us", "sum(n_dated) AS n_dated")
-    runs = instants.withColumns(sides).groupBy(*kind, "slice", *sides).agg(*map(F.expr, measures))
-    return runs.drop("slice", *sides).repartition("user_id")
+    measures = ("min(first_us) AS first_us", "max(last_us) AS last_us", "sum(n_dated) AS n_dated")
+
+    def merged(runs: DataFrame, slice_us: int) -> DataFrame:
+        sided = runs.withColumn("slice", bucket("first_us - 1", slice_us)).withColumns(sides)
+        return sided.groupBy(*kind, "slice", *sides).agg(*map(F.expr, measures)).drop("slice", *sides)
+
+    return merged(merged(instants, SLICE_US).repartition("user_id"), DAY_US)
 
 
 def mark_qualifying(runs: DataFrame, *by: str) -> DataFrame:
@@ -78,14 +90,54 @@ def progress(runs: DataFrame, *by: str) -> DataFrame:
     return summarize(mark_qualifying(runs, *by), *by)
 
 
+def bundle(runs: DataFrame, *by: str) -> DataFrame:
+    """Per ``by``, user and ``period``, the ``runs`` that the period's windows can hold, as a list in time order.
+
+    Each also names its ``own_day``: its first day, were it loaded at once.
+    """
+    dated = runs.withColumn("own_day", day_at_or_after("first_us"))
+    periods = F.sequence(bucket("own_day", _PERIOD_DAYS), bucket("last_day", _PERIOD_DAYS))
+    run = F.struct("first_us", *(name for name in dated.columns if name not in ("first_us", "user_id", *by)))
+    grouped = dated.withColumn("period", F.explode(periods)).groupBy(*by, "user_id", "period")
+    return grouped.agg(F.sort_array(F.collect_list(run)).alias("runs"))
+
+
+def promising(bundles: DataFrame, rule: ActivationRule = DEFAULT_RULE) -> DataFrame:
+    """The bundles whose runs span more than the rule's gap. No choice among another's runs can meet the rule."""
+    return bundles.where(f"array_max(runs.last_us) - array_min(runs.first_us) > {rule.min_gap_us}")
+
+
+def progress_by_day(bundles: DataFrame, *by: str) -> DataFrame:
+    """Progress on each ``day`` of a bundle's period whose window holds a sign-up, with the bundle's columns ``by``."""
+
+    def state(signup: str, first: str = "bigint(NULL)", last: str = "bigint(NULL)", n_dated: str = "0L") -> str:
+        return f"named_struct('signup_us', {signup}, 'first_us', {first}, 'last_us', {last}, 'n_dated', {n_dated})"
+
+    ends = "least(so_far.first_us, run.first_us)", "greatest(so_far.last_us, run.last_us)"
+    counted = state("so_far.signup_us", *ends, "so_far.n_dated + run.n_dated")
+    step = f"""CASE WHEN day < run.first_day OR day > run.last_day THEN so_far
+                    WHEN so_far.signup_us IS NULL AND run.is_signup THEN {state("run.first_us")}
+                    WHEN run.goal IS NOT NULL AND run.first_us > so_far.signup_us THEN {counted}
+                    ELSE so_far END"""
+    opened = "flatten(transform(filter(runs, run -> run.is_signup), run -> sequence(run.first_day, run.last_day)))"
+    days = bundles.selectExpr("*", f"explode(array_distinct({opened})) AS day")
+    judged = f"inline(array(aggregate(runs, {state('bigint(NULL)')}, (so_far, run) -> {step})))"
+    return days.where(bucket("day", _PERIOD_DAYS) == F.col("period")).selectExpr("day", *by, "user_id", judged)
+
+
+def activated_days(bundles: DataFrame, *by: str, rule: ActivationRule = DEFAULT_RULE) -> DataFrame:
+    """The rows of ``progress_by_day`` that meet the rule."""
+    return progress_by_day(promising(bundles, rule), *by).where(rule.is_met())
+
+
 def daily_progress(events: DataFrame, windows: Windows = EVERY_DAY, by: Sequence[str] = ()) -> DataFrame:
     """Progress in each of the windows, with its ``day``."""
-    return progress(each_day(compress(windows.rows(events), windows.rule, by)), "day", *by)
+    return progress_by_day(bundle(compress(windows.rows(events), windows.rule, by), *by), *by)
 
 
 def activations(events: DataFrame, windows: Windows = EVERY_DAY, by: Sequence[str] = ()) -> DataFrame:
     """The progress of every user on every ``day`` on which they are activated. No ledger applies."""
-    return daily_progress(events, windows, by).where(windows.rule.is_met())
+    return activated_days(bundle(compress(windows.rows(events), windows.rule, by), *by), *by, rule=windows.rule)
 
 
 def contenders(rows: DataFrame, rule: ActivationRule = DEFAULT_RULE) -> DataFrame:

@@ -5,12 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from afterclick.days import DAY_US, DEFAULT_DAY, DEFAULT_SCHEDULE, HOUR_US, midnight_us
-from afterclick.functions.times import day_at_or_after, first_run_seeing, instant
-from afterclick.operators.activation import compress, mark_qualifying, progress, summarize
+from afterclick.functions.times import first_run_seeing, instant
+from afterclick.operators.activation import (
+    activated_days,
+    bundle,
+    compress,
+    mark_qualifying,
+    progress,
+    promising,
+    summarize,
+)
 from afterclick.operators.windows import EVERY_DAY, each_day, each_day_and_ever, name_days
 from afterclick.rule import DEFAULT_RULE
 from afterclick.sources.inputs import DataDir, Inputs
@@ -63,13 +71,13 @@ def missed_activations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def _activations_after_waiting(events: DataFrame, wait_days: Sequence[int]) -> DataFrame:
     """Each day's activations as seen by a run that starts ``wait_days`` late, and under a null wait by all rows."""
     seen_from = F.greatest("first_day", first_run_seeing("loaded_at", DEFAULT_SCHEDULE))
-    views = (
-        compress(EVERY_DAY.rows(events).withColumn("first_day", seen_from))
-        .withColumn("wait_days", F.explode(F.lit([*set(wait_days), None])))
-        .withColumn("first_day", F.greatest(F.expr("first_day - wait_days"), day_at_or_after("first_us")))
-        .where("first_day <= last_day")
-    )
-    return progress(each_day(views), "day", "wait_days").where(DEFAULT_RULE.is_met())
+    bundles = promising(bundle(compress(EVERY_DAY.rows(events).withColumn("first_day", seen_from))))
+
+    def waited_for(run: Column) -> Column:
+        return run.withField("first_day", F.greatest(run["first_day"] - F.col("wait_days"), run["own_day"]))
+
+    views = bundles.withColumn("wait_days", F.explode(F.lit([*set(wait_days), None])))
+    return activated_days(views.withColumn("runs", F.transform("runs", waited_for)), "wait_days")
 
 
 def late_row_impact(spark: SparkSession, data_dir: DataDir) -> DataFrame:
