@@ -10,15 +10,7 @@ from pyspark.sql import functions as F
 
 from afterclick.days import DAY_US, DEFAULT_DAY, DEFAULT_SCHEDULE, HOUR_US, midnight_us
 from afterclick.functions.times import first_run_seeing, instant
-from afterclick.operators.activation import (
-    activated_days,
-    bundle,
-    compress,
-    mark_qualifying,
-    progress,
-    promising,
-    summarize,
-)
+from afterclick.operators.activation import activated_days, bundle, compress, progress, promising
 from afterclick.operators.windows import EVERY_DAY, each_day, each_day_and_ever, name_days
 from afterclick.rule import DEFAULT_RULE
 from afterclick.sources.inputs import DataDir, Inputs
@@ -27,7 +19,11 @@ from afterclick.sources.inputs import DataDir, Inputs
 def activations_by_goal(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many users would activate on each day with each activity, in turn, as the one to repeat."""
     runs = compress(EVERY_DAY.rows(Inputs(spark, data_dir).events()), goal=F.col("activity"))
-    met = summarize(mark_qualifying(each_day(runs), "day"), "day", "goal").where(DEFAULT_RULE.is_met())
+    goals = promising(bundle(runs)).selectExpr("*", "explode(array_distinct(runs.goal)) AS goal")
+    # Sign-ups open the windows of every goal, but count only towards their own.
+    relevant = F.expr("filter(runs, run -> run.is_signup OR run.goal = goal)")
+    counting = F.transform(relevant, lambda run: run.withField("goal", F.when(run["goal"] == F.col("goal"), True)))
+    met = activated_days(goals.withColumn("runs", counting), "goal")
     return name_days(met.groupBy("day", "goal").agg(F.expr("count(*) AS n_users")))
 
 

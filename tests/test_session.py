@@ -12,6 +12,15 @@ def test_tuning_leaves_a_group_of_settings_alone_if_the_user_set_any_of_it(spark
     assert own.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
 
 
+@pytest.mark.parametrize(
+    "setting, size", [("files.maxPartitionBytes", "32MB"), ("adaptive.advisoryPartitionSizeInBytes", "16MB")]
+)
+def test_tasks_get_small_inputs_unless_the_user_sized_them(spark, setting, size):
+    plain, own = spark.newSession(), spark.newSession()
+    own.conf.set(f"spark.sql.{setting}", "1GB")
+    assert [tuned(session).conf.get(f"spark.sql.{setting}") for session in (plain, own)] == [size, "1GB"]
+
+
 def test_a_session_with_other_partitions_keeps_the_other_settings(spark, configure):
     configure({"spark.sql.session.timeZone": "Asia/Kolkata", "fs.example.endpoint": "here"})
     sibling = with_shuffle_partitions(spark, 3)
