@@ -58,3 +58,7 @@ def test_a_long_history_is_cut_into_short_bundles_that_lose_no_window(spark):
 )
 def test_no_report_sorts_a_copy_of_the_runs_for_every_window(spark, awkward_data, name):
     assert sorts_by_user_and_day(entry_points()[name](spark, awkward_data)) == 0
+
+
+def test_the_value_model_sorts_by_day_only_for_its_running_totals(spark, awkward_data):
+    assert sorts_by_user_and_day(_activations_with_history(Inputs(spark, awkward_data).events())) == 1
