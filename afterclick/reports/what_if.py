@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from afterclick.days import DAY_US, DEFAULT_DAY, DEFAULT_SCHEDULE, HOUR_US, midnight_us
 from afterclick.functions.times import first_run_seeing, instant
 from afterclick.operators.activation import activated_days, bundle, compress, progress, promising
-from afterclick.operators.windows import EVERY_DAY, each_day, each_day_and_ever, name_days
+from afterclick.operators.windows import EVERY_DAY, each_day, name_days
 from afterclick.rule import DEFAULT_RULE
 from afterclick.sources.inputs import DataDir, Inputs
 
@@ -59,9 +59,8 @@ def rule_sensitivity_grid(
 def missed_activations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Users who meet the rule over their whole history, but too slowly for any day's window to catch them."""
     runs = compress(EVERY_DAY.rows(Inputs(spark, data_dir).events()))
-    met = progress(each_day_and_ever(runs), "day").where(DEFAULT_RULE.is_met())
-    counted = met.withColumn("n_days", F.count("day").over(Window.partitionBy("user_id")))
-    return counted.where("n_days = 0").drop("day", "n_days")
+    caught = activated_days(bundle(runs)).select("user_id").distinct()
+    return progress(runs).where(DEFAULT_RULE.is_met()).join(caught, "user_id", "left_anti")
 
 
 def _activations_after_waiting(events: DataFrame, wait_days: Sequence[int]) -> DataFrame:
