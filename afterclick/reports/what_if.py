@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from afterclick.days import DAY_US, DEFAULT_DAY, DEFAULT_SCHEDULE, HOUR_US, midnight_us
 from afterclick.functions.times import first_run_seeing, instant
 from afterclick.operators.activation import activated_days, bundle, compress, progress, promising
-from afterclick.operators.windows import EVERY_DAY, each_day, name_days
+from afterclick.operators.windows import EVERY_DAY, name_days
 from afterclick.rule import DEFAULT_RULE
 from afterclick.sources.inputs import DataDir, Inputs
 
@@ -100,15 +100,14 @@ def run_delay_tradeoff(spark: SparkSession, data_dir: DataDir, *, wait_days: Seq
 def cross_region_activations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Activations whose window rows lie in several regions. ``needs_merge`` marks those no single region would find."""
     events = Inputs(spark, data_dir).events()
-    runs = compress(EVERY_DAY.rows(events), by=["region"])
-    user = Window.partitionBy("user_id")
+    bundles = promising(bundle(compress(EVERY_DAY.rows(events), by=["region"])))
     # Everyone is judged on all regions together. Only users whose runs span regions are judged on each one as well.
-    scoped = runs.withColumn("roams", F.min("region").over(user) != F.max("region").over(user)).selectExpr(
-        "*", "explode(if(roams, array('all', region), array('all'))) AS scope"
+    scoped = bundles.selectExpr("*", "size(array_distinct(runs.region)) > 1 AS roams").selectExpr(
+        "*", "explode(if(roams, array_union(array('all'), runs.region), array('all'))) AS scope"
     )
+    in_scope = F.expr("filter(runs, run -> scope IN ('all', run.region))")
     activated = (
-        progress(each_day(scoped), "day", "roams", "scope")
-        .where(DEFAULT_RULE.is_met())
+        activated_days(scoped.withColumn("runs", in_scope), "roams", "scope")
         .groupBy("day", "user_id")
         .agg(F.expr("bool_or(scope = 'all') AS merged"), F.expr("bool_and(roams AND scope = 'all') AS needs_merge"))
         .where("merged")
