@@ -20,7 +20,10 @@ def activation_funnel_daily(spark: SparkSession, data_dir: DataDir) -> DataFrame
     events, rule = Inputs(spark, data_dir).events(), DEFAULT_RULE
     # A user has at most two of these rows per day of history, so they can share a partition.
     visits = EVERY_DAY.rows(events).select("user_id", "first_day", "last_day").distinct().repartition("user_id")
-    seen = each_day(visits).select("user_id", "day").distinct().groupBy("day").agg(F.expr("count(*) AS seen"))
+    # Each visit keeps only the days that the one before it does not cover, so a user counts once on each.
+    covered = F.lag("last_day").over(Window.partitionBy("user_id").orderBy("first_day", "last_day"))
+    added = visits.withColumn("first_day", F.greatest("first_day", covered + 1)).where("first_day <= last_day")
+    seen = each_day(added).groupBy("day").agg(F.expr("count(*) AS seen"))
     first_activation = F.min(F.when(rule.is_met(), F.col("day"))).over(Window.partitionBy("user_id"))
     later_stages = (
         daily_progress(events)
