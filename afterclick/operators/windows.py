@@ -29,11 +29,6 @@ def each_day(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "explode(sequence(first_day, last_day)) AS day")
 
 
-def each_day_and_ever(rows: DataFrame) -> DataFrame:
-    """As ``each_day``, with one more copy under the null day: a window that holds the whole history."""
-    return rows.selectExpr("*", "explode(array_append(sequence(first_day, last_day), int(NULL))) AS day")
-
-
 def name_days(rows: DataFrame) -> DataFrame:
     """Replace the day number ``day`` by its text, as the leading column ``partition_day``."""
     return rows.select(day_text("day").alias("partition_day"), "*").drop("day")

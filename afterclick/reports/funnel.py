@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from afterclick.days import DAY_US, MINUTE_US, WEEK_US
 from afterclick.functions.times import day_of, day_text, monday_of
-from afterclick.operators.activation import compress, daily_progress, goal_times, mark_qualifying, summarize
+from afterclick.operators.activation import (
+    activated_days,
+    bundle,
+    compress,
+    daily_progress,
+    goal_times,
+    mark_qualifying,
+)
 from afterclick.operators.quantiles import exact_percentiles
-from afterclick.operators.windows import EVERY_DAY, each_day, each_day_and_ever, name_days, usable
+from afterclick.operators.windows import EVERY_DAY, each_day, name_days, usable
 from afterclick.rule import DEFAULT_RULE
 from afterclick.sources.inputs import DataDir, Inputs
 from afterclick.sources.workspace import Workspace
@@ -45,18 +52,15 @@ def signup_cohort_retention(spark: SparkSession, data_dir: DataDir) -> DataFrame
     runs = compress(EVERY_DAY.rows(Inputs(spark, data_dir).events()))
     # A run is far shorter than a week, so its two ends name all of its weeks.
     ends = ", ".join(f"({end} - signup_us) div {WEEK_US}" for end in ("first_us", "last_us"))
-    marked = mark_qualifying(each_day_and_ever(runs), "day").selectExpr(
-        "*", f"if(day IS NULL AND qualifies, array({ends}), NULL) AS weeks"
-    )
-    # The summary leaves a user at most two lists for each week of history.
+    # A user has at most two distinct lists for each week of history.
+    weeks = F.expr(f"array_distinct(flatten(collect_set(if(qualifies, array({ends}), NULL)))) AS weeks")
+    activated = activated_days(bundle(runs)).select("user_id").distinct().withColumn("activated", F.lit(True))
     users = (
-        summarize(marked, "day", "weeks")
+        mark_qualifying(runs)
         .groupBy("user_id")
-        .agg(
-            day_text(monday_of("min(signup_us)")).alias("cohort_week"),
-            F.bool_or(F.isnotnull("day") & DEFAULT_RULE.is_met()).alias("activated"),
-            F.expr("array_distinct(flatten(collect_list(weeks))) AS weeks"),
-        )
+        .agg(day_text(monday_of("min(signup_us)")).alias("cohort_week"), weeks)
+        .join(activated, "user_id", "left")
+        .fillna({"activated": False})
     )
     # Every user also gets the null week, whose count is the size of the cohort.
     user_weeks = users.selectExpr("*", "explode(array_append(weeks, bigint(NULL))) AS week_number")
