@@ -68,3 +68,13 @@ def test_no_report_sorts_a_copy_of_the_runs_for_every_window(spark, awkward_data
 
 def test_the_value_model_sorts_by_day_only_for_its_running_totals(spark, awkward_data):
     assert sorts_by_user_and_day(_activations_with_history(Inputs(spark, awkward_data).events())) == 1
+
+
+@pytest.mark.parametrize(
+    "step, windows",
+    [
+        pytest.param(offered_ids, EVERY_DAY, id="rolling_secondary_feed"),
+    ],
+)
+def test_no_stored_step_sorts_a_copy_of_the_runs_for_every_window(spark, awkward_data, step, windows):
+    assert sorts_by_user_and_day(step(Inputs(spark, awkward_data).events(), windows)) == 0
