@@ -60,6 +60,7 @@ def test_a_long_history_is_cut_into_short_bundles_that_lose_no_window(spark):
         "activation_funnel_daily",
         "signup_cohort_retention",
         "rolling_activations",
+        "null_click_recovery",
     ],
 )
 def test_no_report_sorts_a_copy_of_the_runs_for_every_window(spark, awkward_data, name):
