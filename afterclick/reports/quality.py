@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from afterclick.days import HOUR_US, RUN_DELAY_HOURS
 from afterclick.functions.text import URL_ID_PARAMETER, URL_ID_PATTERN, captured, url_click_id
 from afterclick.functions.times import day_of, day_text
+from afterclick.operators.bloom import screen
 from afterclick.rule import DEFAULT_RULE, PUBLISH, SIGN_UP
 from afterclick.sources.inputs import DataDir, Inputs
 from afterclick.sources.schemas import EVENT_IDENTITY, REGIONS
@@ -45,7 +46,10 @@ def source_quality_daily(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def duplicate_events(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Events delivered more than once, within or across regions. The feeds count every copy."""
     n_regions = " + ".join(f"bigint(bool_or(region = '{region}'))" for region in REGIONS)
-    copies = Inputs(spark, data_dir).events().groupBy(*EVENT_IDENTITY)
+    events = Inputs(spark, data_dir).events().withColumn("digest", F.xxhash64(*EVENT_IDENTITY))
+    # Most events come once. Counting hashes rules those out, so that only the rest are grouped by their long requests.
+    repeated = events.groupBy("digest").count().where("count > 1")
+    copies = screen(events, repeated, ["digest"]).groupBy(*EVENT_IDENTITY)
     return copies.agg(F.expr("count(*) AS n_copies"), F.expr(f"{n_regions} AS n_regions")).where("n_copies > 1")
 
 

@@ -79,3 +79,19 @@ def test_the_value_model_sorts_by_day_only_for_its_running_totals(spark, awkward
 )
 def test_no_stored_step_sorts_a_copy_of_the_runs_for_every_window(spark, awkward_data, step, windows):
     assert sorts_by_user_and_day(step(Inputs(spark, awkward_data).events(), windows)) == 0
+
+
+def test_only_repeated_events_are_grouped_by_their_requests(spark, tmp_path, monkeypatch):
+    random, grouped, frame = Random(1), [], type(spark.range(0))
+    events = [Event(f"u{at}", PUBLISH, at, request=random.randbytes(50).hex()) for at in range(2000)]
+    group_by = frame.groupBy
+
+    def counted(rows, *keys):
+        if any(isinstance(key, str) and key == "request" for key in keys):
+            grouped.append(rows.count())
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(frame, "groupBy", counted)
+    copies = entry_points()["duplicate_events"](spark, write_tables(tmp_path, events + events[:3]))
+    assert ordered(copies.select("user_id", "n_copies")) == [("u0", 2), ("u1", 2), ("u2", 2)]
+    assert 6 <= sum(grouped) < 20
