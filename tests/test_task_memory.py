@@ -61,6 +61,7 @@ def test_a_long_history_is_cut_into_short_bundles_that_lose_no_window(spark):
         "signup_cohort_retention",
         "rolling_activations",
         "null_click_recovery",
+        "activation_forecast",
     ],
 )
 def test_no_report_sorts_a_copy_of_the_runs_for_every_window(spark, awkward_data, name):
