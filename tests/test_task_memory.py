@@ -78,6 +78,7 @@ def test_the_value_model_sorts_by_day_only_for_its_running_totals(spark, awkward
         pytest.param(offered_ids, EVERY_DAY, id="rolling_secondary_feed"),
         pytest.param(last_touches, CLOSED_DAYS, id="stream_activations"),
         pytest.param(offered_ids, CLOSED_DAYS, id="stream_secondary_feed"),
+        pytest.param(first_activations, EVERY_DAY, id="automated_account_scores"),
     ],
 )
 def test_no_stored_step_sorts_a_copy_of_the_runs_for_every_window(spark, awkward_data, step, windows):
