@@ -9,6 +9,7 @@ from afterclick.days import DAY_US, DEFAULT_DAY, DayRange, add_days, day_number,
 from afterclick.functions.times import day_at_or_after, day_of, day_text
 from afterclick.models.fitting import fit_regression
 from afterclick.operators.activation import activations, first_signups, first_window_progress
+from afterclick.operators.bloom import screen
 from afterclick.operators.windows import Windows, usable
 from afterclick.rule import DEFAULT_RULE
 from afterclick.sources.inputs import DataDir, Inputs, stack
@@ -76,18 +77,19 @@ def activation_propensity(
 
 def _activations_with_history(events: DataFrame) -> DataFrame:
     """Every activation, with the user's activity up to its day and their ``future_publishes`` after it."""
-    # A day holds the rows of the 24 hours up to its start, which is where its window ends.
-    daily = (
-        usable(events)
-        .groupBy("user_id", day_at_or_after("ts_us").alias("day"))
-        .agg(F.expr("count(*) AS n_rows"), F.count_if(DEFAULT_RULE.is_publish()).alias("n_publishes"))
-    )
-    activated = activations(events).selectExpr(
+    found = Workspace(events.sparkSession).store(activations(events).select("user_id", "day", "signup_us", "last_us"))
+    activated = found.selectExpr(
         "user_id",
         "day",
         f"day - signup_us / {DAY_US} AS days_since_signup",
         f"day - last_us / {DAY_US} AS days_since_publish",
     )
+    # A day holds the rows of the 24 hours up to its start, which is where its window ends.
+    daily = (
+        screen(usable(events), found, ["user_id"])
+        .groupBy("user_id", day_at_or_after("ts_us").alias("day"))
+        .agg(F.expr("count(*) AS n_rows"), F.count_if(DEFAULT_RULE.is_publish()).alias("n_publishes"))
+    )
     by_day = Window.partitionBy("user_id").orderBy("day")
     spans = {
         "publishes_last_day": ("n_publishes", 0, 0),

@@ -2,6 +2,7 @@
 
 import re
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,11 +15,13 @@ from afterclick.operators.feeds import last_touches, offered_ids
 from afterclick.operators.windows import EVERY_DAY, Windows, each_day
 from afterclick.rule import PUBLISH, SIGN_UP
 from afterclick.sources.inputs import Inputs, adapt_events
-from tests.building import Event, write_tables
+from tests.building import Event, us, write_tables
 from tests.comparing import ordered
-from tests.test_scaling import final_plan
+from tests.test_scaling import final_plan, rows_moved
 
 CLOSED_DAYS = Windows(DayRange("20240301", "20240420"))
+START_US = us("2024-03-30 12:00")
+N_VISITORS = 2000
 
 
 def sorts_by_user_and_day(rows):
@@ -99,3 +102,27 @@ def test_only_repeated_events_are_grouped_by_their_requests(spark, tmp_path, mon
     copies = entry_points()["duplicate_events"](spark, write_tables(tmp_path, events + events[:3]))
     assert ordered(copies.select("user_id", "n_copies")) == [("u0", 2), ("u1", 2), ("u2", 2)]
     assert 6 <= sum(grouped) < 20
+
+
+def activating(user):
+    """A sign-up with a click id and two publishes without, which activate the user from 20240402 to 20240406."""
+    publishes = [Event(user, PUBLISH, START_US + after) for after in (HOUR_US, 2 * DAY_US)]
+    return [Event(user, SIGN_UP, START_US, click="first"), *publishes]
+
+
+@pytest.fixture(scope="module")
+def visited_data(tmp_path_factory):
+    visits = [Event(f"visitor{at}", "Page View", START_US + at, click=f"c{at}") for at in range(N_VISITORS)]
+    return write_tables(tmp_path_factory.mktemp("visited"), activating("ann") + visits)
+
+
+def result_and_rows_shuffled(spark, name, data):
+    """A query's rows, and the rows shuffled by all its jobs, those that store intermediate tables included."""
+    result = []
+    run = SimpleNamespace(collect=lambda: result.extend(entry_points()[name](spark, data).collect()))
+    return result, rows_moved(spark, run)[1]
+
+
+def test_the_value_model_totals_the_days_of_activated_users_only(spark, visited_data):
+    result, n_shuffled = result_and_rows_shuffled(spark, "conversion_value_model", visited_data)
+    assert result == [("ann", 0, 0.0)] and n_shuffled < N_VISITORS / 10
