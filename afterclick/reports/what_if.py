@@ -63,10 +63,14 @@ def missed_activations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return progress(runs).where(DEFAULT_RULE.is_met()).join(caught, "user_id", "left_anti")
 
 
-def _activations_after_waiting(events: DataFrame, wait_days: Sequence[int]) -> DataFrame:
-    """Each day's activations as seen by a run that starts ``wait_days`` late, and under a null wait by all rows."""
+def _bundles_as_loaded(events: DataFrame) -> DataFrame:
+    """The promising bundles, in which a run's ``first_day`` is the first whose scheduled job sees it."""
     seen_from = F.greatest("first_day", first_run_seeing("loaded_at", DEFAULT_SCHEDULE))
-    bundles = promising(bundle(compress(EVERY_DAY.rows(events).withColumn("first_day", seen_from))))
+    return promising(bundle(compress(EVERY_DAY.rows(events).withColumn("first_day", seen_from))))
+
+
+def _activations_after_waiting(bundles: DataFrame, wait_days: Sequence[int]) -> DataFrame:
+    """Each day's activations as seen by a run that starts ``wait_days`` late, and under a null wait by all rows."""
 
     def waited_for(run: Column) -> Column:
         return run.withField("first_day", F.greatest(run["first_day"] - F.col("wait_days"), run["own_day"]))
@@ -77,7 +81,9 @@ def _activations_after_waiting(events: DataFrame, wait_days: Sequence[int]) -> D
 
 def late_row_impact(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Activations that a day's scheduled run ``missed`` or ``mistimed`` because rows were loaded after its start."""
-    met = _activations_after_waiting(Inputs(spark, data_dir).events(), [0])
+    bundles = _bundles_as_loaded(Inputs(spark, data_dir).events())
+    # A bundle holds all the runs of its windows, so without a late one both views of each day are the same.
+    met = _activations_after_waiting(bundles.where("exists(runs, run -> run.first_day > run.own_day)"), [0])
     ends = ("max(if(wait_days IS NULL, last_us, NULL)) AS true_us", "max(if(wait_days = 0, last_us, NULL)) AS seen_us")
     differing = met.groupBy("day", "user_id").agg(*map(F.expr, ends)).where("true_us IS DISTINCT FROM seen_us")
     impact = "if(seen_us IS NULL, 'missed', 'mistimed') AS impact"
@@ -89,7 +95,7 @@ def run_delay_tradeoff(spark: SparkSession, data_dir: DataDir, *, wait_days: Seq
 
     Per wait that catches anyone: the activations seen, the users behind them, and their share of all activated users.
     """
-    met = _activations_after_waiting(Inputs(spark, data_dir).events(), wait_days)
+    met = _activations_after_waiting(_bundles_as_loaded(Inputs(spark, data_dir).events()), wait_days)
     counts = ("count(*) AS n_activations", "count(DISTINCT user_id) AS n_users")
     caught = met.groupBy("wait_days").agg(*map(F.expr, counts))
     # This window sees one row per wait.

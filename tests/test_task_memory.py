@@ -13,6 +13,7 @@ from afterclick.models.predictions import _activations_with_history
 from afterclick.operators.activation import bundle, compress, daily_progress, first_activations, progress
 from afterclick.operators.feeds import last_touches, offered_ids
 from afterclick.operators.windows import EVERY_DAY, Windows, each_day
+from afterclick.reports import what_if
 from afterclick.rule import PUBLISH, SIGN_UP
 from afterclick.sources.inputs import Inputs, adapt_events
 from tests.building import Event, us, write_tables
@@ -126,3 +127,24 @@ def result_and_rows_shuffled(spark, name, data):
 def test_the_value_model_totals_the_days_of_activated_users_only(spark, visited_data):
     result, n_shuffled = result_and_rows_shuffled(spark, "conversion_value_model", visited_data)
     assert result == [("ann", 0, 0.0)] and n_shuffled < N_VISITORS / 10
+
+
+def rows_given_to(monkeypatch, module, name):
+    """The sizes of the tables that a function is called with from now on."""
+    sizes, function = [], getattr(module, name)
+
+    def counted(rows, *arguments, **options):
+        sizes.append(rows.count())
+        return function(rows, *arguments, **options)
+
+    monkeypatch.setattr(module, name, counted)
+    return sizes
+
+
+def test_only_bundles_with_a_late_row_are_copied_into_both_views(spark, tmp_path, monkeypatch):
+    *on_time, last = activating("late")
+    others = [event for at in range(50) for event in activating(f"u{at}")]
+    data = write_tables(tmp_path, [*others, *on_time, last._replace(loaded=us("2024-04-03 00:00"))])
+    n_views = rows_given_to(monkeypatch, what_if, "activated_days")
+    assert ordered(what_if.late_row_impact(spark, data)) == [("20240402", "late", "missed", last.at, None)]
+    assert n_views == [2]
