@@ -33,13 +33,20 @@ _PERIOD_DAYS = 32
 
 
 def compress(
-    rows: DataFrame, rule: ActivationRule = DEFAULT_RULE, by: Sequence[str] = (), goal: Column | None = None
+    rows: DataFrame,
+    rule: ActivationRule = DEFAULT_RULE,
+    by: Sequence[str] = (),
+    goal: Column | None = None,
+    *,
+    windowed: bool = False,
 ) -> DataFrame:
     """The runs of ``Windows.rows``, partitioned by user. They can be judged per user, or per user and ``by``.
 
     A run is a day's sign-ups, or its publishes, that lie in the same windows and on the same side of each window's
     earliest sign-up. So it qualifies whole or not at all, and its ``first_us``, ``last_us`` and ``n_dated`` can stand
     for it. ``goal`` says what a row counts towards, null for nothing; by default, publishes count.
+
+    ``windowed`` runs can only be judged window by window: those that share none with an earlier sign-up are left out.
     """
     counts, goal = (rule.is_publish(), F.lit(True)) if goal is None else (goal.isNotNull(), goal)
     kind = ["user_id", *by, "is_signup", "goal", "first_day", "last_day"]
@@ -61,11 +68,21 @@ def compress(
     }
     measures = ("min(first_us) AS first_us", "max(last_us) AS last_us", "sum(n_dated) AS n_dated")
 
-    def merged(runs: DataFrame, slice_us: int) -> DataFrame:
-        sided = runs.withColumn("slice", bucket("first_us - 1", slice_us)).withColumns(sides)
-        return sided.groupBy(*kind, "slice", *sides).agg(*map(F.expr, measures)).drop("slice", *sides)
+    def sliced(runs: DataFrame, slice_us: int) -> DataFrame:
+        return runs.withColumn("slice", bucket("first_us - 1", slice_us))
+
+    def merged(runs: DataFrame) -> DataFrame:
+        return runs.withColumns(sides).groupBy(*kind, "slice", *sides).agg(*map(F.expr, measures)).drop("slice", *sides)
+
+    days = sliced(merged(sliced(instants, SLICE_US)).repartition("user_id"), DAY_US)
+    return merged(_within_reach(days) if windowed else days)
 
-    return merged(merged(instants, SLICE_US).repartition("user_id"), DAY_US)
+
+def _within_reach(runs: DataFrame) -> DataFrame:
+    """The runs timed between a sign-up and the end of its last window. This shares the sort that finds their sides."""
+    so_far = Window.partitionBy("user_id").orderBy("slice", "first_us")
+    reached = runs.withColumn("reach", F.expr("max(if(is_signup, last_day, NULL))").over(so_far))
+    return reached.where(day_at_or_after("first_us") <= F.col("reach")).drop("reach")
 
 
 def mark_qualifying(runs: DataFrame, *by: str) -> DataFrame:
@@ -130,14 +147,18 @@ def activated_days(bundles: DataFrame, *by: str, rule: ActivationRule = DEFAULT_
     return progress_by_day(promising(bundles, rule), *by).where(rule.is_met())
 
 
+def _bundles(events: DataFrame, windows: Windows, by: Sequence[str]) -> DataFrame:
+    return bundle(compress(windows.rows(events), windows.rule, by, windowed=True), *by)
+
+
 def daily_progress(events: DataFrame, windows: Windows = EVERY_DAY, by: Sequence[str] = ()) -> DataFrame:
     """Progress in each of the windows, with its ``day``."""
-    return progress_by_day(bundle(compress(windows.rows(events), windows.rule, by), *by), *by)
+    return progress_by_day(_bundles(events, windows, by), *by)
 
 
 def activations(events: DataFrame, windows: Windows = EVERY_DAY, by: Sequence[str] = ()) -> DataFrame:
     """The progress of every user on every ``day`` on which they are activated. No ledger applies."""
-    return activated_days(bundle(compress(windows.rows(events), windows.rule, by), *by), *by, rule=windows.rule)
+    return activated_days(_bundles(events, windows, by), *by, rule=windows.rule)
 
 
 def contenders(rows: DataFrame, rule: ActivationRule = DEFAULT_RULE) -> DataFrame:

@@ -66,7 +66,7 @@ def missed_activations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def _bundles_as_loaded(events: DataFrame) -> DataFrame:
     """The promising bundles, in which a run's ``first_day`` is the first whose scheduled job sees it."""
     seen_from = F.greatest("first_day", first_run_seeing("loaded_at", DEFAULT_SCHEDULE))
-    return promising(bundle(compress(EVERY_DAY.rows(events).withColumn("first_day", seen_from))))
+    return promising(bundle(compress(EVERY_DAY.rows(events).withColumn("first_day", seen_from), windowed=True)))
 
 
 def _activations_after_waiting(bundles: DataFrame, wait_days: Sequence[int]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from afterclick.catalog import entry_points
 from afterclick.days import DAY_US, HOUR_US, MINUTE_US, DayRange
 from afterclick.models.predictions import _activations_with_history
+from afterclick.operators import activation
 from afterclick.operators.activation import bundle, compress, daily_progress, first_activations, progress
 from afterclick.operators.feeds import last_touches, offered_ids
 from afterclick.operators.windows import EVERY_DAY, Windows, each_day
@@ -148,3 +149,23 @@ def test_only_bundles_with_a_late_row_are_copied_into_both_views(spark, tmp_path
     n_views = rows_given_to(monkeypatch, what_if, "activated_days")
     assert ordered(what_if.late_row_impact(spark, data)) == [("20240402", "late", "missed", last.at, None)]
     assert n_views == [2]
+
+
+@pytest.fixture(scope="module")
+def lasting_data(tmp_path_factory):
+    """One user also publishes long before and after signing up, and another never signs up."""
+    days = [*range(-5, 0), *range(7, 12)]
+    publishes = [Event(user, PUBLISH, START_US + day * DAY_US) for user in ("ann", "bo") for day in days]
+    return write_tables(tmp_path_factory.mktemp("lasting"), activating("ann") + publishes)
+
+
+@pytest.mark.parametrize(
+    "name, n_rows",
+    [
+        ("rolling_activations", 5),
+    ],
+)
+def test_publishes_beyond_the_windows_of_every_signup_are_not_bundled(spark, lasting_data, monkeypatch, name, n_rows):
+    n_runs = rows_given_to(monkeypatch, activation, "bundle")
+    assert entry_points()[name](spark, lasting_data).count() == n_rows
+    assert n_runs == [3]
