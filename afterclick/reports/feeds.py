@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from afterclick.days import DEFAULT_DAY, DayRange, add_days
 from afterclick.functions.times import day_text
 from afterclick.operators.activation import activations, daily_progress, first_activations
+from afterclick.operators.bloom import screen
 from afterclick.operators.feeds import DEFAULT_ACCOUNT, offered_ids
 from afterclick.operators.ledger import carrying, exported_clicks, flag_reported
 from afterclick.operators.timeline import as_of
 from afterclick.operators.windows import Windows, usable
 from afterclick.sources.inputs import DataDir, Inputs
 from afterclick.sources.shards import before
+from afterclick.sources.workspace import Workspace
 
 
 def export_decisions(spark: SparkSession, data_dir: DataDir, *, day: str = DEFAULT_DAY) -> DataFrame:
@@ -62,11 +64,13 @@ def feed_overlap(spark: SparkSession, data_dir: DataDir, *, day: str = DEFAULT_D
 
 def null_click_recovery(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """For conversions that would be exported without a click id, the user's most recent earlier click, if any."""
-    events = Inputs(spark, data_dir).events()
-    conversions = activations(events).selectExpr("user_id", "last_us AS ts_us")
+    events, work, instant = Inputs(spark, data_dir).events(), Workspace(spark), ["user_id", "ts_us"]
+    conversions = work.store(activations(events).selectExpr("user_id", "last_us AS ts_us"))
     clicks = usable(events).where("click_id IS NOT NULL").select("user_id", "ts_us", "click_id")
-    clickless = as_of(conversions, clicks, "user_id").where("before.ts_us IS DISTINCT FROM ts_us")
-    return clickless.selectExpr("user_id", "ts_us", "before.click_id", "before.ts_us AS click_us")
+    clicked = screen(clicks, conversions, instant).select(instant).distinct()
+    clickless = work.store(conversions.distinct().join(clicked, instant, "left_anti"))
+    recovered = as_of(clickless, screen(clicks, clickless, ["user_id"]), "user_id")
+    return recovered.selectExpr("user_id", "ts_us", "before.click_id", "before.ts_us AS click_us")
 
 
 def collateral_suppression(spark: SparkSession, data_dir: DataDir) -> DataFrame:

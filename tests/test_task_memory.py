@@ -170,3 +170,8 @@ def test_publishes_beyond_the_windows_of_every_signup_are_not_bundled(spark, las
     n_runs = rows_given_to(monkeypatch, activation, "bundle")
     assert entry_points()[name](spark, lasting_data).count() == n_rows
     assert n_runs == [3]
+
+
+def test_only_the_clicks_of_users_with_a_clickless_conversion_are_sorted(spark, visited_data):
+    result, n_shuffled = result_and_rows_shuffled(spark, "null_click_recovery", visited_data)
+    assert result == [("ann", START_US + 2 * DAY_US, "first", START_US)] and n_shuffled < N_VISITORS / 10
