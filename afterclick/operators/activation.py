@@ -39,6 +39,7 @@ def compress(
     goal: Column | None = None,
     *,
     windowed: bool = False,
+    apart: Sequence[str] = (),
 ) -> DataFrame:
     """The runs of ``Windows.rows``, partitioned by user. They can be judged per user, or per user and ``by``.
 
@@ -47,9 +48,10 @@ def compress(
     for it. ``goal`` says what a row counts towards, null for nothing; by default, publishes count.
 
     ``windowed`` runs can only be judged window by window: those that share none with an earlier sign-up are left out.
+    Runs that differ in the columns ``apart`` can only be judged apart, which spares the sort that each ``by`` costs.
     """
     counts, goal = (rule.is_publish(), F.lit(True)) if goal is None else (goal.isNotNull(), goal)
-    kind = ["user_id", *by, "is_signup", "goal", "first_day", "last_day"]
+    kind = ["user_id", *apart, *by, "is_signup", "goal", "first_day", "last_day"]
     # Copies of one row would all fall in one slice, so they are merged first. Like a window, a slice includes its end.
     instants = (
         rows.where(rule.is_signup() | counts)
@@ -62,7 +64,7 @@ def compress(
     # A row's side is the first day on which it follows a sign-up of its own slice: of any, and of one with its ``by``.
     sides = {
         f"side_{depth}": F.expr("min(if(is_signup, first_day, NULL))").over(
-            earlier.partitionBy("user_id", "slice", *by[:depth])
+            earlier.partitionBy("user_id", *apart, "slice", *by[:depth])
         )
         for depth in range(len(by) + 1)
     }
@@ -75,12 +77,12 @@ def compress(
         return runs.withColumns(sides).groupBy(*kind, "slice", *sides).agg(*map(F.expr, measures)).drop("slice", *sides)
 
     days = sliced(merged(sliced(instants, SLICE_US)).repartition("user_id"), DAY_US)
-    return merged(_within_reach(days) if windowed else days)
+    return merged(_within_reach(days, apart) if windowed else days)
 
 
-def _within_reach(runs: DataFrame) -> DataFrame:
+def _within_reach(runs: DataFrame, apart: Sequence[str]) -> DataFrame:
     """The runs timed between a sign-up and the end of its last window. This shares the sort that finds their sides."""
-    so_far = Window.partitionBy("user_id").orderBy("slice", "first_us")
+    so_far = Window.partitionBy("user_id", *apart).orderBy("slice", "first_us")
     reached = runs.withColumn("reach", F.expr("max(if(is_signup, last_day, NULL))").over(so_far))
     return reached.where(day_at_or_after("first_us") <= F.col("reach")).drop("reach")
 
@@ -148,7 +150,7 @@ def activated_days(bundles: DataFrame, *by: str, rule: ActivationRule = DEFAULT_
 
 
 def _bundles(events: DataFrame, windows: Windows, by: Sequence[str]) -> DataFrame:
-    return bundle(compress(windows.rows(events), windows.rule, by, windowed=True), *by)
+    return bundle(compress(windows.rows(events), windows.rule, windowed=True, apart=by), *by)
 
 
 def daily_progress(events: DataFrame, windows: Windows = EVERY_DAY, by: Sequence[str] = ()) -> DataFrame:

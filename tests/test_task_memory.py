@@ -175,3 +175,8 @@ def test_publishes_beyond_the_windows_of_every_signup_are_not_bundled(spark, las
 def test_only_the_clicks_of_users_with_a_clickless_conversion_are_sorted(spark, visited_data):
     result, n_shuffled = result_and_rows_shuffled(spark, "null_click_recovery", visited_data)
     assert result == [("ann", START_US + 2 * DAY_US, "first", START_US)] and n_shuffled < N_VISITORS / 10
+
+
+def test_the_forecast_sorts_the_runs_once_per_size_of_slice(spark, awkward_data):
+    plan = final_plan(entry_points()["activation_forecast"](spark, awkward_data))
+    assert sum("Sort [user_id" in line for line in plan) == 2
