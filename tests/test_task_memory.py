@@ -165,6 +165,7 @@ def lasting_data(tmp_path_factory):
         ("rolling_activations", 5),
         ("rolling_secondary_feed", 5),
         ("stream_activations", 5),
+        ("stream_secondary_feed", 1),
     ],
 )
 def test_publishes_beyond_the_windows_of_every_signup_are_not_bundled(spark, lasting_data, monkeypatch, name, n_rows):
