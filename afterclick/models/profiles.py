@@ -9,6 +9,7 @@ from afterclick.days import HOUR_US
 from afterclick.functions.times import bucket
 from afterclick.models.fitting import fit_clusters, fit_standard_scores
 from afterclick.operators.activation import first_activations
+from afterclick.operators.bloom import screen
 from afterclick.operators.windows import usable
 from afterclick.rule import DEFAULT_RULE
 from afterclick.sources.inputs import DataDir, Inputs
@@ -71,9 +72,11 @@ def automated_account_scores(spark: SparkSession, data_dir: DataDir) -> DataFram
     Each signal counts by how many standard deviations its logarithm lies above that of the typical activated user.
     ``main_signal`` names the largest, and ``hold_back`` is true from a score of one half.
     """
-    events = Inputs(spark, data_dir).events()
-    activated = user_profiles(events).join(first_activations(events), "user_id")
-    users = Workspace(spark).store(activated.select("user_id", *_AUTOMATION_SIGNALS))
+    events, work = Inputs(spark, data_dir).events(), Workspace(spark)
+    # Stored first, or one task would hold its users' runs, hours and click ids at once.
+    activated = work.store(first_activations(events).select("user_id"))
+    profiles = user_profiles(screen(events, activated, ["user_id"])).join(activated, "user_id")
+    users = work.store(profiles.select("user_id", *_AUTOMATION_SIGNALS))
     scores = fit_standard_scores(users, [f"log1p({signal})" for signal in _AUTOMATION_SIGNALS], _MIN_DEVIATION)
     excesses = {signal: F.greatest(score, F.lit(0.0)) for signal, score in zip(_AUTOMATION_SIGNALS, scores)}
     largest = F.greatest(*(F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in excesses.items()))

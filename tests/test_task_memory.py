@@ -182,3 +182,9 @@ def test_only_the_clicks_of_users_with_a_clickless_conversion_are_sorted(spark,
 def test_the_forecast_sorts_the_runs_once_per_size_of_slice(spark, awkward_data):
     plan = final_plan(entry_points()["activation_forecast"](spark, awkward_data))
     assert sum("Sort [user_id" in line for line in plan) == 2
+
+
+def test_only_activated_users_are_profiled_for_automation(spark, visited_data):
+    result, n_shuffled = result_and_rows_shuffled(spark, "automated_account_scores", visited_data)
+    assert [(row.user_id, row.n_signups, row.n_click_ids) for row in result] == [("ann", 1, 1)]
+    assert n_shuffled < N_VISITORS / 10
