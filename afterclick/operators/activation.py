@@ -27,6 +27,7 @@ from afterclick.operators.skew import join_salted
 from afterclick.operators.timeline import SLICE_US
 from afterclick.operators.windows import EVERY_DAY, Windows
 from afterclick.rule import DEFAULT_RULE, ActivationRule
+from afterclick.session import repartition_by_input
 
 # The days whose windows one bundle serves. This bounds its list however long a user's history is.
 _PERIOD_DAYS = 32
@@ -76,7 +77,8 @@ def compress(
     def merged(runs: DataFrame) -> DataFrame:
         return runs.withColumns(sides).groupBy(*kind, "slice", *sides).agg(*map(F.expr, measures)).drop("slice", *sides)
 
-    days = sliced(merged(sliced(instants, SLICE_US)).repartition("user_id"), DAY_US)
+    slices = repartition_by_input(sliced(instants, SLICE_US), "user_id", *apart, "slice")
+    days = sliced(repartition_by_input(merged(slices), "user_id"), DAY_US)
     return merged(_within_reach(days, apart) if windowed else days)
 
 

@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from afterclick import session
 from afterclick.catalog import entry_points
 from afterclick.days import DAY_US, HOUR_US, MINUTE_US, DayRange
 from afterclick.models.predictions import _activations_with_history
@@ -19,7 +20,7 @@ from afterclick.rule import PUBLISH, SIGN_UP
 from afterclick.sources.inputs import Inputs, adapt_events
 from tests.building import Event, us, write_tables
 from tests.comparing import ordered
-from tests.test_scaling import final_plan, rows_moved
+from tests.test_scaling import final_plan, rows_moved, task_sizes
 
 CLOSED_DAYS = Windows(DayRange("20240301", "20240420"))
 START_US = us("2024-03-30 12:00")
@@ -188,3 +189,34 @@ def test_only_activated_users_are_profiled_for_automation(spark, visited_data):
     result, n_shuffled = result_and_rows_shuffled(spark, "automated_account_scores", visited_data)
     assert [(row.user_id, row.n_signups, row.n_click_ids) for row in result] == [("ann", 1, 1)]
     assert n_shuffled < N_VISITORS / 10
+
+
+@pytest.fixture(scope="module")
+def busy_data(tmp_path_factory):
+    events = [event for at in range(N_VISITORS) for event in activating(Random(at).randbytes(16).hex())]
+    return write_tables(tmp_path_factory.mktemp("busy"), events)
+
+
+@pytest.fixture
+def runs_per_task(monkeypatch):
+    """The runs that each task sorts by user, when a few kilobytes of input make a task."""
+    sizes = []
+
+    def measured(runs, *by):
+        sizes.extend(task_sizes(runs))
+        return bundle(runs, *by)
+
+    monkeypatch.setattr(session, "_INPUT_BYTES_PER_TASK", 3 << 10, raising=False)
+    monkeypatch.setattr(activation, "bundle", measured)
+    return sizes
+
+
+def test_rebuilding_the_secondary_feed_sorts_in_as_many_tasks_as_its_input_needs(spark, busy_data, runs_per_task):
+    assert entry_points()["rolling_secondary_feed"](spark, busy_data).count() == 5
+    assert sum(runs_per_task) == 3 * N_VISITORS and max(runs_per_task) < sum(runs_per_task) / 12
+
+
+def test_an_input_of_unknown_size_is_sorted_in_the_sessions_number_of_tasks(spark):
+    rows = spark.createDataFrame(spark.sparkContext.parallelize([(at,) for at in range(100)]), "key long")
+    sizes = task_sizes(session.repartition_by_input(rows, "key"))
+    assert sum(sizes) == 100 and len(sizes) <= session.shuffle_partitions(spark)
