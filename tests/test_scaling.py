@@ -12,7 +12,7 @@ from afterclick.catalog import entry_points
 from afterclick.days import DAY_US, HOUR_US, MINUTE_US, WEEK_US, DayRange
 from afterclick.operators import skew
 from afterclick.operators.activation import activations, compress, goal_times
-from afterclick.operators.bloom import screen
+from afterclick.operators.bloom import packed_screen, screen
 from afterclick.operators.feeds import last_touches, offered_ids, primary_rows, secondary_rows
 from afterclick.operators.ledger import users_behind
 from afterclick.operators.timeline import SLICE_US
@@ -106,6 +106,14 @@ def test_a_screen_passes_every_wanted_row_and_hardly_any_other(spark):
     assert passed.columns == rows.columns and N_ROWS // 50 <= passed.count() <= N_ROWS // 50 + 10
 
 
+def test_a_packed_screen_passes_a_wanted_row_itself_only_if_another_has_its_keys(spark):
+    rows = spark.range(N_ROWS).selectExpr("id", "string(id) AS key", "nullif(id % 2, 0) AS part")
+    wanted = rows.where("id % 100 < 50").union(rows.where("id % 100 < 2"))
+    passed = packed_screen(rows, wanted, ["key", "part"], wanted.count(), F.expr("id % 100 < 48"))
+    n_needed, n_passed = passed.agg(F.expr("count_if(id % 100 IN (0, 1, 48, 49))"), F.count("*")).first()
+    assert passed.columns == rows.columns and n_needed == N_ROWS // 25 and n_passed - n_needed < N_ROWS / 100
+
+
 def test_the_ledger_reads_two_columns_of_the_history_and_aggregates_only_the_days_clicks(spark, sample_data, configure):
     configure(NO_BROADCAST)
     inputs = Inputs(spark, sample_data)
