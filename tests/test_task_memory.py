@@ -194,7 +194,8 @@ def test_only_activated_users_are_profiled_for_automation(spark, visited_data):
 @pytest.fixture(scope="module")
 def busy_data(tmp_path_factory):
     events = [event for at in range(N_VISITORS) for event in activating(Random(at).randbytes(16).hex())]
-    return write_tables(tmp_path_factory.mktemp("busy"), events)
+    closing = Event("visitor", "Page View", START_US + 10 * DAY_US)
+    return write_tables(tmp_path_factory.mktemp("busy"), [*events, closing])
 
 
 @pytest.fixture
@@ -220,3 +221,8 @@ def test_an_input_of_unknown_size_is_sorted_in_the_sessions_number_of_tasks(spar
     rows = spark.createDataFrame(spark.sparkContext.parallelize([(at,) for at in range(100)]), "key long")
     sizes = task_sizes(session.repartition_by_input(rows, "key"))
     assert sum(sizes) == 100 and len(sizes) <= session.shuffle_partitions(spark)
+
+
+def test_closing_the_days_of_activations_sorts_in_as_many_tasks_as_the_open_rows_need(spark, busy_data, runs_per_task):
+    assert entry_points()["stream_activations"](spark, busy_data).count() == 5 * N_VISITORS
+    assert sum(runs_per_task) == 3 * N_VISITORS and max(runs_per_task) < sum(runs_per_task) / 12
