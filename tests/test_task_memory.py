@@ -226,3 +226,9 @@ def test_an_input_of_unknown_size_is_sorted_in_the_sessions_number_of_tasks(spar
 def test_closing_the_days_of_activations_sorts_in_as_many_tasks_as_the_open_rows_need(spark, busy_data, runs_per_task):
     assert entry_points()["stream_activations"](spark, busy_data).count() == 5 * N_VISITORS
     assert sum(runs_per_task) == 3 * N_VISITORS and max(runs_per_task) < sum(runs_per_task) / 12
+
+
+def test_closing_the_days_of_secondary_ids_sorts_in_as_many_tasks_as_the_rows_need(spark, busy_data, runs_per_task):
+    ids = entry_points()["stream_secondary_feed"](spark, busy_data)
+    assert ordered(ids.drop("Conversion_Time")) == [(None, "20240402", "20240406")]
+    assert sum(runs_per_task) == 3 * N_VISITORS and max(runs_per_task) < sum(runs_per_task) / 12
