@@ -14,8 +14,9 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from afterclick.session import tasks_for, with_min_tasks
 from afterclick.sources.files import Folder, OwnFolder
-from afterclick.sources.shards import no_rows, partition_writer
+from afterclick.sources.shards import even_day_writer, no_rows
 
 # A part is folded into the newer ones only once it is at most this many times their size.
 _FOLD_RATIO = 2
@@ -49,9 +50,9 @@ class _Committed:
     def _parts(self) -> dict[str, Any]:
         return self._state["parts"]
 
-    def _rows_in(self, names: Iterable[str]) -> DataFrame:
-        paths = [f"{self._folder.path}/{name}" for name in names]
-        return self._spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(self._spark, self._schema)
+    def _rows_in(self, names: Iterable[str], min_tasks: int = 1) -> DataFrame:
+        spark, paths = with_min_tasks(self._spark, min_tasks), [f"{self._folder.path}/{name}" for name in names]
+        return spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(spark, self._schema)
 
     def _new_part(self) -> OwnFolder:
         self._own_parts.append(OwnFolder(self._spark, self._folder.path, "part"))
@@ -75,12 +76,16 @@ class DayLog(_Committed):
 
     def read(self) -> DataFrame:
         """The rows of the days not yet released."""
-        return self._rows_in(f"{part}/day={day}" for part, days in self._parts.items() for day in days)
+        return self._rows_in(self._day_folders())
+
+    def read_in_bounded_tasks(self) -> DataFrame:
+        """As ``read``. A query that starts from these rows gets its tasks by their number, however they compress."""
+        return self._rows_in(self._day_folders(), tasks_for(self._spark, self.read().count()))
 
     def append(self, rows: DataFrame, day: Column, **facts: Any) -> None:
         """Add rows, each under its ``day``, which must not be null."""
         part = self._new_part()
-        partition_writer(rows.withColumn("day", day), "day").parquet(part.path)
+        even_day_writer(rows.withColumn("day", day), "day").parquet(part.path)
         self._commit(self._from(-math.inf), part, [int(name[4:]) for name in part.find("day=*")], facts)
 
     def release_before(self, first_day: int, **facts: Any) -> None:
@@ -91,6 +96,9 @@ class DayLog(_Committed):
             for day in set(before.get(own.name, ())) - set(self._parts[own.name]):
                 own.remove(f"day={day}")
 
+    def _day_folders(self) -> list[str]:
+        return [f"{part}/day={day}" for part, days in self._parts.items() for day in days]
+
     def _from(self, first_day: float) -> dict[str, list[int]]:
         kept = {part: [day for day in days if day >= first_day] for part, days in self._parts.items()}
         return {part: days for part, days in kept.items() if days}

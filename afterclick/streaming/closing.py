@@ -69,7 +69,7 @@ class DayClosingJob(ClockedJob):
         first_closing, first_open = self.open_rows.facts.get("first_open_day", days[0]), days[-1]
         if first_closing < first_open:
             closing = DayRange(day_name(first_closing), day_name(first_open - 1))
-            self.close(self.open_rows.read(), Windows(closing, self.rule))
+            self.close(self.open_rows.read_in_bounded_tasks(), Windows(closing, self.rule))
             self.open_rows.release_before(first_open - self.rule.lookback_days, first_open_day=first_open)
 
 

@@ -18,6 +18,7 @@ from afterclick.operators.windows import EVERY_DAY, Windows, each_day
 from afterclick.reports import what_if
 from afterclick.rule import PUBLISH, SIGN_UP
 from afterclick.sources.inputs import Inputs, adapt_events
+from afterclick.sources.tables import DayLog
 from tests.building import Event, us, write_tables
 from tests.comparing import ordered
 from tests.test_scaling import final_plan, rows_moved, task_sizes
@@ -232,3 +233,31 @@ def test_closing_the_days_of_secondary_ids_sorts_in_as_many_tasks_as_the_rows_ne
     ids = entry_points()["stream_secondary_feed"](spark, busy_data)
     assert ordered(ids.drop("Conversion_Time")) == [(None, "20240402", "20240406")]
     assert sum(runs_per_task) == 3 * N_VISITORS and max(runs_per_task) < sum(runs_per_task) / 12
+
+
+@pytest.fixture
+def rows_per_stream_task(monkeypatch):
+    """The open rows that each task stores, and the runs that each sorts, when 400 rows make a task."""
+    stored, runs_sorted, append = [], [], DayLog.append
+
+    def appended(log, *arguments, **facts):
+        append(log, *arguments, **facts)
+        task = F.substring_index("_metadata.file_name", "-", 2)
+        stored.extend(count for _, count in log.read().groupBy(task).count().collect())
+
+    def bundled(runs, *by):
+        runs_sorted.extend(task_sizes(runs))
+        return bundle(runs, *by)
+
+    monkeypatch.setattr(session, "_ROWS_PER_TASK", 400, raising=False)
+    monkeypatch.setattr(DayLog, "append", appended)
+    monkeypatch.setattr(activation, "bundle", bundled)
+    return stored, runs_sorted
+
+
+def test_the_activation_stream_sizes_its_tasks_by_rows_however_few_their_bytes(spark, busy_data, rows_per_stream_task):
+    settings, (stored, runs_sorted) = spark.conf.getAll, rows_per_stream_task
+    assert entry_points()["stream_activations"](spark, busy_data).count() == 5 * N_VISITORS
+    assert sum(stored) == 3 * N_VISITORS + 1 and max(stored) < 500
+    assert sum(runs_sorted) == 3 * N_VISITORS and max(runs_sorted) < 500
+    assert spark.conf.getAll == settings
