@@ -261,3 +261,11 @@ def test_the_activation_stream_sizes_its_tasks_by_rows_however_few_their_bytes(s
     assert sum(stored) == 3 * N_VISITORS + 1 and max(stored) < 500
     assert sum(runs_sorted) == 3 * N_VISITORS and max(runs_sorted) < 500
     assert spark.conf.getAll == settings
+
+
+def test_the_secondary_stream_sizes_its_tasks_by_rows_however_few_their_bytes(spark, busy_data, rows_per_stream_task):
+    stored, runs_sorted = rows_per_stream_task
+    ids = entry_points()["stream_secondary_feed"](spark, busy_data)
+    assert ordered(ids.drop("Conversion_Time")) == [(None, "20240402", "20240406")]
+    assert sum(stored) == 3 * N_VISITORS + 1 and max(stored) < 500
+    assert sum(runs_sorted) == 3 * N_VISITORS and max(runs_sorted) < 500
