@@ -68,7 +68,17 @@ class _Committed:
 
 
 class DayLog(_Committed):
-    """Rows that are appended under a day number and released by whole days. No row is ever rewritten."""
+    """Rows that are appended under a day number and released by whole days. No row is ever rewritten.
+
+    A part's note has the number of rows of each of its days.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: str) -> None:
+        super().__init__(spark, root, name, schema)
+        for part, note in self._parts.items():
+            # Older commits list their days without counts, and JSON keys are text.
+            counts = note if isinstance(note, dict) else dict.fromkeys(note)
+            self._parts[part] = {int(day): count for day, count in counts.items()}
 
     def days(self) -> list[int]:
         """The days that have rows, in order. No file is read."""
@@ -80,18 +90,25 @@ class DayLog(_Committed):
 
     def read_in_bounded_tasks(self) -> DataFrame:
         """As ``read``. A query that starts from these rows gets its tasks by their number, however they compress."""
-        return self._rows_in(self._day_folders(), tasks_for(self._spark, self.read().count()))
+        counts = [count for days in self._parts.values() for count in days.values()]
+        n_rows = self.read().count() if None in counts else sum(counts)
+        return self._rows_in(self._day_folders(), tasks_for(self._spark, n_rows))
+
+    def append(self, rows: DataFrame, day: Column, *order: str, **facts: Any) -> None:
+        """Add rows, each under its ``day``, which must not be null.
 
-    def append(self, rows: DataFrame, day: Column, **facts: Any) -> None:
-        """Add rows, each under its ``day``, which must not be null."""
+        A large batch is stored sorted by the columns ``order``, so that a filter on them skips the other rows.
+        """
         part = self._new_part()
-        even_day_writer(rows.withColumn("day", day), "day").parquet(part.path)
-        self._commit(self._from(-math.inf), part, [int(name[4:]) for name in part.find("day=*")], facts)
+        writer, counts = even_day_writer(rows.withColumn("day", day), "day", *order)
+        writer.parquet(part.path)
+        written = (int(name[4:]) for name in part.find("day=*"))
+        self._commit(self._from(-math.inf), part, {number: counts.get(number) for number in written}, facts)
 
     def release_before(self, first_day: int, **facts: Any) -> None:
         """Forget the earlier days."""
         before = self._parts
-        self._commit(self._from(first_day), self._new_part(), [], facts)
+        self._commit(self._from(first_day), self._new_part(), {}, facts)
         for own in self._own_parts:
             for day in set(before.get(own.name, ())) - set(self._parts[own.name]):
                 own.remove(f"day={day}")
@@ -99,8 +116,8 @@ class DayLog(_Committed):
     def _day_folders(self) -> list[str]:
         return [f"{part}/day={day}" for part, days in self._parts.items() for day in days]
 
-    def _from(self, first_day: float) -> dict[str, list[int]]:
-        kept = {part: [day for day in days if day >= first_day] for part, days in self._parts.items()}
+    def _from(self, first_day: float) -> dict[str, dict[int, int | None]]:
+        kept = {part: {day: days[day] for day in days if day >= first_day} for part, days in self._parts.items()}
         return {part: days for part, days in kept.items() if days}
 
 

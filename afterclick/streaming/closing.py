@@ -60,7 +60,8 @@ class DayClosingJob(ClockedJob):
             stamped = late.withColumn("first_open_day", F.lit(day_name(first_open)))
             append_once(stamped, f"{self.folder}/late_rows", batch_id)
             batch = batch.where(day >= first_open - self.rule.lookback_days)
-        self.open_rows.append(batch, day, batch_id=batch_id)
+        # The scan that finds the activations needs two activities only, and can skip the others if they lie apart.
+        self.open_rows.append(batch, day, "activity", batch_id=batch_id)
 
     def act(self) -> None:
         days = self.open_rows.days()
@@ -105,9 +106,10 @@ class SecondaryFeedStream(DayClosingJob):
         schema = "id string, ts_us bigint, first_day int, last_day int"
         self.ids = KeyedTable(spark, self.folder, "ids", schema, _merge_ids)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        # Of a request, which may be many kilobytes, the state needs only the parameter with the id.
-        return super().prepare(stream).withColumn("request", url_id_parameter())
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        # Of a request, which may be many kilobytes, the state needs only the parameter with the id. In ``prepare`` it
+        # would be parsed by every pass over the batch, also by the one that only counts.
+        super().store(batch.withColumn("request", url_id_parameter()), batch_id)
 
     def close(self, events: DataFrame, windows: Windows) -> None:
         self.ids.upsert(offered_ids(events, windows).selectExpr("id", "ts_us", "day AS first_day", "day AS last_day"))
