conversions_upsert: let each step read only what it needs

Symptom: The job read the regional tables four times, and then merged every stored column again to return seven.
Evidence: On 2.5 million events it read 12,416,775 rows and shuffled 496 MB. Each load had a full scan for the table and another for the quarantine, a coalesce kept the load's filter from Parquet, and the last merge alone shuffled 247 MB.
Fix: Find the rows without an id once for both loads and keep them in a working table, state the load's filter so that it reaches the scan, and merge only the returned columns on reading. The stored table and the quarantine keep all their columns and rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 994 -> 862 s, shuffle 5.39 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 3.39 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3112 -> 2916 s, shuffle 29.49 -> 23.78 GB, spill 0.00 -> 0.00 GB, read 30.19 -> 18.57 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 268 -> 185 MB; with hot keys, at 1 GB of input CPU 1008 -> 905 s, shuffle 5.27 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 5.43 -> 3.34 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -17,24 +17,14 @@ from afterclick.sources.inputs import DataDir, Inputs, stack
 from afterclick.sources.schemas import REGIONAL, REGIONAL_TABLES, event_schema
 from afterclick.sources.shards import partition_writer, read_table, replace_table
 from afterclick.sources.tables import KeyedTable
-from afterclick.sources.workspace import output_folder
+from afterclick.sources.workspace import Workspace, output_folder
 
 _CONSOLIDATED = ("consolidated_events", "quarantined_events")
 _CONSOLIDATED_SCHEMA = f"region string, {REGIONAL}, status string, partition_day string"
 
 # Of an event's versions, the greatest in this order is current. Nulls rank lowest.
-_VERSION_ORDER = (
-    "loaded_at",
-    "region",
-    "user_id",
-    "click_id",
-    "ts",
-    "activity",
-    "event_date",
-    "request",
-    "campaignId",
-    "deviceSegment",
-)
+_LEADING_COLUMNS = ("loaded_at", "region", "user_id", "click_id", "ts", "activity")
+_VERSION_ORDER = (*_LEADING_COLUMNS, "event_date", "request", "campaignId", "deviceSegment")
 
 
 def source_consolidation(spark: SparkSession, data_dir: DataDir, *, root: str | None = None) -> DataFrame:
@@ -65,8 +55,12 @@ def source_consolidation(spark: SparkSession, data_dir: DataDir, *, root: str |
 
 
 def latest_versions(events: DataFrame) -> DataFrame:
-    """The current version of each ``conversionId``. As a maximum, it doesn't depend on how loads are cut or ordered."""
-    latest = events.groupBy("conversionId").agg(F.max(F.struct(*_VERSION_ORDER)).alias("version"))
+    """The current version of each ``conversionId``. As a maximum, it doesn't depend on how loads are cut or ordered.
+
+    ``events`` may lack the last columns of the order: they only choose among versions that agree in all before them.
+    """
+    order = [name for name in _VERSION_ORDER if name in _LEADING_COLUMNS or name in events.columns]
+    latest = events.groupBy("conversionId").agg(F.max(F.struct(*order)).alias("version"))
     return latest.select("conversionId", "version.*")
 
 
@@ -79,15 +73,19 @@ class CurrentEvents:
         schema = event_schema(["conversionId", *_VERSION_ORDER])
         self.table = KeyedTable(spark, root, "current_events", schema, latest_versions)
 
-    def merge(self, load: DataFrame, name: str) -> None:
-        """Insert the load's new events and update known ones. Merging the same named load again changes nothing."""
+    def merge(self, load: DataFrame, name: str, without_id: DataFrame | None = None) -> None:
+        """Insert the load's new events and update known ones. Merging the same named load again changes nothing.
+
+        Passing the load's rows ``without_id``, if they are at hand, spares the second scan that finds them.
+        """
         if not re.fullmatch(r"[\w-]+", name):
             raise ValueError(f"a load's name becomes a folder name, so it cannot be {name!r}")
         rows, has_id = load.select("conversionId", *_VERSION_ORDER), F.col("conversionId").isNotNull()
+        quarantined = rows.where(~has_id) if without_id is None else without_id.select(rows.columns)
         side_by_side(
             self._spark,
             partial(self.table.upsert, rows.where(has_id)),
-            partial(replace_table, rows.where(~has_id), self._root, f"events_without_id/load={name}"),
+            partial(replace_table, quarantined, self._root, f"events_without_id/load={name}"),
         )
 
 
@@ -97,12 +95,16 @@ def conversions_upsert(
     """Store the current version of each event loaded before ``day``, then merge in the later loads."""
     day = named_or_trial(day, root, DEFAULT_DAY)
     events = Inputs(spark, data_dir).checked_events()
-    is_later = F.coalesce(F.col("loaded_at") >= instant(midnight_us(day)), F.lit(False))
+    # Never null. Unlike a coalesce, this reaches the Parquet scan, which can then skip the other load's row groups.
+    is_later = F.col("loaded_at").isNotNull() & (F.col("loaded_at") >= instant(midnight_us(day)))
     current = CurrentEvents(spark, output_folder(spark, root, "upsert"))
-    current.merge(events.where(~is_later), f"before-{day}")
-    current.merge(events.where(is_later), f"from-{day}")
+    with Workspace(spark) as work:
+        without_id = work.store(events.where("conversionId IS NULL"))
+        current.merge(events.where(~is_later), f"before-{day}", without_id.where(~is_later))
+        current.merge(events.where(is_later), f"from-{day}", without_id.where(is_later))
     times = ("unix_micros(ts) AS ts_us", "unix_micros(loaded_at) AS loaded_us")
-    return current.table.read().selectExpr("conversionId", "region", "user_id", "click_id", "activity", *times)
+    latest = current.table.read("conversionId", *_LEADING_COLUMNS)
+    return latest.selectExpr("conversionId", "region", "user_id", "click_id", "activity", *times)
 
 
 def is_sampled(share: float) -> Column:

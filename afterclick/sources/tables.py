@@ -181,9 +181,10 @@ class KeyedTable(CommittedTable):
         """The rows as stored, one per key and part. Pick the wanted keys from these first, and merge only those."""
         return super().read()
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._merge(self.versions()) if len(self._parts) > 1 else self.versions()
+    def read(self, *columns: str) -> DataFrame:
+        """The current row of every key, or only some ``columns`` of it, if ``merge`` can do without the others."""
+        versions = self.versions().select(*columns) if columns else self.versions()
+        return self._merge(versions) if len(self._parts) > 1 else versions
 
     def _write(self, kept: dict[str, int], rows: DataFrame, facts: dict[str, Any]) -> None:
         super()._write(kept, self._merge(rows), facts)

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from afterclick import session
 from afterclick.days import DAY_US
 from afterclick.plain_sql import plain_sql
+from afterclick.plans import ingest
 from afterclick.rule import PUBLISH
 from afterclick.sources.inputs import Inputs
 from afterclick.sources.tables import DayLog
 from afterclick.streaming import closing
-from tests.building import Event, write_tables
+from tests.building import Event, us, write_tables
 from tests.comparing import assert_matches_sql, ordered
-from tests.test_scaling import rows_moved
+from tests.test_scaling import plan_of, rows_moved
 from tests.test_task_memory import START_US, activating
 
 
@@ -57,3 +58,39 @@ def test_a_day_log_counts_its_rows_only_if_a_commit_lacks_their_number(spark, ro
     log().release_before(1)
     assert rows_read(spark, log().read_in_bounded_tasks) == 0
     assert sizes == [41, 24] and log().days() == [1, 2] and log().read().count() == 24
+
+
+def test_an_upsert_skips_other_loads_and_merges_no_request_for_its_result(spark, tmp_path, root):
+    for loaded in (us("2024-04-09 00:00"), us("2024-04-10 00:00")):
+        events = [Event("u", PUBLISH, at, event_id=at, loaded=loaded) for at in (None, *range(1000))]
+        data = write_tables(tmp_path / "data", events)
+    results = []
+    n_read = rows_read(spark, lambda: results.append(ingest.conversions_upsert(spark, data, day="20240410", root=root)))
+    assert n_read < 2.1 * Inputs(spark, data).events().count()
+    assert ordered(results[0]) == [(at, "na", "u", None, PUBLISH, at, loaded) for at in range(1000)]
+    assert "request#" not in plan_of(results[0])
+
+
+def test_loads_that_share_their_files_are_searched_once_for_rows_without_id(spark, tmp_path, root):
+    load_times = (None, us("2024-04-10 00:00"))
+    events = [Event("u", PUBLISH, at, event_id=at, loaded=time) for at in (None, *range(1000)) for time in load_times]
+    data = write_tables(tmp_path / "data", events)
+    n_read = rows_read(spark, lambda: ingest.conversions_upsert(spark, data, day="20240410", root=root))
+    assert n_read < 3.1 * len(events)
+
+
+def test_an_upsert_stores_whole_versions_and_quarantines_every_copy_of_a_row_without_id(spark, tmp_path, root):
+    later = us("2024-04-10 00:00")
+    early = [Event("u", PUBLISH, START_US, loaded=loaded) for loaded in (None, None, later - 1)]
+    early += [Event(user, None, None, dated=None) for user in (None, None, "")]
+    late = [Event("u", PUBLISH, START_US, request=request, loaded=later) for request in ("a", "b", "b")]
+    versions = [event._replace(event_id=1) for event in early + late]
+    data = write_tables(tmp_path / "data", early + late + versions)
+    expected = [(event.user, event.at, event.request, "before-20240410") for event in early]
+    expected += [(event.user, event.at, event.request, "from-20240410") for event in late]
+    for _ in range(2):
+        result = ingest.conversions_upsert(spark, data, day="20240410", root=root)
+        assert ordered(result) == [(1, "na", "u", None, PUBLISH, START_US, later)]
+        assert ordered(ingest.CurrentEvents(spark, root).table.read().select("request")) == [("b",)]
+        quarantine = spark.read.parquet(f"{root}/events_without_id")
+        assert ordered(quarantine.selectExpr("user_id", "unix_micros(ts)", "request", "load")) == ordered(expected)
