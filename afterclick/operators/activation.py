activations_by_goal: shuffle ordinary users' rows only once

Symptom: The report shuffled about two and a half times the size of its input.
Evidence: On 2.5 million events it wrote and read 220 MB, in shuffles of 63, 87 and 69 MB with 2.2 million rows each. The first two only keep a very busy user's rows out of one task, and merge hardly anything for other users.
Fix: Find the busy users first, as a list of at most 10,000 hashes that steers only the plan, and merge only their rows by instant and by slice. All other rows go straight to the shuffle by user.
Effect: at 1 GB of input CPU 787 -> 756 s, shuffle 2.49 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.93 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 369 -> 252 MB; at 6 GB of input CPU 3335 -> 2754 s, shuffle 13.78 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 5.21 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 571 -> 453 MB; with hot keys, at 1 GB of input CPU 841 -> 800 s, shuffle 2.43 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.92 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 395 -> 281 MB.

@@ -41,6 +41,7 @@ def compress(
     *,
     windowed: bool = False,
     apart: Sequence[str] = (),
+    busy: Column | None = None,
 ) -> DataFrame:
     """The runs of ``Windows.rows``, partitioned by user. They can be judged per user, or per user and ``by``.
 
@@ -50,13 +51,18 @@ def compress(
 
     ``windowed`` runs can only be judged window by window: those that share none with an earlier sign-up are left out.
     Runs that differ in the columns ``apart`` can only be judged apart, which spares the sort that each ``by`` costs.
+
+    Merging rows by instant and by short slice takes two shuffles, and only matters for users with very many rows.
+    ``busy``, which must depend on the user alone and never be null, names those. The other users' rows then go straight
+    to their user's task, from a scan of their own. The runs are the same whoever is named.
     """
     counts, goal = (rule.is_publish(), F.lit(True)) if goal is None else (goal.isNotNull(), goal)
     kind = ["user_id", *apart, *by, "is_signup", "goal", "first_day", "last_day"]
+    marks = {"is_signup": rule.is_signup(), "goal": F.when(counts, goal)}
+    relevant = rows.where(rule.is_signup() | counts).withColumns(marks)
     # Copies of one row would all fall in one slice, so they are merged first. Like a window, a slice includes its end.
     instants = (
-        rows.where(rule.is_signup() | counts)
-        .withColumns({"is_signup": rule.is_signup(), "goal": F.when(counts, goal)})
+        (relevant if busy is None else relevant.where(busy))
         .groupBy(*kind, "ts_us")
         .agg(F.expr("count(event_date) AS n_dated"))
         .selectExpr(*kind, "ts_us AS first_us", "ts_us AS last_us", "n_dated")
@@ -77,8 +83,11 @@ def compress(
     def merged(runs: DataFrame) -> DataFrame:
         return runs.withColumns(sides).groupBy(*kind, "slice", *sides).agg(*map(F.expr, measures)).drop("slice", *sides)
 
-    slices = repartition_by_input(sliced(instants, SLICE_US), "user_id", *apart, "slice")
-    days = sliced(repartition_by_input(merged(slices), "user_id"), DAY_US)
+    short_runs = merged(repartition_by_input(sliced(instants, SLICE_US), "user_id", *apart, "slice"))
+    if busy is not None:
+        as_run = ("ts_us AS first_us", "ts_us AS last_us", "if(event_date IS NULL, 0L, 1L) AS n_dated")
+        short_runs = short_runs.unionByName(relevant.where(~busy).selectExpr(*kind, *as_run))
+    days = sliced(repartition_by_input(short_runs, "user_id"), DAY_US)
     return merged(_within_reach(days, apart) if windowed else days)
 
 

@@ -1,4 +1,4 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Joins in which one key may hold a large share of the rows, and finding such keys."""
 
 from __future__ import annotations
 
@@ -16,6 +16,9 @@ _SAMPLE_SHARE = 0.002
 # A salt gets about a quarter of a shuffle partition's rows, but at least what this many sampled rows stand for.
 _SALTS_PER_PARTITION = 4
 _MIN_SAMPLED_PER_SALT = 20
+# A key is busy from about this many rows on, a small part of a task's. The list of the busiest has a fixed bound.
+_BUSY_ROWS = 10_000
+_MAX_BUSY_KEYS = 10_000
 
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -50,6 +53,17 @@ def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def is_busy(rows: DataFrame, key: str) -> Column:
+    """True for the values of ``key`` that a sample of ``rows`` shows to be very frequent, and rarely for others.
+
+    It depends on the key alone and is never null. Being an estimate, it may steer a plan but not decide a result.
+    """
+    key_hash = F.hash(key)
+    counts = rows.select(key_hash.alias("key_hash")).sample(_SAMPLE_SHARE, seed=0).groupBy("key_hash").count()
+    busiest = counts.where(F.col("count") >= _BUSY_ROWS * _SAMPLE_SHARE).orderBy(F.desc("count")).take(_MAX_BUSY_KEYS)
+    return key_hash.isin([row.key_hash for row in busiest])
+
+
 def _check_key_types(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> None:
     """Equal values of different types hash differently, so their rows would silently fail to meet."""
     ours, theirs = ([side.schema[key].dataType.simpleString() for key in keys] for side in (rows, lookup))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from afterclick.days import DAY_US, DEFAULT_DAY, DEFAULT_SCHEDULE, HOUR_US, midnight_us
 from afterclick.functions.times import first_run_seeing, instant
 from afterclick.operators.activation import activated_days, bundle, compress, progress, promising
+from afterclick.operators.skew import is_busy
 from afterclick.operators.windows import EVERY_DAY, name_days
 from afterclick.rule import DEFAULT_RULE
 from afterclick.sources.inputs import DataDir, Inputs
@@ -18,7 +19,10 @@ from afterclick.sources.inputs import DataDir, Inputs
 
 def activations_by_goal(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many users would activate on each day with each activity, in turn, as the one to repeat."""
-    runs = compress(EVERY_DAY.rows(Inputs(spark, data_dir).events()), goal=F.col("activity"))
+    events = Inputs(spark, data_dir).events()
+    # Nearly every row counts here, so it pays to find the few users whose rows must be merged before they meet.
+    busy = is_busy(events.where(DEFAULT_RULE.is_valid_user()), "user_id")
+    runs = compress(EVERY_DAY.rows(events), goal=F.col("activity"), busy=busy)
     goals = promising(bundle(runs)).selectExpr("*", "explode(array_distinct(runs.goal)) AS goal")
     # Sign-ups open the windows of every goal, but count only towards their own.
     relevant = F.expr("filter(runs, run -> run.is_signup OR run.goal = goal)")

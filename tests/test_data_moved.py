@@ -4,10 +4,13 @@ import json
 from pathlib import Path
 from types import SimpleNamespace
 
+import pytest
 from pyspark.sql import functions as F
 
 from afterclick import session
 from afterclick.days import DAY_US
+from afterclick.operators.activation import compress
+from afterclick.operators.windows import EVERY_DAY
 from afterclick.plain_sql import plain_sql
 from afterclick.plans import ingest
 from afterclick.rule import PUBLISH
@@ -17,7 +20,7 @@ from afterclick.streaming import closing
 from tests.building import Event, us, write_tables
 from tests.comparing import assert_matches_sql, ordered
 from tests.test_scaling import plan_of, rows_moved
-from tests.test_task_memory import START_US, activating
+from tests.test_task_memory import START_US, activating, result_and_rows_shuffled
 
 
 def rows_read(spark, action):
@@ -94,3 +97,19 @@ def test_an_upsert_stores_whole_versions_and_quarantines_every_copy_of_a_row_wit
         assert ordered(ingest.CurrentEvents(spark, root).table.read().select("request")) == [("b",)]
         quarantine = spark.read.parquet(f"{root}/events_without_id")
         assert ordered(quarantine.selectExpr("user_id", "unix_micros(ts)", "request", "load")) == ordered(expected)
+
+
+@pytest.mark.parametrize("n_copies", [0, 50_000])
+def test_judging_all_goals_shuffles_ordinary_rows_once_and_no_flood_of_copies(spark, tmp_path, n_copies):
+    events = [event for at in range(1000) for event in activating(f"u{at}")]
+    data = write_tables(tmp_path, events + events[-1:] * n_copies)
+    result, n_shuffled = result_and_rows_shuffled(spark, "activations_by_goal", data)
+    assert ordered(result) == [(f"2024040{day}", PUBLISH, 1000) for day in range(2, 7)]
+    assert n_shuffled < 1.1 * len(events)
+
+
+def test_odd_rows_give_the_same_runs_whoever_counts_as_busy(spark, awkward_data):
+    rows, goal = EVERY_DAY.rows(Inputs(spark, awkward_data).events()), F.col("activity")
+    expected = ordered(compress(rows, goal=goal))
+    for busy in ("true", "false", "hash(user_id) % 2 = 0"):
+        assert ordered(compress(rows, goal=goal, busy=F.expr(busy))) == expected
